@@ -1,0 +1,2 @@
+-- uses: occupancy_flips
+SELECT room_id, night, detected_on, event_type FROM occupancy_flips
