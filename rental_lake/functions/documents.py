@@ -40,7 +40,8 @@ def script_text(html: Column, element_id: str) -> Column:
     wanted = re.escape(element_id)
     id_attribute = rf"""\s*+(?i:id)\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?=[\s>]))"""
     opening = rf"<(?i:script)(?=\s)(?>{_ATTRIBUTE})*?{id_attribute}(?>{_ATTRIBUTE})*+[\s/]*+>"
-    element = rf"(?s){opening}(.*?)</(?i:script)\s*+>"
+    closing = r"/(?i:script)\s*+>"
+    element = rf"{opening}((?:[^<]++|<(?!{closing}))*+)<{closing}"
     return F.get(F.regexp_extract_all(html, F.lit(element), 1), 0)
 
 

@@ -27,7 +27,7 @@ def markets_by_box(lake: Lake) -> DataFrame:
         .withColumn("row", F.explode(F.sequence(*rows)))
         .withColumn("column", F.explode(F.sequence(*columns)))
     )
-    links = lake["listing_markets"].withColumn("is_linked", F.lit(True))
+    links = lake["listing_markets"].distinct().withColumn("is_linked", F.lit(True))
     return (
         lake["listings"]
         .select("room_id", latitude, longitude)

@@ -14,6 +14,7 @@ from rental_lake.functions.documents import (
     script_text,
 )
 from rental_lake.functions.text import normalize_space
+from rental_lake.session import apply_defaults
 
 # Where the content lies in each kind of response. A listing page is HTML; its JSON state is the
 # text of one script element.
@@ -73,8 +74,7 @@ def skipped_responses(responses: DataFrame, *skipped_items: DataFrame) -> DataFr
 
 
 def _parse(fetches: DataFrame, roots: Mapping[str, str], members: Members) -> DataFrame:
-    # JSON allows an object to repeat a key. Spark's parser rejects that unless told otherwise.
-    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_defaults(fetches.sparkSession)
     kind, body, document = F.col("kind"), F.col("body"), F.col("_document")
     json_text = body
     if "details" in roots:

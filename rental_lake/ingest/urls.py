@@ -7,7 +7,7 @@ from rental_lake.functions.dates import iso_date
 from rental_lake.functions.text import camel_case, decode_url_part
 
 # Filter names that the search service takes with their underscores.
-_UNDERSCORED_FILTERS = (
+UNDERSCORED_FILTERS = (
     "room_types",
     "selected_filter_order",
     "flexible_cancellation",
@@ -19,7 +19,7 @@ _UNDERSCORED_FILTERS = (
 )
 
 # Filter values that apply when a URL does not set them.
-_DEFAULT_FILTERS = {
+DEFAULT_FILTERS = {
     "cdnCacheSafe": "false",
     "channel": "EXPLORE",
     "datePickerType": "calendar",
@@ -44,7 +44,7 @@ def url_filters(fetches: DataFrame) -> DataFrame:
     nights = F.datediff(*(iso_date(F.get(_values(F.lit(n)), 0)) for n in ("checkout", "checkin")))
     fallbacks = F.array(
         _filter(F.lit("priceFilterNumNights"), nights.cast("string")),
-        *(_filter(F.lit(name), F.lit(value)) for name, value in _DEFAULT_FILTERS.items()),
+        *(_filter(F.lit(name), F.lit(value)) for name, value in DEFAULT_FILTERS.items()),
     )
     unset = F.filter(
         fallbacks,
@@ -74,7 +74,7 @@ def _parse_pair(pair: Column) -> Column:
     key = F.regexp_replace(decode_url_part(F.substring_index(pair, "=", 1)), r"\[\]\z", "")
     name = (
         F.when(key == "zoom", "zoomLevel")
-        .when(key.isin(*_UNDERSCORED_FILTERS), key)
+        .when(key.isin(*UNDERSCORED_FILTERS), key)
         .otherwise(camel_case(key))
     )
     return _filter(name, decode_url_part(F.substr(pair, F.instr(pair, "=") + 1)))

@@ -76,7 +76,7 @@ def amenity_price_effects(lake: Lake) -> DataFrame:
     Centring each market on its own means stands in for one intercept per market. Spark sums the
     centred products, which leaves five equations to solve however many listings there are.
     """
-    cases = amenity_cases(lake).where(F.col("price").isNotNull())
+    cases = amenity_cases(lake).where(F.col("price").isNotNull() & (F.col("bedrooms") >= 0))
     values = [*(F.col(term).cast("double") for term in _EFFECT_TERMS), F.ln("price")]
     pairs = [(i, j) for i in range(len(values)) for j in range(i + 1)]
     products = [(F.covar_pop(values[i], values[j]) * F.count("*")) for i, j in pairs]

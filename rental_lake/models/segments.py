@@ -33,7 +33,7 @@ def listing_segments(lake: Lake, segments: int = SEGMENTS) -> DataFrame:
         for feature, mean, spread in zip(features, means, spreads, strict=True)
     ]
     points = listings.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.01, solver="row").fit(points)
     prices = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(prices)), key=prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")) - 1

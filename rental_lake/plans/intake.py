@@ -24,15 +24,20 @@ def report_skipped(warehouse: Warehouse, *skipped: DataFrame) -> None:
     warehouse.append_missing("skipped_responses", reduce(DataFrame.unionByName, skipped))
 
 
-def quarantine_fetches(warehouse: Warehouse) -> None:
+def quarantine_fetches(warehouse: Warehouse) -> Outcome:
     """File usable responses by kind, and set the others aside to be fetched again."""
-    judged = materialize(judge_fetches(warehouse["raw_fetches"]))
-    with warehouse.atomic():
-        run_together(
+
+    def work() -> int:
+        judged = materialize(judge_fetches(warehouse["raw_fetches"]))
+        rows_written, *_ = run_together(
             warehouse.spark,
+            judged.count,
             lambda: warehouse.append_missing("usable_fetches", judged.where(is_usable())),
             lambda: warehouse.append_missing("quarantined_fetches", judged.where(~is_usable())),
         )
+        return rows_written
+
+    return run_stage(warehouse, "quarantine", work)
 
 
 def load_reviews(warehouse: Warehouse) -> Outcome:

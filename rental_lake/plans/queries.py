@@ -79,7 +79,7 @@ def link_listing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link rooms to the markets that showed them, and return all links with the new marked."""
     warehouse = Warehouse.temporary(spark, data_dir)
     shown = _cards(warehouse).where(F.col("room_id") != search.NO_ROOM)
-    return _append_missing(warehouse, "listing_markets", shown)
+    return _append_missing(warehouse, "listing_markets", shown).distinct()
 
 
 def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,10 @@ def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
             raise outcome.error
 
 
-def market_ids(rows: DataFrame) -> list[str]:
-    """The distinct markets of some rows. There are as many as cities, however large the data."""
-    return sorted(row.market_id for row in rows.select("market_id").distinct().collect())
+def market_ids(*tables: DataFrame) -> list[str]:
+    """The markets that occur in any table. There are as many as cities, however large the data."""
+    markets = reduce(DataFrame.union, (table.select("market_id") for table in tables))
+    return sorted(row.market_id for row in markets.distinct().collect())
 
 
 def run_stage(warehouse: Warehouse, stage: str, work: Callable[[], int]) -> Outcome:

@@ -7,16 +7,26 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a large plan slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A sync compiles several hundred stages, and a stream the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+_DEFAULT_SETTINGS = {
+    # JSON allows an object to repeat a key. Spark's parser rejects that unless told otherwise.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even where that costs the next aggregation a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Packed calendars and compressed responses hold far more work than their size suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # List a table's folders in a few tasks, not in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,7 +35,16 @@ def build_session(
     builder = SparkSession.builder.appName("rental_lake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session the settings that the jobs expect, except those it has made itself."""
+    for key, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

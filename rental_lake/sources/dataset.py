@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rental_lake.session import apply_defaults
 from rental_lake.sources.files import Folder
 from rental_lake.sources.tables import TABLES
 
@@ -29,6 +30,7 @@ class Dataset:
     def __init__(
         self, spark: SparkSession, data_dir: str, overrides: Mapping[str, DataFrame] | None = None
     ):
+        apply_defaults(spark)
         self._spark = spark
         self._folder = Folder(spark, data_dir)
         self._overrides = overrides or {}

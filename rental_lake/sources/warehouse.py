@@ -26,7 +26,7 @@ from rental_lake.sources.tables import TABLES
 
 DEFAULT_ROOM_BUCKETS = 4
 
-# Stands in a table's folder list for the rows of the input dataset.
+# Stands in a table's folder list for its rows in the input dataset, if it has any.
 _INPUT = "<input>"
 
 
@@ -64,18 +64,18 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), Dataset(spark, data_dir))
 
     def __contains__(self, name: str) -> bool:
-        return bool(self._folders(name))
+        return bool(_within(self._folders(name), None)) or self._has_input(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table, or some of its partitions, as it is now. Later writes do not affect it."""
-        folders = self._folders(name)
-        parts = [self._scan(name, _within(folders, partitions))]
-        if _INPUT in folders:
-            parts.append(self.inputs[name].where(self._is_in(name, partitions)))
-        return reduce(DataFrame.unionByName, parts)
+        folders = _within(self._folders(name), partitions)
+        if not self._has_input(name):
+            return self._scan(name, folders)
+        given = self.inputs[name].where(self._is_in(name, partitions))
+        return given.unionByName(self._scan(name, folders)) if folders else given
 
     def read_written(self, name: str) -> DataFrame:
         """A table without the rows that still lie in the input dataset."""
@@ -105,7 +105,7 @@ class Warehouse:
             if partitions is not None:
                 folders = self._folders(name)
                 kept = sorted(set(folders) - {_INPUT, *_within(folders, partitions)})
-                if _INPUT in folders:
+                if self._has_input(name):
                     others = self.inputs[name].where(~self._is_in(name, partitions))
                     rows = _conform(name, rows).unionByName(others)
             self._pending[name] = kept + self._write(name, rows)
@@ -120,6 +120,12 @@ class Warehouse:
             merged = combine(self.read(name, partitions), batch, TABLES[name].key, **options)
             self.replace(name, merged, partitions)
 
+    def compact(self, name: str) -> None:
+        """Rewrite what many appends have added to a table as a few files. Input rows stay put."""
+        with self.atomic():
+            kept = [_INPUT] if _INPUT in self._folders(name) else []
+            self._pending[name] = kept + self._write(name, self.read_written(name))
+
     def create_missing_tables(self) -> None:
         """List every declared table, empty or with its input rows, leaving existing ones alone."""
         with self.atomic():
@@ -170,9 +176,10 @@ class Warehouse:
             self._catch_up()
         elif name in self._pending:
             return self._pending[name]
-        if name in self._published:
-            return self._published[name]
-        return [_INPUT] if name in self.inputs else []
+        return self._published.get(name, [_INPUT])
+
+    def _has_input(self, name: str) -> bool:
+        return _INPUT in self._folders(name) and name in self.inputs
 
     def _partition(self, name: str) -> Column:
         return F.expr(TABLES[name].partitioning.expression.format(room_buckets=self._room_buckets))

@@ -16,6 +16,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    return set(_files())
+
+
 def definition(name: str) -> str:
     """One self-contained statement for the named result."""
     steps: dict[str, str] = {}

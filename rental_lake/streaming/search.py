@@ -82,10 +82,12 @@ def listing_activity(warehouse: Warehouse) -> DataFrame:
     rows = warehouse["listings"].select(
         "room_id", *discover.SIGHTED_COLUMNS, "first_seen", "last_seen"
     )
-    counted = {"market_count": "listing_markets", "snapshot_count": "search_snapshots"}
+    counted = {
+        "market_count": warehouse["listing_markets"].distinct(),
+        "snapshot_count": warehouse["search_snapshots"],
+    }
     for column, table in counted.items():
-        counts = warehouse[table].groupBy("room_id").agg(F.count("*").alias(column))
-        rows = rows.join(counts, "room_id", "left")
+        rows = rows.join(table.groupBy("room_id").agg(F.count("*").alias(column)), "room_id", "left")
     return rows.fillna(0, list(counted))
 
 

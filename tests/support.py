@@ -8,7 +8,8 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rental_lake.clock import DEFAULT_AS_OF
 from rental_lake.sources.dataset import literal_rows
@@ -31,6 +32,11 @@ def at(offset: int, hour: float = 12) -> datetime:
     return datetime.combine(day(offset), time()) + timedelta(hours=hour)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(ddl).fieldNames()
+    return literal_rows(spark, [dict(zip(names, row, strict=True)) for row in rows], ddl)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict] = ()) -> DataFrame:
     return literal_rows(spark, list(rows), TABLES[name].ddl)
 
@@ -43,10 +49,15 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+def tuples(result: DataFrame, *columns: Column | str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     chosen = result.select(*columns) if columns else result
-    return sorted((tuple(row.values()) for row in rows_of(chosen)), key=_sort_key)
+    return in_order(tuple(row.values()) for row in rows_of(chosen))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sorted, with nulls first."""
+    return sorted(rows, key=_sort_key)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
