@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import Any
 
 from rental_lake.clock import utc_today
 from rental_lake.lake import Lake
@@ -51,7 +52,13 @@ _REPORT_OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, 1 if anything failed, 2 for bad usage."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "report":
+        try:
+            inspect.signature(REPORTS[args.name]).bind(None, **_report_options(args))
+        except TypeError as error:
+            parser.error(f"report {args.name}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rental_lake").setLevel(logging.INFO)
     try:
@@ -102,10 +109,12 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     maintain(rows, warehouse, args.every).awaitTermination()
 
 
+def _report_options(args: argparse.Namespace) -> dict[str, Any]:
+    return {name: vars(args)[name] for name in _REPORT_OPTIONS if vars(args)[name] is not None}
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    report = REPORTS[args.name]
-    options = {name: vars(args)[name] for name in _REPORT_OPTIONS if vars(args)[name] is not None}
-    rows = report(Lake(warehouse, args.as_of), **options)
+    rows = REPORTS[args.name](Lake(warehouse, args.as_of), **_report_options(args))
     if args.output:
         rows.write.format(args.format).save(args.output)
     else:
@@ -127,8 +136,8 @@ def _market_list(text: str) -> list[str] | None:
 
 
 def _report_summaries() -> str:
-    summaries = {name: (inspect.getdoc(report) or "").split("\n")[0] for name, report in REPORTS.items()}
-    return "\n".join(f"{name:18}{summary}" for name, summary in summaries.items())
+    docs = {name: inspect.getdoc(report) or name for name, report in REPORTS.items()}
+    return "\n".join(f"{name:18}{doc.splitlines()[0]}" for name, doc in docs.items())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -142,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: object, summary: str, **settings: object) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, **settings: Any) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, **settings)
         subparser.set_defaults(run=run)
         return subparser
@@ -163,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=day, required=True)
     backfill.add_argument("--last-day", type=day, required=True)
 
-    command("load", _load, "run a load that the sync leaves out").add_argument("what", choices=_LOADS)
+    load = command("load", _load, "run a load that the sync leaves out")
+    load.add_argument("what", choices=_LOADS)
 
     stream = command("stream", _stream, "keep tables current from arriving files")
     stream.add_argument("name", choices=_STREAMS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rental_lake.clock import days_after, days_before
+from rental_lake.functions.text import first_match
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -18,7 +19,7 @@ def iso_date(text: Column) -> Column:
 
 def iso_utc_time(text: Column) -> Column:
     """A real time written as ``2026-01-31T08:05:00Z``, else null."""
-    return F.regexp_extract(text, rf"\A({_DAY}T{_TIME})Z\z", 1).try_cast("timestamp_ntz")
+    return first_match(text, rf"\A({_DAY}T{_TIME})Z\z", 1).try_cast("timestamp_ntz")
 
 
 def year_month(day: Column | str) -> Column:

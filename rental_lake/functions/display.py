@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rental_lake.functions.text import first_match
+
 # Formats of displayed values: an unsigned decimal, and a rating followed by its review count.
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _RATING = r"\A([0-9]+(?:[.,][0-9]+)?) [^ 0-9]*+([0-9]++)[^ ]*+\z"
@@ -15,15 +17,15 @@ def _ungrouped(text: Column) -> Column:
 def price_amount(text: Column) -> Column:
     """The first number in the text, negative only after a leading hyphen; 0 without a number."""
     plain = _ungrouped(text)
-    amount = F.regexp_extract(plain, _NUMBER, 0).try_cast("double")
+    amount = first_match(plain, _NUMBER).try_cast("double")
     return F.coalesce(F.when(plain.startswith("-"), 0 - amount).otherwise(amount), F.lit(0.0))
 
 
 def price_currency(text: Column) -> Column:
     """What is left of the text without its number, spaces and hyphens; '' without a number."""
     plain = _ungrouped(text)
-    number = F.regexp_extract(plain, _NUMBER, 0)
-    return F.when(number == "", "").otherwise(F.translate(F.replace(plain, number), " -", ""))
+    rest = F.replace(plain, first_match(plain, _NUMBER))
+    return F.coalesce(F.replace(F.replace(rest, F.lit(" ")), F.lit("-")), F.lit(""))
 
 
 def without_last_word(text: Column) -> Column:
@@ -32,12 +34,12 @@ def without_last_word(text: Column) -> Column:
 
 
 def _review_count(text: Column) -> Column:
-    return F.regexp_extract(text, _RATING, 2).try_cast("int")
+    return first_match(text, _RATING, 2).try_cast("int")
 
 
 def rating_value(text: Column) -> Column:
     """The rating in ``4,8 (120)``; 0 for any other form, such as ``New``."""
-    rating = F.translate(F.regexp_extract(text, _RATING, 1), ",", ".").try_cast("double")
+    rating = F.replace(first_match(text, _RATING, 1), F.lit(","), F.lit(".")).try_cast("double")
     return F.when(_review_count(text).isNotNull(), rating).otherwise(0.0)
 
 

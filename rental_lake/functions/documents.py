@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rental_lake.functions.text import first_match
+
 _END_MARK = "end of document"
 
 # One attribute of an HTML tag, with a quoted, an unquoted or no value.
@@ -42,7 +44,7 @@ def script_text(html: Column, element_id: str) -> Column:
     opening = rf"<(?i:script)(?=\s)(?>{_ATTRIBUTE})*?{id_attribute}(?>{_ATTRIBUTE})*+[\s/]*+>"
     closing = r"/(?i:script)\s*+>"
     element = rf"{opening}((?:[^<]++|<(?!{closing}))*+)<{closing}"
-    return F.get(F.regexp_extract_all(html, F.lit(element), 1), 0)
+    return first_match(html, element, 1)
 
 
 def ascii_json_array(texts: Column) -> Column:

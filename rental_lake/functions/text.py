@@ -4,14 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def non_empty(text: Column) -> Column:
+def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 
+def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """The first match, or a group of it; null if there is none.
+
+    ``regexp_extract`` gives '' instead, which a later cast can only reject with a slow exception.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def normalize_space(text: Column) -> Column:
     """Collapse each run of Unicode white space, no-break spaces included, and trim the ends."""
-    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}\p{IsWhite_Space}*+", " "))
 
 
 def whole_number(text: Column, data_type: str) -> Column:
@@ -23,7 +31,7 @@ def decode_room_id(opaque_id: Column) -> Column:
     """The room id that ends a base64 id such as ``StayListing:123``; 0 if there is none."""
     cleaned = F.regexp_replace(opaque_id, "[^A-Za-z0-9+/=]", "")
     decoded = F.when(F.length(cleaned) % 4 == 0, F.try_to_binary(cleaned, F.lit("base64")))
-    digits = F.regexp_extract(F.try_validate_utf8(decoded), r"(?<![0-9])[0-9]++\z", 0)
+    digits = first_match(F.try_validate_utf8(decoded), r"(?<![0-9])[0-9]++\z")
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rental_lake.functions.arrays import concatenated, evaluated_once, last_element, or_empty
-from rental_lake.functions.text import non_empty, whole_number
+from rental_lake.functions.text import first_match, non_empty, whole_number
 from rental_lake.ingest.responses import PAGE_STATE, ROOTS, is_usable, parse_responses
 from rental_lake.operators.ranking import first_per_key
 
@@ -113,13 +113,12 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
 
 def page_states(responses: DataFrame) -> DataFrame:
     """The embedded state of every page that was delivered, with its language and ids."""
-    language = F.regexp_extract_all("body", F.lit('"language":"([^"]*)"'), 1)
     return responses.where(F.col("http_status") == 200).select(
         "fetch_id",
         "room_id",
         F.col("json_text").alias("state_text"),
         "is_valid",
-        F.get(language, 0).alias("language"),
+        first_match("body", '"language":"([^"]*)"', 1).alias("language"),
         *(F.when(F.col("is_valid"), F.col(c)).alias(c) for c in ("product_id", "impression_id")),
     )
 
@@ -130,34 +129,31 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     Beside ``DETAIL_COLUMNS`` it holds the host's profile, the grouped ``amenities``, and in the
     struct ``entries`` a list of labels and details for each of ``ENTRY_KINDS``.
     """
-    parts = F.struct("facts", "overview", "sections", "amenity_groups")
-    facts, sections = F.col("facts"), F.col("sections.section")
+    sections, overview = F.col("page.sections.section"), F.col("page.overview.sectionData")
     description = _last_section(sections, "PdpDescriptionSection")["htmlDescription"]["htmlText"]
     is_favorite = last_element(F.array_compact(sections["isGuestFavorite"]))
     return (
-        responses.where(is_usable())
-        .select("fetch_id", "room_id", "market_id", "fetched_at", evaluated_once(parts).alias("_"))
-        .select("*", "_.*")
-        .where(facts.isNotNull())
+        responses.where(is_usable() & F.col("facts").isNotNull())
+        .withColumn("page", evaluated_once(F.struct("sections", "overview")))
         .select(
             "fetch_id",
             "room_id",
             "market_id",
             "fetched_at",
-            facts["listingLat"].alias("latitude"),
-            facts["listingLng"].alias("longitude"),
-            non_empty(facts["roomType"]).alias("room_type"),
-            facts["isSuperhost"].alias("is_superhost"),
-            facts["homeTier"].alias("home_tier"),
-            facts["personCapacity"].alias("person_capacity"),
-            whole_number(facts["visibleReviewCount"], "int").alias("review_count"),
-            *(facts[member].alias(column) for column, member in _RATINGS.items()),
-            *_host(sections, F.col("overview.sectionData")),
+            F.col("facts.listingLat").alias("latitude"),
+            F.col("facts.listingLng").alias("longitude"),
+            non_empty("facts.roomType").alias("room_type"),
+            F.col("facts.isSuperhost").alias("is_superhost"),
+            F.col("facts.homeTier").alias("home_tier"),
+            F.col("facts.personCapacity").alias("person_capacity"),
+            whole_number(F.col("facts.visibleReviewCount"), "int").alias("review_count"),
+            *(F.col(f"facts.{member}").alias(column) for column, member in _RATINGS.items()),
+            *_host(sections, overview),
             non_empty(_last_section(sections, "PdpTitleSection")["title"]).alias("title"),
             non_empty(description).alias("description"),
             F.coalesce(is_favorite, F.lit(False)).alias("is_guest_favorite"),
             _amenities(sections, F.col("amenity_groups")).alias("amenities"),
-            _entries(sections, F.col("overview.sectionData")).alias("entries"),
+            _entries(sections, overview).alias("entries"),
         )
         .withColumns(
             {
@@ -176,8 +172,9 @@ def pages_without_facts(responses: DataFrame) -> DataFrame:
 
 def page_amenities(pages: DataFrame) -> DataFrame:
     """One row per amenity of each page, unavailable ones included."""
+    groups = F.posexplode_outer("amenities").alias("group_index", "group")
     return (
-        pages.select("fetch_id", "room_id", F.posexplode("amenities").alias("group_index", "group"))
+        pages.select("fetch_id", "room_id", groups)
         .select("*", F.posexplode("group.values").alias("amenity_index", "amenity"))
         .select(
             "fetch_id",
@@ -211,7 +208,7 @@ def room_sizes() -> list[Column]:
     def first_stated(size: str) -> Column:
         def stated(label: Column) -> Column:
             pattern = rf"(?is)\A([0-9]+(?:\.[0-9]+)?)\+? (?:.* )?(?:{_SIZE_WORDS[size]})\z"
-            number = F.regexp_extract(F.trim(label), pattern, 1).try_cast("double")
+            number = first_match(F.trim(label), pattern, 1).try_cast("double")
             if size not in _SIZE_PHRASES:
                 return number
             phrase, value = _SIZE_PHRASES[size]

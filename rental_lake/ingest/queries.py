@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rental_lake.ingest import calendars, pages, quotes, search, urls
+from rental_lake.ingest import calendars, pages, quotes, reviews, search, urls
 from rental_lake.sources.dataset import read_table
 
 _CARD_KEY = ("fetch_id", "result_index")
@@ -14,8 +14,8 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_fetches")
 
 
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.result_cards(search.parse_search(_fetches(spark, data_dir)))
+def _cards(spark: SparkSession, data_dir: str, explained: bool = False) -> DataFrame:
+    return search.result_cards(search.parse_search(_fetches(spark, data_dir), explained))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def map_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_price_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that explains a search result's price."""
-    return search.price_breakdown(_cards(spark, data_dir))
+    return search.price_breakdown(_cards(spark, data_dir, explained=True))
 
 
 def search_result_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning fee, service fee and long-stay discount of every search result."""
-    return search.fees(_cards(spark, data_dir))
+    return search.fees(_cards(spark, data_dir, explained=True))
 
 
 def search_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,8 @@ def flatten_price_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer in every price response, or why there is none."""
     offers = quotes.offers(quotes.parse_prices(_fetches(spark, data_dir)))
     return offers.drop("fetched_at", "request")
+
+
+def review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's number of fetched reviews and their mean rating."""
+    return reviews.review_summaries(reviews.parse_reviews(_fetches(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Review responses: where each reviewer came from."""
+"""Review responses: where each reviewer came from, and how they rated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from rental_lake.ingest.responses import ROOTS, is_usable, parse_responses
 from rental_lake.operators.ranking import first_per_key
 
 _REVIEWS_TYPE = """array<struct<
-    id: string, createdAt: string, reviewer: struct<country: string, city: string>>>"""
+    id: string,
+    rating: double,
+    createdAt: string,
+    reviewer: struct<country: string, city: string>>>"""
 
 
 def parse_reviews(fetches: DataFrame) -> DataFrame:
@@ -20,9 +23,17 @@ def parse_reviews(fetches: DataFrame) -> DataFrame:
 
 def review_guests(responses: DataFrame) -> DataFrame:
     """One row per room and review id, as the newest page that lists the review shows it."""
-    identified = _reviews(responses).where(F.col("review_id").isNotNull())
-    newest = [F.desc("scraped_at"), F.desc("fetch_id"), F.desc("position")]
-    return first_per_key(identified, ["room_id", "review_id"], newest).drop("fetch_id", "position")
+    return _newest_copies(responses).drop("rating", "fetch_id", "position")
+
+
+def review_summaries(responses: DataFrame) -> DataFrame:
+    """Per room: its distinct reviews, their mean rating, and when it was last fetched."""
+    figures = [
+        F.count("*").alias("review_count"),
+        F.avg("rating").alias("rating_value"),
+        F.max("scraped_at").alias("scraped_at"),
+    ]
+    return _newest_copies(responses).groupBy("room_id").agg(*figures)
 
 
 def reviews_without_id(responses: DataFrame) -> DataFrame:
@@ -31,17 +42,24 @@ def reviews_without_id(responses: DataFrame) -> DataFrame:
     return anonymous.select("fetch_id", F.lit("no_review_id").alias("reason"))
 
 
+def _newest_copies(responses: DataFrame) -> DataFrame:
+    identified = _reviews(responses).where(F.col("review_id").isNotNull())
+    newest = [F.desc("scraped_at"), F.desc("fetch_id"), F.desc("position")]
+    return first_per_key(identified, ["room_id", "review_id"], newest)
+
+
 def _reviews(responses: DataFrame) -> DataFrame:
     return (
         responses.where(is_usable())
         .select("*", F.posexplode(or_empty(F.col("reviews"))).alias("position", "review"))
         .select(
             "room_id",
-            non_empty(F.col("review.id")).alias("review_id"),
-            non_empty(F.col("review.reviewer.country")).alias("guest_country"),
-            non_empty(F.col("review.reviewer.city")).alias("guest_city"),
+            non_empty("review.id").alias("review_id"),
+            non_empty("review.reviewer.country").alias("guest_country"),
+            non_empty("review.reviewer.city").alias("guest_city"),
             iso_utc_time(F.col("review.createdAt")).alias("created_at"),
             F.col("fetched_at").alias("scraped_at"),
+            "review.rating",
             "fetch_id",
             "position",
         )

@@ -19,16 +19,18 @@ NO_ROOM = 0
 
 _FIRST_PAGE_CURSOR = ""
 
-DISPLAY_PRICE_TYPE = """struct<
+_PRICE_LINES = """
     primaryLine: struct<
         price: string, originalPrice: string, discountedPrice: string, qualifier: string>,
-    secondaryLine: struct<price: string>,
+    secondaryLine: struct<price: string>"""
+
+_PRICE_TYPE = f"struct<{_PRICE_LINES}>"
+
+EXPLAINED_PRICE_TYPE = f"""struct<{_PRICE_LINES},
     explanationData: struct<priceDetails: array<struct<
         items: array<struct<__typename: string, description: string, priceString: string>>>>>>"""
 
-_BADGES_TYPE = "array<struct<loggingContext: struct<badgeType: string>>>"
-
-_RESULTS_TYPE = f"""array<struct<
+_RESULTS_TYPE = """array<struct<
     __typename: string,
     title: string,
     avgRatingLocalized: string,
@@ -36,33 +38,41 @@ _RESULTS_TYPE = f"""array<struct<
         id: string,
         description: struct<name: struct<localizedStringWithTranslationPreference: string>>,
         location: struct<coordinate: struct<latitude: double, longitude: double>>>,
-    badges: {_BADGES_TYPE},
-    formattedBadges: {_BADGES_TYPE},
+    {badges}: array<struct<loggingContext: struct<badgeType: string>>>,
     contextualPictures: array<struct<picture: string>>,
-    structuredDisplayPrice: {DISPLAY_PRICE_TYPE}>>"""
+    structuredDisplayPrice: {price}>>"""
 
 # The fees picked out of a price explanation: amount column, currency column, line type and text.
 _FEES = (
     ("cleaning_fee", "cleaning_currency", "DefaultExplanationLineItem", "Cleaning fee"),
     ("service_fee", "service_currency", "DefaultExplanationLineItem", "Service fee"),
-    ("long_stay_discount", "discount_currency", "DiscountedExplanationLineItem",
-     "Long stay discount"),
+    (
+        "long_stay_discount",
+        "discount_currency",
+        "DiscountedExplanationLineItem",
+        "Long stay discount",
+    ),
 )
 
 _CARD_KEY = ("fetch_id", "result_index")
 
 
-def parse_search(fetches: DataFrame) -> DataFrame:
+def parse_search(fetches: DataFrame, explained: bool = False) -> DataFrame:
+    """The list-view responses. Price explanations are half of a page, so they are optional."""
+    price = EXPLAINED_PRICE_TYPE if explained else _PRICE_TYPE
+    results = _RESULTS_TYPE.format(badges="badges", price=price)
     members = {
-        "results": (f"{ROOTS['search']}.searchResults", _RESULTS_TYPE),
+        "results": (f"{ROOTS['search']}.searchResults", results),
         "next_cursor": (f"{ROOTS['search']}.paginationInfo.nextPageCursor", "string"),
     }
     return parse_responses(fetches, "search", members)
 
 
 def parse_map(fetches: DataFrame) -> DataFrame:
+    """The map-view responses."""
+    results = _RESULTS_TYPE.format(badges="formattedBadges", price=_PRICE_TYPE)
     members = {
-        "results": (f"{ROOTS['map']}.mapSearchResults", _RESULTS_TYPE),
+        "results": (f"{ROOTS['map']}.mapSearchResults", results),
         "viewport": (f"{ROOTS['map']}.staysInViewport", "array<struct<listingId: string>>"),
     }
     return parse_responses(fetches, "map", members)
@@ -75,41 +85,43 @@ def explanation_items(display_price: Column) -> Column:
 
 def result_cards(responses: DataFrame) -> DataFrame:
     """One row per stay on a search page, with its id, rating, place, badges and parsed prices."""
-    room_id = decode_room_id(F.col("result.demandStayListing.id"))
-    return _cards(responses, room_id, F.col("result.badges"))
+    results = responses.select("*", F.posexplode_outer("results").alias("result_index", "result"))
+    return _cards(results, decode_room_id(F.col("result.demandStayListing.id")), "result.badges")
 
 
 def map_cards(responses: DataFrame) -> DataFrame:
     """Like ``result_cards`` for the map view, which lists room ids apart, in the same order."""
-    listed_id = F.get("viewport", "result_index")["listingId"]
-    room_id = F.coalesce(whole_number(listed_id, "bigint"), F.lit(NO_ROOM))
-    return _cards(responses, room_id, F.col("result.formattedBadges"))
+    pairs = F.arrays_zip("results", or_empty(F.col("viewport")).alias("viewport"))
+    results = responses.select("*", F.posexplode_outer(pairs).alias("result_index", "pair"))
+    room_id = F.coalesce(whole_number(F.col("pair.viewport.listingId"), "bigint"), F.lit(NO_ROOM))
+    return _cards(
+        results.withColumn("result", F.col("pair.results")), room_id, "result.formattedBadges"
+    )
 
 
 def price_breakdown(cards: DataFrame) -> DataFrame:
-    """One row per line of each card's price explanation."""
-    lines = cards.select(
-        *_CARD_KEY, "room_id", F.posexplode("price_items").alias("item_index", "item")
-    )
+    """One row per line of each ``explained`` card's price explanation."""
+    items = F.posexplode(explanation_items(F.col("display_price")))
+    lines = cards.select(*_CARD_KEY, "room_id", items.alias("item_index", "item"))
     return lines.select(
         *_CARD_KEY,
         "item_index",
         "room_id",
-        non_empty(F.col("item.__typename")).alias("item_type"),
-        non_empty(F.col("item.description")).alias("description"),
+        non_empty("item.__typename").alias("item_type"),
+        non_empty("item.description").alias("description"),
         display.price_amount(F.col("item.priceString")).alias("amount"),
         display.price_currency(F.col("item.priceString")).alias("currency"),
     )
 
 
 def fees(cards: DataFrame) -> DataFrame:
-    """Each card's cleaning fee, service fee and long-stay discount; null where it shows none."""
+    """Each ``explained`` card's cleaning fee, service fee and long-stay discount, if shown."""
 
     def last_line(line_type: str, text: str) -> Column:
         def matches(item: Column) -> Column:
             return (item["__typename"] == line_type) & (item["description"] == text)
 
-        return last_element(F.filter("price_items", matches))
+        return last_element(F.filter(explanation_items(F.col("display_price")), matches))
 
     lines = {amount: last_line(line_type, text) for amount, _, line_type, text in _FEES}
     columns = []
@@ -154,7 +166,7 @@ def sightings(cards: DataFrame) -> DataFrame:
         "market_id",
         "room_id",
         F.col("unit_amount").alias("search_price"),
-        F.coalesce(non_empty(F.col("unit_currency")), F.lit(DEFAULT_CURRENCY)).alias("currency"),
+        F.coalesce(non_empty("unit_currency"), F.lit(DEFAULT_CURRENCY)).alias("currency"),
         F.col("qualifier").alias("price_qualifier"),
         F.nullifzero("rating_value").alias("rating_value"),
         "review_count",
@@ -181,7 +193,7 @@ def page_chains(responses: DataFrame) -> DataFrame:
     newest = [F.desc("fetched_at"), F.desc("fetch_id")]
     pages = materialize(
         first_per_key(attempts, ["crawl_id", "page_cursor"], newest).withColumn(
-            "next_cursor", F.when(F.col("cards") > 0, non_empty(F.col("next_cursor")))
+            "next_cursor", F.when(F.col("cards") > 0, non_empty("next_cursor"))
         )
     )
     walked = walk_chains(pages, "crawl_id", "page_cursor", "next_cursor", _FIRST_PAGE_CURSOR)
@@ -208,49 +220,44 @@ def _is_stay(result: Column) -> Column:
     return (result["__typename"] == "StaySearchResult") & is_readable
 
 
-def _texts(values: Column) -> Column:
-    return F.transform(or_empty(values), lambda value: F.coalesce(value, F.lit("")))
+def _texts(values: str) -> Column:
+    return F.transform(or_empty(F.col(values)), lambda value: F.coalesce(value, F.lit("")))
+
 
+def _prices(shown: str) -> list[Column]:
+    def primary(member: str) -> Column:
+        return non_empty(f"{shown}.primaryLine.{member}")
 
-def _prices(display_price: Column) -> list[Column]:
-    line = display_price["primaryLine"]
-    unit = F.coalesce(non_empty(line["originalPrice"]), non_empty(line["price"]))
-    discounted = non_empty(line["discountedPrice"])
-    total = display.without_last_word(display_price["secondaryLine"]["price"])
+    unit = F.coalesce(primary("originalPrice"), primary("price"))
+    discounted = primary("discountedPrice")
+    total = display.without_last_word(F.col(f"{shown}.secondaryLine.price"))
     return [
         F.when(unit.isNotNull(), display.price_amount(unit)).alias("unit_amount"),
         F.when(unit.isNotNull(), display.price_currency(unit)).alias("unit_currency"),
         F.when(discounted.isNotNull(), display.price_amount(discounted)).alias("discounted_amount"),
-        non_empty(line["qualifier"]).alias("qualifier"),
+        primary("qualifier").alias("qualifier"),
         display.price_amount(total).alias("total_amount"),
         display.price_currency(total).alias("total_currency"),
-        explanation_items(display_price).alias("price_items"),
+        F.col(shown).alias("display_price"),
     ]
 
 
-def _cards(responses: DataFrame, room_id: Column, badges: Column) -> DataFrame:
-    result = F.col("result")
-    listing = result["demandStayListing"]
-    name = listing["description"]["name"]["localizedStringWithTranslationPreference"]
-    return (
-        responses.where(is_usable())
-        .select("*", F.posexplode_outer("results").alias("result_index", "result"))
-        .where(_is_stay(result))
-        .select(
-            *_CARD_KEY,
-            "crawl_id",
-            "page_cursor",
-            "market_id",
-            F.col("crawl_started_at").alias("as_of"),
-            room_id.alias("room_id"),
-            non_empty(result["title"]).alias("title"),
-            non_empty(name).alias("name"),
-            display.rating_value(result["avgRatingLocalized"]).alias("rating_value"),
-            display.review_count(result["avgRatingLocalized"]).alias("review_count"),
-            listing["location"]["coordinate"]["latitude"].alias("latitude"),
-            listing["location"]["coordinate"]["longitude"].alias("longitude"),
-            _texts(badges["loggingContext"]["badgeType"]).alias("badges"),
-            _texts(result["contextualPictures"]["picture"]).alias("images"),
-            *_prices(result["structuredDisplayPrice"]),
-        )
+def _cards(results: DataFrame, room_id: Column, badges: str) -> DataFrame:
+    listing, rating = "result.demandStayListing", F.col("result.avgRatingLocalized")
+    name = f"{listing}.description.name.localizedStringWithTranslationPreference"
+    return results.where(is_usable() & _is_stay(F.col("result"))).select(
+        *_CARD_KEY,
+        "crawl_id",
+        "page_cursor",
+        "market_id",
+        F.col("crawl_started_at").alias("as_of"),
+        room_id.alias("room_id"),
+        non_empty("result.title").alias("title"),
+        non_empty(name).alias("name"),
+        display.rating_value(rating).alias("rating_value"),
+        display.review_count(rating).alias("review_count"),
+        f"{listing}.location.coordinate.*",
+        _texts(f"{badges}.loggingContext.badgeType").alias("badges"),
+        _texts("result.contextualPictures.picture").alias("images"),
+        *_prices("result.structuredDisplayPrice"),
     )

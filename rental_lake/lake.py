@@ -138,6 +138,14 @@ class Lake:
             return self["night_history"].withColumn("status", history.night_status(self.as_of))
         return history.night_history(self.daily_bitmaps, self.as_of)
 
+    @cached_property
+    def offered_nights(self) -> DataFrame:
+        """The nights that were ever open, with the days they first were and got booked."""
+        if "night_history" in self:
+            nights = self["night_history"].where(history.was_offered())
+            return nights.select("room_id", "night", "first_open_on", "became_unavailable_on")
+        return history.offered_nights(self.daily_bitmaps)
+
     def property_records(self, feed: str) -> DataFrame:
         """The valid, corrected records of one outside feed."""
         if FEED_TABLES[feed] in self:

@@ -1,26 +1,36 @@
 """How full a market is: past occupancy, forward demand, seasons and events."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rental_lake.clock import MONTH_DAYS, QUARTER_DAYS, YEAR_DAYS
+from rental_lake.clock import MONTH_DAYS, QUARTER_DAYS, YEAR_DAYS, days_before
 from rental_lake.functions.dates import in_days_before, in_days_from, year_month
 from rental_lake.functions.numbers import share
 from rental_lake.lake import Lake
-from rental_lake.occupancy.history import is_booked, was_offered
+from rental_lake.occupancy.history import is_booked
 from rental_lake.sources.config import events_per_market
 
 FORWARD_HORIZONS = (MONTH_DAYS, QUARTER_DAYS)
 EVENT_BASELINE_DAYS = 28
 
 
-def booked_per_night(lake: Lake) -> DataFrame:
-    """Per market and night: the rooms that were ``offered``, and how many got ``booked``."""
-    return (
-        lake.in_markets(lake.night_history.where(was_offered()))
-        .groupBy("market_id", "night")
-        .agg(F.count("*").alias("offered"), F.count_if(is_booked()).alias("booked"))
-    )
+def offered_rooms(lake: Lake, first_night: date | None = None) -> DataFrame:
+    """The number of ``rooms`` offered per market and night, by when their outcome was settled.
+
+    ``offered_by`` is the first day by whose end the night was past and had been seen open, and
+    ``booked_by`` the same for being seen booked; it is null for rooms that were not.
+    """
+    nights = lake.offered_nights
+    if first_night:
+        nights = nights.where(F.col("night") >= F.lit(first_night))
+    settled = [
+        F.greatest("first_open_on", "night").alias("offered_by"),
+        F.when(is_booked(), F.greatest("became_unavailable_on", "night")).alias("booked_by"),
+    ]
+    per_night = lake.in_markets(nights).groupBy("market_id", "night", *settled)
+    return per_night.agg(F.count("*").alias("rooms"))
 
 
 def blocked_per_night(lake: Lake, days: int) -> DataFrame:
@@ -38,11 +48,15 @@ def market_occupancy(lake: Lake) -> DataFrame:
     A market without such nights falls back on the blocked share of the coming month, which owner
     blocks inflate. That, or a history of under 30 days, marks the figure as partial.
     """
+    in_year = in_days_before("night", lake.as_of, YEAR_DAYS)
+    # Reading a month further back, as the trend does, lets Spark serve both from one pass.
     past = (
-        booked_per_night(lake)
-        .where(in_days_before("night", lake.as_of, YEAR_DAYS))
+        offered_rooms(lake, days_before(lake.as_of, MONTH_DAYS + YEAR_DAYS))
         .groupBy("market_id")
-        .agg((F.sum("booked") / F.sum("offered")).alias("past"), F.count("*").alias("past_days"))
+        .agg(
+            _booked_share(in_year).alias("past"),
+            F.nullifzero(F.size(F.collect_set(F.when(in_year, F.col("night"))))).alias("past_days"),
+        )
     )
     forward = (
         blocked_per_night(lake, MONTH_DAYS)
@@ -112,16 +126,15 @@ def event_demand_lift(lake: Lake) -> DataFrame:
 
     def figures(period: str, first_night: Column, last_night: Column) -> list[Column]:
         within = F.col("night").between(first_night, last_night)
-        offered, booked = (F.sum(F.when(within, F.col(c))) for c in ("offered", "booked"))
         return [
-            F.zeroifnull(offered).alias(f"{period}_nights"),
-            (booked / offered).alias(f"{period}_occupancy"),
+            F.zeroifnull(_rooms(within)).alias(f"{period}_nights"),
+            _booked_share(within).alias(f"{period}_occupancy"),
         ]
 
     start = F.col("start_date")
     return (
         lake.in_configured_markets(events_per_market(lake["demand_events"], lake["markets"]))
-        .join(booked_per_night(lake), "market_id", "left")
+        .join(offered_rooms(lake), "market_id", "left")
         .groupBy("event_id", "market_id", "demand")
         .agg(
             *figures("event", start, F.col("end_date")),
@@ -138,3 +151,12 @@ def event_demand_lift(lake: Lake) -> DataFrame:
             F.try_divide("event_occupancy", "baseline_occupancy").alias("occupancy_ratio"),
         )
     )
+
+
+def _rooms(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("rooms")))
+
+
+def _booked_share(within: Column) -> Column:
+    """An aggregate over ``offered_rooms``: the occupancy of some nights; null if there are none."""
+    return F.zeroifnull(_rooms(within & F.col("booked_by").isNotNull())) / _rooms(within)

@@ -23,12 +23,14 @@ def invest_two_bedroom(lake: Lake) -> DataFrame:
         records = _newest(lake.property_records(feed).where(is_benchmark), "market_id")
         return records.select("market_id", "amount", "source").toDF("market_id", amount, source)
 
+    prices = newest("price_comp", "property_price_2bd", "property_price_source")
+    rents = newest("rent", "ltr_rent_mo_2bd", "ltr_source")
     return (
         lake["markets"]
         .where("active")
         .join(_bedroom_kpis(lake).where(is_benchmark), "market_id", "left")
-        .join(newest("price_comp", "property_price_2bd", "property_price_source"), "market_id", "left")
-        .join(newest("rent", "ltr_rent_mo_2bd", "ltr_source"), "market_id", "left")
+        .join(prices, "market_id", "left")
+        .join(rents, "market_id", "left")
         .select(
             "market_id",
             "name",

@@ -7,7 +7,7 @@ from rental_lake.clock import MONTH_DAYS, YEAR_DAYS
 from rental_lake.functions.dates import in_days_before, since
 from rental_lake.functions.numbers import positive, share
 from rental_lake.lake import Lake
-from rental_lake.occupancy.history import is_booked, night_outcomes, was_offered
+from rental_lake.occupancy.history import is_booked, night_outcomes
 
 
 def listing_performance(lake: Lake) -> DataFrame:
@@ -60,7 +60,7 @@ def comp_set_benchmark(lake: Lake) -> DataFrame:
     )
     occupancy = (
         lake.for_rooms(lake["comp_set_members"])
-        .night_history.where(was_offered() & in_days_before("night", lake.as_of, YEAR_DAYS))
+        .offered_nights.where(in_days_before("night", lake.as_of, YEAR_DAYS))
         .groupBy("room_id")
         .agg(share(is_booked()).alias("occupancy_est"))
     )

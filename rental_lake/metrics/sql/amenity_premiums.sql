@@ -4,8 +4,8 @@ WITH shown AS (
 ), cases AS (
     SELECT market_id, amenity, CASE WHEN search_price > 0 THEN search_price END AS price,
         if(amenity = 'ac', 'air conditioning', amenity) AS keyword,
-        coalesce(contains(lower(amenities_json), keyword) OR contains(lower(badges), keyword), false)
-            AS has_it
+        coalesce(contains(lower(amenities_json), keyword) OR contains(lower(badges), keyword),
+            false) AS has_it
     FROM (SELECT market_id, unnest(['pool', 'wifi', 'parking', 'ac']) AS amenity FROM markets)
     LEFT JOIN live_market_listings USING (market_id)
     LEFT JOIN shown USING (market_id, room_id)

@@ -4,7 +4,7 @@ WITH usual AS (
     GROUP BY room_id
 ), nights AS (
     SELECT room_id, status,
-        CASE WHEN status = 'occupied_inferred' THEN if(prev_price > 0, prev_price, usual) END AS rate
+        if(status = 'occupied_inferred', if(prev_price > 0, prev_price, usual), NULL) AS rate
     FROM (SELECT *, became_unavailable_on AS as_of FROM night_history)
     LEFT JOIN calendar_changes USING (room_id, night, as_of)
     LEFT JOIN usual USING (room_id)

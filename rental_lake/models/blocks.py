@@ -21,15 +21,8 @@ RELEASED = "released"
 # Guests can leave a review for this many days after checking out.
 REVIEW_WINDOW_DAYS = 14
 
-# Each reason, in the order in which it is tried, and the label that it gives.
-LABELS = {
-    "reopened": RELEASED,
-    "never_open": OWNER_BLOCK,
-    "reviewed": BOOKING,
-    "too_long": OWNER_BLOCK,
-    "not_in_search": OWNER_BLOCK,
-    "usual_stay": BOOKING,
-}
+# A room counts as closed for good once this many of its nights were seen, none of them open.
+_NEVER_OPEN_NIGHTS = 15
 
 
 def classify_closures(lake: Lake) -> DataFrame:
@@ -45,20 +38,15 @@ def classify_closures(lake: Lake) -> DataFrame:
     ``closed_on`` is null for nights that were already closed when first seen.
     """
     runs = materialize(_closed_runs(lake.night_history))
-    is_long = F.col("nights") > _longest_usual_stay(runs)
-    evidence = {
-        "reopened": F.col("reopened_nights") == F.col("nights"),
-        "never_open": ~F.col("room_was_offered") & (F.col("room_nights") > REVIEW_WINDOW_DAYS),
-        "reviewed": F.col("reviews") > 0,
-        "too_long": is_long,
-        "not_in_search": F.datediff("closed_on", F.col("last_seen").cast("date")) > MONTH_DAYS,
-        "usual_stay": F.lit(True),
-    }
+    is_never_open = ~F.col("room_was_offered") & (F.col("room_nights") >= _NEVER_OPEN_NIGHTS)
+    days_unseen = F.datediff("closed_on", F.col("last_seen").cast("date"))
     verdict = F.coalesce(
-        *(
-            F.when(evidence[reason], F.struct(F.lit(label).alias("label"), F.lit(reason).alias("reason")))
-            for reason, label in LABELS.items()
-        )
+        _verdict(RELEASED, "reopened", F.col("reopened_nights") == F.col("nights")),
+        _verdict(OWNER_BLOCK, "never_open", is_never_open),
+        _verdict(BOOKING, "reviewed", F.col("reviews") > 0),
+        _verdict(OWNER_BLOCK, "too_long", F.col("nights") > _longest_usual_stay(runs)),
+        _verdict(OWNER_BLOCK, "not_in_search", days_unseen > MONTH_DAYS),
+        _verdict(BOOKING, "usual_stay", F.lit(True)),
     )
     return (
         runs.join(_reviews_per_run(runs, lake["review_guests"]), ["room_id", "first_night"], "left")
@@ -71,7 +59,7 @@ def classify_closures(lake: Lake) -> DataFrame:
 def occupancy_without_blocks(lake: Lake) -> DataFrame:
     """Each market's occupancy over the last year, as inferred and with false bookings taken out.
 
-    Nights that an owner blocked were not on offer after all; released nights were, and stayed empty.
+    Nights that an owner blocked were not on offer after all. Released nights stayed empty.
     """
     in_year, label = in_days_before("night", lake.as_of, YEAR_DAYS), F.col("label")
     false_bookings = (
@@ -87,7 +75,7 @@ def occupancy_without_blocks(lake: Lake) -> DataFrame:
         )
     )
     inferred = (
-        lake.in_markets(lake.night_history.where(was_offered() & in_year))
+        lake.in_markets(lake.offered_nights.where(in_year))
         .groupBy("market_id")
         .agg(F.count("*").alias("offered_nights"), F.count_if(is_booked()).alias("closed_nights"))
     )
@@ -101,6 +89,10 @@ def occupancy_without_blocks(lake: Lake) -> DataFrame:
     )
 
 
+def _verdict(label: str, reason: str, applies: Column) -> Column:
+    return F.when(applies, F.struct(F.lit(label).alias("label"), F.lit(reason).alias("reason")))
+
+
 def _closed_runs(history: DataFrame) -> DataFrame:
     room = Window.partitionBy("room_id")
     position = F.row_number().over(Window.partitionBy("room_id", "closed_on").orderBy("night"))

@@ -24,14 +24,17 @@ def booking_cases(lake: Lake) -> DataFrame:
     """
     room = Window.partitionBy("room_id").orderBy(F.unix_date("as_of"))
 
-    def tenths_closed(days_back: int) -> Column:
-        days = room.rangeBetween(days_back, Window.currentRow)
+    def tenths_closed(first_day: int) -> Column:
+        days = room.rangeBetween(first_day, Window.currentRow)
         share = F.sum(F.bit_count(closed())).over(days) / F.sum(F.bit_count("seen")).over(days)
         return F.round(share * 10).cast("int")
 
     day = F.col("as_of")
     looked_on = F.when(F.datediff("night", day) >= DECISION_LEAD_DAYS, day)
-    demand = {"closed_now": tenths_closed(0), "closed_so_far": tenths_closed(Window.unboundedPreceding)}
+    demand = {
+        "closed_now": tenths_closed(Window.currentRow),
+        "closed_so_far": tenths_closed(Window.unboundedPreceding),
+    }
     nights = (
         unpack(lake.daily_bitmaps.withColumns(demand))
         .where(F.col("night") < F.lit(lake.as_of))
@@ -59,14 +62,11 @@ def booking_cases(lake: Lake) -> DataFrame:
     )
 
 
-def train_booking_model(cases: DataFrame, model_dir: str) -> dict:
-    """Fit and save a logistic regression, and report how it does on the held-out rooms."""
+def train_booking_model(cases: DataFrame, model_dir: str) -> None:
+    """Fit a logistic regression, and save it."""
     learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=15, tol=1e-4)
     labelled = cases.withColumn("label", F.col("was_booked").cast("double"))
     training.train_and_save(labelled, learner, [0.0, 1.0], model_dir)
-    quality = _quality(predict_bookings(cases.where(training.is_holdout()), model_dir))
-    training.report_quality(cases.sparkSession, model_dir, quality)
-    return quality
 
 
 def predict_bookings(cases: DataFrame, model_dir: str) -> DataFrame:
@@ -78,18 +78,19 @@ def predict_bookings(cases: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def _quality(scored: DataFrame) -> dict:
-    """The area under the ROC curve, and the mean probability beside the booked share."""
+def booking_quality(scored: DataFrame) -> dict:
+    """On held-out rooms: the area under the ROC curve, the mean chance and the booked share."""
     booked, vacant = F.col("booked"), F.col("vacant")
-    levels = scored.groupBy(F.round("probability", _ROC_PLACES).alias("level")).agg(
+    held_out = scored.where("is_holdout")
+    levels = held_out.groupBy(F.round("probability", _ROC_PLACES).alias("level")).agg(
         F.count_if("was_booked").cast("double").alias("booked"),
         F.count_if(~F.col("was_booked")).cast("double").alias("vacant"),
     )
     outranked = F.sum(vacant).over(Window.orderBy("level")) - vacant / 2
-    nights = F.sum(booked + vacant)
+    nights, pairs = F.sum(booked + vacant), F.sum(booked) * F.sum(vacant)
     figures = levels.withColumn("outranked", outranked).agg(
         F.zeroifnull(nights).cast("bigint").alias("nights"),
-        F.try_divide(F.sum(booked * F.col("outranked")), F.sum(booked) * F.sum(vacant)).alias("auc"),
+        F.try_divide(F.sum(booked * F.col("outranked")), pairs).alias("auc"),
         (F.sum(F.col("level") * (booked + vacant)) / nights).alias("mean_probability"),
         (F.sum(booked) / nights).alias("booked_share"),
     )

@@ -46,10 +46,11 @@ def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
     )
     pickup = _at_most_one(usual_pickup * F.zeroifnull(F.try_divide(season, "overall_occupancy")))
     unwatched = F.greatest(F.col("usual_rooms") - offered, F.lit(0)) + _SEASON_PRIOR_ROOMS
-    occupancy = (booked + (offered - booked) * pickup + unwatched * season) / (offered + unwatched)
+    by_season = unwatched * season
+    occupancy = (booked + (offered - booked) * pickup + by_season) / (offered + unwatched)
     rate = F.try_divide(
-        F.col("booked_sum") + F.col("open_sum") * pickup + unwatched * season * F.col("seasonal_adr"),
-        F.col("booked_prices") + F.col("open_prices") * pickup + unwatched * season,
+        F.col("booked_sum") + F.col("open_sum") * pickup + by_season * F.col("seasonal_adr"),
+        F.col("booked_prices") + F.col("open_prices") * pickup + by_season,
     )
     return (
         nights.where(F.col("lead_days") >= 0)
@@ -83,7 +84,8 @@ def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
 
     known = lake.priced_daily_bitmaps.where(F.col("as_of") < F.lit(lake.as_of))
     in_view = in_days_from("night", days_before(lake.as_of, YEAR_DAYS), YEAR_DAYS + days)
-    booked_price, open_price = positive("booked_price"), F.when(~is_booked(), positive("last_price"))
+    booked_price = positive("booked_price")
+    open_price = F.when(~is_booked(), positive("last_price"))
     return (
         lake.in_markets(night_outcomes(known).where(in_view))
         .groupBy(
@@ -146,7 +148,8 @@ def _with_seasons(nights: DataFrame, lake: Lake) -> DataFrame:
 
     def rescaled(estimate: str, total: str, weight: str, keys: tuple[str, ...]) -> Column:
         evidence = past(F.col(weight), *keys)
-        ratio = F.try_divide(past(F.col(total), *keys), past(F.col(weight) * F.col(estimate), *keys))
+        expected = past(F.col(weight) * F.col(estimate), *keys)
+        ratio = F.try_divide(past(F.col(total), *keys), expected)
         trust = evidence / (evidence + _EFFECT_PRIOR_NIGHTS)
         return F.col(estimate) * (1 + F.zeroifnull(trust * (ratio - 1)))
 

@@ -40,24 +40,13 @@ def price_cases(lake: Lake) -> DataFrame:
     return described.join(prices, "room_id", "left")
 
 
-def train_price_model(cases: DataFrame, model_dir: str) -> dict:
-    """Fit and save a ridge regression of the log price, and report its held-out error."""
-    learned_from = cases.where(~training.is_holdout()).agg(
-        F.count("actual_price").alias("rooms"),
-        F.percentile_approx("actual_price", 0.5).alias("median"),
-    ).first()
-    ridge = LinearRegression(
-        solver="normal", standardization=False, regParam=_RIDGE_LISTINGS / max(learned_from.rooms, 1)
-    )
-    training.train_and_save(cases.withColumn("label", F.ln("actual_price")), ridge, [0.0], model_dir)
-    actual, median = F.ln("actual_price"), F.lit(learned_from.median).cast("double")
-    quality = predict_prices(cases.where(training.is_holdout()), model_dir).agg(
-        F.count(actual).alias("rooms"),
-        F.avg(F.abs(F.ln("predicted_price") - actual)).alias("mean_log_error"),
-        F.avg(F.abs(F.ln(median) - actual)).alias("mean_log_error_of_median"),
-    ).first().asDict()
-    training.report_quality(cases.sparkSession, model_dir, quality)
-    return quality
+def train_price_model(cases: DataFrame, model_dir: str) -> None:
+    """Fit a ridge regression of the log price, and save it."""
+    rooms = cases.where(~training.is_holdout() & F.col("actual_price").isNotNull()).count()
+    penalty = _RIDGE_LISTINGS / max(rooms, 1)
+    ridge = LinearRegression(solver="normal", standardization=False, regParam=penalty)
+    labelled = cases.withColumn("label", F.ln("actual_price"))
+    training.train_and_save(labelled, ridge, [0.0], model_dir)
 
 
 def predict_prices(cases: DataFrame, model_dir: str) -> DataFrame:
@@ -70,6 +59,19 @@ def predict_prices(cases: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
+def price_quality(scored: DataFrame) -> dict:
+    """The mean log error on held-out rooms, beside that of guessing the training median."""
+    actual = F.ln("actual_price")
+    median = scored.where(~F.col("is_holdout")).agg(F.percentile_approx(actual, 0.5)).scalar()
+    held_out = scored.where("is_holdout").withColumn("median", median)
+    figures = held_out.agg(
+        F.count(actual).alias("rooms"),
+        F.avg(F.abs(F.ln("predicted_price") - actual)).alias("mean_log_error"),
+        F.avg(F.abs(F.col("median") - actual)).alias("mean_log_error_of_median"),
+    )
+    return figures.first().asDict()
+
+
 def amenity_price_effects(lake: Lake) -> DataFrame:
     """Least-squares effects of bedrooms and amenities on the log price, within markets.
 

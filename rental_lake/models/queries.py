@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rental_lake.lake import Lake
 from rental_lake.models import blocks, bookings, forecast, prices, segments
+from rental_lake.models.training import report_quality
 from rental_lake.sources.scratch import materialize, scratch_folder
 
 
@@ -18,7 +19,9 @@ def nightly_price_model(
     model_dir = model_dir or scratch_folder(spark, "price-model")
     cases = materialize(prices.price_cases(Lake.open(spark, data_dir)))
     prices.train_price_model(cases, model_dir)
-    return prices.predict_prices(cases, model_dir)
+    scored = prices.predict_prices(cases, model_dir)
+    report_quality(spark, model_dir, prices.price_quality(scored))
+    return scored
 
 
 def booking_probability_model(
@@ -28,7 +31,9 @@ def booking_probability_model(
     model_dir = model_dir or scratch_folder(spark, "booking-model")
     cases = materialize(bookings.booking_cases(Lake.open(spark, data_dir)))
     bookings.train_booking_model(cases, model_dir)
-    return bookings.predict_bookings(cases, model_dir)
+    scored = bookings.predict_bookings(cases, model_dir)
+    report_quality(spark, model_dir, bookings.booking_quality(scored))
+    return scored
 
 
 def amenity_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:

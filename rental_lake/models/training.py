@@ -23,6 +23,7 @@ HOLDOUT_EVERY = 5
 # The most frequent traits get a coefficient. Spark solves least squares in one pass up to 4,096.
 _MAX_TRAITS = 2_000
 _PRIOR_WEIGHT = 1e-6
+_TRAINING_SCHEMA = "traits array<string>, label double, weight double"
 
 
 def is_holdout() -> Column:
@@ -55,12 +56,12 @@ def train_and_save(
     Equal cases are counted first, so the learner iterates over far fewer rows than there are.
     The ``prior_labels`` weigh next to nothing; they decide only if there is nothing to learn from.
     """
-    prior = [{"traits": ["prior"], "label": label, "weight": _PRIOR_WEIGHT} for label in prior_labels]
+    prior = [{"traits": ["prior"], "label": y, "weight": _PRIOR_WEIGHT} for y in prior_labels]
     training = (
         cases.where(~is_holdout() & F.col("label").isNotNull())
         .groupBy("traits", "label")
         .agg(F.count("*").cast("double").alias("weight"))
-        .union(literal_rows(cases.sparkSession, prior, "traits array<string>, label double, weight double"))
+        .union(literal_rows(cases.sparkSession, prior, _TRAINING_SCHEMA))
     )
     vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     pipeline = Pipeline(stages=[vectors, learner.setWeightCol("weight")])
@@ -74,4 +75,4 @@ def apply_saved(cases: DataFrame, model_dir: str) -> DataFrame:
 def report_quality(spark: SparkSession, model_dir: str, figures: Mapping) -> None:
     """Log how the model does on the held-out rooms, and keep that beside it."""
     log.info("Held-out quality of the model in %s: %s", model_dir, figures)
-    Folder(spark, model_dir).create_text("holdout.json", json.dumps(figures))
+    Folder(spark, model_dir).create("holdout.json", json.dumps(figures).encode())

@@ -45,9 +45,10 @@ def warehouse_overview(lake: Lake) -> DataFrame:
         .limit(TOP_MARKETS)
         .withColumn("rank", F.row_number().over(Window.orderBy(*largest_first)))
     )
+    last_run = recent_runs(lake, limit=1)
     sections = [
         table_sizes(lake).select(F.lit("counts"), "item", F.lit(None), "quantity", F.lit(None)),
         largest.select(F.lit("top_markets"), "market_id", "rank", "active_listings_live", "name"),
-        recent_runs(lake, 1).select(F.lit("last_sync"), "run_id", F.lit(1), "rows_written", "status"),
+        last_run.select(F.lit("last_sync"), "run_id", F.lit(1), "rows_written", "status"),
     ]
     return reduce(DataFrame.union, (section.toDF(*_COLUMNS) for section in sections))

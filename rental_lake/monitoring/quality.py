@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rental_lake.functions.numbers import positive
 from rental_lake.lake import Lake
 from rental_lake.occupancy.bitmaps import block_of, nights_where
+from rental_lake.sources.dataset import literal_rows
 from rental_lake.sources.tables import TABLES
 
 LATE_AFTER = timedelta(hours=24)
@@ -30,13 +31,13 @@ def scrape_coverage(lake: Lake) -> DataFrame:
     row_counts = {
         "rows_received": F.count("*"),
         "distinct_rows": _distinct_nights(F.lit(True)),
-        "late_rows": _distinct_nights(is_late),
+        "late_rows": F.when(is_late, _distinct_nights(F.lit(True))).otherwise(0),
         "unpriced_rows": _distinct_nights(positive("price").isNull()),
     }
     summed = {name: F.sum(name).alias(name) for name in row_counts}
     return (
         lake["calendar_scrapes"]
-        .groupBy("market_id", "room_id", "scraped_at", block_of("night"))
+        .groupBy("market_id", "room_id", "scraped_at", "received_at", block_of("night"))
         .agg(*(count.alias(name) for name, count in row_counts.items()))
         .groupBy("market_id", "room_id", F.col("scraped_at").cast("date").alias("as_of"))
         .agg(*summed.values(), F.count_distinct("scraped_at").alias("scrapes"))
@@ -74,8 +75,9 @@ def integrity_audit(lake: Lake, tables: tuple[str, ...] = AUDITED_TABLES) -> Dat
             F.sum("strays").alias("unknown_market_rows"),
         )
     )
-    names = findings.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    return names.join(findings, "table_name", "left").fillna(0)
+    names = [{"table_name": name} for name in tables]
+    audited = literal_rows(findings.sparkSession, names, "table_name string")
+    return audited.join(findings, "table_name", "left").fillna(0)
 
 
 def _distinct_nights(condition: Column) -> Column:

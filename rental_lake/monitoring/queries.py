@@ -14,6 +14,11 @@ def sync_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["sync_runs"]
 
 
+def recent_sync_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest sync runs, without ranking all the others."""
+    return runs.recent_runs(Lake.open(spark, data_dir))
+
+
 def scrape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms covered, repeats and late deliveries of the calendar feed, per market and day."""
     return quality.scrape_coverage(Lake.open(spark, data_dir))

@@ -43,23 +43,35 @@ def night_status(today: date) -> Column:
 
 def night_history(daily: DataFrame, today: date) -> DataFrame:
     """One row per observed room and night: ``NIGHT_FACTS``, and the day it was first seen open."""
-    # A night's first flip is the first day on which it is closed after ever having been open.
-    ever_open = F.bit_or("open").over(Window.partitionBy(*_TIMELINE).orderBy("as_of"))
-    day = F.col("as_of")
     return (
-        unpack(daily.withColumn("_taken", closed().bitwiseAND(ever_open)))
+        unpack(_with_taken(daily))
         .groupBy(*_TIMELINE, "night")
         .agg(
-            F.min(F.when(has_night("_taken"), day)).alias("became_unavailable_on"),
-            F.max_by("available", day).alias("last_available"),
+            *_first_days(),
+            F.max_by("available", "as_of").alias("last_available"),
             F.count("*").cast("int").alias("observation_count"),
-            F.min(F.when(F.col("available"), day)).alias("first_open_on"),
         )
         .withColumn("status", night_status(today))
         .select("room_id", "night", *NIGHT_FACTS, "first_open_on")
     )
 
 
+def offered_nights(daily: DataFrame) -> DataFrame:
+    """The nights that were ever open, with ``first_open_on`` and ``became_unavailable_on``.
+
+    This is all that occupancy needs. It unpacks two observations of a night at most, where
+    ``night_history`` unpacks every one.
+    """
+    news = first_time("open").bitwiseOR(first_time("_taken"))
+    days = _with_taken(daily).withColumn("_news", news).where(F.col("_news") != 0)
+    return unpack(days, "_news").groupBy(*_TIMELINE, "night").agg(*_first_days()).drop("block")
+
+
+def first_time(bitmap: str) -> Column:
+    """The nights of a daily bitmap that it did not hold on any earlier day."""
+    return F.col(bitmap).bitwiseAND(F.bitwise_not(_on_earlier_days(bitmap)))
+
+
 def with_recorded_flips(history: DataFrame, recorded: DataFrame, today: date) -> DataFrame:
     """Count recorded flips as well, even those that the observations no longer show."""
     first = recorded.groupBy("room_id", "night").agg(F.min("detected_on").alias("_recorded_on"))
@@ -126,6 +138,24 @@ def night_outcomes(priced_daily: DataFrame) -> DataFrame:
     )
 
 
+def _on_earlier_days(bitmap: str) -> Column:
+    days = Window.partitionBy(*_TIMELINE).orderBy("as_of")
+    return F.zeroifnull(F.bit_or(bitmap).over(days.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _with_taken(daily: DataFrame) -> DataFrame:
+    """Add ``_taken``: the closed nights that were open before. The first such day is the flip."""
+    return daily.withColumn("_taken", closed().bitwiseAND(_on_earlier_days("open")))
+
+
+def _first_days() -> list[Column]:
+    day = F.col("as_of")
+    return [
+        F.min(F.when(F.col("available"), day)).alias("first_open_on"),
+        F.min(F.when(has_night("_taken"), day)).alias("became_unavailable_on"),
+    ]
+
+
 def _with_open_before(daily: DataFrame, *kept: str) -> DataFrame:
     """Add ``_open_before``: the nights whose newest observation on an earlier day was open."""
 

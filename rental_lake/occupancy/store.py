@@ -5,9 +5,10 @@ depend on the order, the boundaries or the repetition of batches. Only the parti
 touches are read and rewritten: the cost follows the batch, not the length of the history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,17 @@ from pyspark.sql import functions as F
 from rental_lake.occupancy import bitmaps, history
 from rental_lake.operators.merge import replace_groups
 from rental_lake.session import run_together
-from rental_lake.sources.warehouse import Warehouse
+from rental_lake.sources.warehouse import Warehouse, clustered
+
+FLIPS = "occupancy_flips"
+LEDGER = "flip_ledger"
+NIGHT_HISTORY = "night_history"
+
+_BITMAPS = "daily_bitmaps"
 
 
 @dataclass(frozen=True)
-class Touched:
+class _Touched:
     """The rooms and blocks of nights whose history a batch may have changed; None means all."""
 
     rooms: DataFrame | None = None
@@ -37,95 +44,96 @@ class Touched:
 
 def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
     """Apply scrapes, packed with price and currency, to all calendar tables at once."""
-
-    def refresh_flips_and_history() -> None:
-        touched = merge_daily_bitmaps(warehouse, scrapes)
-        run_together(
-            warehouse.spark,
-            lambda: refresh_flips(warehouse, touched),
-            lambda: refresh_history(warehouse, touched, today),
-        )
-
     with warehouse.atomic():
         run_together(
             warehouse.spark,
             lambda: merge_observations(warehouse, scrapes),
             lambda: merge_calendars(warehouse, scrapes),
-            refresh_flips_and_history,
+            lambda: merge_history(warehouse, scrapes, today, [FLIPS, NIGHT_HISTORY]),
         )
 
 
 def merge_calendars(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace all stored nights of the rooms for which the batch holds a newer scrape."""
-    warehouse.merge("calendars", scrapes, _newest_of_both, carried=["price", "currency"])
+    buckets = warehouse.partitions_of("calendars", scrapes)
+    stored = warehouse.read("calendars", buckets)
+    newest = _newest_of_both(stored, scrapes, ["room_id"], ["price", "currency"])
+    warehouse.replace("calendars", bitmaps.unpack(newest), buckets)
 
 
 def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace a room's observations of a day, leaving other rooms and days alone."""
-    warehouse.merge("calendar_observations", scrapes, _newest_of_both, carried=["price"])
+    days = warehouse.partitions_of("calendar_observations", scrapes)
+    stored = warehouse.read("calendar_observations", days)
+    newest = _newest_of_both(stored, scrapes, ["room_id", "as_of"], ["price"])
+    by_day = clustered(newest, "as_of", ["room_id", "block"])
+    warehouse.replace("calendar_observations", bitmaps.unpack(by_day), days)
+
+
+def merge_history(
+    warehouse: Warehouse, scrapes: DataFrame, today: date, tables: Collection[str]
+) -> None:
+    """Update the packed observations, and derive the touched part of ``tables`` from them anew.
+
+    So a late scrape can add, move or withdraw a flip. Only the ledger, which takes the flips of
+    every scrape and not just of each day's newest, never withdraws one. Flips and night history
+    that are already stored are kept in step even if ``tables`` does not name them.
+    """
+
+    def refresh(name: str) -> None:
+        part = touched if name in warehouse else _Touched()
+        daily = part.read(warehouse, _BITMAPS)
+        if name == FLIPS:
+            rows = history.flips(daily)
+        else:
+            _age_statuses(warehouse, today)
+            resolved = history.night_history(daily, today)
+            rows = history.with_recorded_flips(resolved, part.read(warehouse, LEDGER), today)
+        part.replace(warehouse, name, rows)
 
+    with warehouse.atomic():
+        touched = _merge_bitmaps(warehouse, scrapes)
+        if LEDGER in tables:
+            recorded = history.flips_in_any_scrape(touched.read(warehouse, _BITMAPS), scrapes)
+            warehouse.append_missing(LEDGER, recorded)
+        derived = [name for name in (FLIPS, NIGHT_HISTORY) if name in tables or name in warehouse]
+        run_together(warehouse.spark, *(partial(refresh, name) for name in derived))
 
-def merge_daily_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> Touched:
-    """Update the packed observations, from which flips and night history are derived."""
-    name, room_day = "daily_bitmaps", ["room_id", "as_of"]
-    touched = Touched()
-    if name in warehouse:
+
+def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> _Touched:
+    touched, room_day = _Touched(), ["room_id", "as_of"]
+    if _BITMAPS in warehouse:
         # A new scrape also withdraws what the one it replaces saw in other blocks.
         first_day, last_day = scrapes.agg(F.min("as_of"), F.max("as_of")).first()
         replaceable = (
-            warehouse[name]
+            warehouse[_BITMAPS]
             .where(F.col("as_of").between(first_day, last_day))
             .join(scrapes.select(*room_day).distinct(), room_day, "left_semi")
         )
-        blocks = scrapes.select("block").union(replaceable.select("block"))
-        touched = Touched(scrapes.select("room_id").distinct(), warehouse.partitions_of(name, blocks))
-    both = warehouse.read(name, touched.blocks).unionByName(scrapes, allowMissingColumns=True)
-    warehouse.replace(name, bitmaps.repack(bitmaps.newest_per_day(both)), touched.blocks)
+        reached = scrapes.select("block").union(replaceable.select("block"))
+        blocks = warehouse.partitions_of(_BITMAPS, reached)
+        touched = _Touched(scrapes.select("room_id").distinct(), blocks)
+    both = warehouse.read(_BITMAPS, touched.blocks).unionByName(scrapes, allowMissingColumns=True)
+    warehouse.replace(_BITMAPS, bitmaps.repack(bitmaps.newest_per_day(both)), touched.blocks)
     return touched
 
 
-def refresh_flips(warehouse: Warehouse, touched: Touched) -> None:
-    """Derive the touched flips anew, so that a late scrape can add, move or withdraw one."""
-    if "occupancy_flips" not in warehouse:
-        touched = Touched()
-    flips = history.flips(touched.read(warehouse, "daily_bitmaps"))
-    touched.replace(warehouse, "occupancy_flips", flips)
-
-
-def record_flips(warehouse: Warehouse, scrapes: DataFrame, touched: Touched) -> None:
-    """Add the flips that any of the scrapes shows to the ledger, which never withdraws one."""
-    daily = touched.read(warehouse, "daily_bitmaps")
-    warehouse.append_missing("flip_ledger", history.flips_in_any_scrape(daily, scrapes))
-
-
-def refresh_history(warehouse: Warehouse, touched: Touched, today: date) -> None:
-    """Resolve the touched nights anew, from the observations and the flip ledger."""
-    if "night_history" in warehouse:
-        _age_statuses(warehouse, today)
-    else:
-        touched = Touched()
-    nights = history.night_history(touched.read(warehouse, "daily_bitmaps"), today)
-    nights = history.with_recorded_flips(nights, touched.read(warehouse, "flip_ledger"), today)
-    touched.replace(warehouse, "night_history", nights)
-
-
 def _age_statuses(warehouse: Warehouse, today: date) -> None:
     """Nights pass from the future into the past even when no scrape touches them."""
     status = history.night_status(today)
-    outdated = warehouse["night_history"].where(
+    outdated = warehouse[NIGHT_HISTORY].where(
         F.col("status").isin(history.OPEN_FUTURE, history.BLOCKED_FUTURE)
         & (F.col("night") < F.lit(today))
     )
-    blocks = warehouse.partitions_of("night_history", outdated)
+    blocks = warehouse.partitions_of(NIGHT_HISTORY, outdated)
     if blocks:
-        aged = warehouse.read("night_history", blocks).withColumn("status", status)
-        warehouse.replace("night_history", aged, blocks)
+        aged = warehouse.read(NIGHT_HISTORY, blocks).withColumn("status", status)
+        warehouse.replace(NIGHT_HISTORY, aged, blocks)
 
 
 def _newest_of_both(
     stored: DataFrame, scrapes: DataFrame, keys: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
-    """The nights of the newest scrape, stored or incoming, for each value of the other keys."""
+    """The bitmaps of each group's newest scrape, be it among the stored nights or incoming."""
     both = bitmaps.pack(stored, *carried).unionByName(scrapes, allowMissingColumns=True)
-    newest = bitmaps.newest_scrape(both, *(key for key in keys if key != "night"))
-    return bitmaps.unpack(bitmaps.repack(newest, *carried))
+    return bitmaps.repack(bitmaps.newest_scrape(both, *keys), *carried)

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rental_lake.functions.arrays import evaluated_once
 from rental_lake.functions.geo import cartesian, great_circle_m, grid_column, grid_row, z_order
 from rental_lake.operators.ranking import top_per_key
 from rental_lake.sources.scratch import materialize
@@ -37,8 +38,8 @@ def nearest_neighbours(
         .agg(F.collect_list(point_id).alias("_ids"))
         .withColumn("_at", cartesian(F.col("latitude"), F.col("longitude")))
     )
-    candidates = _within_reach(_with_reach(places, group, count, max_distance_m), places, group,
-                               max_distance_m)
+    seekers = _with_reach(places, group, count, max_distance_m)
+    candidates = _within_reach(seekers, places, group, max_distance_m)
     nearest = (
         top_per_key(candidates, place, ["distance_m", "neighbour_id"], wanted, "_rank")
         .groupBy(*place)
@@ -48,8 +49,8 @@ def nearest_neighbours(
     return (
         points.join(nearest, place)
         .select(point_id, F.posexplode(F.slice(others, 1, count)).alias("_index", "_other"))
-        .select(point_id, "_other.neighbour_id", (F.col("_index") + 1).alias("rank"),
-                "_other.distance_m")
+        .withColumn("rank", F.col("_index") + 1)
+        .select(point_id, "_other.neighbour_id", "rank", "_other.distance_m")
     )
 
 
@@ -75,8 +76,8 @@ def _with_reach(places: DataFrame, group: str, count: int, max_distance_m: int)
         .repartitionByRange(group, "_curve")
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_beside", F.array(*(F.lag("_at", step).over(along) for step in steps)))
-        .select(group, "latitude", "longitude", "_at",
-                F.least(bound, F.lit(max_distance_m)).alias("_reach"))
+        .withColumn("_reach", evaluated_once(F.least(bound, F.lit(max_distance_m))))
+        .select(group, "latitude", "longitude", "_at", "_reach")
     )
 
 
@@ -99,12 +100,14 @@ def _within_reach(
     )
     for axis in "xyz":
         at = F.col("_at")[axis]
-        probes = probes.withColumn(axis, F.explode(F.sequence(cube(at - radius), cube(at + radius))))
+        touched = F.sequence(cube(at - radius), cube(at + radius))
+        probes = probes.withColumn(axis, F.explode(touched))
         index = index.withColumn(axis, cube(F.col("_other_at")[axis]))
+    # The planner does not count the levels into the index's size, so it must not broadcast it.
     return (
         probes.join(index.hint("merge"), [group, "_level", *"xyz"])
         .withColumn("distance_m", _whole_metres(F.col("_at"), F.col("_other_at")))
         .where(F.col("distance_m") <= F.col("_reach"))
-        .select(group, "latitude", "longitude", "distance_m",
-                F.explode("_ids").alias("neighbour_id"))
+        .withColumn("neighbour_id", F.explode("_ids"))
+        .select(group, "latitude", "longitude", "distance_m", "neighbour_id")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rental_lake.clock import days_after
 from rental_lake.occupancy import store
 from rental_lake.occupancy.bitmaps import pack
+from rental_lake.occupancy.history import first_time
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
 from rental_lake.sources.scratch import materialize
@@ -38,13 +39,8 @@ def load_calendar_days(
         return rows.where(F.col(time) < F.lit(days_after(last_day, 1))) if last_day else rows
 
     def resolve_nights(scrapes: DataFrame) -> None:
-        touched = store.merge_daily_bitmaps(warehouse, scrapes)
-        store.record_flips(warehouse, scrapes, touched)
-        run_together(
-            warehouse.spark,
-            lambda: store.refresh_history(warehouse, touched, as_of),
-            lambda: warehouse.replace("calendar_load_counts", _daily_counts(warehouse)),
-        )
+        store.merge_history(warehouse, scrapes, as_of, [store.LEDGER, store.NIGHT_HISTORY])
+        warehouse.replace("calendar_load_counts", _daily_counts(warehouse))
 
     def work() -> int:
         scrapes = materialize(pack(in_range(warehouse["calendar_scrapes"], "scraped_at"), "price"))
@@ -61,13 +57,10 @@ def load_calendar_days(
 
 def _daily_counts(warehouse: Warehouse) -> DataFrame:
     """Per day: its observations, its recorded flips, and the nights known by its end."""
-    earlier = Window.partitionBy("room_id", "block").orderBy("as_of")
-    seen_before = F.bit_or("seen").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    first_seen = F.col("seen").bitwiseAND(F.bitwise_not(F.zeroifnull(seen_before)))
     flips = warehouse["flip_ledger"].groupBy(F.col("detected_on").alias("as_of")).count()
     return (
         warehouse["daily_bitmaps"]
-        .withColumn("new_nights", F.bit_count(first_seen))
+        .withColumn("new_nights", F.bit_count(first_time("seen")))
         .groupBy("as_of")
         .agg(F.sum(F.bit_count("seen")).alias("observations"), F.sum("new_nights").alias("new"))
         .join(flips, "as_of", "left")

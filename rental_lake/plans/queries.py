@@ -18,6 +18,7 @@ from rental_lake.plans import calendar_history, details, enrich, intake, kpis, s
 from rental_lake.plans.discover import discover
 from rental_lake.plans.stages import raise_on_failure
 from rental_lake.plans.sync import sync
+from rental_lake.sources.scratch import materialize
 from rental_lake.sources.warehouse import Warehouse
 
 QUICK_REFRESH_LISTINGS = 25
@@ -72,7 +73,8 @@ def discover_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_search_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new search results to the snapshot history, and return it with them marked."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    return _append_missing(warehouse, "search_snapshots", search.sightings(_cards(warehouse)))
+    sightings = materialize(search.sightings(_cards(warehouse)))
+    return _append_missing(warehouse, "search_snapshots", sightings)
 
 
 def link_listing_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH flips AS (
     SELECT DISTINCT s.room_id, s.night, s.day
     FROM (SELECT *, CAST(scraped_at AS DATE) AS day FROM calendar_scrapes WHERE NOT available) s
-    ASOF JOIN daily_observations o ON o.room_id = s.room_id AND o.night = s.night AND s.day > o.as_of
+    ASOF JOIN daily_observations o
+        ON o.room_id = s.room_id AND o.night = s.night AND s.day > o.as_of
     WHERE o.available
 ), nights AS (
     SELECT min(as_of) AS known_from FROM daily_observations GROUP BY room_id, night

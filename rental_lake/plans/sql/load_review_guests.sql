@@ -1,18 +1,5 @@
--- uses: answered_fetches
-WITH lists AS (
-    SELECT *, document -> '$.data.presentation.stayProductDetailPage.reviews.reviews[*]' AS list
-    FROM answered_fetches
-    WHERE kind = 'reviews' AND room_id IS NOT NULL
-), incoming AS (
-    SELECT room_id, review ->> '$.id' AS review_id,
-        nullif(review ->> '$.reviewer.country', '') AS guest_country,
-        nullif(review ->> '$.reviewer.city', '') AS guest_city,
-        try_strptime(review ->> '$.createdAt', '%Y-%m-%dT%H:%M:%SZ') AS created_at,
-        fetched_at AS scraped_at, fetch_id, place
-    FROM (SELECT *, unnest(list) AS review, generate_subscripts(list, 1) AS place FROM lists)
-    WHERE review_id <> ''
-)
-SELECT * EXCLUDE (fetch_id, place)
-FROM (SELECT * FROM review_guests UNION ALL BY NAME SELECT * FROM incoming)
+-- uses: fetched_reviews
+SELECT * EXCLUDE (rating, fetch_id, place)
+FROM (SELECT * FROM review_guests UNION ALL BY NAME SELECT * FROM fetched_reviews)
 QUALIFY row_number() OVER (PARTITION BY room_id, review_id
     ORDER BY scraped_at DESC NULLS LAST, fetch_id DESC NULLS LAST, place DESC) = 1

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from rental_lake.monitoring.runs import ERROR, OK, RUNNING
 from rental_lake.sources.config import ALL_MARKETS
-from rental_lake.sources.dataset import literal_rows
-from rental_lake.sources.tables import TABLES
+from rental_lake.sources.scratch import scratch_scope
 from rental_lake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,14 +66,15 @@ def run_per_market(
 
     def attempt(group: Sequence[str]) -> list[Outcome]:
         try:
-            with warehouse.atomic():
+            with scratch_scope(), warehouse.atomic():
                 written = work(group)
-                return finish([Outcome(stage, market, written.get(market, 0)) for market in group])
         except Exception as error:
             if len(group) == 1:
                 log.exception("Stage %s failed for market %s", stage, group[0])
                 return finish([Outcome(stage, group[0], error=error)])
             log.warning("Stage %s failed for %d markets together: %s", stage, len(group), error)
+        else:
+            return finish([Outcome(stage, market, written.get(market, 0)) for market in group])
         half = len(group) // 2
         return attempt(group[:half]) + attempt(group[half:])
 
@@ -97,6 +97,4 @@ def _finish_record(run_id: str, outcome: Outcome) -> dict:
 
 def _record(warehouse: Warehouse, records: list[dict]) -> None:
     now = datetime.now(UTC).replace(tzinfo=None)
-    stamped = [{**record, "logged_at": now} for record in records]
-    rows = literal_rows(warehouse.spark, stamped, TABLES["sync_run_log"].ddl)
-    warehouse.append("sync_run_log", rows.coalesce(1))
+    warehouse.append_records("sync_run_log", [{**record, "logged_at": now} for record in records])

@@ -8,8 +8,8 @@ from rental_lake.functions.arrays import or_empty
 from rental_lake.lake import Lake
 from rental_lake.metrics import investment
 from rental_lake.metrics.hosts import host_shares
-from rental_lake.operators.ranking import first_per_key
-from rental_lake.serving.paging import page
+from rental_lake.operators.ranking import first_per_key, top_per_key
+from rental_lake.serving.paging import check_limit
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.tables import TABLES
 
@@ -133,10 +133,12 @@ def market_sales(lake: Lake, market_id: str | None = None) -> DataFrame:
     return _of_market(investment.properties_for_sale(lake), market_id)
 
 
-def top_hosts(lake: Lake, market_id: str, limit: int = 50) -> DataFrame:
-    """The hosts with the most live listings in one market."""
-    order = [F.desc("listing_count"), "host_id"]
-    return page(_of_market(host_shares(lake), market_id), order, limit, MAX_HOSTS)
+def top_hosts(lake: Lake, market_id: str | None = None, limit: int = 50) -> DataFrame:
+    """The hosts with the most live listings, in one market or in each."""
+    check_limit(limit, MAX_HOSTS)
+    shares, order = _of_market(host_shares(lake), market_id), [F.desc("listing_count"), "host_id"]
+    ranked = top_per_key(shares, ["market_id"], order, limit, "host_rank")
+    return ranked.orderBy("market_id", "host_rank")
 
 
 def _of_market(rows: DataFrame, market_id: str | None) -> DataFrame:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame
 from rental_lake.operators.ranking import Order
 
 
-def page(rows: DataFrame, order: Order, limit: int, max_limit: int, offset: int = 0) -> DataFrame:
-    """At most ``limit`` rows from ``offset`` on. End ``order`` with a key to get stable pages."""
+def check_limit(limit: int, max_limit: int) -> None:
     if not 1 <= limit <= max_limit:
         raise ValueError(f"limit must be from 1 to {max_limit}, not {limit}")
+
+
+def page(rows: DataFrame, order: Order, limit: int, max_limit: int, offset: int = 0) -> DataFrame:
+    """At most ``limit`` rows from ``offset`` on. End ``order`` with a key to get stable pages."""
+    check_limit(limit, max_limit)
     if offset < 0:
         raise ValueError(f"offset must be 0 or more, not {offset}")
     return rows.orderBy(*order).offset(offset).limit(limit)

@@ -65,6 +65,11 @@ def market_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_directory(Lake.open(spark, data_dir))
 
 
+def top_hosts_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 hosts with the most live listings in each market, without ranking all the others."""
+    return markets.top_hosts(Lake.open(spark, data_dir))
+
+
 def market_kpis_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day's KPIs and scores, and serve the leaderboard from the stored tables."""
     warehouse = Warehouse.temporary(spark, data_dir)

@@ -70,10 +70,9 @@ def events_per_market(events: DataFrame, markets: DataFrame) -> DataFrame:
     listed = F.col("markets")
     is_everywhere = listed.isNull() | (F.size(listed) == 0) | (listed == F.lit([ALL_MARKETS]))
     every_market = markets.agg(F.collect_list("market_id")).scalar()
-    targets = F.array_distinct(F.array_compact(F.when(is_everywhere, every_market).otherwise(listed)))
     return (
-        events.withColumn("markets", targets)
-        .withColumn("market_id", F.explode("markets"))
+        events.withColumn("markets", F.when(is_everywhere, every_market).otherwise(listed))
+        .withColumn("market_id", F.explode(F.array_distinct(F.array_compact("markets"))))
         .select(TABLES["market_events"].columns)
     )
 

@@ -12,16 +12,23 @@ from rental_lake.session import apply_defaults
 from rental_lake.sources.files import Folder
 from rental_lake.sources.tables import TABLES
 
+Records = Sequence[Mapping[str, Any]]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema; nothing is inferred from the files."""
     return spark.read.schema(TABLES[name].ddl).parquet(f"{data_dir}/{name}.parquet")
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
-    """A few rows as a DataFrame that needs no Python worker. Columns left out are null."""
+def arrow_rows(rows: Records, schema: StructType) -> pa.Table:
+    """A few rows as an Arrow table. Columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def literal_rows(spark: SparkSession, rows: Records, ddl: str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)
 
 
 class Dataset:

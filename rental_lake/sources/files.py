@@ -31,20 +31,28 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and fail if it is already there."""
         draft = self._at(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
-
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+            failure = FileExistsError if self.exists(name) else OSError
+            raise failure(f"Cannot create {self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. It goes when discarded or when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rental_lake.sources.files import Folder
+from rental_lake.sources.files import TemporaryFolder
+
+_steps_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("steps_in_scope")
 
 
 @cache
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary(purpose)
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     the planner's estimate would multiply with every pass of an iterative job.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = TemporaryFolder(spark, shared_folder(spark), "step")
+    _steps_in_scope.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard what the block materializes when it ends, so that a stream does not pile it up."""
+    steps: list[TemporaryFolder] = []
+    token = _steps_in_scope.set(steps)
+    try:
+        yield
+    finally:
+        _steps_in_scope.reset(token)
+        for folder in steps:
+            folder.discard()

@@ -31,6 +31,8 @@ class Table:
     ddl: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
+    # The table's writer groups rows by partition itself, while they are still cheap to move.
+    arrives_clustered: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -159,6 +161,7 @@ CALENDAR_FACTS = {
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night", "as_of"),
         BY_DAY,
+        arrives_clustered=True,
     ),
     "daily_bitmaps": Table(
         """room_id bigint, block int, as_of date, scraped_at timestamp_ntz, fetch_id bigint,
@@ -270,7 +273,7 @@ BOOKKEEPING = {
         recency_rank bigint""",
         ("run_id",),
     ),
-    "feed_progress": Table("feed string, received_through timestamp_ntz", ("feed",)),
+    "feed_progress": Table("received_on date", ("received_on",)),
     "enrichment_counts": Table(
         """market_id string, targets bigint, unserved bigint, details bigint,
         calendar_nights bigint, quotes bigint, rows_written bigint""",

@@ -9,17 +9,19 @@ rewritten, so appending to a large history never copies it.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from io import BytesIO
 from typing import Any, Self
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_lake.operators.merge import missing_rows
-from rental_lake.sources.dataset import Dataset
+from rental_lake.session import apply_defaults
+from rental_lake.sources.dataset import Dataset, Records, arrow_rows
 from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import scratch_folder
 from rental_lake.sources.tables import TABLES
@@ -39,6 +41,8 @@ class Warehouse:
 
     Tables keyed by room are split into ``room_buckets`` folders, and a merge rewrites only the
     buckets it touches. The number is fixed by the first write to ``root``.
+
+    Jobs that run at the same time, such as two streams, each need an object of their own.
     """
 
     def __init__(
@@ -48,6 +52,7 @@ class Warehouse:
         inputs: Dataset | dict[str, DataFrame] | None = None,
         room_buckets: int = DEFAULT_ROOM_BUCKETS,
     ):
+        apply_defaults(spark)
         self.spark = spark
         self.inputs = {} if inputs is None else inputs
         self.root = Folder(spark, root)
@@ -91,6 +96,14 @@ class Warehouse:
         with self.atomic():
             self._pending[name] = self._folders(name) + self._write(name, rows)
 
+    def append_records(self, name: str, records: Records) -> None:
+        """Append a few rows to an unpartitioned table. This works even when no job can run."""
+        folder, content = _new_folder(), BytesIO()
+        pq.write_table(arrow_rows(records, TABLES[name].schema), content)
+        self.root.create(f"{name}/{folder}/records.parquet", content.getvalue())
+        with self.atomic():
+            self._pending[name] = [*self._folders(name), folder]
+
     def append_missing(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a second attempt adds nothing."""
         stored = self.read(name, self.partitions_of(name, rows))
@@ -133,13 +146,15 @@ class Warehouse:
                 self._pending[name] = self._folders(name)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a storage lifecycle rule to expire."""
+        """Folders that no table lists. They can be deleted while no job or report is running."""
         unused = []
         for name in TABLES:
-            used = {folder.split("/")[0] for folder in self._folders(name)}
-            writes = [write for write in self.root.children(name) if write not in used]
-            unused += [f"{self.root.path}/{name}/{write}" for write in writes]
-        return unused
+            listed = set(self._folders(name))
+            for write in set(self.root.children(name)) - listed:
+                parts = set(self._partition_folders(name, write))
+                gone = parts - listed if parts & listed else [write]
+                unused += [f"{self.root.path}/{name}/{folder}" for folder in gone]
+        return sorted(unused)
 
     @contextmanager
     def atomic(self) -> Iterator[None]:
@@ -157,13 +172,15 @@ class Warehouse:
 
     def _publish(self, changes: dict[str, list[str]]) -> None:
         started_from = self._published
-        self._catch_up()
-        overtaken = [name for name in changes if self._published.get(name) != started_from.get(name)]
-        if overtaken:
-            raise ConcurrentWriteError(f"Changed by another job: {', '.join(overtaken)}")
-        if changes:
+        while changes:
+            self._catch_up()
+            for name in changes:
+                if self._published.get(name, [_INPUT]) != started_from.get(name, [_INPUT]):
+                    raise ConcurrentWriteError(f"Another job has changed {name} in the meantime")
             version = {"room_buckets": self._room_buckets, "tables": self._published | changes}
-            self.root.create_text(_version_file(self._next_version), json.dumps(version))
+            with suppress(FileExistsError):
+                self.root.create(_version_file(self._next_version), json.dumps(version).encode())
+                return
 
     def _catch_up(self) -> None:
         while self.root.exists(_version_file(self._next_version)):
@@ -200,18 +217,31 @@ class Warehouse:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        table, folder = TABLES[name], f"write=w{uuid4().hex}"
+        table, folder = TABLES[name], _new_folder()
         path = f"{self.root.path}/{name}/{folder}"
         rows = _conform(name, rows)
         if table.partitioning is None:
             rows.sortWithinPartitions(*table.key).write.parquet(path)
             return [folder]
         column = table.partitioning.column
-        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        rows = rows.withColumn(column, self._partition(name)).hint("rebalance", column)
-        rows.sortWithinPartitions(column, *table.key).write.partitionBy(column).parquet(path)
-        children = self.root.children(f"{name}/{folder}")
-        return [f"{folder}/{child}" for child in children if child.startswith(f"{column}=")]
+        rows = rows.withColumn(column, self._partition(name))
+        if not table.arrives_clustered:
+            rows = clustered(rows, column, table.key)
+        rows.write.partitionBy(column).parquet(path)
+        return self._partition_folders(name, folder)
+
+    def _partition_folders(self, name: str, write: str) -> list[str]:
+        children = self.root.children(f"{name}/{write}")
+        return [f"{write}/{child}" for child in children if "=" in child]
+
+
+def clustered(rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a small partition gets one sorted file and a large one many."""
+    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+
+
+def _new_folder() -> str:
+    return f"write=w{uuid4().hex}"
 
 
 def _version_file(number: int) -> str:

@@ -22,8 +22,7 @@ def maintain_flips(
     """Keep ``occupancy_flips`` current. A late scrape may add, move or withdraw a flip."""
 
     def apply_batch(batch: DataFrame) -> None:
-        touched = store.merge_daily_bitmaps(warehouse, materialize(bitmaps.pack(batch)))
-        store.refresh_flips(warehouse, touched)
+        store.merge_history(warehouse, materialize(bitmaps.pack(batch)), utc_today(), [store.FLIPS])
 
     return start_stream("occupancy_flips", scrapes, warehouse, apply_batch, every)
 
@@ -35,13 +34,11 @@ def maintain_night_history(
 
     def apply_batch(batch: DataFrame) -> None:
         packed = materialize(bitmaps.pack(batch, "price", "currency"))
-
-        def refresh_history() -> None:
-            touched = store.merge_daily_bitmaps(warehouse, packed)
-            store.refresh_history(warehouse, touched, as_of or utc_today())
-
+        today = as_of or utc_today()
         run_together(
-            warehouse.spark, refresh_history, lambda: store.merge_calendars(warehouse, packed)
+            warehouse.spark,
+            lambda: store.merge_history(warehouse, packed, today, [store.NIGHT_HISTORY]),
+            lambda: store.merge_calendars(warehouse, packed),
         )
 
     return start_stream("night_history", scrapes, warehouse, apply_batch, every)
@@ -50,7 +47,7 @@ def maintain_night_history(
 def maintain_forward_demand(
     scrapes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``forward_demand`` current: the rooms on the calendar, and blocked, per market and night.
+    """Keep ``forward_demand`` current: the listed and blocked rooms per market and night.
 
     The counts are adjusted, not recounted: each scraped room takes out what its old calendar
     added and puts in what its new one does.

@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rental_lake.sources.scratch import scratch_scope
 from rental_lake.sources.tables import TABLES
-from rental_lake.sources.warehouse import Warehouse
+from rental_lake.sources.warehouse import ConcurrentWriteError, Warehouse
+
+# How often a batch is applied before giving up, if other jobs keep changing its tables.
+_ATTEMPTS = 3
 
 
 def read_stream(
@@ -32,8 +36,14 @@ def start_stream(
     """
 
     def apply_whole(batch: DataFrame, _batch_id: int) -> None:
-        with warehouse.atomic():
-            apply_batch(batch)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                with scratch_scope(), warehouse.atomic():
+                    apply_batch(batch)
+                return
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

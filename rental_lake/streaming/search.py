@@ -87,7 +87,8 @@ def listing_activity(warehouse: Warehouse) -> DataFrame:
         "snapshot_count": warehouse["search_snapshots"],
     }
     for column, table in counted.items():
-        rows = rows.join(table.groupBy("room_id").agg(F.count("*").alias(column)), "room_id", "left")
+        counts = table.groupBy("room_id").agg(F.count("*").alias(column))
+        rows = rows.join(counts, "room_id", "left")
     return rows.fillna(0, list(counted))
 
 
@@ -100,10 +101,11 @@ def _refresh_listings(warehouse: Warehouse, sightings: DataFrame) -> None:
     rooms = sightings.select("room_id").distinct()
     stored = warehouse["listings"].withColumn("was_stored", F.lit(True))
     newcomers = rooms.join(warehouse["listings_before_stream"], "room_id", "left_anti")
+    first_states = newcomers.join(stored, "room_id", "left")
     run_together(
         warehouse.spark,
         lambda: warehouse.append("streamed_sightings", sightings),
-        lambda: warehouse.append("listings_before_stream", newcomers.join(stored, "room_id", "left")),
+        lambda: warehouse.append("listings_before_stream", first_states),
     )
     cards = warehouse["streamed_sightings"].join(rooms, "room_id", "left_semi")
     before = warehouse["listings_before_stream"].join(rooms, "room_id", "left_semi")

@@ -35,7 +35,8 @@ def new_warehouse(spark, folder, **rows):
 
 
 def market(market_id, **columns):
-    return {"market_id": market_id, "name": market_id, "regulation": "Low", "active": True} | columns
+    usual = {"name": market_id, "regulation": "Low", "active": True}
+    return {"market_id": market_id} | usual | columns
 
 
 def links(market_id, *rooms):
@@ -48,10 +49,11 @@ def snapshot(room_id, price, as_of=at(-1), market_id="bay", **columns):
 
 
 def scrape(room_id, scraped_at, first_night, nights, price=None):
-    """One row per letter of ``nights``: ``o`` is open, ``x`` is closed and a space is not listed."""
+    """One row per letter of ``nights``: ``o`` is open, ``x`` closed, a space not listed."""
     visit = {"room_id": room_id, "scraped_at": scraped_at, "received_at": scraped_at}
+    visit |= {"price": price, "market_id": "bay"}
     return [
-        visit | {"night": day(first_night + i), "available": flag == "o", "price": price, "market_id": "bay"}
+        visit | {"night": day(first_night + i), "available": flag == "o"}
         for i, flag in enumerate(nights)
         if flag != " "
     ]
@@ -77,7 +79,9 @@ def observed_nights(rows):
     timelines = defaultdict(set)
     for row in rows:
         if newest[row["room_id"], row["scraped_at"].date()] == row["scraped_at"]:
-            timelines[row["room_id"], row["night"]].add((row["scraped_at"].date(), row["available"]))
+            timelines[row["room_id"], row["night"]].add(
+                (row["scraped_at"].date(), row["available"])
+            )
     return {night: sorted(timeline) for night, timeline in timelines.items()}
 
 
@@ -107,7 +111,9 @@ def expected_history(rows, today: date = TODAY):
 
 
 def expected_calendars(rows):
-    newest = {row["room_id"]: row["scraped_at"] for row in sorted(rows, key=lambda r: r["scraped_at"])}
+    newest = {
+        row["room_id"]: row["scraped_at"] for row in sorted(rows, key=lambda r: r["scraped_at"])
+    }
     current = (row for row in rows if row["scraped_at"] == newest[row["room_id"]])
     return in_order({(r["room_id"], r["night"], r["available"], r["price"]) for r in current})
 
@@ -156,8 +162,12 @@ def host_section(host_id, **members):
 
 def page_fetch(fetch_id, room_id, facts=(), sections=(), overview=(), amenities=None, **columns):
     root = {
-        **nested("metadata.loggingContext.eventDataLogging", None if facts is None else dict(facts)),
-        **nested("sbuiData.sectionConfiguration.root.sections", [{"sectionData": s} for s in overview]),
+        **nested(
+            "metadata.loggingContext.eventDataLogging", None if facts is None else dict(facts)
+        ),
+        **nested(
+            "sbuiData.sectionConfiguration.root.sections", [{"sectionData": s} for s in overview]
+        ),
         "sections": [{"section": content} for content in sections],
     }
     data = {

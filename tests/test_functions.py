@@ -39,7 +39,7 @@ def test_price_amount_and_currency(check):
         "$1,234.50": (1234.5, "$"),
         "-100 USD": (-100.0, "USD"),
         "Rs. 1,24,500.50": (124500.5, "Rs."),
-        "₹ 900": (900.0, "₹ "),
+        "₹\u00a0900": (900.0, "₹\u00a0"),
         "−₹40": (40.0, "−₹"),
         "₹-40": (40.0, "₹"),
         "5 x 5.": (5.0, "x."),
@@ -52,7 +52,9 @@ def test_price_amount_and_currency(check):
 
 
 def test_total_drops_its_label(check):
-    check(display.without_last_word, {"₹ 4,500 total": "₹4,500", "₹9 total": "₹9", "₹9": "", "": ""})
+    check(
+        display.without_last_word, {"₹ 4,500 total": "₹4,500", "₹9 total": "₹9", "₹9": "", "": ""}
+    )
 
 
 def test_rating_and_review_count(check):
@@ -61,7 +63,7 @@ def test_rating_and_review_count(check):
         "4,8 (1,204)": (4.8, 1),
         "5 3": (5.0, 3),
         "4.8 (12) reviews": (0.0, 0),
-        "4.8 (12)": (0.0, 0),
+        "4.8\u00a0(12)": (0.0, 0),
         "4.8 (99999999999)": (0.0, 0),
         "4.8 reviews": (0.0, 0),
         "New": (0.0, 0),
@@ -101,9 +103,9 @@ def test_white_space_is_collapsed(check):
         text.normalize_space,
         {
             "  hello   world  ": "hello world",
-            "\ta  b\n": "a b",
-            "a  b\x85c　": "a b c",
-            "a​b": "a​b",
+            "\ta\u00a0\u2003b\n": "a b",
+            "a \u202fb\x85c\u3000": "a b c",
+            "a\u200bb": "a\u200bb",
         },
     )
 
@@ -118,7 +120,9 @@ def test_camel_case(check):
 
 
 def test_only_real_iso_dates_and_times_are_read(check):
-    odd_days = dict.fromkeys(["2026-02-30", "2026-2-3", "2026-02-03 ", "2026-02-03\n", "0000-01-01"])
+    odd_days = dict.fromkeys(
+        ["2026-02-30", "2026-2-3", "2026-02-03 ", "2026-02-03\n", "0000-01-01"]
+    )
     check(dates.iso_date, {"2024-02-29": date(2024, 2, 29), **odd_days})
     odd_times = dict.fromkeys(["2026-01-31T08:05:00", "2026-01-31T24:00:00Z", "last week", None])
     check(dates.iso_utc_time, {"2026-01-31T08:05:00Z": datetime(2026, 1, 31, 8, 5), **odd_times})
@@ -165,7 +169,9 @@ def halved_geohash(latitude: float, longitude: float) -> str:
         return found
 
     code = "".join(f"{x}{y}" for x, y in zip(bits(longitude, 180), bits(latitude, 90), strict=True))
-    return "".join("0123456789bcdefghjkmnpqrstuvwxyz"[int(code[i : i + 5], 2)] for i in range(0, 30, 5))
+    return "".join(
+        "0123456789bcdefghjkmnpqrstuvwxyz"[int(code[i : i + 5], 2)] for i in range(0, 30, 5)
+    )
 
 
 def test_geohash_matches_repeated_halving(apply):

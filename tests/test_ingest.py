@@ -27,7 +27,9 @@ def test_each_fetch_gets_the_first_verdict_that_applies(spark):
         fetch(4, "map", None),
         fetch(5, "details", "<html></html>", room_id=1),
         good | {"fetch_id": 6, "body": good["body"] + "}"},
-        fetch(7, "price", nested("data.presentation.stayProductDetailPage.sections", None), room_id=1),
+        fetch(
+            7, "price", nested("data.presentation.stayProductDetailPage.sections", None), room_id=1
+        ),
         good,
         good,
     )
@@ -67,7 +69,9 @@ def test_map_results_take_their_ids_by_position(spark):
         "mapSearchResults": [section("Banner"), *(stay(9) for _ in range(4))],
         "staysInViewport": [{"listingId": listed} for listed in ("1", "2", "-3", "9" * 20)],
     }
-    fetches = raw(spark, fetch(1, "map", nested("data.presentation.staysSearch.mapResults", content)))
+    fetches = raw(
+        spark, fetch(1, "map", nested("data.presentation.staysSearch.mapResults", content))
+    )
     cards = search.map_cards(search.parse_map(fetches))
     assert tuples(cards, "result_index", "room_id") == [(1, 2), (2, 0), (3, 0), (4, 0)]
 
@@ -90,7 +94,9 @@ def test_the_last_matching_line_gives_a_fee(spark):
 
 def test_a_crawl_ends_for_one_of_four_reasons(spark):
     def page(fetch_id, crawl, cursor, next_cursor, cards=1, **columns):
-        return search_fetch(fetch_id, [stay(1)] * cards, cursor, next_cursor, crawl_id=crawl, **columns)
+        return search_fetch(
+            fetch_id, [stay(1)] * cards, cursor, next_cursor, crawl_id=crawl, **columns
+        )
 
     fetches = raw(
         spark,
@@ -132,12 +138,14 @@ def test_the_profile_section_decides_the_host_even_when_it_is_blank(spark):
 
 
 def test_page_lists_are_numbered_across_groups_and_sections(spark):
-    extra = {"title": "Additional rules", "html": {"htmlText": "No  drums"}}
+    extra = {"title": "Additional rules", "html": {"htmlText": "No\u00a0 drums"}}
     rules = [{"title": "A", "items": [{"title": "Quiet"}, extra]}, {}, {"items": [{}]}]
     sections = [section("PoliciesSection", houseRulesSections=rules), section("AmenitiesSection")]
     groups = [{"title": "Empty"}, {"title": "Bath", "amenities": [{"title": "Tub"}, {}]}]
     fetches = raw(
-        spark, page_fetch(1, 1, sections=sections, amenities=groups), page_fetch(2, 1, amenities=groups)
+        spark,
+        page_fetch(1, 1, sections=sections, amenities=groups),
+        page_fetch(2, 1, amenities=groups),
     )
     parsed = pages.listing_pages(pages.parse_pages(fetches))
     assert tuples(pages.page_entries(parsed), "entry_kind", "entry_index", "label", "detail") == [
@@ -180,7 +188,10 @@ def test_calendar_entries_need_a_real_date_and_the_last_one_wins(spark):
         {"calendarDate": "2026-06-15", "availability": "Available"},
     ]
     parsed = calendars.parse_calendars(raw(spark, samples.calendar_fetch(1, 1, days)))
-    assert tuples(calendars.calendar_days(parsed), "entry_index", "available") == [(1, True), (2, False)]
+    assert tuples(calendars.calendar_days(parsed), "entry_index", "available") == [
+        (1, True),
+        (2, False),
+    ]
     assert tuples(calendars.fetched_scrapes(parsed), "night", "available") == [(day(0), False)]
     assert tuples(calendars.undated_entries(parsed)) == [(1, "bad_date")]
 
@@ -224,7 +235,8 @@ def filters_of(url):
         key = key.removesuffix("[]")
         words = key.split("_")
         camel = "".join(words[:1] + [word[:1].upper() + word[1:].lower() for word in words[1:]])
-        found[key if key in urls.UNDERSCORED_FILTERS else "zoomLevel" if key == "zoom" else camel].append(value)
+        special = {"zoom": "zoomLevel"} | {name: name for name in urls.UNDERSCORED_FILTERS}
+        found[special.get(key, camel)].append(value)
     implied = {name: [value] for name, value in urls.DEFAULT_FILTERS.items()}
     with suppress(ValueError):
         start, end = (date.fromisoformat(found.get(k, [""])[0]) for k in ("checkin", "checkout"))
@@ -243,4 +255,6 @@ def test_url_filters_match_the_standard_library(spark):
     fetches = read_table(spark, data_dir("sf0.01"), "raw_fetches").union(made_up)
     requests = set(tuples(fetches.where("kind IN ('search', 'map')"), "fetch_id", "url"))
     expected = [(i, *found) for i, url in requests for found in filters_of(url).items()]
-    assert sorted(tuple(row.values()) for row in rows_of(urls.url_filters(fetches))) == sorted(expected)
+    assert sorted(
+        tuple(row.values()) for row in rows_of(urls.url_filters(fetches))
+    ) == sorted(expected)

@@ -17,7 +17,15 @@ from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import Warehouse
 from rental_lake.sql_definitions import definition
 from tests import samples
-from tests.samples import calendar_day, calendar_fetch, links, market, page_fetch, search_fetch, stay
+from tests.samples import (
+    calendar_day,
+    calendar_fetch,
+    links,
+    market,
+    page_fetch,
+    search_fetch,
+    stay,
+)
 from tests.support import (
     TODAY,
     assert_same_rows,
@@ -43,7 +51,8 @@ KPI_TABLES = (
 
 
 def runs_of(warehouse):
-    return tuples(sync_runs(warehouse["sync_run_log"]), "stage", "market_id", "status", "rows_written")
+    runs = sync_runs(warehouse.read_written("sync_run_log"))
+    return tuples(runs, "stage", "market_id", "status", "rows_written")
 
 
 def synced_in_sql(folder):
@@ -60,7 +69,7 @@ def synced_in_sql(folder):
             listings=f"""SELECT d.* EXCLUDE (geohash, is_new), host_id, bedrooms, person_capacity,
                 property_type, is_superhost, photo_count, amenity_count, details_scraped_at
                 FROM ({definition("discover_listings")}) d LEFT JOIN listings USING (room_id)""",
-            listing_markets=f"SELECT * EXCLUDE (is_new) FROM ({definition('link_listing_markets')})",
+            listing_markets=definition("link_listing_markets"),
             search_snapshots=definition("append_search_snapshots"),
         )
         update(
@@ -75,11 +84,15 @@ def synced_in_sql(folder):
 def test_the_whole_sync_matches_its_stages_in_sql(spark):
     folder = data_dir("sf0.01")
     result = queries.sync_all_stages(spark, folder)
-    expected = [{c: row[c] for c in result.columns} for row in synced_in_sql(folder)["market_kpi_daily"]]
+    expected = [
+        {c: row[c] for c in result.columns} for row in synced_in_sql(folder)["market_kpi_daily"]
+    ]
     assert_same_rows(rows_of(result), expected)
 
 
-def test_a_sync_that_is_stopped_and_run_again_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+def test_a_sync_that_is_stopped_and_run_again_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch
+):
     def stop(*_):
         raise SystemExit
 
@@ -119,13 +132,20 @@ def test_a_failing_market_does_not_stop_the_others(spark, tmp_path):
     outcomes = run_per_market(warehouse, "link", ["a", "b", "c"], work)
     assert [outcome.market_id for outcome in outcomes if outcome.error] == ["b"]
     assert tuples(warehouse["listing_markets"]) == [(1, "a"), (1, "c")]
-    assert runs_of(warehouse) == [("link", "a", "ok", 1), ("link", "b", "error", 0), ("link", "c", "ok", 1)]
+    assert runs_of(warehouse) == [
+        ("link", "a", "ok", 1),
+        ("link", "b", "error", 0),
+        ("link", "c", "ok", 1),
+    ]
     assert ("no luck",) in tuples(warehouse["sync_run_log"], "error")
 
 
 def test_seeding_again_follows_the_configuration_but_keeps_edited_costs(spark, tmp_path):
     warehouse = samples.new_warehouse(
-        spark, tmp_path, markets=[market("bay"), market("old")], demand_events=[{"event_id": "fair"}]
+        spark,
+        tmp_path,
+        markets=[market("bay"), market("old")],
+        demand_events=[{"event_id": "fair"}],
     )
     assert seed(warehouse).rows_written == 4
     edited = table(spark, "operating_costs", [{"market_id": "bay", "platform_fee_pct": 0.03}])
@@ -192,10 +212,14 @@ def test_fetched_calendars_beat_the_feed_at_equal_times_and_the_feed_is_followed
         calendar_fetch(3, 1, [], fetched_at=at(-1, 9)),
     ]
     feed = samples.scrape(1, at(-2), 0, "oo") + samples.scrape(1, moment, 0, "ooo")
-    given = {"listings": [{"room_id": 1}, {"room_id": 2}], "calendar_scrapes": feed}
+    listings = [{"room_id": 1}, {"room_id": 2}]
+    given = {"markets": [market("bay")], "listings": listings, "calendar_scrapes": feed}
     warehouse = samples.new_warehouse(spark, tmp_path, raw_fetches=fetches, **given)
     raise_on_failure(enrich.enrich(warehouse, TODAY, tasks=[CALENDAR]))
-    assert tuples(warehouse["listings"], "room_id", "calendar_scraped_at") == [(1, moment), (2, None)]
+    assert tuples(warehouse["listings"], "room_id", "calendar_scraped_at") == [
+        (1, moment),
+        (2, None),
+    ]
 
     feed += [row | {"received_at": at(0)} for row in samples.scrape(2, at(-9), 0, "x")]
     warehouse = samples.new_warehouse(spark, tmp_path, **given)
@@ -227,7 +251,10 @@ def test_a_budget_applies_only_the_newest_response_of_each_due_room(spark, tmp_p
     )
     budget = RefreshBudget(details=1, calendars=5)
     raise_on_failure(enrich.enrich_within_budget(warehouse, TODAY, budget))
-    assert tuples(warehouse["enrichment_counts"]) == [("bay", 4, 1, 1, 2, 1, 3), ("hill", 3, 1, 1, 0, 1, 1)]
+    assert tuples(warehouse["enrichment_counts"]) == [
+        ("bay", 4, 1, 1, 2, 1, 3),
+        ("hill", 3, 1, 1, 0, 1, 1),
+    ]
     described = tuples(warehouse["listings"], "room_id", "property_type", "person_capacity")
     assert described == [(1, "Newer", None), (2, None, None)]
     assert tuples(warehouse["price_quotes"], "room_id", "nightly") == [(1, 400.0)]
@@ -238,7 +265,10 @@ def test_a_budget_applies_only_the_newest_response_of_each_due_room(spark, tmp_p
 
 def test_a_stored_quote_keeps_its_currency_and_ignores_older_responses(spark, tmp_path):
     stay_key = {"check_in": day(30), "check_out": day(32), "adults": 1, "total": 1.0}
-    stored = [stay_key | {"room_id": 1, "scraped_at": at(-5)}, stay_key | {"room_id": 2, "scraped_at": at(0)}]
+    stored = [
+        stay_key | {"room_id": 1, "scraped_at": at(-5)},
+        stay_key | {"room_id": 2, "scraped_at": at(0)},
+    ]
     fetches = [samples.price_fetch(room, room, "₹800") for room in (1, 2, 3)]
     warehouse = samples.new_warehouse(spark, tmp_path, raw_fetches=fetches, price_quotes=stored)
     raise_on_failure(enrich.enrich(warehouse, TODAY, tasks=[QUOTE]))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.metrics.amenities import amenity_cases
-from rental_lake.metrics.demand import booked_per_night
 from rental_lake.models import blocks, bookings, forecast, prices, queries, segments
 from tests import samples
 from tests.samples import links, market, scrape, snapshot
@@ -33,9 +32,10 @@ def test_prices_of_held_out_rooms_beat_the_median(spark, tmp_path):
 def test_held_out_prices_move_no_prediction(spark, tmp_path):
     def predicted(name, snapshots):
         listings = [{"room_id": room, "bedrooms": room % 3 or None} for room in range(20)]
-        cases = prices.price_cases(Lake(samples.inputs(spark, listings=listings, search_snapshots=snapshots)))
-        prices.train_price_model(cases, str(tmp_path / name))
-        return dict(tuples(prices.predict_prices(cases, str(tmp_path / name)), "room_id", "predicted_price"))
+        given = samples.inputs(spark, listings=listings, search_snapshots=snapshots)
+        cases, model_dir = prices.price_cases(Lake(given)), str(tmp_path / name)
+        prices.train_price_model(cases, model_dir)
+        return dict(tuples(prices.predict_prices(cases, model_dir), "room_id", "predicted_price"))
 
     training = [snapshot(room, 100.0 * (1 + room % 3)) for room in range(20) if room % 5]
     held_out = [snapshot(room, 1e9) for room in range(0, 20, 5)]
@@ -50,7 +50,9 @@ def test_amenity_effects_equal_least_squares_with_market_intercepts(spark):
     design = pd.concat([cases[terms], pd.get_dummies(cases.market_id)], axis=1).astype(float)
     solution, *_ = np.linalg.lstsq(design, np.log(cases.price))
     effects = rows_of(prices.amenity_price_effects(lake))
-    assert [(row["term"], row["cases"]) for row in effects] == [(term, len(cases)) for term in terms]
+    assert [(row["term"], row["cases"]) for row in effects] == [
+        (term, len(cases)) for term in terms
+    ]
     assert [row["coefficient"] for row in effects] == pytest.approx(solution[:5], rel=1e-8)
     assert [row["price_factor"] for row in effects] == pytest.approx(np.exp(solution[:5]))
 
@@ -59,7 +61,12 @@ def test_amenities_that_always_come_together_have_no_single_effect(spark):
     rng = random.Random(1)
     offers = ["pool wifi", "parking", "air conditioning", ""]
     listings = [
-        {"room_id": room, "last_seen": at(-1), "bedrooms": room % 4, "amenities_json": " ".join(rng.sample(offers, room % 3))}
+        {
+            "room_id": room,
+            "last_seen": at(-1),
+            "bedrooms": room % 4,
+            "amenities_json": " ".join(rng.sample(offers, room % 3)),
+        }
         for room in range(60)
     ]
     given = samples.inputs(
@@ -69,18 +76,24 @@ def test_amenities_that_always_come_together_have_no_single_effect(spark):
         listing_markets=links("bay", *range(60)),
         search_snapshots=[snapshot(room, rng.uniform(50, 500)) for room in range(60)],
     )
-    assert tuples(prices.amenity_price_effects(Lake(given)), "coefficient", "cases") == [(None, 60)] * 5
+    assert tuples(
+        prices.amenity_price_effects(Lake(given)), "coefficient", "cases"
+    ) == [(None, 60)] * 5
 
 
 def test_booking_chances_rank_and_calibrate_on_held_out_rooms(spark, tmp_path):
     scored = queries.booking_probability_model(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
     assert scored.probability.between(0, 1).all()
     held_out = scored[scored.is_holdout]
-    booked, vacant = (held_out.probability[held_out.was_booked == b].to_numpy() for b in (True, False))
+    booked, vacant = (
+        held_out.probability[held_out.was_booked == b].to_numpy() for b in (True, False)
+    )
     auc = (np.sign(booked[:, None] - vacant).mean() + 1) / 2
     assert len(held_out) >= 1_000 and auc >= 0.55
     assert held_out.probability.mean() == pytest.approx(held_out.was_booked.mean(), abs=0.08)
-    assert json.loads((tmp_path / "holdout.json").read_text())["auc"] == pytest.approx(auc, abs=1e-3)
+    assert json.loads(
+        (tmp_path / "holdout.json").read_text()
+    )["auc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_booking_cases_match_brute_force_and_see_no_later_scrape(spark):
@@ -107,7 +120,9 @@ def test_booking_cases_match_brute_force_and_see_no_later_scrape(spark):
 def test_segments_are_compact_and_ordered_by_price(spark):
     lake = Lake.open(spark, data_dir("sf0.01"))
     rows = segments.listing_segments(lake).join(lake["listings"], "room_id").toPandas()
-    features = rows[["bedrooms", "person_capacity", "amenity_count"]].assign(price=np.log(rows.price))
+    features = rows[["bedrooms", "person_capacity", "amenity_count"]].assign(
+        price=np.log(rows.price)
+    )
     scaled = (features - features.mean()) / features.std(ddof=0)
     means = scaled.groupby(rows.segment).mean()
     distances = ((scaled.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -124,12 +139,17 @@ def test_segments_of_too_few_different_listings(spark, rooms):
         listings=[alike | {"room_id": room} for room in range(rooms)],
         search_snapshots=[snapshot(room, 10.0) for room in range(rooms)],
     )
-    assert tuples(segments.listing_segments(Lake(given))) == [(room, 10.0, 0) for room in range(rooms)]
+    assert tuples(segments.listing_segments(Lake(given))) == [
+        (room, 10.0, 0) for room in range(rooms)
+    ]
 
 
 def test_a_backtest_of_the_forecast_beats_the_books_and_the_past_mean(spark):
     folder, then = data_dir("sf0.1"), day(-28)
-    nights = booked_per_night(Lake.open(spark, folder)).toPandas()
+    lake = Lake.open(spark, folder)
+    outcomes = F.count("*").alias("offered"), F.count("became_unavailable_on").alias("booked")
+    per_night = lake.in_markets(lake.offered_nights).groupBy("market_id", "night")
+    nights = per_night.agg(*outcomes).toPandas()
     past = nights[nights.night < then].groupby("market_id")[["booked", "offered"]].sum()
     predicted = forecast.occupancy_forecast(Lake.open(spark, folder, then)).toPandas()
     assert len(predicted) == 90 * predicted.market_id.nunique()
@@ -142,7 +162,6 @@ def test_a_backtest_of_the_forecast_beats_the_books_and_the_past_mean(spark):
 
     on_the_books = error(both.booked_rooms / both.watched_rooms)
     past_mean = error(both.market_id.map(past.booked / past.offered))
-    print(error(both.forecast_occupancy), on_the_books, past_mean)
     assert error(both.forecast_occupancy) < min(on_the_books, past_mean)
 
 
@@ -199,4 +218,6 @@ def test_planted_blocks_are_told_from_planted_bookings(spark):
         (5, 30, "owner_block", "never_open"),
         (6, 2, "owner_block", "not_in_search"),
     ]
-    assert tuples(blocks.occupancy_without_blocks(Lake(given))) == [("bay", 200, 80, 27, 2, 0.4, 51 / 173)]
+    assert tuples(blocks.occupancy_without_blocks(Lake(given))) == [
+        ("bay", 200, 80, 27, 2, 0.4, 51 / 173)
+    ]

@@ -86,7 +86,9 @@ def test_rows_are_numbered_across_tasks(spark):
     for limit in (0, 3, 1_200):
         top = [row for row in expected if row[3] <= limit]
         assert tuples(top_per_key(data, ["key"], order, limit, "n")) == in_order(top)
-    assert tuples(number_rows(data, [], ["id"], "n"), "id", "n") == [(i, i + 1) for i in range(2_000)]
+    assert tuples(number_rows(data, [], ["id"], "n"), "id", "n") == [
+        (i, i + 1) for i in range(2_000)
+    ]
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
@@ -168,7 +170,9 @@ def test_periods_run_across_chunks_of_time(spark):
     points = frame(spark, "key int, time timestamp_ntz, value double", rows)
     periods = constant_periods(points, ["key"], "time", ["value"])
     before = F.col("previous_state.value").alias("before")
-    assert tuples(periods, "key", "valid_from", "state.value", "valid_to", "rows", before) == expected
+    assert tuples(
+        periods, "key", "valid_from", "state.value", "valid_to", "rows", before
+    ) == expected
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -178,7 +182,9 @@ def test_components_of_chains_hubs_and_lone_nodes(spark):
     chain, hub, lone = ids[:250], ids[250:490], ids[490:]
     edges = list(zip(chain, chain[1:], strict=False)) + [(max(hub), spoke) for spoke in hub] * 2
     labelled = graphs.connected_components(
-        frame(spark, "id string", [(i,) for i in ids]), "id", frame(spark, "a string, b string", edges)
+        frame(spark, "id string", [(i,) for i in ids]), "id", frame(
+            spark, "a string, b string", edges
+        )
     )
     expected = {i: min(group) for group in (chain, hub) for i in group} | {i: i for i in lone}
     assert tuples(labelled) == sorted(expected.items())

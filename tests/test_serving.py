@@ -26,17 +26,32 @@ def lake(spark):
     given = samples.inputs(
         spark,
         markets=[market("bay"), market("hill"), market("new"), market("shut", active=False)],
-        demand_events=[{"event_id": "a"}, {"event_id": "b", "start_date": day(1), "markets": ["bay"]}],
+        demand_events=[
+            {"event_id": "a"},
+            {"event_id": "b", "start_date": day(1), "markets": ["bay"]},
+        ],
         listings=[
             {"room_id": 1, "host_id": "h", "last_seen": at(-3), "latitude": 0.0, "longitude": 5.0},
-            {"room_id": 2, "host_id": "h", "last_seen": at(-1), "beds": 2, "amenities_json": "WiFi"},
+            {
+                "room_id": 2,
+                "host_id": "h",
+                "last_seen": at(-1),
+                "beds": 2,
+                "amenities_json": "WiFi",
+            },
             {"room_id": 3, "host_id": "g", "last_seen": at(-1), "property_type": "Hut"},
             {"room_id": 4},
         ],
         listing_markets=links("bay", 1, 2, 3, 4),
-        search_snapshots=[snapshot(1, 10.0, market_id="hill"), snapshot(1, 20.0), snapshot(2, 90.0)],
+        search_snapshots=[
+            snapshot(1, 10.0, market_id="hill"),
+            snapshot(1, 20.0),
+            snapshot(2, 90.0),
+        ],
         calendar_scrapes=scrape(1, at(-2), 0, "ooo") + scrape(1, at(-1), 1, "xo"),
-        sync_run_log=[{"run_id": str(n), "logged_at": at(n), "status": "running"} for n in range(3)],
+        sync_run_log=[
+            {"run_id": str(n), "logged_at": at(n), "status": "running"} for n in range(3)
+        ],
     )
     stored = tables(
         spark,
@@ -47,9 +62,16 @@ def lake(spark):
             fact("shut", 0, active_listings_live=99),
         ],
         market_scores=[fact("bay", -1, score=0.9), fact("bay", 0, score=0.1)],
-        kpi_by_bedrooms=[fact("bay", -9, bedrooms=3), fact("bay", -9, bedrooms=1), fact("bay", 0, bedrooms=1)],
+        kpi_by_bedrooms=[
+            fact("bay", -9, bedrooms=3),
+            fact("bay", -9, bedrooms=1),
+            fact("bay", 0, bedrooms=1),
+        ],
         listing_velocity=[fact("bay", -n) for n in range(100)],
-        amenity_premiums=[fact("bay", 0, amenity="ac"), fact("bay", 0, amenity="pool", adr_lift=-0.1)],
+        amenity_premiums=[
+            fact("bay", 0, amenity="ac"),
+            fact("bay", 0, amenity="pool", adr_lift=-0.1),
+        ],
     )
     return Lake(given | stored)
 
@@ -71,7 +93,9 @@ def test_stored_facts_are_served_in_order(lake):
 
 def test_the_directory_lists_inactive_markets_on_request(lake):
     assert markets.market_directory(lake).count() == 3
-    everything = dict(tuples(markets.market_directory(lake, active_only=False), "market_id", "event_ids"))
+    everything = dict(
+        tuples(markets.market_directory(lake, active_only=False), "market_id", "event_ids")
+    )
     assert everything == {"bay": ["b", "a"], "hill": ["a"], "new": ["a"], "shut": ["a"]}
 
 
@@ -101,7 +125,7 @@ def test_an_unknown_key_gives_no_rows(lake, lookup, key):
 def test_pages_are_stable_and_bounded(lake):
     assert column(listings.market_listings(lake, "bay"), "room_id") == [2, 3, 1, 4]
     assert column(listings.market_listings(lake, "bay", limit=2, offset=1), "room_id") == [3, 1]
-    assert tuples(markets.top_hosts(lake, "bay", limit=1)) == [("bay", "h", 2, 2 / 3)]
+    assert tuples(markets.top_hosts(lake, "bay", limit=1)) == [("bay", "h", 2, 2 / 3, 1)]
     for bad in ({"limit": 0}, {"limit": 1_001}, {"offset": -1}):
         with pytest.raises(ValueError, match="must be"):
             listings.market_listings(lake, "bay", **bad)

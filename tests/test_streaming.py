@@ -16,7 +16,17 @@ from rental_lake.streaming import calendars, search
 from rental_lake.streaming.files import read_stream
 from tests import samples
 from tests.samples import scrape, search_fetch, stay
-from tests.support import TODAY, assert_same_rows, at, data_dir, day, rows_of, run_sql, table, tuples
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    at,
+    data_dir,
+    day,
+    rows_of,
+    run_sql,
+    table,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -68,7 +78,12 @@ def test_forward_demand_survives_a_batch_that_is_applied_twice(spark, deliver, m
     rows = rows_of(read_table(spark, folder, "calendar_scrapes"))
     first, second = overlapping_halves(rows)
     older = [row for row in first if row["scraped_at"] < at(-10)]
-    run = partial(deliver, calendars.maintain_forward_demand, "calendar_scrapes", inputs=Dataset(spark, folder))
+    run = partial(
+        deliver,
+        calendars.maintain_forward_demand,
+        "calendar_scrapes",
+        inputs=Dataset(spark, folder),
+    )
     run(older)
     publish = Warehouse._publish
 
@@ -106,7 +121,9 @@ def test_a_late_first_fetch_takes_back_what_its_retry_showed(spark, deliver):
     older_crawl = search_fetch(3, [stay(2, title="Older")], crawl_started_at=at(-2))
     for batch in ([retry], [first_try, older_crawl]):
         warehouse = deliver(search.maintain_listings, "raw_fetches", batch, given)
-    assert tuples(search.listing_activity(warehouse), "room_id", "title", "first_seen", "snapshot_count") == [
+    assert tuples(
+        search.listing_activity(warehouse), "room_id", "title", "first_seen", "snapshot_count"
+    ) == [
         (1, "Stored", None, 1),
         (2, "Newest", at(-2), 2),
     ]
