@@ -1,5 +1,7 @@
 """Listing pages: the embedded state, and the details, amenities and lists inside it."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,38 +131,15 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     Beside ``DETAIL_COLUMNS`` it holds the host's profile, the grouped ``amenities``, and in the
     struct ``entries`` a list of labels and details for each of ``ENTRY_KINDS``.
     """
-    sections, overview = F.col("page.sections.section"), F.col("page.overview.sectionData")
-    description = _last_section(sections, "PdpDescriptionSection")["htmlDescription"]["htmlText"]
-    is_favorite = last_element(F.array_compact(sections["isGuestFavorite"]))
+    counts = {
+        "photo_count": F.size("entries.image"),
+        "amenity_count": F.size(F.flatten("amenities.values")),
+    }
     return (
         responses.where(is_usable() & F.col("facts").isNotNull())
         .withColumn("page", evaluated_once(F.struct("sections", "overview")))
-        .select(
-            "fetch_id",
-            "room_id",
-            "market_id",
-            "fetched_at",
-            F.col("facts.listingLat").alias("latitude"),
-            F.col("facts.listingLng").alias("longitude"),
-            non_empty("facts.roomType").alias("room_type"),
-            F.col("facts.isSuperhost").alias("is_superhost"),
-            F.col("facts.homeTier").alias("home_tier"),
-            F.col("facts.personCapacity").alias("person_capacity"),
-            whole_number(F.col("facts.visibleReviewCount"), "int").alias("review_count"),
-            *(F.col(f"facts.{member}").alias(column) for column, member in _RATINGS.items()),
-            *_host(sections, overview),
-            non_empty(_last_section(sections, "PdpTitleSection")["title"]).alias("title"),
-            non_empty(description).alias("description"),
-            F.coalesce(is_favorite, F.lit(False)).alias("is_guest_favorite"),
-            _amenities(sections, F.col("amenity_groups")).alias("amenities"),
-            _entries(sections, overview).alias("entries"),
-        )
-        .withColumns(
-            {
-                "photo_count": F.size("entries.image"),
-                "amenity_count": F.size(F.flatten("amenities.values")),
-            }
-        )
+        .select("fetch_id", "room_id", "market_id", "fetched_at", *_page_columns())
+        .withColumns(counts)
     )
 
 
@@ -225,6 +204,30 @@ def room_counts(pages: DataFrame) -> DataFrame:
     return first_per_key(sized, ["room_id"], [F.desc(c) for c in RECENCY]).drop("fetched_at")
 
 
+@cache
+def _page_columns() -> tuple[Column, ...]:
+    """Built once, because describing these columns to the JVM takes thousands of calls."""
+    sections, overview = F.col("page.sections.section"), F.col("page.overview.sectionData")
+    description = _last_section(sections, "PdpDescriptionSection")["htmlDescription"]["htmlText"]
+    is_favorite = last_element(F.array_compact(sections["isGuestFavorite"]))
+    return (
+        F.col("facts.listingLat").alias("latitude"),
+        F.col("facts.listingLng").alias("longitude"),
+        non_empty("facts.roomType").alias("room_type"),
+        F.col("facts.isSuperhost").alias("is_superhost"),
+        F.col("facts.homeTier").alias("home_tier"),
+        F.col("facts.personCapacity").alias("person_capacity"),
+        whole_number(F.col("facts.visibleReviewCount"), "int").alias("review_count"),
+        *(F.col(f"facts.{member}").alias(column) for column, member in _RATINGS.items()),
+        *_host(sections, overview),
+        non_empty(_last_section(sections, "PdpTitleSection")["title"]).alias("title"),
+        non_empty(description).alias("description"),
+        F.coalesce(is_favorite, F.lit(False)).alias("is_guest_favorite"),
+        _amenities(sections, F.col("amenity_groups")).alias("amenities"),
+        _entries(sections, overview).alias("entries"),
+    )
+
+
 def _of_type(sections: Column, type_name: str) -> Column:
     return F.filter(sections, lambda section: section["__typename"] == type_name)
 

@@ -18,10 +18,14 @@ WITH keyed (table_name, room_id, market_id, row_key) AS (
     SELECT 'calendar_scrapes', room_id, market_id, json_array(room_id, night, scraped_at)
     FROM calendar_scrapes
 )
-SELECT table_name, count(*) AS row_count, count(*) - count(DISTINCT row_key) AS repeated_rows,
-    count(*) FILTER (room_id NOT IN (SELECT room_id FROM listings)) AS unknown_room_rows,
-    count(*) FILTER (room_id NOT IN (SELECT room_id FROM listing_markets)) AS unlinked_room_rows,
+SELECT table_name, count(row_key) AS row_count,
+    count(row_key) - count(DISTINCT row_key) AS repeated_rows,
+    count(room_id) FILTER (room_id NOT IN (SELECT room_id FROM listings)) AS unknown_room_rows,
+    count(room_id) FILTER (room_id NOT IN (SELECT room_id FROM listing_markets))
+        AS unlinked_room_rows,
     count(market_id) FILTER (market_id NOT IN (SELECT market_id FROM markets))
         AS unknown_market_rows
-FROM keyed
+FROM unnest(['listings', 'listing_markets', 'search_snapshots', 'price_quotes', 'review_guests',
+    'comp_set_members', 'calendar_scrapes']) audited (table_name)
+LEFT JOIN keyed USING (table_name)
 GROUP BY table_name

@@ -72,12 +72,14 @@ def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
 
 def merge_history(
     warehouse: Warehouse, scrapes: DataFrame, today: date, tables: Collection[str]
-) -> None:
+) -> list[int] | None:
     """Update the packed observations, and derive the touched part of ``tables`` from them anew.
 
     So a late scrape can add, move or withdraw a flip. Only the ledger, which takes the flips of
     every scrape and not just of each day's newest, never withdraws one. Flips and night history
     that are already stored are kept in step even if ``tables`` does not name them.
+
+    Returns the blocks of nights that were touched; None stands for all.
     """
 
     def refresh(name: str) -> None:
@@ -98,6 +100,7 @@ def merge_history(
             warehouse.append_missing(LEDGER, recorded)
         derived = [name for name in (FLIPS, NIGHT_HISTORY) if name in tables or name in warehouse]
         run_together(warehouse.spark, *(partial(refresh, name) for name in derived))
+    return touched.blocks
 
 
 def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> _Touched:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.clock import days_after
 from rental_lake.occupancy import store
-from rental_lake.occupancy.bitmaps import pack
+from rental_lake.occupancy.bitmaps import block_of, pack
 from rental_lake.occupancy.history import first_time
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
@@ -39,7 +39,10 @@ def load_calendar_days(
         return rows.where(F.col(time) < F.lit(days_after(last_day, 1))) if last_day else rows
 
     def resolve_nights(scrapes: DataFrame) -> None:
-        store.merge_history(warehouse, scrapes, as_of, [store.LEDGER, store.NIGHT_HISTORY])
+        blocks = store.merge_history(warehouse, scrapes, as_of, [store.LEDGER, store.NIGHT_HISTORY])
+        if "calendar_block_counts" not in warehouse:
+            blocks = None
+        warehouse.replace("calendar_block_counts", _block_counts(warehouse, blocks), blocks)
         warehouse.replace("calendar_load_counts", _daily_counts(warehouse))
 
     def work() -> int:
@@ -55,15 +58,22 @@ def load_calendar_days(
     return run_stage(warehouse, "calendar_history", work)
 
 
-def _daily_counts(warehouse: Warehouse) -> DataFrame:
-    """Per day: its observations, its recorded flips, and the nights known by its end."""
-    flips = warehouse["flip_ledger"].groupBy(F.col("detected_on").alias("as_of")).count()
+def _block_counts(warehouse: Warehouse, blocks: list[int] | None) -> DataFrame:
+    """Counts are kept per block of nights, so that a run recounts only the blocks it touched."""
+    ledger = warehouse.read(store.LEDGER, blocks)
+    flips = ledger.groupBy(block_of("night").alias("block"), F.col("detected_on").alias("as_of"))
     return (
-        warehouse["daily_bitmaps"]
-        .withColumn("new_nights", F.bit_count(first_time("seen")))
-        .groupBy("as_of")
-        .agg(F.sum(F.bit_count("seen")).alias("observations"), F.sum("new_nights").alias("new"))
-        .join(flips, "as_of", "left")
-        .withColumn("flips", F.zeroifnull("count"))
-        .withColumn("history_rows", F.sum("new").over(Window.orderBy("as_of")))
+        warehouse.read("daily_bitmaps", blocks)
+        .withColumn("new", F.bit_count(first_time("seen")))
+        .groupBy("block", "as_of")
+        .agg(F.sum(F.bit_count("seen")).alias("observations"), F.sum("new").alias("new_nights"))
+        .join(flips.agg(F.count("*").alias("flips")), ["block", "as_of"], "full")
+        .fillna(0)
     )
+
+
+def _daily_counts(warehouse: Warehouse) -> DataFrame:
+    """One row per day: its observations, its recorded flips, and the nights known by its end."""
+    sums = [F.sum(count).alias(count) for count in ("observations", "flips", "new_nights")]
+    days = warehouse["calendar_block_counts"].groupBy("as_of").agg(*sums)
+    return days.withColumn("history_rows", F.sum("new_nights").over(Window.orderBy("as_of")))

@@ -177,6 +177,11 @@ CALENDAR_FACTS = {
         ("room_id", "night"),
         BY_NIGHT,
     ),
+    "calendar_block_counts": Table(
+        "block int, as_of date, observations bigint, flips bigint, new_nights bigint",
+        ("block", "as_of"),
+        BY_BLOCK,
+    ),
     "calendar_load_counts": Table(
         "as_of date, observations bigint, flips bigint, history_rows bigint", ("as_of",)
     ),

@@ -1,6 +1,7 @@
 """Every entry point that has a plain SQL definition returns the same rows as that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -21,13 +22,26 @@ ENTRY_POINTS = {
 WITHOUT_SQL = {"search_url_filters", "sync_all_stages"}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected entry points, run a few at a time: each alone leaves most cores idle."""
+
+    def run(name):
+        return rows_of(ENTRY_POINTS[name](spark, data_dir("sf0.01")))
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_entry_point_goes_unchecked():
     assert ENTRY_POINTS.keys() - defined_names() == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", sorted(ENTRY_POINTS.keys() - WITHOUT_SQL))
-def test_entry_point_matches_its_definition(spark, name):
-    folder = data_dir("sf0.01")
-    expected = run_sql(definition(name), folder)
+def test_entry_point_matches_its_definition(results, name):
+    expected = run_sql(definition(name), data_dir("sf0.01"))
     assert expected
-    assert_same_rows(rows_of(ENTRY_POINTS[name](spark, folder)), expected)
+    assert_same_rows(results.pop(name).result(), expected)
