@@ -132,13 +132,17 @@ def fees(cards: DataFrame) -> DataFrame:
     return cards.withColumns(lines).select(*_CARD_KEY, "room_id", *columns)
 
 
-def first_page_cards(cards: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` cards of each crawl's first page, from its earliest fetch with cards."""
-    first_pages = cards.where(F.col("page_cursor") == _FIRST_PAGE_CURSOR)
+def first_pages(fetches: DataFrame) -> DataFrame:
+    """The fetches that asked for the first page of a crawl, retries included."""
+    return fetches.where(F.col("page_cursor") == _FIRST_PAGE_CURSOR)
+
+
+def top_cards(cards: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` cards of each crawl's earliest fetch that has any."""
     attempt = F.rank().over(Window.partitionBy("crawl_id").orderBy("fetch_id"))
     position = F.row_number().over(Window.partitionBy("crawl_id").orderBy("result_index"))
     return (
-        first_pages.withColumn("_attempt", attempt)
+        cards.withColumn("_attempt", attempt)
         .where(F.col("_attempt") == 1)
         .withColumn("_position", position)
         .where(F.col("_position") <= limit)
@@ -248,7 +252,6 @@ def _cards(results: DataFrame, room_id: Column, badges: str) -> DataFrame:
     return results.where(is_usable() & _is_stay(F.col("result"))).select(
         *_CARD_KEY,
         "crawl_id",
-        "page_cursor",
         "market_id",
         F.col("crawl_started_at").alias("as_of"),
         room_id.alias("room_id"),

@@ -12,6 +12,7 @@ from rental_lake.functions.dates import since
 from rental_lake.ingest.property_feeds import FEED_TABLES, current_records
 from rental_lake.occupancy import bitmaps, history
 from rental_lake.operators.ranking import first_per_key
+from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
 
@@ -84,6 +85,13 @@ class Lake:
         """Each row once for every market that its room is linked to."""
         return rows.join(self["listing_markets"], "room_id")
 
+    @cached_property
+    def market_events(self) -> DataFrame:
+        """Each demand event once for every market that it targets."""
+        if "market_events" in self:
+            return self["market_events"]
+        return events_per_market(self["demand_events"], self["markets"])
+
     @cached_property
     def live_listings(self) -> DataFrame:
         return self["listings"].where(since("last_seen", self.as_of, LIVE_DAYS))

@@ -10,7 +10,6 @@ from rental_lake.functions.dates import in_days_before, in_days_from, year_month
 from rental_lake.functions.numbers import share
 from rental_lake.lake import Lake
 from rental_lake.occupancy.history import is_booked
-from rental_lake.sources.config import events_per_market
 
 FORWARD_HORIZONS = (MONTH_DAYS, QUARTER_DAYS)
 EVENT_BASELINE_DAYS = 28
@@ -133,7 +132,7 @@ def event_demand_lift(lake: Lake) -> DataFrame:
 
     start = F.col("start_date")
     return (
-        lake.in_configured_markets(events_per_market(lake["demand_events"], lake["markets"]))
+        lake.in_configured_markets(lake.market_events)
         .join(offered_rooms(lake), "market_id", "left")
         .groupBy("event_id", "market_id", "demand")
         .agg(

@@ -1,13 +1,21 @@
-"""A pickup forecast of each market's final occupancy and rate for the coming nights.
+"""A forecast of each market's final occupancy and rate for the coming nights.
 
-Three kinds of rooms make up a future night. Those already booked stay booked. Those still open
-get booked as often as open nights at the same lead did in the past, more or less so as the night's
-season demands. Those not yet watched that far ahead behave as the season alone suggests.
+It is a proportional-hazards model of booking. The *pace* says how likely an open night is to be
+booked at each lead. A night's *demand* scales the pace; it is the product of effects of the
+market, the weekday, events and the market's month, each fitted as bookings seen over bookings
+expected. A night that was watched only briefly is expected to show fewer, so gaps in scraping do
+not pass for low demand.
+
+Rooms already booked for a night stay booked. Those still open face the rest of the pace, and
+those not yet watched that far ahead face as much of it as past nights did.
 
 The calendar data is reduced to counts per market, night and lead in one pass. Everything after
 that has a size set by the calendar and the number of markets.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,46 +24,66 @@ from rental_lake.functions.dates import each_day, in_days_before, in_days_from
 from rental_lake.functions.numbers import positive
 from rental_lake.lake import Lake
 from rental_lake.occupancy.history import is_booked, night_outcomes
-from rental_lake.sources.config import events_per_market
 from rental_lake.sources.scratch import materialize
 
-# What shapes a night's season, fitted in this order, each on what the earlier ones leave over.
-_EFFECTS = (("market_id",), ("weekday",), ("event_demand",), ("month",), ("market_id", "month"))
-
-# Thin evidence is pulled towards the broader estimate as if by this many more nights.
-_EFFECT_PRIOR_NIGHTS = 60
-_PICKUP_PRIOR_NIGHTS = 200
-_SEASON_PRIOR_ROOMS = 1
+# The effects in the order of fitting. Each is pulled towards none as if by this many bookings.
+_EFFECTS = {
+    ("market_id",): 10,
+    ("weekday",): 10,
+    ("event_demand",): 10,
+    ("market_id", "month"): 200,
+}
 
+# Rooms are visited weekly at least, so one that was not seen for longer is no longer watched.
+_WATCHED_DAYS = 8
 # A market's usual number of watched rooms is measured over this many past nights.
 _SUPPLY_DAYS = 14
 
-_COUNTS = ("offered", "booked", "booked_prices", "booked_sum", "open_prices", "open_sum")
+_COUNTS = ("offered", "booked", "open", "booked_prices", "booked_sum", "open_prices", "open_sum")
+
+
+@dataclass(frozen=True)
+class _Pace:
+    """For each lead in days, the hazard of being booked between then and the night."""
+
+    cumulative: list[float]
+
+    def left_at(self, lead: str) -> Column:
+        return F.get(F.lit(self.cumulative), lead)
 
 
 def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
     """Per market and each of the next ``days`` nights: the state today and the expected outcome.
 
-    Only scrapes from before the reporting day are used, so an earlier day gives a backtest.
+    Only scrapes from before the reporting day are used, so an earlier day gives a backtest. The
+    estimates are null if no market has any past night to learn from.
     """
     counts = materialize(_counts_by_lead(lake, days))
-    nights = _with_seasons(_market_nights(lake, counts, days), lake)
-    offered, booked, season = F.col("offered"), F.col("booked"), F.col("seasonal_occupancy")
-    usual_pickup = (F.col("picked_up") + _PICKUP_PRIOR_NIGHTS * F.col("overall_occupancy")) / (
-        F.col("still_open") + _PICKUP_PRIOR_NIGHTS
-    )
-    pickup = _at_most_one(usual_pickup * F.zeroifnull(F.try_divide(season, "overall_occupancy")))
-    unwatched = F.greatest(F.col("usual_rooms") - offered, F.lit(0)) + _SEASON_PRIOR_ROOMS
-    by_season = unwatched * season
-    occupancy = (booked + (offered - booked) * pickup + by_season) / (offered + unwatched)
+    nights = _with_effects(_market_nights(lake, counts, _fit_pace(counts, days), days))
+
+    def chance(hazard: Column) -> Column:
+        return 1 - F.exp(-F.col("demand") * hazard)
+
+    # The last days before a night are rarely scraped, so their bookings never show.
+    hazard_left = F.try_divide("hazard_left", "open") - F.col("unseen_hazard")
+    offered, booked = F.col("offered"), F.col("booked")
+    recent = F.when(in_days_before("night", lake.as_of, _SUPPLY_DAYS), offered)
+    usual_rooms = F.avg(recent).over(Window.partitionBy("market_id"))
+    estimates = {
+        "pickup": chance(F.greatest(hazard_left, F.lit(0))),
+        "seasonal_occupancy": chance(F.col("whole_hazard")),
+        "unwatched": F.greatest(usual_rooms - offered, F.lit(0)) + 1,
+    }
+    pickup, unwatched = F.col("pickup"), F.col("unwatched")
+    by_season = unwatched * F.col("seasonal_occupancy")
+    occupancy = (booked + F.col("open") * pickup + by_season) / (offered + unwatched)
     rate = F.try_divide(
-        F.col("booked_sum") + F.col("open_sum") * pickup + by_season * F.col("seasonal_adr"),
+        F.col("booked_sum") + F.col("open_sum") * pickup + by_season * F.col("usual_rate"),
         F.col("booked_prices") + F.col("open_prices") * pickup + by_season,
     )
     return (
-        nights.where(F.col("lead_days") >= 0)
-        .join(_pickup_by_lead(counts, lake), "lead_days", "left")
-        .fillna(0, ["still_open", "picked_up"])
+        nights.withColumns(estimates)
+        .where(F.col("lead_days") >= 0)
         .select(
             "market_id",
             "night",
@@ -63,40 +91,37 @@ def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
             "event_demand",
             offered.alias("watched_rooms"),
             booked.alias("booked_rooms"),
-            season,
+            "seasonal_occupancy",
             occupancy.alias("forecast_occupancy"),
-            F.coalesce(rate, "seasonal_adr").alias("forecast_adr"),
+            F.coalesce(rate, "usual_rate").alias("forecast_adr"),
         )
         .withColumn("forecast_revpar", F.col("forecast_occupancy") * F.col("forecast_adr"))
     )
 
 
-def _at_most_one(share: Column) -> Column:
-    return F.when(share > 1, 1.0).otherwise(share)
-
-
 def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
-    """Offered nights and their prices, by how far ahead they were first open and were booked."""
+    """Offered nights and their prices, by the leads between which they were seen open."""
 
-    def lead(day: str) -> Column:
-        ahead = F.datediff("night", day)
-        return F.when(ahead > days, days).otherwise(ahead)
+    def lead(day: Column | str) -> Column:
+        return F.least(F.greatest(F.datediff("night", day), F.lit(0)), F.lit(days))
 
     known = lake.priced_daily_bitmaps.where(F.col("as_of") < F.lit(lake.as_of))
     in_view = in_days_from("night", days_before(lake.as_of, YEAR_DAYS), YEAR_DAYS + days)
-    booked_price = positive("booked_price")
-    open_price = F.when(~is_booked(), positive("last_price"))
+    days_unseen = F.datediff(F.least("night", F.lit(lake.as_of)), "last_seen_on")
+    is_open = ~is_booked() & (days_unseen <= _WATCHED_DAYS)
+    booked_price, open_price = positive("booked_price"), F.when(is_open, positive("last_price"))
     return (
         lake.in_markets(night_outcomes(known).where(in_view))
         .groupBy(
             "market_id",
             "night",
-            lead("first_open_on").alias("open_lead"),
-            lead("became_unavailable_on").alias("booked_lead"),
+            lead("first_open_on").alias("first_lead"),
+            lead(F.coalesce("became_unavailable_on", "last_seen_on")).alias("last_lead"),
         )
         .agg(
             F.count("*").alias("offered"),
             F.count_if(is_booked()).alias("booked"),
+            F.count_if(is_open).alias("open"),
             F.count(booked_price).alias("booked_prices"),
             F.sum(booked_price).alias("booked_sum"),
             F.count(open_price).alias("open_prices"),
@@ -105,64 +130,73 @@ def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
     )
 
 
-def _pickup_by_lead(counts: DataFrame, lake: Lake) -> DataFrame:
-    """Per lead, the past nights that were still open as that day began, and those booked later."""
-    nearest, farthest = F.greatest("booked_lead", F.lit(0)), F.col("open_lead") - 1
-    return (
-        counts.where((F.col("night") < F.lit(lake.as_of)) & (nearest <= farthest))
-        .groupBy("open_lead", "booked_lead")
-        .agg(F.sum("offered").alias("offered"), F.sum("booked").alias("booked"))
-        .withColumn("lead_days", F.explode(F.sequence(nearest, farthest)))
-        .groupBy("lead_days")
-        .agg(F.sum("offered").alias("still_open"), F.sum("booked").alias("picked_up"))
-    )
-
+def _fit_pace(counts: DataFrame, days: int) -> _Pace:
+    """Bookings per night at risk, from one total for each pair of leads.
 
-def _market_nights(lake: Lake, counts: DataFrame, days: int) -> DataFrame:
+    Leads are pooled in bands that double in width. A rate for each single lead would soak up
+    the effects of the few nights that were seen at it.
+    """
+    totals = counts.groupBy("first_lead", "last_lead").sum("offered", "booked").collect()
+    at_risk, booked = np.zeros(days + 1), np.zeros(days + 1)
+    for first_lead, last_lead, nights, bookings in totals:
+        if first_lead > last_lead:
+            at_risk[last_lead:first_lead] += nights
+            booked[last_lead] += bookings
+    band = [lead.bit_length() for lead in range(days + 1)]
+    hazard = np.bincount(band, booked) / np.maximum(np.bincount(band, at_risk), 1)
+    return _Pace([0.0, *np.cumsum(hazard[band]).tolist()])
+
+
+def _market_nights(lake: Lake, counts: DataFrame, pace: _Pace, days: int) -> DataFrame:
     """Every market and night from a year back to the horizon, with its counts and its events."""
+    at_first, at_last = pace.left_at("first_lead"), pace.left_at("last_lead")
+    totals = counts.groupBy("market_id", "night").agg(
+        *(F.sum(count).alias(count) for count in _COUNTS),
+        F.sum(F.col("offered") * (at_first - at_last)).alias("hazard_faced"),
+        F.sum(F.col("open") * at_last).alias("hazard_left"),
+    )
+    overall = counts.where(F.col("night") < F.lit(lake.as_of)).agg(
+        (-F.log1p(-F.sum("booked") / (F.sum("offered") + 1))).alias("whole_hazard"),
+        (F.sum(F.col("open") * at_last) / (F.sum("open") + 1)).alias("unseen_hazard"),
+        F.try_divide(F.sum("booked_sum"), F.sum("booked_prices")).alias("usual_rate"),
+    )
     first, last = days_before(lake.as_of, YEAR_DAYS), days_after(lake.as_of, days - 1)
     grid = lake.for_every_market().withColumn("night", each_day(first, last))
-    direction = F.when(F.col("demand") == "high", 1).when(F.col("demand") == "low", -1)
-    net = F.sum(direction)
-    events = (
-        grid.join(events_per_market(lake["demand_events"], lake["markets"]), "market_id")
-        .where(F.col("night").between(F.col("start_date"), F.col("end_date")))
-        .groupBy("market_id", "night")
-        .agg(F.when(net > 0, "high").when(net < 0, "low").alias("event_demand"))
-    )
-    totals = counts.groupBy("market_id", "night").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     return (
         grid.join(totals, ["market_id", "night"], "left")
-        .join(events, ["market_id", "night"], "left")
-        .fillna(0, list(_COUNTS))
+        .fillna(0)
+        .join(_event_demand(lake, grid), ["market_id", "night"], "left")
         .withColumn("lead_days", F.datediff("night", F.lit(lake.as_of)))
         .withColumns({"weekday": F.dayofweek("night"), "month": F.month("night")})
+        .withColumns({c: F.lit(v).cast("double") for c, v in overall.first().asDict().items()})
     )
 
 
-def _with_seasons(nights: DataFrame, lake: Lake) -> DataFrame:
-    """Add each night's usual occupancy and rate: overall means, scaled by every effect in turn."""
+def _event_demand(lake: Lake, nights: DataFrame) -> DataFrame:
+    """Whether a night's events, taken together, speak for 'high' or 'low' demand."""
+    net = F.sum(F.when(F.col("demand") == "high", 1).when(F.col("demand") == "low", -1))
+    return (
+        nights.join(lake.market_events, "market_id")
+        .where(F.col("night").between(F.col("start_date"), F.col("end_date")))
+        .groupBy("market_id", "night")
+        .agg(F.when(net > 0, "high").when(net < 0, "low").alias("event_demand"))
+    )
 
-    def past(value: Column, *keys: str) -> Column:
-        return F.sum(F.when(F.col("lead_days") < 0, value)).over(Window.partitionBy(*keys))
 
-    def rescaled(estimate: str, total: str, weight: str, keys: tuple[str, ...]) -> Column:
-        evidence = past(F.col(weight), *keys)
-        expected = past(F.col(weight) * F.col(estimate), *keys)
-        ratio = F.try_divide(past(F.col(total), *keys), expected)
-        trust = evidence / (evidence + _EFFECT_PRIOR_NIGHTS)
-        return F.col(estimate) * (1 + F.zeroifnull(trust * (ratio - 1)))
+def _with_effects(nights: DataFrame) -> DataFrame:
+    """Fit each effect in turn to past nights, and scale ``demand`` and ``usual_rate`` by it."""
 
-    ratios = {
-        "seasonal_occupancy": ("booked", "offered"),
-        "seasonal_adr": ("booked_sum", "booked_prices"),
-    }
-    recent = F.when(in_days_before("night", lake.as_of, _SUPPLY_DAYS), F.col("offered"))
-    nights = (
-        nights.withColumn("usual_rooms", F.avg(recent).over(Window.partitionBy("market_id")))
-        .withColumns({c: F.try_divide(*(past(F.col(p)) for p in ps)) for c, ps in ratios.items()})
-        .withColumn("overall_occupancy", F.col("seasonal_occupancy"))
-    )
+    def effect(seen: Column, expected: Column, keys: tuple[str, ...]) -> Column:
+        def with_prior(value: Column) -> Column:
+            past = F.when(F.col("lead_days") < 0, value).otherwise(0)
+            return F.sum(past).over(Window.partitionBy(*keys)) + _EFFECTS[keys]
+
+        return with_prior(seen) / with_prior(expected)
+
+    demand, rate = F.col("demand"), F.col("usual_rate")
+    nights = nights.withColumn("demand", F.lit(1.0))
     for keys in _EFFECTS:
-        nights = nights.withColumns({c: rescaled(c, *parts, keys) for c, parts in ratios.items()})
-    return nights.withColumn("seasonal_occupancy", _at_most_one(F.col("seasonal_occupancy")))
+        on_demand = effect(F.col("booked"), F.col("hazard_faced") * demand, keys)
+        on_rate = effect(F.col("booked_sum") / rate, F.col("booked_prices"), keys)
+        nights = nights.withColumns({"demand": demand * on_demand, "usual_rate": rate * on_rate})
+    return nights

@@ -132,6 +132,7 @@ def night_outcomes(priced_daily: DataFrame) -> DataFrame:
             F.min(flipped_on).alias("became_unavailable_on"),
             F.min_by("prev_price", flipped_on).alias("booked_price"),
             F.max_by("price", "as_of").alias("last_price"),
+            F.max("as_of").alias("last_seen_on"),
         )
         .where(F.col("first_open_on").isNotNull())
         .drop("block")

@@ -27,7 +27,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     links = materialize(_contract(links.where(F.col("child") != F.col("parent")).distinct()))
     while not _are_stars(links):
-        links = materialize(_contract(_large_star(links).repartition("child")))
+        by_child = _large_star(links).repartition("child").sortWithinPartitions("child")
+        links = materialize(_contract(by_child))
     labelled = nodes.join(links.withColumnRenamed("child", node), node, "left")
     return labelled.select(*nodes.columns, F.coalesce("parent", node).alias("component"))
 
@@ -59,8 +60,11 @@ def _contract(links: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= chunk_size:
-                yield stars(pd.concat(held))
-                held = []
+                # The last child may have more edges to come, which must meet the one it has.
+                edges = stars(pd.concat(held))
+                is_last = edges["child"] == batch["child"].iat[-1]
+                yield edges[~is_last]
+                held = [edges[is_last]]
         if held:
             yield stars(pd.concat(held))
 

@@ -1,8 +1,9 @@
 """Exact nearest neighbours on the globe, with work that follows the answer and not the density.
 
-A fixed grid compares everything in a crowded cell with everything else. Here each place first
-learns how far it has to look at most, and then searches a grid whose cells are about that size.
-The grids are cubes in space, so the poles and the date line need no special care.
+A fixed grid compares everything in a crowded cell with everything else. Here points are gathered
+into tiny *spots*. Each spot first learns how far it has to look at most, and then searches a grid
+whose cells are about that size. Spots and cells are cubes in space, so the poles and the date line
+need no special care.
 """
 
 import math
@@ -15,9 +16,12 @@ from rental_lake.functions.geo import cartesian, great_circle_m, grid_column, gr
 from rental_lake.operators.ranking import top_per_key
 from rental_lake.sources.scratch import materialize
 
+_AXES = ("x", "y", "z")
 _CURVE_BITS = 30
-# Distances are compared in whole metres, so a search reaches a little over half a metre further.
-_ROUNDING_SLACK_M = 0.501
+
+# Within a spot of this size all distances round to 0, and none from its centre exceeds the radius.
+_SPOT_SIZE_M = 0.25
+_SPOT_RADIUS_M = 0.22
 
 
 def nearest_neighbours(
@@ -28,86 +32,82 @@ def nearest_neighbours(
     ``points`` has ``latitude`` and ``longitude`` in range. Gives ``neighbour_id``, ``rank`` from 1
     and ``distance_m``, rounded to whole metres before any comparison; the smaller id wins a tie.
     """
+    located = points.withColumn("_at", cartesian(F.col("latitude"), F.col("longitude")))
+    located = located.withColumn("_spot", _spot_centre(F.col("_at")))
+    # Points at the very same place tie, so only the smallest ids there can be anyone's neighbour.
     place = [group, "latitude", "longitude"]
-    # Points at one place tie, so only the smallest ids there can be anyone's neighbour. Each
-    # place finds one more than asked for, because a point is not its own neighbour.
-    wanted = count + 1
-    places = materialize(
-        top_per_key(points, place, [point_id], wanted, "_rank")
-        .groupBy(*place)
-        .agg(F.collect_list(point_id).alias("_ids"))
-        .withColumn("_at", cartesian(F.col("latitude"), F.col("longitude")))
-    )
-    seekers = _with_reach(places, group, count, max_distance_m)
-    candidates = _within_reach(seekers, places, group, max_distance_m)
-    nearest = (
-        top_per_key(candidates, place, ["distance_m", "neighbour_id"], wanted, "_rank")
-        .groupBy(*place)
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("_found"))
-    )
-    others = F.filter("_found", lambda found: found["neighbour_id"] != F.col(point_id))
-    return (
-        points.join(nearest, place)
-        .select(point_id, F.posexplode(F.slice(others, 1, count)).alias("_index", "_other"))
-        .withColumn("rank", F.col("_index") + 1)
-        .select(point_id, "_other.neighbour_id", "rank", "_other.distance_m")
+    eligible = materialize(top_per_key(located, place, [point_id], count + 1, "_rank"))
+    eligible = eligible.withColumnRenamed(point_id, "neighbour_id")
+
+    spots = _spots_with_bounds(eligible, group, count, max_distance_m)
+    pairs = (
+        located.join(_candidates(spots, eligible, group, max_distance_m), [group, "_spot"])
+        .withColumn("distance_m", _rounded(great_circle_m(F.col("_at"), F.col("_other_at"))))
+        .where((F.col("distance_m") <= max_distance_m) & (F.col(point_id) != F.col("neighbour_id")))
     )
+    nearest = top_per_key(pairs, [point_id], ["distance_m", "neighbour_id"], count, "rank")
+    return nearest.select(point_id, "neighbour_id", "rank", "distance_m")
+
 
+def _rounded(metres: Column) -> Column:
+    return F.floor(metres + 0.5).cast("int")
 
-def _whole_metres(a: Column, b: Column) -> Column:
-    return F.floor(great_circle_m(a, b) + 0.5).cast("int")
 
+def _spot_centre(at: Column) -> Column:
+    steps = {axis: F.floor(at[axis] / _SPOT_SIZE_M) + 0.5 for axis in _AXES}
+    return F.struct(*((step * _SPOT_SIZE_M).alias(axis) for axis, step in steps.items()))
 
-def _with_reach(places: DataFrame, group: str, count: int, max_distance_m: int) -> DataFrame:
-    """Add ``_reach``: a distance within which the place is sure to find all it needs.
 
-    Any ``count`` other places give such a bound, and those next to it on a space-filling curve
-    give a tight one.
+def _spots_with_bounds(eligible: DataFrame, group: str, count: int, limit_m: int) -> DataFrame:
+    """Per spot, the ``_reach`` from its centre and the ``_max_id`` that cover all its neighbours.
+
+    A spot with enough points of its own needs only distance 0, and no larger ids than those. For
+    other spots, any ``count`` others bound the distance, and those next to it on a space-filling
+    curve bound it tightly.
     """
-    curve = z_order(
-        grid_row(F.col("latitude"), _CURVE_BITS), grid_column(F.col("longitude"), _CURVE_BITS)
-    )
-    along = Window.partitionBy("_slice", group).orderBy("_curve", "latitude", "longitude")
-    steps = [step for step in range(-count, count + 1) if step]
-    distances = F.transform("_beside", lambda other: _whole_metres(F.col("_at"), other))
-    bound = F.when(F.size("_ids") > count, 0).otherwise(F.array_sort(distances)[count - 1])
+    row = grid_row(F.col("latitude"), _CURVE_BITS)
+    column = grid_column(F.col("longitude"), _CURVE_BITS)
+    along = Window.partitionBy("_slice", group).orderBy("_curve", "_spot")
+    beside = [F.lag("_spot", step).over(along) for step in range(-count, count + 1) if step]
+    distances = F.transform("_beside", lambda other: great_circle_m(F.col("_spot"), other))
+    farthest = _rounded(F.array_sort(distances)[count - 1] + 2 * _SPOT_RADIUS_M)
+    needed = F.when(F.col("_max_id").isNotNull(), 0).otherwise(F.least(farthest, F.lit(limit_m)))
     return (
-        places.withColumn("_curve", curve)
+        top_per_key(eligible, [group, "_spot"], ["neighbour_id"], count + 1, "_rank")
+        .groupBy(group, "_spot")
+        .agg(
+            F.min(z_order(row, column)).alias("_curve"),
+            F.when(F.count("*") > count, F.max("neighbour_id")).alias("_max_id"),
+        )
         .repartitionByRange(group, "_curve")
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_beside", F.array(*(F.lag("_at", step).over(along) for step in steps)))
-        .withColumn("_reach", evaluated_once(F.least(bound, F.lit(max_distance_m))))
-        .select(group, "latitude", "longitude", "_at", "_reach")
+        .withColumn("_beside", F.array(*beside))
+        .withColumn("_reach", evaluated_once(needed + 0.5 + _SPOT_RADIUS_M))
+        .select(group, "_spot", "_reach", "_max_id")
     )
 
 
-def _within_reach(
-    seekers: DataFrame, places: DataFrame, group: str, max_distance_m: int
-) -> DataFrame:
-    """Pair each seeker with the ids within its reach, by looking into at most eight cubes."""
-    radius = F.col("_reach") + _ROUNDING_SLACK_M
-    top_level = math.ceil(math.log2(2 * (max_distance_m + _ROUNDING_SLACK_M)))
-
-    def cube(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.pow(2.0, "_level"))
-
-    probes = seekers.withColumn("_level", F.ceil(F.log2(2 * radius)).cast("int"))
-    index = places.select(
-        group,
-        "_ids",
-        F.col("_at").alias("_other_at"),
-        F.explode(F.sequence(F.lit(1), F.lit(top_level))).alias("_level"),
+def _candidates(spots: DataFrame, eligible: DataFrame, group: str, limit_m: int) -> DataFrame:
+    """Pair each spot with the points within its bounds, by looking into at most eight cells."""
+    reach = F.col("_reach")
+    levels = F.sequence(F.lit(1), F.lit(math.ceil(math.log2(2 * (limit_m + 1)))))
+
+    def cell(coordinate: Column) -> Column:
+        return F.floor(coordinate / F.expr("shiftleft(1L, _level)"))
+
+    probes = spots.withColumn("_level", F.ceil(F.log2(2 * reach)).cast("int"))
+    index = eligible.select(
+        group, "neighbour_id", F.col("_at").alias("_other_at"), F.explode(levels).alias("_level")
     )
-    for axis in "xyz":
-        at = F.col("_at")[axis]
-        touched = F.sequence(cube(at - radius), cube(at + radius))
+    for axis in _AXES:
+        centre = F.col("_spot")[axis]
+        touched = F.sequence(cell(centre - reach), cell(centre + reach))
         probes = probes.withColumn(axis, F.explode(touched))
-        index = index.withColumn(axis, cube(F.col("_other_at")[axis]))
+        index = index.withColumn(axis, cell(F.col("_other_at")[axis]))
     # The planner does not count the levels into the index's size, so it must not broadcast it.
     return (
-        probes.join(index.hint("merge"), [group, "_level", *"xyz"])
-        .withColumn("distance_m", _whole_metres(F.col("_at"), F.col("_other_at")))
-        .where(F.col("distance_m") <= F.col("_reach"))
-        .withColumn("neighbour_id", F.explode("_ids"))
-        .select(group, "latitude", "longitude", "distance_m", "neighbour_id")
+        probes.join(index.hint("merge"), [group, "_level", *_AXES])
+        .where(F.col("_max_id").isNull() | (F.col("neighbour_id") <= F.col("_max_id")))
+        .where(great_circle_m(F.col("_spot"), F.col("_other_at")) <= reach)
+        .select(group, "_spot", "neighbour_id", "_other_at")
     )

@@ -65,8 +65,8 @@ def discover_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     known = warehouse["listings"]
     raise_on_failure(discover(warehouse, max_listings=QUICK_REFRESH_LISTINGS))
-    cards = search.first_page_cards(_cards(warehouse), QUICK_REFRESH_LISTINGS)
-    rooms = search.rooms_per_crawl(cards)
+    cards = search.result_cards(search.parse_search(search.first_pages(warehouse["raw_fetches"])))
+    rooms = search.rooms_per_crawl(search.top_cards(cards, QUICK_REFRESH_LISTINGS))
     return _flag_new_rooms(rooms, known).select(*rooms.columns, "is_new")
 
 

@@ -10,7 +10,6 @@ from rental_lake.metrics import investment
 from rental_lake.metrics.hosts import host_shares
 from rental_lake.operators.ranking import first_per_key, top_per_key
 from rental_lake.serving.paging import check_limit
-from rental_lake.sources.config import events_per_market
 from rental_lake.sources.tables import TABLES
 
 MAX_HOSTS = 500
@@ -55,9 +54,8 @@ def market(lake: Lake, market_id: str) -> DataFrame:
 
 def market_events(lake: Lake, market_id: str | None = None) -> DataFrame:
     """Demand events by start date, for one market or for each."""
-    events = events_per_market(lake["demand_events"], lake["markets"])
     order = [F.asc_nulls_last("start_date"), "market_id", "event_id"]
-    return _of_market(events, market_id).orderBy(*order)
+    return _of_market(lake.market_events, market_id).orderBy(*order)
 
 
 def leaderboard(lake: Lake, market_id: str | None = None) -> DataFrame:

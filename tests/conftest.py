@@ -27,6 +27,7 @@ def many_tasks(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -162,16 +162,24 @@ def test_a_backtest_of_the_forecast_beats_the_books_and_the_past_mean(spark):
 
     on_the_books = error(both.booked_rooms / both.watched_rooms)
     past_mean = error(both.market_id.map(past.booked / past.offered))
-    assert error(both.forecast_occupancy) < min(on_the_books, past_mean)
+    assert error(both.forecast_occupancy) < 0.8 * min(on_the_books, past_mean)
 
 
-def test_the_forecast_expects_of_an_event_what_earlier_ones_brought(spark):
-    sold = "".join("x" if 30 <= night < 40 or night % 5 == 0 else "o" for night in range(70))
-    rows = [
-        row
-        for room in range(20)
-        for row in scrape(room, at(-80), -70, "o" * 70, 100.0) + scrape(room, at(-75), -70, sold)
+def scraped_twice(room, sold):
+    return scrape(room, at(-80), -70, "o" * 70, 100.0) + scrape(room, at(-75), -70, sold)
+
+
+def scraped_daily(room, sold):
+    visits = [
+        scrape(room, at(n), n, outcome + "o" * 5, 100.0) for n, outcome in enumerate(sold, -70)
     ]
+    return [row for visit in visits for row in visit]
+
+
+@pytest.mark.parametrize("scraped", [scraped_twice, scraped_daily])
+def test_the_forecast_expects_of_an_event_what_earlier_ones_brought(spark, scraped):
+    sold = "".join("x" if 30 <= night < 40 or night % 5 == 0 else "o" for night in range(70))
+    rows = [row for room in range(20) for row in scraped(room, sold)]
     events = [
         {"event_id": name, "start_date": day(start), "end_date": day(start + 9), "demand": "high"}
         for name, start in [("past", -40), ("coming", 20)]

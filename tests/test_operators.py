@@ -176,7 +176,8 @@ def test_periods_run_across_chunks_of_time(spark):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_components_of_chains_hubs_and_lone_nodes(spark):
+def test_components_of_chains_hubs_and_lone_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_CHUNK", 20)
     rng = random.Random(7)
     ids = [f"{rng.choice('aZé😀')}{n}" for n in rng.sample(range(10_000), 500)]
     chain, hub, lone = ids[:250], ids[250:490], ids[490:]
