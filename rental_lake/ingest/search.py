@@ -132,20 +132,23 @@ def fees(cards: DataFrame) -> DataFrame:
     return cards.withColumns(lines).select(*_CARD_KEY, "room_id", *columns)
 
 
-def first_pages(fetches: DataFrame) -> DataFrame:
-    """The fetches that asked for the first page of a crawl, retries included."""
-    return fetches.where(F.col("page_cursor") == _FIRST_PAGE_CURSOR)
+def pages_within(fetches: DataFrame, cap: int) -> DataFrame:
+    """The fetches that a capped run reads: those of first pages. A cap of 0 keeps all."""
+    return fetches.where(F.col("page_cursor") == _FIRST_PAGE_CURSOR) if cap else fetches
 
 
-def top_cards(cards: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` cards of each crawl's earliest fetch that has any."""
+def cards_within(responses: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` cards of each crawl's earliest fetch that has any. A cap of 0 keeps all."""
+    cards = result_cards(responses)
+    if not cap:
+        return cards
     attempt = F.rank().over(Window.partitionBy("crawl_id").orderBy("fetch_id"))
     position = F.row_number().over(Window.partitionBy("crawl_id").orderBy("result_index"))
     return (
         cards.withColumn("_attempt", attempt)
         .where(F.col("_attempt") == 1)
         .withColumn("_position", position)
-        .where(F.col("_position") <= limit)
+        .where(F.col("_position") <= cap)
         .drop("_attempt", "_position")
     )
 

@@ -66,6 +66,7 @@ def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     days = warehouse.partitions_of("calendar_observations", scrapes)
     stored = warehouse.read("calendar_observations", days)
     newest = _newest_of_both(stored, scrapes, ["room_id", "as_of"], ["price"])
+    # Grouped for writing while still packed, which moves a ninth of the rows.
     by_day = clustered(newest, "as_of", ["room_id", "block"])
     warehouse.replace("calendar_observations", bitmaps.unpack(by_day), days)
 

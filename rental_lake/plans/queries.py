@@ -4,6 +4,8 @@ Each works in a temporary warehouse under ``spark.checkpoint.dir``, so the input
 To keep the results, run the same job on a ``Warehouse`` of your own or from the command line.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,10 @@ from rental_lake.sources.warehouse import Warehouse
 QUICK_REFRESH_LISTINGS = 25
 
 
-def sync_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_all_stages(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole sync, from raw responses to KPIs, and return the day's main figures."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    raise_on_failure(sync(warehouse, DEFAULT_AS_OF))
+    raise_on_failure(sync(warehouse, as_of))
     return warehouse["market_kpi_daily"].drop(
         "adr_p25", "adr_p75", "supply_mom", "revenue_mom", "top_guest_origin", "intl_guest_pct"
     )
@@ -60,13 +62,15 @@ def discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def discover_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_first_pages(
+    spark: SparkSession, data_dir: str, max_listings: int = QUICK_REFRESH_LISTINGS
+) -> DataFrame:
     """Load only the top of each crawl's first page, and return the rooms found there."""
     warehouse = Warehouse.temporary(spark, data_dir)
     known = warehouse["listings"]
-    raise_on_failure(discover(warehouse, max_listings=QUICK_REFRESH_LISTINGS))
-    cards = search.result_cards(search.parse_search(search.first_pages(warehouse["raw_fetches"])))
-    rooms = search.rooms_per_crawl(search.top_cards(cards, QUICK_REFRESH_LISTINGS))
+    raise_on_failure(discover(warehouse, max_listings=max_listings))
+    responses = search.parse_search(search.pages_within(warehouse["raw_fetches"], max_listings))
+    rooms = search.rooms_per_crawl(search.cards_within(responses, max_listings))
     return _flag_new_rooms(rooms, known).select(*rooms.columns, "is_new")
 
 
@@ -86,13 +90,18 @@ def link_listing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose details, calendars and quotes each market should fetch next."""
-    return targets.refresh_targets(Lake.open(spark, data_dir), targets.RefreshBudget())
+    return targets.refresh_targets(Lake.open(spark, data_dir))
 
 
-def enrich_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_markets(
+    spark: SparkSession,
+    data_dir: str,
+    markets: Sequence[str] | None = None,
+    budget: targets.RefreshBudget = targets.DEFAULT_BUDGET,
+) -> DataFrame:
     """Refresh each market's due listings within its budget, and return what was served."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    raise_on_failure(enrich.enrich_within_budget(warehouse, DEFAULT_AS_OF, targets.RefreshBudget()))
+    raise_on_failure(enrich.enrich_within_budget(warehouse, DEFAULT_AS_OF, budget, markets))
     return warehouse["enrichment_counts"]
 
 
@@ -132,24 +141,28 @@ def enrich_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir, targets.QUOTE)["price_quotes"]
 
 
-def daily_calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole calendar feed, and return each day's observations, flips and known nights."""
+def daily_calendar_history(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Load the calendar feed, and return each day's observations, flips and known nights."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    calendar_history.load_calendar_days(warehouse, DEFAULT_AS_OF)
+    calendar_history.load_calendar_days(warehouse, DEFAULT_AS_OF, first_day, last_day)
     return warehouse["calendar_load_counts"]
 
 
-def market_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpi_daily(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write all KPI tables for the day, and return its headline KPIs."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    kpis.compute_metrics(warehouse, DEFAULT_AS_OF)
+    kpis.compute_metrics(warehouse, as_of)
     return warehouse["market_kpi_daily"]
 
 
-def market_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and return the daily market KPIs of the last 90 days."""
+def market_kpi_backfill(
+    spark: SparkSession, data_dir: str, last_day: date = DEFAULT_AS_OF, days: int = QUARTER_DAYS
+) -> DataFrame:
+    """Rebuild and return the daily market KPIs of the ``days`` days through ``last_day``."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    kpis.write_kpi_backfill(warehouse, days_before(DEFAULT_AS_OF, QUARTER_DAYS - 1), DEFAULT_AS_OF)
+    kpis.write_kpi_backfill(warehouse, days_before(last_day, days - 1), last_day)
     return warehouse["market_kpi_backfill"]
 
 

@@ -10,6 +10,7 @@ from rental_lake.metrics import listings as performance
 from rental_lake.metrics.investment import sale_net_yields
 from rental_lake.models import blocks, forecast, prices, segments
 from rental_lake.monitoring import overview, quality, runs
+from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings, markets
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -54,6 +55,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "owner-blocks": blocks.classify_closures,
     "segments": segments.listing_segments,
     "amenity-effects": prices.amenity_price_effects,
+    "refresh-targets": refresh_targets,
     "overview": overview.warehouse_overview,
     "sizes": overview.table_sizes,
     "runs": runs.recent_runs,

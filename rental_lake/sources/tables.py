@@ -31,8 +31,8 @@ class Table:
     ddl: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
-    # The table's writer groups rows by partition itself, while they are still cheap to move.
-    arrives_clustered: bool = False
+    # Whether rows are shuffled by partition for writing. It is off where that costs too much.
+    regroup: bool = True
 
     @cached_property
     def schema(self) -> StructType:
@@ -150,18 +150,20 @@ OBSERVED_FACTS = {
 }
 
 CALENDAR_FACTS = {
+    # Each room's newest scrape. ``fetch_id`` is null for scrapes from the calendar feed.
     "calendars": Table(
         """room_id bigint, night date, available boolean, price double, currency string,
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night"),
         BY_ROOM,
     ),
+    # Each room's newest scrape of each day, and the same packed, without prices.
     "calendar_observations": Table(
         """room_id bigint, night date, as_of date, available boolean, price double,
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night", "as_of"),
         BY_DAY,
-        arrives_clustered=True,
+        regroup=False,
     ),
     "daily_bitmaps": Table(
         """room_id bigint, block int, as_of date, scraped_at timestamp_ntz, fetch_id bigint,
@@ -169,6 +171,7 @@ CALENDAR_FACTS = {
         ("as_of", "room_id", "block"),
         BY_BLOCK,
     ),
+    # The flips that the observations show, and all that the daily history job ever recorded.
     "occupancy_flips": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
     "flip_ledger": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
     "night_history": Table(
@@ -177,6 +180,7 @@ CALENDAR_FACTS = {
         ("room_id", "night"),
         BY_NIGHT,
     ),
+    # What the daily history job has loaded.
     "calendar_block_counts": Table(
         "block int, as_of date, observations bigint, flips bigint, new_nights bigint",
         ("block", "as_of"),
@@ -264,7 +268,7 @@ MARKET_FACTS = {
 
 BOOKKEEPING = {
     "usable_fetches": Table(
-        f"{_FETCH}, deliveries bigint", ("fetch_id",), Partitioning("kind", "kind")
+        f"{_FETCH}, deliveries bigint", ("fetch_id",), Partitioning("kind", "kind"), regroup=False
     ),
     "quarantined_fetches": Table(f"{_FETCH}, deliveries bigint, verdict string", ("fetch_id",)),
     "quarantined_property_records": Table(f"{_PROPERTY_RECORD}, reason string", ("record_id",)),
@@ -278,12 +282,14 @@ BOOKKEEPING = {
         recency_rank bigint""",
         ("run_id",),
     ),
+    # The last day on which rows of the calendar feed arrived that a sync has loaded.
     "feed_progress": Table("received_on date", ("received_on",)),
     "enrichment_counts": Table(
         """market_id string, targets bigint, unserved bigint, details bigint,
         calendar_nights bigint, quotes bigint, rows_written bigint""",
         ("market_id",),
     ),
+    # The state of the streams.
     "streamed_sightings": Table(
         """room_id bigint, as_of timestamp_ntz, market_id string, fetch_id bigint,
         result_index int, title string, name string, latitude double, longitude double,

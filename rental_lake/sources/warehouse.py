@@ -225,7 +225,7 @@ class Warehouse:
             return [folder]
         column = table.partitioning.column
         rows = rows.withColumn(column, self._partition(name))
-        if not table.arrives_clustered:
+        if table.regroup:
             rows = clustered(rows, column, table.key)
         rows.write.partitionBy(column).parquet(path)
         return self._partition_folders(name, folder)

@@ -84,9 +84,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if actual:
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
-    for got, wanted in zip(
-        sorted(actual, key=_row_key), sorted(expected, key=_row_key), strict=True
-    ):
+    actual, expected = sorted(actual, key=_row_key), sorted(expected, key=_row_key)
+    for got, wanted in zip(actual, expected, strict=True):
         differing = {c: (got[c], wanted[c]) for c in got if not _is_close(got[c], wanted[c])}
         assert not differing, f"(got, expected) {differing} in {got}"
 

@@ -10,7 +10,7 @@ from rental_lake.ingest.responses import judge_fetches
 from rental_lake.sources.dataset import read_table
 from tests import samples
 from tests.samples import fetch, nested, page_fetch, search_fetch, section, stay
-from tests.support import at, data_dir, day, rows_of, table, tuples
+from tests.support import at, data_dir, day, table, tuples
 
 
 def raw(spark, *fetches):
@@ -86,7 +86,8 @@ def test_the_last_matching_line_gives_a_fee(spark):
         {"items": [line("Cleaning fee", "$3"), line("Long stay discount", "-₹4")]},
     ]
     result = stay(1, structuredDisplayPrice=nested("explanationData.priceDetails", details))
-    cards = search.result_cards(search.parse_search(raw(spark, search_fetch(1, [result]))))
+    fetches = raw(spark, search_fetch(1, [result]))
+    cards = search.result_cards(search.parse_search(fetches, explained=True))
     assert tuples(search.fees(cards)) == [(1, 0, 1, 3.0, "$", None, None, None, None)]
     amounts = tuples(search.price_breakdown(cards), "item_index", "amount")
     assert amounts == [(0, 1.0), (1, 2.0), (2, 3.0), (3, -4.0)]
@@ -255,6 +256,4 @@ def test_url_filters_match_the_standard_library(spark):
     fetches = read_table(spark, data_dir("sf0.01"), "raw_fetches").union(made_up)
     requests = set(tuples(fetches.where("kind IN ('search', 'map')"), "fetch_id", "url"))
     expected = [(i, *found) for i, url in requests for found in filters_of(url).items()]
-    assert sorted(
-        tuple(row.values()) for row in rows_of(urls.url_filters(fetches))
-    ) == sorted(expected)
+    assert tuples(urls.url_filters(fetches)) == sorted(expected)

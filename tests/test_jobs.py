@@ -11,7 +11,7 @@ from rental_lake.plans import details, discover, enrich, queries
 from rental_lake.plans.seed import seed
 from rental_lake.plans.stages import raise_on_failure, run_per_market
 from rental_lake.plans.sync import sync
-from rental_lake.plans.targets import CALENDAR, DETAILS, QUOTE, RefreshBudget
+from rental_lake.plans.targets import CALENDAR, DETAILS, QUOTE, RefreshBudget, refresh_targets
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import Warehouse
@@ -259,7 +259,7 @@ def test_a_budget_applies_only_the_newest_response_of_each_due_room(spark, tmp_p
     assert described == [(1, "Newer", None), (2, None, None)]
     assert tuples(warehouse["price_quotes"], "room_id", "nightly") == [(1, 400.0)]
     assert runs_of(warehouse) == [("enrich", "bay", "ok", 3), ("enrich", "hill", "ok", 1)]
-    due = enrich.refresh_targets(Lake(warehouse), budget).where(f"task = '{DETAILS}'")
+    due = refresh_targets(Lake(warehouse), budget).where(f"task = '{DETAILS}'")
     assert tuples(due, "market_id", "room_id") == [("bay", 2)]
 
 

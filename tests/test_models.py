@@ -76,9 +76,8 @@ def test_amenities_that_always_come_together_have_no_single_effect(spark):
         listing_markets=links("bay", *range(60)),
         search_snapshots=[snapshot(room, rng.uniform(50, 500)) for room in range(60)],
     )
-    assert tuples(
-        prices.amenity_price_effects(Lake(given)), "coefficient", "cases"
-    ) == [(None, 60)] * 5
+    effects = prices.amenity_price_effects(Lake(given))
+    assert tuples(effects, "coefficient", "cases") == [(None, 60)] * 5
 
 
 def test_booking_chances_rank_and_calibrate_on_held_out_rooms(spark, tmp_path):
@@ -91,9 +90,8 @@ def test_booking_chances_rank_and_calibrate_on_held_out_rooms(spark, tmp_path):
     auc = (np.sign(booked[:, None] - vacant).mean() + 1) / 2
     assert len(held_out) >= 1_000 and auc >= 0.55
     assert held_out.probability.mean() == pytest.approx(held_out.was_booked.mean(), abs=0.08)
-    assert json.loads(
-        (tmp_path / "holdout.json").read_text()
-    )["auc"] == pytest.approx(auc, abs=1e-3)
+    reported = json.loads((tmp_path / "holdout.json").read_text())
+    assert reported["auc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_booking_cases_match_brute_force_and_see_no_later_scrape(spark):

@@ -26,9 +26,8 @@ def load(warehouse, rows, today=TODAY):
 
 
 def test_every_status_is_reached(spark):
-    rows = scrape(1, at(-6), -3, "ooxoxo") + scrape(1, at(-5), -3, "xoxoxx") + scrape(
-        1, at(-4), 2, "o"
-    )
+    rows = scrape(1, at(-6), -3, "ooxoxo") + scrape(1, at(-5), -3, "xoxoxx")
+    rows += scrape(1, at(-4), 2, "o")
     assert tuples(lake_of(spark, rows).night_history, *HISTORY) == [
         (1, day(-3), "occupied_inferred", day(-5), False, 2),
         (1, day(-2), "vacant", None, True, 2),
@@ -48,9 +47,8 @@ def test_history_flips_and_calendars_match_brute_force(spark):
 
 
 def test_a_gap_or_another_booking_day_ends_a_stay(spark):
-    rows = scrape(1, at(-9), 0, "oooooo") + scrape(1, at(-8), 0, "xxoxoo") + scrape(
-        1, at(-7), 0, "oxoxxx"
-    )
+    rows = scrape(1, at(-9), 0, "oooooo") + scrape(1, at(-8), 0, "xxoxoo")
+    rows += scrape(1, at(-7), 0, "oxoxxx")
     assert tuples(bookings.inferred_stays(lake_of(spark, rows).night_history)) == [
         (1, day(0), day(2), 2, day(-8), 8, 1),
         (1, day(3), day(4), 1, day(-8), 11, 0),

@@ -170,9 +170,8 @@ def test_periods_run_across_chunks_of_time(spark):
     points = frame(spark, "key int, time timestamp_ntz, value double", rows)
     periods = constant_periods(points, ["key"], "time", ["value"])
     before = F.col("previous_state.value").alias("before")
-    assert tuples(
-        periods, "key", "valid_from", "state.value", "valid_to", "rows", before
-    ) == expected
+    columns = ("key", "valid_from", "state.value", "valid_to", "rows", before)
+    assert tuples(periods, *columns) == expected
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -182,11 +181,8 @@ def test_components_of_chains_hubs_and_lone_nodes(spark, monkeypatch):
     ids = [f"{rng.choice('aZé😀')}{n}" for n in rng.sample(range(10_000), 500)]
     chain, hub, lone = ids[:250], ids[250:490], ids[490:]
     edges = list(zip(chain, chain[1:], strict=False)) + [(max(hub), spoke) for spoke in hub] * 2
-    labelled = graphs.connected_components(
-        frame(spark, "id string", [(i,) for i in ids]), "id", frame(
-            spark, "a string, b string", edges
-        )
-    )
+    nodes = frame(spark, "id string", [(i,) for i in ids])
+    labelled = graphs.connected_components(nodes, "id", frame(spark, "a string, b string", edges))
     expected = {i: min(group) for group in (chain, hub) for i in group} | {i: i for i in lone}
     assert tuples(labelled) == sorted(expected.items())
 

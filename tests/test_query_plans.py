@@ -9,7 +9,7 @@ from rental_lake.geo import proximity
 from rental_lake.ingest import queries as ingest
 from rental_lake.lake import Lake
 from rental_lake.metrics import demand, headline, rates, supply
-from rental_lake.plans.targets import RefreshBudget, refresh_targets
+from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
 from rental_lake.sources.warehouse import Warehouse
 from tests.support import TODAY, data_dir, day, table
@@ -66,7 +66,7 @@ def test_periods_and_lookups_reach_the_files(plan_of, lake):
 
 
 def test_queues_are_cut_before_the_shuffle(plan_of, lake):
-    plan = plan_of(refresh_targets(lake, RefreshBudget()))
+    plan = plan_of(refresh_targets(lake))
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 3
 
 
