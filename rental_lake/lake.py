@@ -1,7 +1,8 @@
 """What reports read: the tables of an input folder or a warehouse, as of one reporting day."""
 
+from collections import ChainMap
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from rental_lake.functions.dates import since
 from rental_lake.ingest.property_feeds import FEED_TABLES, current_records
 from rental_lake.occupancy import bitmaps, history
 from rental_lake.operators.ranking import first_per_key
+from rental_lake.session import run_together
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
@@ -53,11 +55,19 @@ class Lake:
             self._opened[name] = self._tables[name]
         return self._opened[name]
 
-    def scan_feed_once(self) -> None:
-        """Pack the calendar feed now, for a job whose several actions would each scan it."""
-        if not all(name in self for name in ("daily_bitmaps", "calendars")):
-            self._priced_feed = materialize(self._priced_feed)
-            self._daily_feed = bitmaps.repack(bitmaps.newest_per_day(self._priced_feed))
+    def with_feed_resolved(self) -> Self:
+        """Derive the calendar tables now, for a job whose actions would each scan the feed."""
+        missing = [name for name in ("calendars", "daily_bitmaps") if name not in self]
+        if not missing:
+            return self
+        packed = materialize(bitmaps.pack(self["calendar_scrapes"], "price", "currency"))
+        derived = {
+            "calendars": _current_calendars(packed),
+            "daily_bitmaps": bitmaps.repack(bitmaps.newest_per_day(packed)),
+        }
+        steps = [partial(materialize, derived[name]) for name in missing]
+        resolved = dict(zip(missing, run_together(packed.sparkSession, *steps), strict=True))
+        return type(self)(ChainMap(resolved, self._tables), self.as_of)
 
     def for_rooms(self, rooms: DataFrame) -> Self:
         """The calendar tables of only these rooms, cut down before any costly work on them."""
@@ -76,9 +86,11 @@ class Lake:
         return rows
 
     def in_configured_markets(self, rows: DataFrame) -> DataFrame:
+        """The rows whose market is in the configuration, active or not."""
         return rows.join(self["markets"], "market_id", "left_semi")
 
     def dated(self, rows: DataFrame) -> DataFrame:
+        """The rows with the reporting day as their first column."""
         return rows.select(F.lit(self.as_of).alias("as_of"), "*")
 
     def in_markets(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +126,9 @@ class Lake:
     @cached_property
     def daily_bitmaps(self) -> DataFrame:
         """The packed daily observations."""
-        return self["daily_bitmaps"] if "daily_bitmaps" in self else self._daily_feed
+        if "daily_bitmaps" in self:
+            return self["daily_bitmaps"]
+        return bitmaps.newest_per_day(bitmaps.pack(self["calendar_scrapes"]))
 
     @cached_property
     def priced_daily_bitmaps(self) -> DataFrame:
@@ -128,7 +142,7 @@ class Lake:
         """Every night of each room's newest scrape."""
         if "calendars" in self:
             return self["calendars"].select(*CALENDAR_COLUMNS)
-        return bitmaps.unpack(bitmaps.newest_per_room(self._priced_feed)).select(*CALENDAR_COLUMNS)
+        return _current_calendars(bitmaps.pack(self["calendar_scrapes"], "price", "currency"))
 
     @cached_property
     def availability(self) -> DataFrame:
@@ -136,7 +150,7 @@ class Lake:
         if "calendars" in self:
             nights = self["calendars"]
         else:
-            nights = bitmaps.unpack(bitmaps.newest_per_room(self.daily_bitmaps))
+            nights = bitmaps.unpack(bitmaps.newest_per_room(bitmaps.pack(self["calendar_scrapes"])))
         return nights.select("room_id", "night", "available")
 
     @cached_property
@@ -160,13 +174,9 @@ class Lake:
             return self[FEED_TABLES[feed]]
         return current_records(self["property_feeds"].where(F.col("feed") == feed))
 
-    @cached_property
-    def _daily_feed(self) -> DataFrame:
-        return bitmaps.newest_per_day(bitmaps.pack(self["calendar_scrapes"]))
 
-    @cached_property
-    def _priced_feed(self) -> DataFrame:
-        return bitmaps.pack(self["calendar_scrapes"], "price", "currency")
+def _current_calendars(packed: DataFrame) -> DataFrame:
+    return bitmaps.unpack(bitmaps.newest_per_room(packed)).select(*CALENDAR_COLUMNS)
 
 
 def _newest_per_room(snapshots: DataFrame) -> DataFrame:

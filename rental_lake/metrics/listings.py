@@ -15,7 +15,7 @@ def listing_performance(lake: Lake) -> DataFrame:
 
     A booked night earns the last price asked for it, or else the room's mean search price.
     """
-    asked = positive("booked_price")
+    asked = F.when(is_booked(), positive("last_price"))
     nights = (
         night_outcomes(lake.priced_daily_bitmaps)
         .where(in_days_before("night", lake.as_of, YEAR_DAYS))

@@ -107,16 +107,17 @@ def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
 
     known = lake.priced_daily_bitmaps.where(F.col("as_of") < F.lit(lake.as_of))
     in_view = in_days_from("night", days_before(lake.as_of, YEAR_DAYS), YEAR_DAYS + days)
-    days_unseen = F.datediff(F.least("night", F.lit(lake.as_of)), "last_seen_on")
+    days_unseen = F.datediff(F.least("night", F.lit(lake.as_of)), "last_open_on")
     is_open = ~is_booked() & (days_unseen <= _WATCHED_DAYS)
-    booked_price, open_price = positive("booked_price"), F.when(is_open, positive("last_price"))
+    price = positive("last_price")
+    booked_price, open_price = F.when(is_booked(), price), F.when(is_open, price)
     return (
         lake.in_markets(night_outcomes(known).where(in_view))
         .groupBy(
             "market_id",
             "night",
             lead("first_open_on").alias("first_lead"),
-            lead(F.coalesce("became_unavailable_on", "last_seen_on")).alias("last_lead"),
+            lead(F.coalesce("became_unavailable_on", "last_open_on")).alias("last_lead"),
         )
         .agg(
             F.count("*").alias("offered"),

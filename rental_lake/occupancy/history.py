@@ -97,16 +97,10 @@ def flips_in_any_scrape(daily: DataFrame, scrapes: DataFrame) -> DataFrame:
     return _flip_events(_with_open_before(days, "_closed"))
 
 
-def with_previous_observation(priced_daily: DataFrame) -> DataFrame:
-    """One row per observation, with the day, flag and price of the night's previous one."""
-    earlier = Window.partitionBy(*_TIMELINE, "night").orderBy("as_of")
-    return unpack(priced_daily.repartition(*_TIMELINE)).withColumns(
-        {f"prev_{c}": F.lag(c).over(earlier) for c in ("as_of", "available", "price")}
-    )
-
-
 def calendar_changes(priced_daily: DataFrame) -> DataFrame:
     """The observations that differ from the one before: 'closed', 'reopened' or 'repriced'."""
+    earlier = Window.partitionBy(*_TIMELINE, "night").orderBy("as_of")
+    previous = {f"prev_{c}": F.lag(c).over(earlier) for c in ("as_of", "available", "price")}
     was_open, is_open = F.col("prev_available"), F.col("available")
     change = (
         F.when(was_open & ~is_open, "closed")
@@ -114,7 +108,8 @@ def calendar_changes(priced_daily: DataFrame) -> DataFrame:
         .when(F.col("price") != F.col("prev_price"), "repriced")
     )
     return (
-        with_previous_observation(priced_daily)
+        unpack(priced_daily.repartition(*_TIMELINE))
+        .withColumns(previous)
         .withColumn("change_type", change)
         .where(F.col("change_type").isNotNull())
         .select("room_id", "night", "as_of", "prev_as_of", "change_type", "prev_price", "price")
@@ -122,17 +117,16 @@ def calendar_changes(priced_daily: DataFrame) -> DataFrame:
 
 
 def night_outcomes(priced_daily: DataFrame) -> DataFrame:
-    """One row per night that was seen open: when it was booked, and at what asking price."""
-    flipped_on = F.when(F.col("prev_available") & ~F.col("available"), F.col("as_of"))
+    """``offered_nights``, with the last day and price at which each was open before any booking."""
+    until_booked = F.col("seen").bitwiseAND(F.bitwise_not(_on_earlier_days("_taken")))
+    open_on = F.when(F.col("available"), F.col("as_of"))
     return (
-        with_previous_observation(priced_daily)
+        unpack(_with_taken(priced_daily).withColumn("_relevant", until_booked), "_relevant")
         .groupBy(*_TIMELINE, "night")
         .agg(
-            F.min(F.when(F.col("available"), F.col("as_of"))).alias("first_open_on"),
-            F.min(flipped_on).alias("became_unavailable_on"),
-            F.min_by("prev_price", flipped_on).alias("booked_price"),
-            F.max_by("price", "as_of").alias("last_price"),
-            F.max("as_of").alias("last_seen_on"),
+            *_first_days(),
+            F.max(open_on).alias("last_open_on"),
+            F.max_by("price", open_on).alias("last_price"),
         )
         .where(F.col("first_open_on").isNotNull())
         .drop("block")

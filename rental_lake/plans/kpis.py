@@ -27,8 +27,7 @@ def compute_metrics(warehouse: Warehouse, as_of: date) -> Outcome:
     """Write every KPI table for one day. Running a day again replaces only that day's rows."""
 
     def work() -> int:
-        lake = Lake(warehouse, as_of)
-        lake.scan_feed_once()
+        lake = Lake(warehouse, as_of).with_feed_resolved()
 
         def write_daily(table: str) -> None:
             warehouse.replace(table, _DAILY_REPORTS[table](lake), [as_of])

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cache, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,8 @@ def run_per_market(
     """Run a stage with one recorded run for each market.
 
     All markets are worked on together. If that fails, nothing has been published, and the markets
-    are tried in halves until the failing ones stand alone.
+    are tried in halves until the failing ones stand alone. But if the work fails even without any
+    market, none of them is the cause, and all fail at once.
     """
     run_ids = {market: uuid4().hex for market in markets}
 
@@ -64,25 +65,32 @@ def run_per_market(
         _record(warehouse, [_finish_record(run_ids[o.market_id], o) for o in outcomes])
         return outcomes
 
-    def attempt(group: Sequence[str]) -> list[Outcome]:
+    def attempt(group: Sequence[str]) -> Mapping[str, int] | Exception:
         try:
             with scratch_scope(), warehouse.atomic():
-                written = work(group)
+                return work(group)
         except Exception as error:
-            if len(group) == 1:
-                log.exception("Stage %s failed for market %s", stage, group[0])
-                return finish([Outcome(stage, group[0], error=error)])
-            log.warning("Stage %s failed for %d markets together: %s", stage, len(group), error)
-        else:
-            return finish([Outcome(stage, market, written.get(market, 0)) for market in group])
+            log.exception("Stage %s failed for markets %s", stage, list(group))
+            return error
+
+    @cache
+    def fails_without_any_market() -> bool:
+        return isinstance(attempt([]), Exception)
+
+    def run(group: Sequence[str]) -> list[Outcome]:
+        result = attempt(group)
+        if not isinstance(result, Exception):
+            return finish([Outcome(stage, market, result.get(market, 0)) for market in group])
+        if len(group) == 1 or fails_without_any_market():
+            return finish([Outcome(stage, market, error=result) for market in group])
         half = len(group) // 2
-        return attempt(group[:half]) + attempt(group[half:])
+        return run(group[:half]) + run(group[half:])
 
     if not run_ids:
         return []
     start = {"status": RUNNING, "stage": stage}
     _record(warehouse, [{"run_id": run, "market_id": m, **start} for m, run in run_ids.items()])
-    return attempt(list(run_ids))
+    return run(list(run_ids))
 
 
 def _finish_record(run_id: str, outcome: Outcome) -> dict:

@@ -12,18 +12,23 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's folder column and the SQL that derives it from a row."""
+    """A table's folder column and the SQL that derives it from a row.
+
+    ``regroup`` shuffles rows by partition for writing. That is not worth it where a write reaches
+    only a few partitions, or where the writer has already done it.
+    """
 
     column: str
     expression: str
+    regroup: bool = True
 
 
 BY_DAY = Partitioning("as_of", "as_of")
 BY_RUN_DAY = Partitioning("run_day", "cast(as_of as date)")
 BY_ROOM = Partitioning("room_bucket", "pmod(xxhash64(room_id), {room_buckets})")
 # Blocks of 64 consecutive nights, as in ``rental_lake.occupancy.bitmaps``.
-BY_BLOCK = Partitioning("block", "block")
-BY_NIGHT = Partitioning("block", "shiftright(unix_date(night), 6)")
+BY_BLOCK = Partitioning("block", "block", regroup=False)
+BY_NIGHT = Partitioning("block", "shiftright(unix_date(night), 6)", regroup=False)
 
 
 @dataclass(frozen=True)
@@ -31,8 +36,6 @@ class Table:
     ddl: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
-    # Whether rows are shuffled by partition for writing. It is off where that costs too much.
-    regroup: bool = True
 
     @cached_property
     def schema(self) -> StructType:
@@ -162,8 +165,7 @@ CALENDAR_FACTS = {
         """room_id bigint, night date, as_of date, available boolean, price double,
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night", "as_of"),
-        BY_DAY,
-        regroup=False,
+        Partitioning("as_of", "as_of", regroup=False),
     ),
     "daily_bitmaps": Table(
         """room_id bigint, block int, as_of date, scraped_at timestamp_ntz, fetch_id bigint,
@@ -268,7 +270,7 @@ MARKET_FACTS = {
 
 BOOKKEEPING = {
     "usable_fetches": Table(
-        f"{_FETCH}, deliveries bigint", ("fetch_id",), Partitioning("kind", "kind"), regroup=False
+        f"{_FETCH}, deliveries bigint", ("fetch_id",), Partitioning("kind", "kind", regroup=False)
     ),
     "quarantined_fetches": Table(f"{_FETCH}, deliveries bigint, verdict string", ("fetch_id",)),
     "quarantined_property_records": Table(f"{_PROPERTY_RECORD}, reason string", ("record_id",)),

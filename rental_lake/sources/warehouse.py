@@ -26,7 +26,7 @@ from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import scratch_folder
 from rental_lake.sources.tables import TABLES
 
-DEFAULT_ROOM_BUCKETS = 4
+DEFAULT_ROOM_BUCKETS = 8
 
 # Stands in a table's folder list for its rows in the input dataset, if it has any.
 _INPUT = "<input>"
@@ -225,7 +225,7 @@ class Warehouse:
             return [folder]
         column = table.partitioning.column
         rows = rows.withColumn(column, self._partition(name))
-        if table.regroup:
+        if table.partitioning.regroup:
             rows = clustered(rows, column, table.key)
         rows.write.partitionBy(column).parquet(path)
         return self._partition_folders(name, folder)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.monitoring.runs import sync_runs
@@ -140,6 +141,31 @@ def test_a_failing_market_does_not_stop_the_others(spark, tmp_path):
     assert ("no luck",) in tuples(warehouse["sync_run_log"], "error")
 
 
+def test_a_failure_that_no_market_causes_is_not_tried_for_each(spark, tmp_path):
+    attempts = []
+
+    def work(group):
+        attempts.append(list(group))
+        raise OSError("storage is down")
+
+    outcomes = run_per_market(Warehouse(spark, tmp_path), "link", ["a", "b", "c"], work)
+    assert [str(outcome.error) for outcome in outcomes] == ["storage is down"] * 3
+    assert attempts == [["a", "b", "c"], []]
+
+
+def test_discovery_loads_the_other_markets_when_one_cannot_be_read(spark, tmp_path):
+    fetches = [search_fetch(1, [stay(1)]), search_fetch(2, [stay(2)], market_id="hill")]
+    table(spark, "raw_fetches", fetches).write.parquet(str(tmp_path / "raw_fetches.parquet"))
+    body = F.when(
+        F.col("market_id") == "hill", F.raise_error("unreadable")
+    ).otherwise(F.col("body"))
+    given = {"raw_fetches": Dataset(spark, tmp_path)["raw_fetches"].withColumn("body", body)}
+    warehouse = Warehouse(spark, tmp_path / "warehouse", given)
+    discover.discover(warehouse)
+    assert runs_of(warehouse) == [("discover", "bay", "ok", 1), ("discover", "hill", "error", 0)]
+    assert tuples(warehouse["listing_markets"]) == [(1, "bay")]
+
+
 def test_seeding_again_follows_the_configuration_but_keeps_edited_costs(spark, tmp_path):
     warehouse = samples.new_warehouse(
         spark,
