@@ -1,4 +1,4 @@
-"""The step that all raw responses share: drop repeats, parse the body once, judge it."""
+"""The step that all raw responses share: drop repeats, parse the body once, check it."""
 
 from collections.abc import Mapping
 
@@ -41,7 +41,7 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("fetch_id").agg(*copied, F.count("*").alias("deliveries"))
 
 
-def judge_fetches(fetches: DataFrame) -> DataFrame:
+def check_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch of any kind once, with its ``verdict``: 'ok', or the first thing wrong with it."""
     return _parse(fetches, ROOTS, {}).drop("json_text", "is_valid")
 

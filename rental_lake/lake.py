@@ -20,8 +20,6 @@ from rental_lake.sources.scratch import materialize
 
 CALENDAR_COLUMNS = ("room_id", "night", "available", "price", "currency", "scraped_at")
 
-_CALENDAR_TABLES = ("calendar_scrapes", "daily_bitmaps", "calendars", "night_history")
-
 
 class Tables(Protocol):
     """A ``Dataset``, a ``Warehouse`` or a plain dict of DataFrames."""
@@ -38,9 +36,10 @@ class Lake:
     otherwise, so every report runs on a bare input folder and on a loaded warehouse alike.
     """
 
-    def __init__(self, tables: Tables, as_of: date = DEFAULT_AS_OF):
+    def __init__(self, tables: Tables, as_of: date = DEFAULT_AS_OF, rooms: DataFrame | None = None):
         self.as_of = as_of
         self._tables = tables
+        self._rooms = rooms
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -60,23 +59,18 @@ class Lake:
         missing = [name for name in ("calendars", "daily_bitmaps") if name not in self]
         if not missing:
             return self
-        packed = materialize(bitmaps.pack(self["calendar_scrapes"], "price", "currency"))
+        packed = materialize(self._packed_feed("price", "currency"))
         derived = {
             "calendars": _current_calendars(packed),
             "daily_bitmaps": bitmaps.repack(bitmaps.newest_per_day(packed)),
         }
         steps = [partial(materialize, derived[name]) for name in missing]
         resolved = dict(zip(missing, run_together(packed.sparkSession, *steps), strict=True))
-        return type(self)(ChainMap(resolved, self._tables), self.as_of)
+        return type(self)(ChainMap(resolved, self._tables), self.as_of, self._rooms)
 
     def for_rooms(self, rooms: DataFrame) -> Self:
-        """The calendar tables of only these rooms, cut down before any costly work on them."""
-        tables = {
-            name: self[name].join(rooms, "room_id", "left_semi")
-            for name in _CALENDAR_TABLES
-            if name in self
-        }
-        return type(self)(tables, self.as_of)
+        """The same tables, but with calendar views that cover only these rooms."""
+        return type(self)(self._tables, self.as_of, rooms)
 
     def for_every_market(self, *figures: DataFrame) -> DataFrame:
         """One row per configured market, with the columns of ``figures``, null where missing."""
@@ -127,44 +121,45 @@ class Lake:
     def daily_bitmaps(self) -> DataFrame:
         """The packed daily observations."""
         if "daily_bitmaps" in self:
-            return self["daily_bitmaps"]
-        return bitmaps.newest_per_day(bitmaps.pack(self["calendar_scrapes"]))
+            return self._stored("daily_bitmaps")
+        return bitmaps.newest_per_day(self._packed_feed())
 
     @cached_property
     def priced_daily_bitmaps(self) -> DataFrame:
         """The packed daily observations, with a row for each price."""
         if "calendar_observations" in self:
-            return bitmaps.pack(self["calendar_observations"], "price")
-        return bitmaps.newest_per_day(bitmaps.pack(self["calendar_scrapes"], "price"))
+            return bitmaps.pack(self._stored("calendar_observations"), "price")
+        return bitmaps.newest_per_day(self._packed_feed("price"))
 
     @cached_property
     def calendars(self) -> DataFrame:
         """Every night of each room's newest scrape."""
         if "calendars" in self:
-            return self["calendars"].select(*CALENDAR_COLUMNS)
-        return _current_calendars(bitmaps.pack(self["calendar_scrapes"], "price", "currency"))
+            return self._stored("calendars").select(*CALENDAR_COLUMNS)
+        return _current_calendars(self._packed_feed("price", "currency"))
 
     @cached_property
     def availability(self) -> DataFrame:
         """``calendars`` without prices, which is much cheaper to derive."""
         if "calendars" in self:
-            nights = self["calendars"]
+            nights = self._stored("calendars")
         else:
-            nights = bitmaps.unpack(bitmaps.newest_per_room(bitmaps.pack(self["calendar_scrapes"])))
+            nights = bitmaps.unpack(bitmaps.newest_per_room(self._packed_feed()))
         return nights.select("room_id", "night", "available")
 
     @cached_property
     def night_history(self) -> DataFrame:
         """Every observed night with its status on the reporting day."""
         if "night_history" in self:
-            return self["night_history"].withColumn("status", history.night_status(self.as_of))
+            status = history.night_status(self.as_of)
+            return self._stored("night_history").withColumn("status", status)
         return history.night_history(self.daily_bitmaps, self.as_of)
 
     @cached_property
     def offered_nights(self) -> DataFrame:
         """The nights that were ever open, with the days they first were and got booked."""
         if "night_history" in self:
-            nights = self["night_history"].where(history.was_offered())
+            nights = self._stored("night_history").where(history.was_offered())
             return nights.select("room_id", "night", "first_open_on", "became_unavailable_on")
         return history.offered_nights(self.daily_bitmaps)
 
@@ -174,6 +169,17 @@ class Lake:
             return self[FEED_TABLES[feed]]
         return current_records(self["property_feeds"].where(F.col("feed") == feed))
 
+    def _stored(self, name: str) -> DataFrame:
+        return self._of_rooms(self[name])
+
+    def _packed_feed(self, *carried: str) -> DataFrame:
+        # Packing first keeps single nights out of the join's shuffle. If the rooms are few enough
+        # to broadcast, Spark moves the join down to the scan by itself.
+        return self._of_rooms(bitmaps.pack(self["calendar_scrapes"], *carried))
+
+    def _of_rooms(self, rows: DataFrame) -> DataFrame:
+        return rows if self._rooms is None else rows.join(self._rooms, "room_id", "left_semi")
+
 
 def _current_calendars(packed: DataFrame) -> DataFrame:
     return bitmaps.unpack(bitmaps.newest_per_room(packed)).select(*CALENDAR_COLUMNS)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rental_lake.clock import MONTH_DAYS, QUARTER_DAYS, YEAR_DAYS, days_before
 from rental_lake.functions.dates import in_days_before, in_days_from, year_month
-from rental_lake.functions.numbers import share
 from rental_lake.lake import Lake
 from rental_lake.occupancy.history import is_booked
 
@@ -107,16 +106,24 @@ def market_seasonality(lake: Lake) -> DataFrame:
         .groupBy("market_id", "room_id")
         .agg(F.avg("search_price").alias("usual_price"))
     )
-    return (
-        lake.in_configured_markets(lake.in_markets(lake.calendars))
+    per_room = lake.calendars.groupBy("room_id", F.trunc("night", "month").alias("month")).agg(
+        F.count("*").alias("nights"),
+        F.count_if(~F.col("available")).alias("blocked"),
+        F.count("price").alias("priced"),
+        F.zeroifnull(F.sum("price")).alias("price_sum"),
+    )
+    nights, priced = F.col("nights"), F.col("priced")
+    rate_sum = F.col("price_sum") + (nights - priced) * F.zeroifnull("usual_price")
+    rated = F.when(F.col("usual_price").isNull(), priced).otherwise(nights)
+    return lake.in_configured_markets(
+        lake.in_markets(per_room)
         .join(usual_prices, ["market_id", "room_id"], "left")
-        .groupBy("market_id", F.trunc("night", "month").alias("year_month"))
+        .groupBy("market_id", year_month("month").alias("year_month"))
         .agg(
-            share(~F.col("available")).alias("occupancy_est"),
-            F.avg(F.coalesce("price", "usual_price")).alias("adr"),
-            F.count("*").alias("listing_nights"),
+            (F.sum("blocked") / F.sum(nights)).alias("occupancy_est"),
+            F.try_divide(F.sum(rate_sum), F.sum(rated)).alias("adr"),
+            F.sum(nights).alias("listing_nights"),
         )
-        .withColumn("year_month", year_month("year_month"))
     )
 
 

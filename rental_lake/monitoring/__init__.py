@@ -1 +1 @@
-"""The health of the warehouse itself: runs, feed coverage, keys and references."""
+"""The health of the warehouse itself: runs, feed coverage and keys."""

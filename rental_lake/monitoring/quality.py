@@ -1,4 +1,4 @@
-"""Checks on the data: what the calendar feed covers, and whether keys and references hold."""
+"""Checks on the data: what the calendar feed covers, and whether keys and foreign keys hold."""
 
 from datetime import timedelta
 from functools import reduce

@@ -25,7 +25,7 @@ def scrape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated keys and broken references in every table about rooms."""
+    """Repeated keys and unknown rooms or markets in every table about rooms."""
     return quality.integrity_audit(Lake.open(spark, data_dir))
 
 

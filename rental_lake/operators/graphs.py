@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.sources.scratch import materialize
 
-# A task contracts at most this many edges at a time, which bounds its memory.
+# A task condenses at most this many edges at a time, which bounds its memory.
 _EDGES_PER_CHUNK = 1_000_000
 
 
@@ -25,10 +25,10 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    links = materialize(_contract(links.where(F.col("child") != F.col("parent")).distinct()))
+    links = materialize(_condense(links.where(F.col("child") != F.col("parent")).distinct()))
     while not _are_stars(links):
         by_child = _large_star(links).repartition("child").sortWithinPartitions("child")
-        links = materialize(_contract(by_child))
+        links = materialize(_condense(by_child))
     labelled = nodes.join(links.withColumnRenamed("child", node), node, "left")
     return labelled.select(*nodes.columns, F.coalesce("parent", node).alias("component"))
 
@@ -40,7 +40,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     return rewired.select("child", F.coalesce("_next", "parent").alias("parent"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _condense(links: DataFrame) -> DataFrame:
     """Replace the edges in each task by the stars that connect the same nodes."""
     chunk_size = _EDGES_PER_CHUNK
 
@@ -55,7 +55,7 @@ def _contract(links: DataFrame) -> DataFrame:
         is_child = root != np.arange(len(ids))
         return pd.DataFrame({"child": ids[is_child], "parent": ids[root[is_child]]})
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
             held.append(batch)
@@ -68,7 +68,7 @@ def _contract(links: DataFrame) -> DataFrame:
         if held:
             yield stars(pd.concat(held))
 
-    return links.mapInPandas(contract, links.schema)
+    return links.mapInPandas(condense, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rental_lake.ingest import property_feeds, reviews
-from rental_lake.ingest.responses import is_usable, judge_fetches, skipped_responses
+from rental_lake.ingest.responses import is_usable, check_fetches, skipped_responses
 from rental_lake.operators.merge import upsert_newest
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
@@ -28,12 +28,12 @@ def quarantine_fetches(warehouse: Warehouse) -> Outcome:
     """File usable responses by kind, and set the others aside to be fetched again."""
 
     def work() -> int:
-        judged = materialize(judge_fetches(warehouse["raw_fetches"]))
+        checked = materialize(check_fetches(warehouse["raw_fetches"]))
         rows_written, *_ = run_together(
             warehouse.spark,
-            judged.count,
-            lambda: warehouse.append_missing("usable_fetches", judged.where(is_usable())),
-            lambda: warehouse.append_missing("quarantined_fetches", judged.where(~is_usable())),
+            checked.count,
+            lambda: warehouse.append_missing("usable_fetches", checked.where(is_usable())),
+            lambda: warehouse.append_missing("quarantined_fetches", checked.where(~is_usable())),
         )
         return rows_written
 

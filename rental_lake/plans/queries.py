@@ -171,8 +171,8 @@ def fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     intake.quarantine_fetches(warehouse)
     usable = warehouse["usable_fetches"].withColumn("verdict", F.lit("ok"))
-    judged = usable.unionByName(warehouse["quarantined_fetches"])
-    return judged.select("fetch_id", "kind", "market_id", "deliveries", "verdict")
+    checked = usable.unionByName(warehouse["quarantined_fetches"])
+    return checked.select("fetch_id", "kind", "market_id", "deliveries", "verdict")
 
 
 def load_review_guests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 
 from rental_lake.ingest import calendars, pages, property_feeds, quotes, reviews, search, urls
-from rental_lake.ingest.responses import judge_fetches
+from rental_lake.ingest.responses import check_fetches
 from rental_lake.sources.dataset import read_table
 from tests import samples
 from tests.samples import fetch, nested, page_fetch, search_fetch, section, stay
@@ -33,7 +33,7 @@ def test_each_fetch_gets_the_first_verdict_that_applies(spark):
         good,
         good,
     )
-    assert tuples(judge_fetches(fetches), "fetch_id", "verdict", "deliveries") == [
+    assert tuples(check_fetches(fetches), "fetch_id", "verdict", "deliveries") == [
         (1, "unknown_kind", 1),
         (2, "http_error", 1),
         (3, "no_room", 1),

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, against planted truths and against direct solutions."""
+"""Models are measured on held-out data, against planted truths and against direct solutions."""
 
 import json
 import math

@@ -58,6 +58,16 @@ def test_the_headline_kpis_scan_the_calendar_feed_once_and_without_prices(plan_o
     assert "price" not in scan and "market_id" not in scan
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("report", [listings.tracked_listing_nights, rates.calendar_rate_quartiles])
+def test_the_calendar_feed_is_aggregated_before_any_shuffle(plan_of, lake, report):
+    lines = plan_of(report(lake)).splitlines()
+    for number, line in enumerate(lines):
+        if scans(line, "calendar_scrapes"):
+            steps = re.findall("Exchange|HashAggregate", "".join(lines[:number]))
+            assert steps[-1] == "HashAggregate"
+
+
 def test_periods_and_lookups_reach_the_files(plan_of, lake):
     recent = scans(plan_of(rates.market_adr(lake)), "search_snapshots")
     assert recent and all("GreaterThanOrEqual(as_of" in scan for scan in recent)
