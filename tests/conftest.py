@@ -5,6 +5,9 @@ from rental_lake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests run thousands of tiny stages, which the JVM's quick compiler serves best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -12,8 +15,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny stages, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
