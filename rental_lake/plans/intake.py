@@ -25,15 +25,18 @@ def report_skipped(warehouse: Warehouse, *skipped: DataFrame) -> None:
 
 
 def quarantine_fetches(warehouse: Warehouse) -> Outcome:
-    """File usable responses by kind, and set the others aside to be fetched again."""
+    """File new usable responses by kind, and set the others aside to be fetched again."""
 
     def work() -> int:
-        checked = materialize(check_fetches(warehouse["raw_fetches"]))
+        filed = warehouse["usable_fetches"].select("fetch_id")
+        filed = filed.union(warehouse["quarantined_fetches"].select("fetch_id"))
+        arrivals = warehouse["raw_fetches"].join(filed, "fetch_id", "left_anti")
+        checked = materialize(check_fetches(arrivals))
         rows_written, *_ = run_together(
             warehouse.spark,
             checked.count,
-            lambda: warehouse.append_missing("usable_fetches", checked.where(is_usable())),
-            lambda: warehouse.append_missing("quarantined_fetches", checked.where(~is_usable())),
+            lambda: warehouse.append("usable_fetches", checked.where(is_usable())),
+            lambda: warehouse.append("quarantined_fetches", checked.where(~is_usable())),
         )
         return rows_written
 

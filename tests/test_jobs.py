@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rental_lake.lake import Lake
 from rental_lake.monitoring.runs import sync_runs
 from rental_lake.operators.merge import upsert_replace
-from rental_lake.plans import details, discover, enrich, queries
+from rental_lake.plans import details, discover, enrich, intake, kpis, queries
 from rental_lake.plans.seed import seed
 from rental_lake.plans.stages import raise_on_failure, run_per_market
 from rental_lake.plans.sync import sync
@@ -300,3 +300,34 @@ def test_a_stored_quote_keeps_its_currency_and_ignores_older_responses(spark, tm
     raise_on_failure(enrich.enrich(warehouse, TODAY, tasks=[QUOTE]))
     quotes = tuples(warehouse["price_quotes"], "room_id", "currency", "total")
     assert quotes == [(1, None, 800.0), (2, None, 1.0), (3, "INR", 800.0)]
+
+
+def test_each_response_is_filed_once_and_a_bad_one_keeps_its_body(spark, tmp_path):
+    # The cut-off body is corrupted on purpose, for this test.
+    fetches = [search_fetch(1, []), samples.fetch(2, "search", '{"data":')] * 2
+    for arrived, new in ((fetches, 2), ([*fetches, calendar_fetch(3, 1, [])], 1)):
+        warehouse = samples.new_warehouse(spark, tmp_path, raw_fetches=arrived)
+        assert intake.quarantine_fetches(warehouse).rows_written == new
+    usable = tuples(warehouse["usable_fetches"], "fetch_id", "kind")
+    assert usable == [(1, "search"), (3, "calendar")]
+    assert tuples(warehouse["quarantined_fetches"], "verdict", "body") == [("bad_json", '{"data":')]
+
+
+def test_a_late_feed_record_does_not_undo_its_correction(spark, tmp_path):
+    rent = {"feed": "rent", "market_id": "bay", "bedrooms": 2, "as_of": day(0)}
+    for record_id, amount in ((8, 950.0), (7, 9_500.0)):
+        records = [rent | {"record_id": record_id, "amount": amount}, {"record_id": 1}]
+        warehouse = samples.new_warehouse(spark, tmp_path, property_feeds=records)
+        intake.load_property_feeds(warehouse)
+    assert tuples(warehouse["property_rents"], "record_id", "amount") == [(8, 950.0)]
+    assert tuples(warehouse["quarantined_property_records"], "reason") == [("unknown_feed",)]
+
+
+def test_rebuilding_some_days_of_segment_facts_keeps_the_others(spark, tmp_path):
+    for price, first_day in ((100.0, day(-2)), (200.0, day(0))):
+        snapshots = [samples.snapshot(1, price, at(-5))]
+        given = {"markets": [market("bay")], "listings": [{"room_id": 1}]}
+        warehouse = samples.new_warehouse(spark, tmp_path, search_snapshots=snapshots, **given)
+        kpis.write_segment_facts(warehouse, first_day, day(0))
+    facts = tuples(warehouse["segment_facts"], "as_of", "adr")
+    assert facts == [(day(-2), 100.0), (day(-1), 100.0), (day(0), 200.0)]
