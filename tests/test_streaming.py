@@ -13,7 +13,7 @@ from rental_lake.sources.dataset import Dataset, read_table
 from rental_lake.sources.warehouse import Warehouse
 from rental_lake.sql_definitions import definition
 from rental_lake.streaming import calendars, search
-from rental_lake.streaming.files import read_stream
+from rental_lake.streaming.files import read_stream, start_stream
 from tests import samples
 from tests.samples import scrape, search_fetch, stay
 from tests.support import (
@@ -127,3 +127,19 @@ def test_a_late_first_fetch_takes_back_what_its_retry_showed(spark, deliver):
         (1, "Stored", None, 1),
         (2, "Newest", at(-2), 2),
     ]
+
+
+def test_a_batch_is_applied_again_if_another_job_changed_its_table(spark, deliver, tmp_path):
+    name, interruptions = "listing_markets", [samples.links("hill", 2)]
+
+    def maintain(rows, warehouse):
+        def apply_batch(batch):
+            warehouse.append_missing(name, batch)
+            if interruptions:
+                other_job = Warehouse(spark, tmp_path / "warehouse")
+                other_job.append_records(name, interruptions.pop())
+
+        return start_stream("links", rows, warehouse, apply_batch)
+
+    warehouse = deliver(maintain, name, samples.links("bay", 1))
+    assert tuples(warehouse[name]) == [(1, "bay"), (2, "hill")]
