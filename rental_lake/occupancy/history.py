@@ -1,7 +1,7 @@
 """Flips and night statuses. ``daily`` stands for bitmaps with one scrape per room and day.
 
-Work is grouped by room and block, and such a group has at most one row per day, so its size is
-bounded by the calendar however often a room is scraped.
+Work is grouped by room and block. Such a group has one row per day, or one per day and price, so
+its size is bounded by the calendar however often a room is scraped.
 """
 
 from datetime import date
@@ -33,6 +33,7 @@ def was_offered() -> Column:
 
 
 def night_status(today: date) -> Column:
+    """A resolved night's status. ``today`` itself still lies in the future."""
     is_past, is_open = F.col("night") < F.lit(today), F.col("last_available")
     return (
         F.when(is_booked(), OCCUPIED)
@@ -134,6 +135,7 @@ def night_outcomes(priced_daily: DataFrame) -> DataFrame:
 
 
 def _on_earlier_days(bitmap: str) -> Column:
+    """The union of earlier rows' bitmaps. Rows of one day share no night, so ties do no harm."""
     days = Window.partitionBy(*_TIMELINE).orderBy("as_of")
     return F.zeroifnull(F.bit_or(bitmap).over(days.rowsBetween(Window.unboundedPreceding, -1)))
 

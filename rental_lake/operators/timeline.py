@@ -86,34 +86,25 @@ def constant_periods(
 
 
 def _stitch(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fill each piece's unknown neighbours from its group, and join pieces of equal state."""
+    """Fill each piece's unknown neighbours from its group, and join pieces of equal state.
+
+    Only the pieces that start a period are kept. Each takes its end and its size from what the
+    next such piece noted about the pieces before it, or else from the end of the group.
+    """
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    neighbours = {
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    notes = {
         "previous_state": F.coalesce("previous_state", F.lag("state").over(in_order)),
-        "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        "_prior_end": F.coalesce(F.lag("valid_to").over(in_order), "valid_from"),
+        "_prior_rows": F.sum("rows").over(in_order) - F.col("rows"),
+        "_group_end": F.last("valid_to").over(whole_group),
+        "_group_rows": F.sum("rows").over(whole_group),
     }
-    starts_period = ~F.col("state").eqNullSafe(F.col("previous_state"))
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_before = F.sum("rows").over(in_order) - F.col("rows")
+    valid_to = F.coalesce(F.lead("_prior_end").over(in_order), "_group_end")
+    rows_through_end = F.coalesce(F.lead("_prior_rows").over(in_order), "_group_rows")
     return (
-        pieces.withColumns(
-            {
-                **neighbours,
-                "_before": rows_before,
-                "_total": F.sum("rows").over(everything),
-                "_prior_end": F.coalesce(F.lag("valid_to").over(in_order), "valid_from"),
-                "_final_end": F.last("valid_to").over(everything),
-            }
-        )
-        .where(starts_period)
-        .select(
-            *keys,
-            "valid_from",
-            F.coalesce(F.lead("_prior_end").over(in_order), "_final_end").alias("valid_to"),
-            "state",
-            "previous_state",
-            (F.coalesce(F.lead("_before").over(in_order), "_total") - F.col("_before")).alias(
-                "rows"
-            ),
-        )
+        pieces.withColumns(notes)
+        .where(~F.col("state").eqNullSafe(F.col("previous_state")))
+        .withColumns({"valid_to": valid_to, "rows": rows_through_end - F.col("_prior_rows")})
+        .select(pieces.columns)
     )
