@@ -168,7 +168,8 @@ def format_conversations(
             part = 0
             while held := list(islice(source, turns_per_row)):
                 text, n_escaped = template.round_trip(held)
-                spans = [(a, b) for turn, a, b in template.parse(text) if turn.role in trained_roles]
+                parsed = template.parse(text)
+                spans = [(start, end) for turn, start, end in parsed if turn.role in trained_roles]
                 yield *key, part, text, spans, n_escaped
                 part += 1
 
@@ -203,7 +204,8 @@ def digest_conversations(
             yield conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, chars, n_escaped
 
     order = ["conv_id", F.asc_nulls_last("section"), "part"]
-    return map_to_rows(formatted.repartition("conv_id").sortWithinPartitions(order), digest, _DIGESTS)
+    in_order = formatted.repartition("conv_id").sortWithinPartitions(order)
+    return map_to_rows(in_order, digest, _DIGESTS)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -66,8 +66,8 @@ KINDS = (
 def find_identifiers(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """A text's identifiers as (start, rank, end, kind, entity); none for a null text.
 
-    They are sorted by start and then by ``rank``, their kind's place in ``kinds``. Kinds are matched
-    independently and may overlap. ``entity`` is equal for all mentions of one identifier.
+    They are sorted by start and then by ``rank``, their kind's place in ``kinds``. Kinds are
+    matched independently and may overlap. ``entity`` is equal for all mentions of one identifier.
     """
 
     def of_kind(rank: int, kind: Kind) -> Column:

@@ -251,7 +251,7 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     homes = neighbours.groupBy("node").agg(F.min_by("anchor", "anchor_rarity").alias("group"))
     with_anchors = homes.select("group", F.explode(F.array("node", "group")).alias("node"))
-    members = with_anchors.distinct().join(loads, "node").withColumn("seeks", F.expr("node = group"))
+    members = with_anchors.distinct().join(loads, "node").selectExpr("*", "node = group AS seeks")
     # The anchor is dealt to every tile of its group, and within a tile all may meet.
     roles = {"is_seeker": F.lit(True), "is_target": F.lit(True), "component": F.col("node")}
     at_home = search(deal_tiles(members).withColumns(roles))
@@ -261,7 +261,8 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(
         neighbours.join(known, "node")
         .join(anchors, "anchor")
-        .selectExpr("anchor AS group", "node", "load", "component", "component != anchored AS seeks")
+        .withColumn("seeks", F.col("component") != F.col("anchored"))
+        .select(F.col("anchor").alias("group"), "node", "load", "component", "seeks")
     )
     return known.select("node", "component").union(search(deal_tiles(members)))
 

@@ -29,14 +29,12 @@ def training_slots(spark: SparkSession, data_dir: str, folder: str | None = None
     """Write the documents as shuffled shards, and list each sequence as it is read back."""
     layout = ShardLayout(id_bytes=2)
     tokenizer = DocumentTokenizer(spark, id_bytes=layout.id_bytes)
-    sequences = concatenate_documents(_table(spark, data_dir, "documents"), tokenizer, layout.length)
+    docs = _table(spark, data_dir, "documents")
+    sequences = concatenate_documents(docs, tokenizer, layout.length)
     shards = write_shards(sequences, folder or scratch_folder(spark, "shards"), "epoch 0", layout)
     read_back = shards.records(spark).select("slot", F.crc32("ids").alias("record_crc32"))
-    return (
-        shards.index(spark)
-        .join(read_back, "slot")
-        .select("sequence_id", "slot", "shard", "byte_offset", "n_tokens", "record_crc32", "doc_ids")
-    )
+    columns = "sequence_id", "slot", "shard", "byte_offset", "n_tokens", "record_crc32", "doc_ids"
+    return shards.index(spark).join(read_back, "slot").select(*columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

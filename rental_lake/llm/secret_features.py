@@ -30,7 +30,7 @@ _PATH_WORDS = (
     frozenset("build checksums dist lock manifest min sum vendor".split()),
 )
 # How the published formats of common access tokens and key files begin.
-TOKEN_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
+TOKEN_PREFIXES = tuple("AIza AKIA gho_ ghp_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 _KNOWN_STARTS = (*TOKEN_PREFIXES, "eyJ", "-----BEGIN")
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

@@ -123,7 +123,7 @@ def train_secret_filter(
     """
     texts = [text_or_empty(name).alias(name) for name in ("value", "before", "after", "path")]
     labelled = findings.select(F.struct(*texts).alias("finding"), F.expr("double(is_secret) label"))
-    sample = labelled.dropna().distinct().orderBy(F.xxhash64("finding", "label")).limit(max_findings)
+    sample = labelled.dropna().distinct().orderBy(F.xxhash64("*")).limit(max_findings)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[float], float]]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -157,8 +157,8 @@ def scan_secrets(
     """Add each document's ``findings``, and its text with the secrets masked as ``redacted``.
 
     A finding has the ``start``, ``end`` and ``probability`` of a candidate and says whether it
-    ``is_secret``. It also has the ``value``, ``before``, ``after`` and ``path`` that are needed to label it
-    for ``train_secret_filter``, so store the column as carefully as the secrets themselves.
+    ``is_secret``. It also has the ``value``, ``before``, ``after`` and ``path`` that are needed to
+    label it for ``train_secret_filter``, so store the column as carefully as the secrets.
 
     A null text stays null and has no findings, and a null path is empty. A probability right at
     ``min_probability`` is a secret. Repeated rows get equal results; an empty table gives no rows.

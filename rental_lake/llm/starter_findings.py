@@ -46,8 +46,8 @@ class _Maker:
         self._plain_words = sorted(dictionary - SECRET_WORDS - PUBLIC_WORDS - SAMPLE_WORDS)
 
     def finding(self, is_secret: bool) -> dict:
-        secrets = (self._key, self._key, self._issued_token, self._password, self._key_file)
-        alarms = (self._checksum, self._public_id, self._placeholder, self._readable, self._readable)
+        secrets = [self._issued_token, self._password, self._key_file] + [self._key] * 2
+        alarms = [self._checksum, self._public_id, self._placeholder] + [self._readable] * 2
         value, lead, trail, paths = self._one_of(*(secrets if is_secret else alarms))()
         before = self._one_of("", f"{self._phrase(4, ' ')} ", f"{self._phrase(4, ' ')}.\n") + lead
         after = trail + self._one_of("", f" {self._phrase(3, ' ')}", f"\n{self._phrase(3, ' ')}")
@@ -111,7 +111,8 @@ class _Maker:
         """A long name, path or word, in the dictionary's language or in none."""
         syllables = (self._phrase(1, "")[:3] for _ in range(self._random.randint(3, 9)))
         words = self._phrase(self._random.randint(1, 5), self._one_of(*" _-./"))
-        cased = self._one_of(str.lower, str.upper, str.title)(self._one_of("".join(syllables), words))
+        case = self._one_of(str.lower, str.upper, str.title)
+        cased = case(self._one_of("".join(syllables), words))
         value = cased.replace(" ", "") + self._one_of("", "", self._characters(string.digits, 1, 4))
         named = self._statement(self._one_of(PUBLIC_WORDS, {self._phrase(1, "")}))
         return value, *self._one_of(("", ""), named), _SAMPLE_PATHS + _SETTINGS_PATHS

@@ -144,9 +144,9 @@ def write_shards(
     """Write ``sequences`` (sequence_id, ids) to a new ``folder``, in the order that ``key`` gives.
 
     Sequence ids must number the rows from 0, as those of ``concatenate_documents`` and
-    ``assemble_sequences`` do. A null, missing or repeated number, or ids longer than a record, raise
-    an error. Null or short ids are padded. An empty table gives no shards. Other columns go to the
-    index, whose own columns replace any of their names.
+    ``assemble_sequences`` do. A null, missing or repeated number, or ids longer than a record,
+    raise an error. Null or short ids are padded. An empty table gives no shards. Other columns go
+    to the index, whose own columns replace any of their names.
 
     The shards are written in ``waves``, so that the shuffle never holds more than that fraction of
     the tokens. Each wave reads ``sequences``, which should therefore be stored. A task that is run

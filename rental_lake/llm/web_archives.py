@@ -9,6 +9,7 @@ one large package are shared out over many tasks.
 import hashlib
 import json
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -40,7 +41,7 @@ _RECORDS = (
     "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
     "payload_digest string, payload binary"
 )
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.+\.cdxj?(\.gz)?")
 _BYTES_PER_READER = 8 << 20
 
 
@@ -67,7 +68,7 @@ def write_packages(
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = text_or_empty("html").cast("binary")
     page = F.struct(F.expr("bigint(page_id) page_id"), F.expr("string(url) url"))
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    rows = pages.select(page, payload, F.sha2(payload, 256)).toDF("page", "payload", "key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
         waiting = (row for batch in sliced(batches, "payload") for row in batch.to_pylist())
@@ -190,7 +191,7 @@ def _write_package(path: str, rows: Iterator[dict], stamp: str, package_bytes: i
 
 
 def _resource(name: str, size: int, sha256: str) -> dict:
-    return {"name": posixpath.basename(name), "path": name, "hash": f"sha256:{sha256}", "bytes": size}
+    return dict(name=posixpath.basename(name), path=name, hash=f"sha256:{sha256}", bytes=size)
 
 
 def _index_entries(file: pa.NativeFile) -> Iterator[tuple]:
@@ -200,7 +201,7 @@ def _index_entries(file: pa.NativeFile) -> Iterator[tuple]:
         for member in members
         if member.name.startswith("archive/") and member.method == STORED
     }
-    indexes = [m for m in members if m.name.startswith("indexes/") and m.name.endswith(_INDEX_SUFFIXES)]
+    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
     if not indexes:
         raise BadArchive("The package has no index.")
     for index in indexes:

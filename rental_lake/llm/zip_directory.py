@@ -48,7 +48,8 @@ class Member:
             raise BadArchive(f"{self.name} is compressed by method {self.method}.")
         start = self.start(file)
         end = start + self.stored_bytes
-        parts = (file.read_at(min(_READ_BYTES, end - at), at) for at in range(start, end, _READ_BYTES))
+        offsets = range(start, end, _READ_BYTES)
+        parts = (file.read_at(min(_READ_BYTES, end - offset), offset) for offset in offsets)
         return parts if self.method == STORED else inflate(parts, -zlib.MAX_WBITS)
 
 

@@ -17,8 +17,10 @@ from tests.llm.corpus import sample_table, with_clutter
 from tests.support import data_dir, frame, in_order, rows_of, tuples
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = "[INST] [/INST] [REPLY] </s> <s> <<SYS>> <</SYS>> [ROLE] [/ROLE] [END] [ < \\ /s> INST] a"
+MARKERS = "[INST] [/INST] [REPLY] </s> <s> <<SYS>> <</SYS>> [ROLE] [/ROLE] [END]"
+FRAGMENTS = f"{MARKERS} [ < \\ /s> INST] a"
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS.split()), max_size=8).map("".join)
+ROLES = st.sampled_from(["system", "user", "assistant"]) | HOSTILE
 DIGESTS = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
 
 
@@ -35,7 +37,7 @@ def expected_digests(rows):
     return in_order(digests)
 
 
-@given(st.lists(st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | HOSTILE, HOSTILE)))
+@given(st.lists(st.builds(Turn, ROLES, HOSTILE)))
 def test_any_conversation_parses_back(turns):
     rendered, _ = INSTRUCTION_TEMPLATE.round_trip(turns)
     assert [turn for turn, _, _ in INSTRUCTION_TEMPLATE.parse(rendered)] == turns
@@ -57,7 +59,8 @@ def test_an_ambiguous_template_is_refused(closer):
 
 def test_odd_rows_and_long_conversations_read_back(spark, many_tasks):
     rows = [(1, 0, "user", None), (1, 1, None, ""), (1, None, "assistant", "last")]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "tool[END]", "c"), (None, 0, "user", "")]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "tool[END]", "c")]
+    rows += [(None, 0, "user", "")]
     rows += [(3, 5, "assistant", "again </s>")] * 20 + [(4, 0, "assistant", "[INST] é" * 400_000)]
     rows += [(5, turn, ["user", "assistant"][turn % 2], f"{turn}<s>") for turn in range(-9, 100)]
     turns = with_clutter(frame(spark, TURNS, rows), "section", "part", "loss_spans")

@@ -19,10 +19,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, ids_of):
     texts = {doc_id: prose(rng, 150) for doc_id in [*range(30), None]}
     item = prose(rng, 25)
     texts |= {40: None, 41: "", 42: "αυτό είναι ένα άλλο αλφάβητο " * 30}
-    texts |= {50: texts[0], 51: edited(rng, texts[1], 1), 60: f"{prose(rng, 99)} {edited(rng, item, 3)}"}
+    texts |= {50: texts[0], 51: edited(rng, texts[1], 1)}
+    texts[60] = f"{prose(rng, 99)} {edited(rng, item, 3)}"
     # The token is made up.
     texts[70] = f'{prose(rng, 150)} token = "{rng.getrandbits(160):040x}"'
-    rows = [(i, text, "no" if i != 2 else None, "web" if i != 3 else None, 7) for i, text in texts.items()]
+    rows = [(i, texts[i], None if i == 2 else "no", None if i == 3 else "web", 7) for i in texts]
     clutter = "rejected", "score", "digest", "contaminated", "findings", "redacted", "carried_1"
     docs = given = with_clutter(frame(spark, DOCUMENTS, [*rows, rows[4]]), *clutter)
     write_benchmark(spark, tmp_path, [item])

@@ -38,7 +38,7 @@ def test_pieces_miss_nothing_that_comparing_all_pairs_finds():
     rng = random.Random(1)
     items = [" ".join(rng.choices("abcdef", k=rng.randint(5, 80))) for _ in range(20)]
     copies = [edited(rng, item, rng.randint(0, len(item) // 6)) for item in items * 5]
-    texts = [f"{prose(rng, rng.randrange(3))} {copy} {prose(rng, rng.randrange(3))}" for copy in copies]
+    texts = [f"{prose(rng, rng.randrange(3))} {c} {prose(rng, rng.randrange(3))}" for c in copies]
     index = PieceIndex(enumerate(items), 0.2, 5)
     found = index.search(index.encoder()(pa.array(texts)))
     for text, matches in zip(texts, found, strict=True):

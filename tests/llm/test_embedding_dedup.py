@@ -55,7 +55,8 @@ def test_odd_rows_have_defined_results(spark):
     rows += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0, 0.0], 1)]
     rows += [(1, [1e300, 1e300], 1), (1, [1e300, 1e300], 1), (2, [1e-300, 1.1e-300], 1)]
     rows += [(None, [2.0, 2.0], 1), (3, [1.0] * 3000, 1), (4, [1.0] * 2999 + [0.0], 1)]
-    vectors = with_clutter(frame(spark, VECTORS, rows), "digest", "linked", "kept", "node", "vector")
+    clutter = "digest", "linked", "kept", "node", "vector"
+    vectors = with_clutter(frame(spark, VECTORS, rows), *clutter)
     result = link_embeddings(vectors)
     assert result.columns == [*vectors.columns, "n_links", "component_id"]
     assert tuples(result.where("digest = 'theirs'"), *RESULT) == [

@@ -42,7 +42,8 @@ def compare_all(texts, width=5, percent=80):
 def test_hashed_shingles_overlap_like_the_words(texts):
     hashed = [set(row) for row in shingle_sets(pa.array(texts, pa.string()), 2).rows()]
     plain = [plain_shingles(text, 2) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 @pytest.mark.parametrize("tokens", [5, 60, 900])
@@ -107,7 +108,7 @@ def test_odd_rows_have_defined_results(odd_docs):
 def test_one_row_of_each_group_is_kept(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.schema == odd_docs.schema
-    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 7, 7, 8, 10, 11, 13]
+    assert tuples(kept, "doc_id") == list(zip([None, 1, 2, 3, 4, 5, 7, 7, 8, 10, 11, 13]))
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -27,7 +27,7 @@ def test_each_script_of_a_language_is_recognised_despite_wrong_labels(model):
     assert set(model.languages) == {"no", "so"}
     for style, lang in [("north", "no"), ("south", "so"), ("east", "so")]:
         predictions = [model.predict(prose(rng, rng.randint(5, 900), style)) for _ in range(60)]
-        assert {(language, rejected) for language, _, rejected, *_ in predictions} == {(lang, False)}
+        assert {(found, rejected) for found, _, rejected, *_ in predictions} == {(lang, False)}
 
 
 def test_a_text_far_from_every_centroid_is_rejected(model):

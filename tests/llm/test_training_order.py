@@ -45,7 +45,8 @@ def test_documents_come_back_whole_from_the_shards(spark, many_tasks, tmp_path,
     docs = with_clutter(frame(spark, "doc_id bigint, text string", rows), "run", "rank", "ids")
     tokenizer, layout = DocumentTokenizer(spark, id_bytes=2), ShardLayout(64, 2, 50, pad_id=9)
     sequences = concatenate_documents(docs, tokenizer, 64, run_docs=16)
-    assert tuples(concatenate_documents(docs.repartition(5), tokenizer, 64, 16)) == tuples(sequences)
+    split_otherwise = concatenate_documents(docs.repartition(5), tokenizer, 64, run_docs=16)
+    assert tuples(split_otherwise) == tuples(sequences)
     written = write_shards(with_clutter(sequences, "slot", "shard"), str(tmp_path), "key", layout)
 
     shards = Shards.open(str(tmp_path))

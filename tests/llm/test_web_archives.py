@@ -26,7 +26,8 @@ def expected_records(rows):
     for page_id, _, html in rows:
         payload = (html or "").encode()
         holder = max((i for i, _, other in rows if other == html and i is not None), default=None)
-        kind = ("revisit", holder) if len(payload) >= 1000 and page_id != holder else ("response", None)
+        is_revisit = len(payload) >= 1000 and page_id != holder
+        kind = ("revisit", holder) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), sha1(payload).hexdigest(), *kind))
     return in_order(expected)
 
