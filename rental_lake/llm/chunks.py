@@ -58,5 +58,7 @@ def _chunk_bounds(utf8: Ragged) -> np.ndarray:
     gaps = np.flatnonzero((body == ord(" ")) | (body == ord("\n")))
     is_bound = np.zeros(len(utf8.values) + 1, bool)
     is_bound[gaps] = _OPENS_WORD[utf8.values[gaps + 1]]
+    # What follows the last byte of a text belongs to the next one.
+    is_bound[utf8.offsets - 1] = False
     is_bound[utf8.offsets] = True
     return np.flatnonzero(is_bound)
