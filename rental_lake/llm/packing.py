@@ -115,23 +115,23 @@ def pack_mixture(
         .withColumn("rank", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("bucket", F.shiftright(F.shiftright("rank", 32) * buckets, 32))
     )
-    counts = stored_result(spark, lambda: _count_tokens(rows, tokenizer))
+    tokenized = stored_result(spark, lambda: _tokenize(rows, tokenizer))
 
-    sources = list(weights) if weights else _largest_sources(counts, max_queues)
+    sources = list(weights) if weights else _largest_sources(tokenized, max_queues)
     queue = _queue_of(sources)
-    tokens = dict(counts.groupBy(queue).agg(F.sum("tokens")).collect())
+    tokens = dict(tokenized.groupBy(queue).agg(F.sum("tokens")).collect())
     totals = [tokens.get(number, 0) for number in range(len(sources) + 1)]
     schedule = Schedule(totals, [*weights.values(), 0] if weights else totals, window * length)
 
     # One marker row tells each bucket how many tokens of a queue lie in the buckets before it.
     so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("bucket"))
     markers = (
-        counts.groupBy("bucket", queue.alias("queue"))
+        tokenized.groupBy("bucket", queue.alias("queue"))
         .agg(F.sum("tokens").alias("tokens"))
         .select("bucket", "queue", (so_far - F.col("tokens")).alias("ahead"))
     )
     return (
-        rows.withColumn("queue", queue)
+        tokenized.withColumn("queue", queue)
         .unionByName(markers, allowMissingColumns=True)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "queue", F.asc_nulls_first("rank"), "doc_id", "source")
@@ -163,22 +163,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _count_tokens(rows: DataFrame, tokenizer: DocumentTokenizer) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(rows: DataFrame, tokenizer: DocumentTokenizer) -> DataFrame:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            sizes = pa.array(tokenizer(batch["text"]).sizes)
-            yield batch.select(["bucket", "source"]).append_column("tokens", sizes)
+            ids = tokenizer.compact(batch["text"])
+            counted = batch.drop_columns("text").append_column("tokens", pa.array(ids.sizes))
+            yield counted.append_column("ids", ids.to_binary())
 
-    return (
-        rows.select("bucket", "source", "text")
-        .mapInArrow(count, "bucket bigint, source string, tokens bigint")
-        .groupBy("bucket", "source")
-        .agg(F.sum("tokens").alias("tokens"))
-    )
+    ddl = "doc_id bigint, source string, rank bigint, bucket bigint, tokens bigint, ids binary"
+    return rows.mapInArrow(tokenize, ddl)
 
 
-def _largest_sources(counts: DataFrame, limit: int) -> list[str | None]:
-    totals = counts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+def _largest_sources(tokenized: DataFrame, limit: int) -> list[str | None]:
+    totals = tokenized.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     return [row.source for row in totals.orderBy(F.desc("tokens"), "source").take(limit)]
 
 
@@ -194,12 +191,13 @@ def _place(
     batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, schedule: Schedule, length: int
 ) -> Iterator[pa.RecordBatch]:
     position = 0
-    for batch in sliced(batches, "text"):
+    for batch in sliced(batches, "ids"):
         docs = batch.filter(batch["ahead"].is_null())
         if not len(docs):
             position = batch["ahead"][-1].as_py()
             continue
-        ids = tokenizer(docs["text"])
+        compact = Ragged.from_binary(docs["ids"], tokenizer.compact_dtype)
+        ids = Ragged(compact.values.astype(tokenizer.dtype), compact.offsets)
         sizes, positions = ids.sizes, []
         for ahead in batch["ahead"].to_pylist():
             if ahead is None:

@@ -36,10 +36,16 @@ class DocumentTokenizer:
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         if largest > np.iinfo(self.dtype).max:
             raise ValueError(f"The id {largest} does not fit in {id_bytes} bytes.")
+        self.compact_dtype = np.min_scalar_type(largest)
         self._definition = spark.sparkContext.broadcast(definition)
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        ids = _encoder(self._definition.value, self.dtype)(texts)
+        ids = self.compact(texts)
+        return Ragged(ids.values.astype(self.dtype, copy=False), ids.offsets)
+
+    def compact(self, texts: pa.Array) -> Ragged:
+        """The same ids in the narrowest type that holds them, for storing and shuffling."""
+        ids = _encoder(self._definition.value, self.compact_dtype)(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
