@@ -5,12 +5,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 from rental_lake.llm.batches import Ragged
 
-_CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+_CACHE_BYTES = 48 << 20
+_LONGEST_CACHED = 64
 
 # Bytes that may begin white space in UTF-8, and "<", which begins a tokenizer's special tokens.
 _OPENS_WORD = np.ones(256, bool)
@@ -22,35 +23,40 @@ class ChunkEncoder:
 
     A chunk starts at the blank or line feed in front of a word. ``encode`` maps a list of strings
     to their numbers, and must give the same numbers for a text as for its chunks in turn. Python
-    sees only the distinct chunks of a batch; finding and repeating them is left to Arrow.
+    sees only the chunks that are new; finding, looking up and repeating them is left to Arrow.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], dtype: DTypeLike):
         self._encode = encode
         self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._chunks = self._numbers = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """One row of numbers per text. A null text counts as empty."""
         utf8 = Ragged.from_binary(texts, np.uint8)
         bounds = _chunk_bounds(utf8)
         chunks = Ragged(utf8.values, bounds).to_binary().dictionary_encode()
-        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers = Ragged.from_binary(encoded.take(chunks.indices), self._dtype)
+        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
+        numbers = Ragged.from_binary(encoded, self._dtype)
         return Ragged(numbers.values, numbers.offsets[np.searchsorted(bounds, utf8.offsets)])
 
-    def _look_up(self, chunks: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [chunk for chunk in chunks if chunk not in known]:
-            rows = list(self._encode([chunk.decode(errors="replace") for chunk in new]))
-            values = np.fromiter(chain.from_iterable(rows), self._dtype)
-            encoded = Ragged(values, np.cumsum([0, *map(len, rows)])).to_binary()
-            known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + values.nbytes
-        return pa.array([known[chunk] for chunk in chunks], pa.large_binary())
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The known chunks are looked up among the distinct ones, whose hash table is far smaller.
+        found = pc.index_in(self._chunks, distinct)
+        is_new = np.ones(len(distinct), bool)
+        is_new[known := found.drop_null().to_numpy()] = False
+        chunks = distinct.filter(is_new)
+        rows = list(self._encode([chunk.decode(errors="replace") for chunk in chunks.to_pylist()]))
+        values = np.fromiter(chain.from_iterable(rows), self._dtype)
+        numbers = Ragged(values, np.cumsum([0, *map(len, rows)])).to_binary()
+        both = pa.concat_arrays([self._numbers.filter(found.is_valid()), numbers])
+
+        # The common chunks turn up first, so a full cache keeps what it has.
+        if self._chunks.nbytes + self._numbers.nbytes < _CACHE_BYTES:
+            is_word = pc.less_equal(pc.binary_length(chunks), _LONGEST_CACHED)
+            self._chunks = pa.concat_arrays([self._chunks, chunks.filter(is_word)])
+            self._numbers = pa.concat_arrays([self._numbers, numbers.filter(is_word)])
+        return both.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
 
 def _chunk_bounds(utf8: Ragged) -> np.ndarray:
