@@ -34,7 +34,8 @@ def training_slots(spark: SparkSession, data_dir: str, folder: str | None = None
     shards = write_shards(sequences, folder or scratch_folder(spark, "shards"), "epoch 0", layout)
     read_back = shards.records(spark).select("slot", F.crc32("ids").alias("record_crc32"))
     columns = "sequence_id", "slot", "shard", "byte_offset", "n_tokens", "record_crc32", "doc_ids"
-    return shards.index(spark).join(read_back, "slot").select(*columns)
+    # Spark would size the records by the short list of shards, and broadcast them.
+    return shards.index(spark).join(read_back.hint("merge"), "slot").select(*columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
