@@ -1,13 +1,15 @@
 """Reading JSON and HTML held in text columns, and writing JSON text."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rental_lake.functions.text import first_match
 
-_END_MARK = "end of document"
+# Drawn at random, so that no document can hold it.
+_END_MARK = uuid4().hex
 
 # One attribute of an HTML tag, with a quoted, an unquoted or no value.
 _ATTRIBUTE = r"""[\s/]*+[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
@@ -44,7 +46,22 @@ def script_text(html: Column, element_id: str) -> Column:
     opening = rf"<(?i:script)(?=\s)(?>{_ATTRIBUTE})*?{id_attribute}(?>{_ATTRIBUTE})*+[\s/]*+>"
     closing = r"/(?i:script)\s*+>"
     element = rf"{opening}((?:[^<]++|<(?!{closing}))*+)<{closing}"
-    return first_match(html, element, 1)
+    return first_in_page(html, element)
+
+
+def first_in_page(html: Column, pattern: str) -> Column:
+    """Group 1 of the first match, which swallows the rest of the page so that the search ends."""
+    return first_match(html, f"{pattern}(?s:.*+)", 1)
+
+
+def ascii_json(value: Column) -> Column:
+    """Any nested value as JSON in the style of ``ascii_json_array``, with its nulls."""
+    options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
+    up_to_separator = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:])'
+    spaced = F.regexp_replace(F.to_json(value, options), up_to_separator, "$1 ")
+    parts = F.regexp_extract_all(spaced, F.lit(r"\\u.{4}|(?:[^\\]++|\\[^u])++"), 0)
+    cased = F.transform(parts, lambda p: F.when(p.startswith("\\u"), F.lower(p)).otherwise(p))
+    return F.replace(F.array_join(cased, ""), F.lit("\x7f"), F.lit("\\u007f"))
 
 
 def ascii_json_array(texts: Column) -> Column:

@@ -54,9 +54,9 @@ _SECTIONS_TYPE = f"""array<struct<section: struct<
     additionalHosts: array<struct<id: string, name: string>>,
     mediaItems: array<struct<accessibilityLabel: string, baseUrl: string>>,
     houseRulesSections: array<struct<
-        title: string, items: array<struct<title: string, html: {_HTML}>>>>,
+        title: string, items: array<struct<title: string, icon: string, html: {_HTML}>>>>,
     seeAllLocationDetails: array<struct<title: string, content: {_HTML}>>,
-    highlights: array<struct<title: string, subtitle: string>>,
+    highlights: array<struct<title: string, subtitle: string, icon: string>>,
     htmlDescription: {_HTML}>>>"""
 
 _AMENITIES_TYPE = """array<struct<title: string, amenities: array<struct<
@@ -120,7 +120,7 @@ def page_states(responses: DataFrame) -> DataFrame:
         "room_id",
         F.col("json_text").alias("state_text"),
         "is_valid",
-        first_match("body", '"language":"([^"]*)"', 1).alias("language"),
+        "language",
         *(F.when(F.col("is_valid"), F.col(c)).alias(c) for c in ("product_id", "impression_id")),
     )
 
@@ -138,7 +138,7 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     return (
         responses.where(is_usable() & F.col("facts").isNotNull())
         .withColumn("page", evaluated_once(F.struct("sections", "overview")))
-        .select("fetch_id", "room_id", "market_id", "fetched_at", *_page_columns())
+        .select("fetch_id", "room_id", "market_id", "fetched_at", "language", *_page_columns())
         .withColumns(counts)
     )
 
@@ -146,7 +146,7 @@ def listing_pages(responses: DataFrame) -> DataFrame:
 def pages_without_facts(responses: DataFrame) -> DataFrame:
     """The usable responses that ``listing_pages`` leaves out, with the reason."""
     lacking = responses.where(is_usable() & F.col("facts").isNull())
-    return lacking.select("fetch_id", F.lit("no_listing_facts").alias("reason"))
+    return lacking.select("fetch_id", F.lit("no_details").alias("reason"))
 
 
 def page_amenities(pages: DataFrame) -> DataFrame:
@@ -208,9 +208,10 @@ def room_counts(pages: DataFrame) -> DataFrame:
 def _page_columns() -> tuple[Column, ...]:
     """Built once, because describing these columns to the JVM takes thousands of calls."""
     sections, overview = F.col("page.sections.section"), F.col("page.overview.sectionData")
-    description = _last_section(sections, "PdpDescriptionSection")["htmlDescription"]["htmlText"]
+    description = last_section(sections, "PdpDescriptionSection")["htmlDescription"]["htmlText"]
     is_favorite = last_element(F.array_compact(sections["isGuestFavorite"]))
     return (
+        F.col("page"),
         F.col("facts.listingLat").alias("latitude"),
         F.col("facts.listingLng").alias("longitude"),
         non_empty("facts.roomType").alias("room_type"),
@@ -220,7 +221,7 @@ def _page_columns() -> tuple[Column, ...]:
         whole_number(F.col("facts.visibleReviewCount"), "int").alias("review_count"),
         *(F.col(f"facts.{member}").alias(column) for column, member in _RATINGS.items()),
         *_host(sections, overview),
-        non_empty(_last_section(sections, "PdpTitleSection")["title"]).alias("title"),
+        non_empty(last_section(sections, "PdpTitleSection")["title"]).alias("title"),
         non_empty(description).alias("description"),
         F.coalesce(is_favorite, F.lit(False)).alias("is_guest_favorite"),
         _amenities(sections, F.col("amenity_groups")).alias("amenities"),
@@ -232,14 +233,23 @@ def _of_type(sections: Column, type_name: str) -> Column:
     return F.filter(sections, lambda section: section["__typename"] == type_name)
 
 
-def _last_section(sections: Column, type_name: str) -> Column:
+def last_section(sections: Column, type_name: str) -> Column:
     return last_element(_of_type(sections, type_name))
 
 
+def section_items(sections: Column, type_name: str, member: str) -> Column:
+    """The elements of one list member, over all sections of a type."""
+    return concatenated(_of_type(sections, type_name)[member])
+
+
+def is_additional_rule(rule: Column) -> Column:
+    return rule["title"].eqNullSafe("Additional rules")
+
+
 def _host(sections: Column, overview: Column) -> list[Column]:
     """The host from the profile section; only a page without one uses the overview's."""
-    profile = _last_section(sections, "HostProfileSection")
-    summary = _last_section(overview, "PdpHostOverviewDefaultSection")
+    profile = last_section(sections, "HostProfileSection")
+    summary = last_section(overview, "PdpHostOverviewDefaultSection")
     summary_id = summary["hostAvatar"]["loggingEventData"]["eventData"]["pdpContext"]["hostId"]
     host_id = F.when(profile.isNull(), summary_id).otherwise(profile["hostAvatar"]["userID"])
     host_name = F.when(profile.isNull(), summary["title"]).otherwise(profile["title"])
@@ -275,39 +285,34 @@ def _entry(label: Column, detail: Column) -> Column:
 
 
 def _entries(sections: Column, overview: Column) -> Column:
-    def listed(source: Column, type_name: str, member: str) -> Column:
-        return concatenated(_of_type(source, type_name)[member])
-
     def rules(additional: bool) -> Column:
         def of_group(group: Column) -> Column:
-            chosen = F.filter(
-                group["items"], lambda i: i["title"].eqNullSafe("Additional rules") == additional
-            )
+            chosen = F.filter(group["items"], lambda rule: is_additional_rule(rule) == additional)
             details = chosen["html"]["htmlText"] if additional else chosen["title"]
             return F.transform(details, lambda detail: _entry(group["title"], detail))
 
-        groups = listed(sections, "PoliciesSection", "houseRulesSections")
+        groups = section_items(sections, "PoliciesSection", "houseRulesSections")
         return concatenated(F.transform(groups, of_group))
 
     lists = {
         "co_host": F.transform(
-            listed(sections, "HostProfileSection", "additionalHosts"),
+            section_items(sections, "HostProfileSection", "additionalHosts"),
             lambda host: _entry(host["name"], host["id"]),
         ),
         "image": F.transform(
-            listed(sections, "PhotoTourModalSection", "mediaItems"),
+            section_items(sections, "PhotoTourModalSection", "mediaItems"),
             lambda image: _entry(image["accessibilityLabel"], image["baseUrl"]),
         ),
         "highlight": F.transform(
-            listed(sections, "PdpHighlightsSection", "highlights"),
+            section_items(sections, "PdpHighlightsSection", "highlights"),
             lambda highlight: _entry(highlight["title"], highlight["subtitle"]),
         ),
         "location": F.transform(
-            listed(sections, "LocationSection", "seeAllLocationDetails"),
+            section_items(sections, "LocationSection", "seeAllLocationDetails"),
             lambda note: _entry(note["title"], note["content"]["htmlText"]),
         ),
         "overview": F.transform(
-            listed(overview, "PdpOverviewV2Section", "overviewItems"),
+            section_items(overview, "PdpOverviewV2Section", "overviewItems"),
             lambda item: _entry(item["title"], F.lit("")),
         ),
         "house_rule": rules(additional=False),

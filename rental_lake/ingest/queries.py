@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rental_lake.ingest import calendars, pages, quotes, reviews, search, urls
+from rental_lake.ingest import calendars, pages, quotes, records, reviews, search, urls
 from rental_lake.sources.dataset import read_table
 
 _CARD_KEY = ("fetch_id", "result_index")
@@ -73,6 +73,11 @@ def flatten_listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir).select(*pages.DETAIL_COLUMNS)
 
 
+def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's newest page as one nested record, with its host, rules and highlights."""
+    return records.newest_records(_pages(spark, data_dir))
+
+
 def listing_page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-hosts, images, rules, highlights, location notes and overview of every page."""
     return pages.page_entries(_pages(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The step that all raw responses share: drop repeats, parse the body once, check it."""
+"""The step that all raw responses share: parse the body once, check it, drop repeats."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.functions.arrays import evaluated_once
 from rental_lake.functions.documents import (
+    first_in_page,
     has_json_member,
     is_valid_json,
     json_member,
@@ -31,6 +32,9 @@ ROOTS = {
 
 _KINDS_WITHOUT_ROOM = ("search", "map")
 
+# The reasons for leaving out one element of a response, and not the whole of it.
+_ITEM_REASONS = ("not_a_stay", "bad_total", "no_room_id", "bad_night", "no_review_id")
+
 # Column name -> (path in the document, declared type).
 Members = Mapping[str, tuple[str, str]]
 
@@ -69,8 +73,10 @@ def skipped_responses(responses: DataFrame, *skipped_items: DataFrame) -> DataFr
     reasons = responses.where(~is_usable()).select("fetch_id", F.col("verdict").alias("reason"))
     for items in skipped_items:
         reasons = reasons.unionByName(items.select("fetch_id", "reason"))
-    counts = reasons.groupBy("fetch_id", "reason").agg(F.count("*").alias("items"))
-    return counts.join(responses.select("fetch_id", "kind", "market_id"), "fetch_id")
+    counts = reasons.groupBy("fetch_id", "reason").agg(F.count("*").alias("skipped"))
+    scope = F.when(F.col("reason").isin(*_ITEM_REASONS), "item").otherwise("response")
+    described = counts.join(responses.select("fetch_id", "kind", "market_id"), "fetch_id")
+    return described.withColumn("scope", scope)
 
 
 def _parse(fetches: DataFrame, roots: Mapping[str, str], members: Members) -> DataFrame:
@@ -94,9 +100,11 @@ def _parse(fetches: DataFrame, roots: Mapping[str, str], members: Members) -> Da
         .otherwise("ok")
     )
     typed = {name: json_member(document, *member) for name, member in members.items()}
-    return (
-        distinct_fetches(fetches)
-        .withColumn("json_text", json_text)
+    if members and "details" in roots:
+        typed["language"] = first_in_page(body, '"language":"([^"]*)"')
+    # Repeats go last, so that a body is shuffled only if the caller goes on to use it.
+    return distinct_fetches(
+        fetches.withColumn("json_text", json_text)
         .withColumn("_document", evaluated_once(parse_marked_json(F.col("json_text"))))
         .withColumns({"is_valid": is_valid_json(document), "verdict": verdict, **typed})
         .drop("_document")

@@ -18,6 +18,7 @@ DEFAULT_CURRENCY = "INR"
 NO_ROOM = 0
 
 _FIRST_PAGE_CURSOR = ""
+_STAY_TYPE = "StaySearchResult"
 
 _PRICE_LINES = """
     primaryLine: struct<
@@ -166,6 +167,15 @@ def rooms_per_crawl(cards: DataFrame) -> DataFrame:
     )
 
 
+def unsighted_results(responses: DataFrame, cards: DataFrame) -> DataFrame:
+    """The results that give no card, or one without a room id, with the reason."""
+    results = responses.where(is_usable()).select("fetch_id", F.explode("results").alias("result"))
+    is_other = ~F.col("result.__typename").eqNullSafe(_STAY_TYPE)
+    reason = F.when(is_other, "not_a_stay").when(~_is_stay(F.col("result")), "bad_total")
+    anonymous = cards.where(F.col("room_id") == NO_ROOM).select("fetch_id", F.lit("no_room_id"))
+    return results.select("fetch_id", reason.alias("reason")).dropna().union(anonymous)
+
+
 def sightings(cards: DataFrame) -> DataFrame:
     """Each room once per search run and market, from its first card, in snapshot form."""
     rows = cards.where(F.col("room_id") != NO_ROOM).select(
@@ -224,7 +234,7 @@ def _is_stay(result: Column) -> Column:
     """Result lists also hold banners, and stays whose total is too wordy to be read."""
     total_text = F.coalesce(result["structuredDisplayPrice"]["secondaryLine"]["price"], F.lit(""))
     is_readable = F.regexp_count(total_text, F.lit(" ")) < 3
-    return (result["__typename"] == "StaySearchResult") & is_readable
+    return (result["__typename"] == _STAY_TYPE) & is_readable
 
 
 def _texts(values: str) -> Column:

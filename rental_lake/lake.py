@@ -1,6 +1,7 @@
 """What reports read: the tables of an input folder or a warehouse, as of one reporting day."""
 
 from collections import ChainMap
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cached_property, partial
 from typing import Protocol, Self
@@ -17,6 +18,7 @@ from rental_lake.session import run_together
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
+from rental_lake.sources.warehouse import Warehouse
 
 CALENDAR_COLUMNS = ("room_id", "night", "available", "price", "currency", "scraped_at")
 
@@ -66,12 +68,35 @@ class Lake:
         }
         steps = [partial(materialize, derived[name]) for name in missing]
         resolved = dict(zip(missing, run_together(packed.sparkSession, *steps), strict=True))
-        return type(self)(ChainMap(resolved, self._tables), self.as_of, self._rooms)
+        return self._with(resolved)
 
     def for_rooms(self, rooms: DataFrame) -> Self:
         """The same tables, but with calendar views that cover only these rooms."""
         return type(self)(self._tables, self.as_of, rooms)
 
+    def on(self, as_of: date) -> Self:
+        """The same tables, as of another reporting day."""
+        return type(self)(self._tables, as_of, self._rooms)
+
+    def with_distinct_links(self) -> Self:
+        """The same tables, with a repeated link between a room and a market counted once."""
+        return self._with({"listing_markets": self["listing_markets"].distinct()})
+
+    def since(self, day: date) -> Self:
+        """For a report on nights and searches from this day on: earlier folders are not opened."""
+        block = bitmaps.block_number(day)
+        firsts = {"night_history": block, "search_snapshots": day}
+        return self._pruned(firsts, lambda stored, name: stored.read_since(name, firsts[name]))
+
+    def around_room(self, room_id: int) -> Self:
+        """For a report on one room: the buckets of other rooms are not opened."""
+
+        def bucket(stored: Warehouse, name: str) -> DataFrame:
+            room = stored.spark.range(1).select(F.lit(room_id).cast("bigint").alias("room_id"))
+            return stored.read(name, stored.partitions_of(name, room))
+
+        return self._pruned(("listings", "calendars"), bucket)
+
     def for_every_market(self, *figures: DataFrame) -> DataFrame:
         """One row per configured market, with the columns of ``figures``, null where missing."""
         rows = self["markets"].select("market_id")
@@ -169,6 +194,14 @@ class Lake:
             return self[FEED_TABLES[feed]]
         return current_records(self["property_feeds"].where(F.col("feed") == feed))
 
+    def _with(self, tables: dict[str, DataFrame]) -> Self:
+        return type(self)(ChainMap(tables, self._tables), self.as_of, self._rooms)
+
+    def _pruned(self, names: Iterable[str], read: Callable[[Warehouse, str], DataFrame]) -> Self:
+        if not isinstance(self._tables, Warehouse):
+            return self
+        return self._with({name: read(self._tables, name) for name in names if name in self})
+
     def _stored(self, name: str) -> DataFrame:
         return self._of_rooms(self[name])
 

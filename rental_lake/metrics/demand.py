@@ -20,9 +20,10 @@ def offered_rooms(lake: Lake, first_night: date | None = None) -> DataFrame:
     ``offered_by`` is the first day by whose end the night was past and had been seen open, and
     ``booked_by`` the same for being seen booked; it is null for rooms that were not.
     """
-    nights = lake.offered_nights
     if first_night:
-        nights = nights.where(F.col("night") >= F.lit(first_night))
+        nights = lake.since(first_night).offered_nights.where(F.col("night") >= F.lit(first_night))
+    else:
+        nights = lake.offered_nights
     settled = [
         F.greatest("first_open_on", "night").alias("offered_by"),
         F.when(is_booked(), F.greatest("became_unavailable_on", "night")).alias("booked_by"),
@@ -106,24 +107,30 @@ def market_seasonality(lake: Lake) -> DataFrame:
         .groupBy("market_id", "room_id")
         .agg(F.avg("search_price").alias("usual_price"))
     )
-    per_room = lake.calendars.groupBy("room_id", F.trunc("night", "month").alias("month")).agg(
+    months = lake.in_markets(room_months(lake.calendars))
+    priced = months.join(usual_prices, ["market_id", "room_id"], "left")
+    return lake.in_configured_markets(market_months(priced))
+
+
+def room_months(calendars: DataFrame, *kept: str) -> DataFrame:
+    """Calendar nights summed by room, ``month`` and the ``kept`` columns."""
+    return calendars.groupBy("room_id", F.trunc("night", "month").alias("month"), *kept).agg(
         F.count("*").alias("nights"),
         F.count_if(~F.col("available")).alias("blocked"),
         F.count("price").alias("priced"),
         F.zeroifnull(F.sum("price")).alias("price_sum"),
     )
+
+
+def market_months(months: DataFrame, *kept: str) -> DataFrame:
+    """The seasonality figures, from ``room_months`` with each one's market and ``usual_price``."""
     nights, priced = F.col("nights"), F.col("priced")
     rate_sum = F.col("price_sum") + (nights - priced) * F.zeroifnull("usual_price")
     rated = F.when(F.col("usual_price").isNull(), priced).otherwise(nights)
-    return lake.in_configured_markets(
-        lake.in_markets(per_room)
-        .join(usual_prices, ["market_id", "room_id"], "left")
-        .groupBy("market_id", year_month("month").alias("year_month"))
-        .agg(
-            (F.sum("blocked") / F.sum(nights)).alias("occupancy_est"),
-            F.try_divide(F.sum(rate_sum), F.sum(rated)).alias("adr"),
-            F.sum(nights).alias("listing_nights"),
-        )
+    return months.groupBy("market_id", year_month("month").alias("year_month"), *kept).agg(
+        (F.sum("blocked") / F.sum(nights)).alias("occupancy_est"),
+        F.try_divide(F.sum(rate_sum), F.sum(rated)).alias("adr"),
+        F.sum(nights).alias("listing_nights"),
     )
 
 

@@ -17,6 +17,7 @@ from rental_lake.sources.scratch import materialize
 BOOKING = "booking"
 OWNER_BLOCK = "owner_block"
 RELEASED = "released"
+UNKNOWN = "unknown"
 
 # Guests can leave a review for this many days after checking out.
 REVIEW_WINDOW_DAYS = 14
@@ -30,10 +31,11 @@ def classify_closures(lake: Lake) -> DataFrame:
 
     - ``reopened``: every night is open again, so nobody stayed.
     - ``never_open``: the room has been watched for longer than a stay and was never on offer.
-    - ``reviewed``: it was the room's last run to end before a review, in the weeks allowed.
+    - ``reviewed``: it lasted a month at most, and was the room's last run to end before a review.
     - ``too_long``: it is far longer than stays are, by Tukey's outer fence and at least a week.
     - ``not_in_search``: it closed over a month after searches last showed the listing.
-    - ``usual_stay``: nothing speaks against a booking.
+    - ``closed_when_first_seen``: nothing shows whether a guest or the owner closed it.
+    - ``usual_stay``: it was seen to close, and nothing speaks against a booking.
 
     ``closed_on`` is null for nights that were already closed when first seen.
     """
@@ -43,9 +45,10 @@ def classify_closures(lake: Lake) -> DataFrame:
     verdict = F.coalesce(
         _verdict(RELEASED, "reopened", F.col("reopened_nights") == F.col("nights")),
         _verdict(OWNER_BLOCK, "never_open", is_never_open),
-        _verdict(BOOKING, "reviewed", F.col("reviews") > 0),
+        _verdict(BOOKING, "reviewed", (F.col("reviews") > 0) & (F.col("nights") <= MONTH_DAYS)),
         _verdict(OWNER_BLOCK, "too_long", F.col("nights") > _longest_usual_stay(runs)),
         _verdict(OWNER_BLOCK, "not_in_search", days_unseen > MONTH_DAYS),
+        _verdict(UNKNOWN, "closed_when_first_seen", F.col("closed_on").isNull()),
         _verdict(BOOKING, "usual_stay", F.lit(True)),
     )
     return (

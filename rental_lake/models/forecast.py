@@ -15,12 +15,11 @@ that has a size set by the calendar and the number of markets.
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rental_lake.clock import QUARTER_DAYS, YEAR_DAYS, days_after, days_before
-from rental_lake.functions.dates import each_day, in_days_before, in_days_from
+from rental_lake.clock import QUARTER_DAYS, days_after, days_before
+from rental_lake.functions.dates import each_day, in_days_before
 from rental_lake.functions.numbers import positive
 from rental_lake.lake import Lake
 from rental_lake.occupancy.history import is_booked, night_outcomes
@@ -44,22 +43,29 @@ _COUNTS = ("offered", "booked", "open", "booked_prices", "booked_sum", "open_pri
 
 @dataclass(frozen=True)
 class _Pace:
-    """For each lead in days, the hazard of being booked between then and the night."""
+    """The daily hazard of being booked in each band of leads: 0, 1, 2 to 3, 4 to 7 and so on."""
 
-    cumulative: list[float]
+    hazards: list[float]
 
     def left_at(self, lead: str) -> Column:
-        return F.get(F.lit(self.cumulative), lead)
+        """The hazard of being booked between this lead and the night."""
+        parts = (hazard * _days_in_band(lead, band) for band, hazard in enumerate(self.hazards))
+        return sum(parts, F.lit(0.0))
 
 
-def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
+def occupancy_forecast(
+    lake: Lake, days: int = QUARTER_DAYS, priced_daily: DataFrame | None = None
+) -> DataFrame:
     """Per market and each of the next ``days`` nights: the state today and the expected outcome.
 
+    ``forecast_adr`` is the rate of nights that sell, and ``forecast_rate`` that of all on offer.
     Only scrapes from before the reporting day are used, so an earlier day gives a backtest. The
-    estimates are null if no market has any past night to learn from.
+    estimates are null if no market has any past night to learn from. A caller that has already
+    stored the lake's priced observations can pass them as ``priced_daily``.
     """
-    counts = materialize(_counts_by_lead(lake, days))
-    nights = _with_effects(_market_nights(lake, counts, _fit_pace(counts, days), days))
+    observed = lake.priced_daily_bitmaps if priced_daily is None else priced_daily
+    counts = materialize(_counts_by_lead(lake, observed))
+    nights = _with_effects(_market_nights(lake, counts, _fit_pace(counts), days))
 
     def chance(hazard: Column) -> Column:
         return 1 - F.exp(-F.col("demand") * hazard)
@@ -81,6 +87,8 @@ def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
         F.col("booked_sum") + F.col("open_sum") * pickup + by_season * F.col("usual_rate"),
         F.col("booked_prices") + F.col("open_prices") * pickup + by_season,
     )
+    asked = F.col("booked_sum") + F.col("open_sum") + unwatched * F.col("usual_rate")
+    asking_rate = asked / (F.col("booked_prices") + F.col("open_prices") + unwatched)
     return (
         nights.withColumns(estimates)
         .where(F.col("lead_days") >= 0)
@@ -94,25 +102,25 @@ def occupancy_forecast(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
             "seasonal_occupancy",
             occupancy.alias("forecast_occupancy"),
             F.coalesce(rate, "usual_rate").alias("forecast_adr"),
+            asking_rate.alias("forecast_rate"),
         )
         .withColumn("forecast_revpar", F.col("forecast_occupancy") * F.col("forecast_adr"))
     )
 
 
-def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
+def _counts_by_lead(lake: Lake, priced_daily: DataFrame) -> DataFrame:
     """Offered nights and their prices, by the leads between which they were seen open."""
 
     def lead(day: Column | str) -> Column:
-        return F.least(F.greatest(F.datediff("night", day), F.lit(0)), F.lit(days))
+        return F.greatest(F.datediff("night", day), F.lit(0))
 
-    known = lake.priced_daily_bitmaps.where(F.col("as_of") < F.lit(lake.as_of))
-    in_view = in_days_from("night", days_before(lake.as_of, YEAR_DAYS), YEAR_DAYS + days)
+    known = priced_daily.where(F.col("as_of") < F.lit(lake.as_of))
     days_unseen = F.datediff(F.least("night", F.lit(lake.as_of)), "last_open_on")
     is_open = ~is_booked() & (days_unseen <= _WATCHED_DAYS)
     price = positive("last_price")
     booked_price, open_price = F.when(is_booked(), price), F.when(is_open, price)
     return (
-        lake.in_markets(night_outcomes(known).where(in_view))
+        lake.in_markets(night_outcomes(known))
         .groupBy(
             "market_id",
             "night",
@@ -131,25 +139,32 @@ def _counts_by_lead(lake: Lake, days: int) -> DataFrame:
     )
 
 
-def _fit_pace(counts: DataFrame, days: int) -> _Pace:
+def _days_in_band(lead: str, band: int) -> Column:
+    """How many of the leads below this one lie in the band."""
+    first, end = (1 << band) // 2, 1 << band
+    return F.expr(f"greatest(least({lead}, {end}) - {first}, 0)")
+
+
+def _fit_pace(counts: DataFrame) -> _Pace:
     """Bookings per night at risk, from one total for each pair of leads.
 
     Leads are pooled in bands that double in width. A rate for each single lead would soak up
     the effects of the few nights that were seen at it.
     """
-    totals = counts.groupBy("first_lead", "last_lead").sum("offered", "booked").collect()
-    at_risk, booked = np.zeros(days + 1), np.zeros(days + 1)
-    for first_lead, last_lead, nights, bookings in totals:
-        if first_lead > last_lead:
-            at_risk[last_lead:first_lead] += nights
-            booked[last_lead] += bookings
-    band = [lead.bit_length() for lead in range(days + 1)]
-    hazard = np.bincount(band, booked) / np.maximum(np.bincount(band, at_risk), 1)
-    return _Pace([0.0, *np.cumsum(hazard[band]).tolist()])
+    watched = counts.where(F.col("first_lead") > F.col("last_lead"))
+    bands = range((watched.agg(F.max("first_lead")).first()[0] or 0).bit_length() + 1)
+
+    def hazard(band: int) -> Column:
+        at_risk = _days_in_band("first_lead", band) - _days_in_band("last_lead", band)
+        in_band = F.col("last_lead").between((1 << band) // 2, (1 << band) - 1)
+        bookings = F.sum(F.when(in_band, F.col("booked")))
+        return F.zeroifnull(F.try_divide(bookings, F.sum(F.col("offered") * at_risk)))
+
+    return _Pace(list(watched.agg(*map(hazard, bands)).first()))
 
 
 def _market_nights(lake: Lake, counts: DataFrame, pace: _Pace, days: int) -> DataFrame:
-    """Every market and night from a year back to the horizon, with its counts and its events."""
+    """Each market's observed past nights and all up to the horizon, with counts and events."""
     at_first, at_last = pace.left_at("first_lead"), pace.left_at("last_lead")
     totals = counts.groupBy("market_id", "night").agg(
         *(F.sum(count).alias(count) for count in _COUNTS),
@@ -159,10 +174,15 @@ def _market_nights(lake: Lake, counts: DataFrame, pace: _Pace, days: int) -> Dat
     overall = counts.where(F.col("night") < F.lit(lake.as_of)).agg(
         (-F.log1p(-F.sum("booked") / (F.sum("offered") + 1))).alias("whole_hazard"),
         (F.sum(F.col("open") * at_last) / (F.sum("open") + 1)).alias("unseen_hazard"),
-        F.try_divide(F.sum("booked_sum"), F.sum("booked_prices")).alias("usual_rate"),
+        F.coalesce(
+            F.try_divide(F.sum("booked_sum"), F.sum("booked_prices")),
+            F.try_divide(F.sum("open_sum"), F.sum("open_prices")),
+        ).alias("usual_rate"),
     )
-    first, last = days_before(lake.as_of, YEAR_DAYS), days_after(lake.as_of, days - 1)
+    first, last = days_before(lake.as_of, _SUPPLY_DAYS), days_after(lake.as_of, days - 1)
+    earlier = lake.in_configured_markets(totals.where(F.col("night") < F.lit(first)))
     grid = lake.for_every_market().withColumn("night", each_day(first, last))
+    grid = grid.union(earlier.select(grid.columns))
     return (
         grid.join(totals, ["market_id", "night"], "left")
         .fillna(0)

@@ -44,7 +44,7 @@ def train_price_model(cases: DataFrame, model_dir: str) -> None:
     """Fit a ridge regression of the log price, and save it."""
     rooms = cases.where(~training.is_holdout() & F.col("actual_price").isNotNull()).count()
     penalty = _RIDGE_LISTINGS / max(rooms, 1)
-    ridge = LinearRegression(solver="normal", standardization=False, regParam=penalty)
+    ridge = LinearRegression(solver="l-bfgs", standardization=False, regParam=penalty, tol=1e-5)
     labelled = cases.withColumn("label", F.ln("actual_price"))
     training.train_and_save(labelled, ridge, [0.0], model_dir)
 

@@ -4,13 +4,22 @@ Trained models are saved in ``model_dir``, or in a temporary folder, and scored
 held-out quality is logged and kept beside them as ``holdout.json``.
 """
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rental_lake.clock import DEFAULT_AS_OF, days_before
 from rental_lake.lake import Lake
-from rental_lake.models import blocks, bookings, forecast, prices, segments
+from rental_lake.models import backtest, blocks, bookings, forecast, prices, segments
 from rental_lake.models.training import report_quality
 from rental_lake.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
+BACKTEST_CUTOFFS = tuple(days_before(DEFAULT_AS_OF, days) for days in (90, 60, 30))
+
 
 def nightly_price_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
@@ -51,8 +60,18 @@ def market_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.occupancy_forecast(Lake.open(spark, data_dir))
 
 
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """The forecast fitted anew at each cutoff, beside the outcome and the market's past mean."""
+    rows = materialize(backtest.backtest(Lake.open(spark, data_dir), cutoffs))
+    for errors in backtest.backtest_errors(rows).collect():
+        log.info("Backtest errors: %s", errors.asDict())
+    return rows
+
+
 def owner_block_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of unavailable nights, labelled as a booking, an owner block or released."""
+    """Every run of unavailable nights, labelled as booking, owner block, released or unknown."""
     return blocks.classify_closures(Lake.open(spark, data_dir))
 
 

@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 # One room in this many is kept out of training, to measure the model on.
 HOLDOUT_EVERY = 5
 
-# The most frequent traits get a coefficient. Spark solves least squares in one pass up to 4,096.
-_MAX_TRAITS = 2_000
+# The length of the longest vector, so that every trait gets a coefficient.
+_ALL_TRAITS = 2**31 - 1
 _PRIOR_WEIGHT = 1e-6
 _TRAINING_SCHEMA = "traits array<string>, label double, weight double"
 
@@ -63,7 +63,7 @@ def train_and_save(
         .agg(F.count("*").cast("double").alias("weight"))
         .union(literal_rows(cases.sparkSession, prior, _TRAINING_SCHEMA))
     )
-    vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)
     pipeline = Pipeline(stages=[vectors, learner.setWeightCol("weight")])
     pipeline.fit(materialize(training)).save(f"{model_dir}/pipeline")
 

@@ -1,6 +1,7 @@
 """Entry points that check the health of an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.monitoring import overview, quality, runs
@@ -8,10 +9,13 @@ from rental_lake.sources.warehouse import Warehouse
 
 
 def sync_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the run table: one row per sync run, numbered from the newest."""
+    """Write and return the run table: one row per sync run, numbered from the newest.
+
+    This view counts rows in 32 bits, and shows null for a larger count. The table has it exactly.
+    """
     warehouse = Warehouse.temporary(spark, data_dir)
     warehouse.replace("sync_runs", runs.ranked_runs(Lake(warehouse)))
-    return warehouse["sync_runs"]
+    return warehouse["sync_runs"].withColumn("rows_written", F.col("rows_written").try_cast("int"))
 
 
 def recent_sync_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ A scrape is identified by its room, ``scraped_at`` and ``fetch_id``. The last is
 from the calendar feed and set for those parsed from a raw response.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ def block_of(night: Column | str) -> Column:
     return F.shiftright(F.unix_date(night), _BLOCK_BITS)
 
 
+def block_number(night: date) -> int:
+    return (night - date(1970, 1, 1)).days >> _BLOCK_BITS
+
+
 def nights_where(condition: Column) -> Column:
     """An aggregate over the rows of one block: the bitmap of nights that meet the condition."""
     # A shift of a 64-bit number uses only the low six bits of its distance.

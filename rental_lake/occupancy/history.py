@@ -89,10 +89,16 @@ def flips(daily: DataFrame) -> DataFrame:
     return _flip_events(_with_open_before(daily).withColumn("_closed", closed()))
 
 
-def flips_in_any_scrape(daily: DataFrame, scrapes: DataFrame) -> DataFrame:
-    """Like ``flips``, but for every one of the packed ``scrapes``, not just each day's newest."""
+def closed_nights(scrapes: DataFrame) -> DataFrame:
+    """Per room, block and day: the nights that any of the packed ``scrapes`` showed ``closed``."""
+    days = scrapes.groupBy(*_TIMELINE, "as_of").agg(F.bit_or(closed()).alias("closed"))
+    return days.where(F.col("closed") != 0)
+
+
+def flips_in_any_scrape(daily: DataFrame, closings: DataFrame) -> DataFrame:
+    """Like ``flips``, but for all ``closed_nights``, not just those of each day's newest scrape."""
     day_key = [*_TIMELINE, "as_of"]
-    closings = scrapes.groupBy(*day_key).agg(F.bit_or(closed()).alias("_closed"))
+    closings = closings.groupBy(*day_key).agg(F.bit_or("closed").alias("_closed"))
     # A replaced scrape may reach into a block of which its day's newest scrape saw nothing.
     days = daily.join(closings, day_key, "full").fillna(0, ["seen", "open", "_closed"])
     return _flip_events(_with_open_before(days, "_closed"))
@@ -134,6 +140,17 @@ def night_outcomes(priced_daily: DataFrame) -> DataFrame:
     )
 
 
+def last_priced_nights(priced_daily: DataFrame) -> DataFrame:
+    """``offered_nights``, with the price of each one's newest observation, open or not."""
+    return (
+        unpack(_with_taken(priced_daily))
+        .groupBy(*_TIMELINE, "night")
+        .agg(*_first_days(), F.max_by("price", "as_of").alias("last_price"))
+        .where(F.col("first_open_on").isNotNull())
+        .drop("block")
+    )
+
+
 def _on_earlier_days(bitmap: str) -> Column:
     """The union of earlier rows' bitmaps. Rows of one day share no night, so ties do no harm."""
     days = Window.partitionBy(*_TIMELINE).orderBy("as_of")

@@ -2,7 +2,8 @@
 
 Every merge keeps the newest scrape and unites the pieces of a split one, so the tables do not
 depend on the order, the boundaries or the repetition of batches. Only the partitions that a batch
-touches are read and rewritten: the cost follows the batch, not the length of the history.
+touches are read and rewritten. So the cost does not grow with the length of the history, but it
+does grow with the number of other rooms in those partitions.
 """
 
 from collections.abc import Collection, Sequence
@@ -23,6 +24,7 @@ LEDGER = "flip_ledger"
 NIGHT_HISTORY = "night_history"
 
 _BITMAPS = "daily_bitmaps"
+_CLOSINGS = "daily_closings"
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,9 @@ def merge_history(
 ) -> list[int] | None:
     """Update the packed observations, and derive the touched part of ``tables`` from them anew.
 
-    So a late scrape can add, move or withdraw a flip. Only the ledger, which takes the flips of
-    every scrape and not just of each day's newest, never withdraws one. Flips and night history
-    that are already stored are kept in step even if ``tables`` does not name them.
+    So a late scrape can add, move or withdraw a flip. The ledger takes the flips of every scrape,
+    not just of each day's newest, so only a late scrape of an earlier day can change its entries.
+    Flips and night history that are already stored are kept in step even if ``tables`` omits them.
 
     Returns the blocks of nights that were touched; None stands for all.
     """
@@ -97,8 +99,9 @@ def merge_history(
     with warehouse.atomic():
         touched = _merge_bitmaps(warehouse, scrapes)
         if LEDGER in tables:
-            recorded = history.flips_in_any_scrape(touched.read(warehouse, _BITMAPS), scrapes)
-            warehouse.append_missing(LEDGER, recorded)
+            warehouse.append_missing(_CLOSINGS, history.closed_nights(scrapes))
+            daily, closings = (touched.read(warehouse, name) for name in (_BITMAPS, _CLOSINGS))
+            touched.replace(warehouse, LEDGER, history.flips_in_any_scrape(daily, closings))
         derived = [name for name in (FLIPS, NIGHT_HISTORY) if name in tables or name in warehouse]
         run_together(warehouse.spark, *(partial(refresh, name) for name in derived))
     return touched.blocks

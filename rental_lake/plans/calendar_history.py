@@ -16,6 +16,7 @@ from rental_lake.occupancy.bitmaps import block_of, pack
 from rental_lake.occupancy.history import first_time
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
+from rental_lake.sources.deliveries import take_new_rows
 from rental_lake.sources.scratch import materialize
 from rental_lake.sources.warehouse import Warehouse
 
@@ -25,18 +26,19 @@ def load_calendar_days(
 ) -> Outcome:
     """Load the scrapes made from ``first_day`` through ``last_day``, as if one after the other.
 
-    Without ``first_day`` the job resumes at the last day it has loaded, and without ``last_day``
-    it runs to the end of the feed. Days should be loaded in order; loading one again is harmless.
+    Without a range of days the job loads the feed's files that it has not loaded yet, whatever days
+    they hold. Days may come in any order, and loading one again is harmless.
     """
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"The range of days is reversed: {first_day} to {last_day}")
-    if first_day is None and "calendar_load_counts" in warehouse:
-        (first_day,) = warehouse["calendar_load_counts"].agg(F.max("as_of")).first()
 
-    def in_range(rows: DataFrame, time: str) -> DataFrame:
+    def due_rows() -> DataFrame:
+        if not (first_day or last_day):
+            return take_new_rows(warehouse, "calendar_scrapes", "calendar_history")
+        rows, time = warehouse["calendar_scrapes"], F.col("scraped_at")
         if first_day:
-            rows = rows.where(F.col(time) >= F.lit(first_day))
-        return rows.where(F.col(time) < F.lit(days_after(last_day, 1))) if last_day else rows
+            rows = rows.where(time >= F.lit(first_day))
+        return rows.where(time < F.lit(days_after(last_day, 1))) if last_day else rows
 
     def resolve_nights(scrapes: DataFrame) -> None:
         blocks = store.merge_history(warehouse, scrapes, as_of, [store.LEDGER, store.NIGHT_HISTORY])
@@ -46,13 +48,13 @@ def load_calendar_days(
         warehouse.replace("calendar_load_counts", _daily_counts(warehouse))
 
     def work() -> int:
-        scrapes = materialize(pack(in_range(warehouse["calendar_scrapes"], "scraped_at"), "price"))
+        scrapes = materialize(pack(due_rows(), "price"))
         run_together(
             warehouse.spark,
             lambda: store.merge_observations(warehouse, scrapes),
             lambda: resolve_nights(scrapes),
         )
-        loaded = in_range(warehouse["calendar_load_counts"], "as_of")
+        loaded = warehouse["calendar_load_counts"].join(scrapes.select("as_of").distinct(), "as_of")
         return loaded.agg(F.zeroifnull(F.sum("observations"))).first()[0]
 
     return run_stage(warehouse, "calendar_history", work)

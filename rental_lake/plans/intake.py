@@ -1,12 +1,13 @@
 """Jobs that take in raw data: the response quarantine, reviews and outside property feeds."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rental_lake.ingest import property_feeds, reviews
-from rental_lake.ingest.responses import is_usable, check_fetches, skipped_responses
+from rental_lake.ingest import calendars, pages, property_feeds, quotes, reviews, search
+from rental_lake.ingest.responses import ROOTS, check_fetches, is_usable, skipped_responses
 from rental_lake.operators.merge import upsert_newest
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
@@ -24,6 +25,31 @@ def report_skipped(warehouse: Warehouse, *skipped: DataFrame) -> None:
     warehouse.append_missing("skipped_responses", reduce(DataFrame.unionByName, skipped))
 
 
+def report_all_skipped(warehouse: Warehouse) -> Outcome:
+    """List what the loads would leave out of every response, without loading anything."""
+    left_out = {
+        search.parse_search: lambda r: search.unsighted_results(r, search.result_cards(r)),
+        search.parse_map: lambda r: search.unsighted_results(r, search.map_cards(r)),
+        pages.parse_pages: pages.pages_without_facts,
+        calendars.parse_calendars: calendars.undated_entries,
+        quotes.parse_prices: quotes.unquoted_stays,
+        reviews.parse_reviews: reviews.reviews_without_id,
+    }
+
+    def of_kind(parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        responses = parsed_once(parse(warehouse["raw_fetches"]))
+        return skipped_responses(responses, left_out[parse](responses))
+
+    def work() -> int:
+        known = run_together(warehouse.spark, *(partial(of_kind, parse) for parse in left_out))
+        unknown = check_fetches(warehouse["raw_fetches"].where(~F.col("kind").isin(*ROOTS)))
+        skipped = materialize(reduce(DataFrame.unionByName, known, skipped_responses(unknown)))
+        report_skipped(warehouse, skipped)
+        return skipped.count()
+
+    return run_stage(warehouse, "skipped_responses", work)
+
+
 def quarantine_fetches(warehouse: Warehouse) -> Outcome:
     """File new usable responses by kind, and set the others aside to be fetched again."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rental_lake.clock import days_after
 from rental_lake.lake import Lake
 from rental_lake.metrics import amenities, backfill, demand, headline, revenue, segments, supply
-from rental_lake.operators.merge import upsert_replace
+from rental_lake.operators.merge import upsert_newest, upsert_replace
 from rental_lake.plans.details import refresh_host_counts
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
@@ -22,6 +22,13 @@ _DAILY_REPORTS = {
     "amenity_premiums": amenities.amenity_premiums,
 }
 
+# The daily tables that can be rebuilt for past days.
+HISTORIES = {
+    "market_forward": backfill.forward_history,
+    "listing_velocity": backfill.velocity_history,
+    "amenity_premiums": amenities.premium_history,
+}
+
 
 def compute_metrics(warehouse: Warehouse, as_of: date) -> Outcome:
     """Write every KPI table for one day. Running a day again replaces only that day's rows."""
@@ -33,7 +40,8 @@ def compute_metrics(warehouse: Warehouse, as_of: date) -> Outcome:
             warehouse.replace(table, _DAILY_REPORTS[table](lake), [as_of])
 
         def write_seasonality() -> None:
-            warehouse.merge("market_seasonality", demand.market_seasonality(lake), upsert_replace)
+            months = lake.dated(demand.market_seasonality(lake))
+            warehouse.merge("market_seasonality", months, upsert_replace)
 
         markets, *_ = run_together(
             warehouse.spark,
@@ -69,6 +77,19 @@ def write_segment_facts(warehouse: Warehouse, first_day: date, last_day: date) -
     _replace_days(warehouse, "segment_facts", rows, first_day, last_day)
 
 
+def write_history(warehouse: Warehouse, table: str, first_day: date, last_day: date) -> None:
+    """Write one of ``HISTORIES`` for a range of days, each from what was known on it."""
+    rows = HISTORIES[table](Lake(warehouse, last_day).with_distinct_links(), first_day, last_day)
+    _replace_days(warehouse, table, rows, first_day, last_day)
+
+
+def write_seasonality_history(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+    """Leave the seasonality table as a run on each day of the range would, in one pass."""
+    lake = Lake(warehouse, last_day).with_distinct_links()
+    months = backfill.seasonality_history(lake, first_day, last_day)
+    warehouse.merge("market_seasonality", months, upsert_newest, version="as_of")
+
+
 def _replace_days(
     warehouse: Warehouse, table: str, rows: DataFrame, first_day: date, last_day: date
 ) -> None:

@@ -122,6 +122,34 @@ def enrich_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all listing pages, and return each room's stored details with their JSON texts."""
+    return _enriched(spark, data_dir, targets.DETAILS)["listing_details"]
+
+
+def fill_room_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover rooms, give them the sizes that their pages state, and return what has changed."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    known = warehouse["listings"].select("room_id", F.struct(*details.SIZE_COLUMNS).alias("given"))
+    raise_on_failure(discover(warehouse))
+    raise_on_failure(enrich.enrich(warehouse, DEFAULT_AS_OF, tasks=[targets.DETAILS]))
+    details.fill_sizes(warehouse, DEFAULT_AS_OF)
+    same = F.array(*(F.col(c).eqNullSafe(F.col("given")[c]) for c in details.SIZE_COLUMNS))
+    return warehouse["listings"].join(known, "room_id", "left").select(
+        "room_id",
+        *details.SIZE_COLUMNS,
+        F.col("given").isNull().alias("is_new"),
+        F.array_contains(same, False).alias("is_changed"),
+    )
+
+
+def skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses and items that the loads leave out, per fetch and reason."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    intake.report_all_skipped(warehouse)
+    return warehouse["skipped_responses"]
+
+
 def upsert_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all listing pages, and return the hosts with their numbers of listings."""
     warehouse = _enriched(spark, data_dir, targets.DETAILS)

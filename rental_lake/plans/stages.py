@@ -16,9 +16,6 @@ from rental_lake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The run log counts rows in a 32-bit column.
-_MAX_LOGGED_ROWS = 2**31 - 1
-
 # Does a stage's work for some markets and returns the rows written for each.
 MarketWork = Callable[[Sequence[str]], Mapping[str, int]]
 
@@ -98,7 +95,7 @@ def _finish_record(run_id: str, outcome: Outcome) -> dict:
     return {
         "run_id": run_id,
         "status": ERROR if failed else OK,
-        "rows_written": min(outcome.rows_written, _MAX_LOGGED_ROWS),
+        "rows_written": outcome.rows_written,
         "error": str(outcome.error) if failed else None,
     }
 

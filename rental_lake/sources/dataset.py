@@ -49,3 +49,15 @@ class Dataset:
         if name in self._overrides:
             return self._overrides[name]
         return read_table(self._spark, self._folder.path, name)
+
+    def has_files(self, name: str) -> bool:
+        return name not in self._overrides and name in self
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of a table's files. None is opened."""
+        listed = self._spark.read.format("binaryFile").load(f"{self._folder.path}/{name}.parquet")
+        return listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(TABLES[name].ddl).option("basePath", self._folder.path)
+        return reader.parquet(*paths)

@@ -62,6 +62,16 @@ _FETCH = """fetch_id bigint, kind string, crawl_id string, market_id string,
 _FLIP = """room_id bigint, night date, detected_on date, event_type string,
     prev_available boolean, curr_available boolean"""
 
+# The columns of a listing that search results show, with their types.
+SIGHTED_COLUMNS = {
+    "title": "string",
+    "name": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "rating_value": "double",
+    "review_count": "int",
+}
+
 CONFIGURATION = {
     "markets": Table(
         """market_id string, name string, state string, regulation string,
@@ -86,7 +96,7 @@ RAW_FEEDS = {
     "property_feeds": Table(_PROPERTY_RECORD, ("record_id",)),
     "sync_run_log": Table(
         """run_id string, logged_at timestamp_ntz, status string, market_id string, stage string,
-        rows_written int, error string""",
+        rows_written bigint, error string""",
         ("run_id", "status"),
     ),
 }
@@ -173,7 +183,13 @@ CALENDAR_FACTS = {
         ("as_of", "room_id", "block"),
         BY_BLOCK,
     ),
-    # The flips that the observations show, and all that the daily history job ever recorded.
+    # The nights that any scrape of a day showed closed; a day may have several rows.
+    "daily_closings": Table(
+        "room_id bigint, block int, as_of date, closed bigint",
+        ("as_of", "room_id", "block", "closed"),
+        BY_BLOCK,
+    ),
+    # The flips that the observations show, and those that any scrape has shown.
     "occupancy_flips": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
     "flip_ledger": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
     "night_history": Table(
@@ -229,7 +245,7 @@ MARKET_FACTS = {
     ),
     "market_seasonality": Table(
         """market_id string, year_month string, occupancy_est double, adr double,
-        listing_nights bigint""",
+        listing_nights bigint, as_of date""",
         ("market_id", "year_month"),
     ),
     "market_forward": Table(
@@ -275,17 +291,21 @@ BOOKKEEPING = {
     "quarantined_fetches": Table(f"{_FETCH}, deliveries bigint, verdict string", ("fetch_id",)),
     "quarantined_property_records": Table(f"{_PROPERTY_RECORD}, reason string", ("record_id",)),
     "skipped_responses": Table(
-        "fetch_id bigint, reason string, kind string, market_id string, items bigint",
+        """fetch_id bigint, reason string, kind string, market_id string, scope string,
+        skipped bigint""",
         ("fetch_id", "reason"),
     ),
     "sync_runs": Table(
         """run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, market_id string,
-        stage string, status string, rows_written int, error string, duration_seconds double,
+        stage string, status string, rows_written bigint, error string, duration_seconds double,
         recency_rank bigint""",
         ("run_id",),
     ),
-    # The last day on which rows of the calendar feed arrived that a sync has loaded.
-    "feed_progress": Table("received_on date", ("received_on",)),
+    # The feed files that each job has loaded; ``modified`` is in milliseconds.
+    "loaded_files": Table(
+        "job string, path string, length bigint, modified bigint",
+        ("job", "path", "length", "modified"),
+    ),
     "enrichment_counts": Table(
         """market_id string, targets bigint, unserved bigint, details bigint,
         calendar_nights bigint, quotes bigint, rows_written bigint""",
@@ -297,12 +317,18 @@ BOOKKEEPING = {
         result_index int, title string, name string, latitude double, longitude double,
         rating_value double, review_count int""",
         ("room_id", "fetch_id"),
-    ),
-    "listings_before_stream": Table(
-        """room_id bigint, was_stored boolean, title string, name string, latitude double,
-        longitude double, rating_value double, review_count int, first_seen timestamp_ntz,
-        last_seen timestamp_ntz""",
+        BY_RUN_DAY,
+    ),
+    # Per column that searches show: its newest sighting, and the value that sightings replaced.
+    "streamed_rooms": Table(
+        "room_id bigint, was_stored boolean, "
+        + ", ".join(
+            f"shown_{column} struct<as_of: timestamp_ntz, market_id: string, value: {kind}>, "
+            f"saved_{column} {kind}"
+            for column, kind in SIGHTED_COLUMNS.items()
+        ),
         ("room_id",),
+        BY_ROOM,
     ),
     "streamed_prices": Table(
         "as_of timestamp_ntz, market_id string, room_id bigint, search_price double",

@@ -11,6 +11,7 @@ rewritten, so appending to a large history never copies it.
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from datetime import date
 from io import BytesIO
 from typing import Any, Self
 from uuid import uuid4
@@ -82,6 +83,13 @@ class Warehouse:
         given = self.inputs[name].where(self._is_in(name, partitions))
         return given.unionByName(self._scan(name, folders)) if folders else given
 
+    def read_since(self, name: str, first: date | int) -> DataFrame:
+        """A table without its folders before the partition ``first``. Input rows all stay."""
+        parse = date.fromisoformat if isinstance(first, date) else int
+        written = _within(self._folders(name), None)
+        rows = self._scan(name, [f for f in written if parse(f.rpartition("=")[2]) >= first])
+        return self.inputs[name].unionByName(rows) if self._has_input(name) else rows
+
     def read_written(self, name: str) -> DataFrame:
         """A table without the rows that still lie in the input dataset."""
         return self._scan(name, _within(self._folders(name), None))

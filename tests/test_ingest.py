@@ -194,7 +194,7 @@ def test_calendar_entries_need_a_real_date_and_the_last_one_wins(spark):
         (2, False),
     ]
     assert tuples(calendars.fetched_scrapes(parsed), "night", "available") == [(day(0), False)]
-    assert tuples(calendars.undated_entries(parsed)) == [(1, "bad_date")]
+    assert tuples(calendars.undated_entries(parsed)) == [(1, "bad_night")]
 
 
 def test_only_priced_and_fully_stated_stays_become_quotes(spark):
@@ -208,7 +208,7 @@ def test_only_priced_and_fully_stated_stays_become_quotes(spark):
     parsed = quotes.parse_prices(fetches)
     assert tuples(quotes.nightly_quotes(parsed), "fetch_id", "nightly") == [(1, 1000.0), (2, 500.0)]
     skipped = tuples(quotes.unquoted_stays(parsed), "fetch_id", "reason")
-    assert skipped == [(3, "unpriced"), (4, "incomplete_request")]
+    assert skipped == [(3, "unpriced"), (4, "bad_request")]
 
 
 def test_the_later_copy_of_a_review_wins(spark):

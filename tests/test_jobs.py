@@ -48,6 +48,7 @@ KPI_TABLES = (
     "market_seasonality",
     "market_forward",
     "listing_velocity",
+    "amenity_premiums",
 )
 
 
@@ -56,9 +57,15 @@ def runs_of(warehouse):
     return tuples(runs, "stage", "market_id", "status", "rows_written")
 
 
-def synced_in_sql(folder):
-    """The KPI tables after a sync, from the SQL definitions applied one stage after the other."""
+def synced_in_sql(folder, amenity_texts=()):
+    """The KPI tables after a sync, from the SQL definitions applied one stage after the other.
+
+    SQL does not write the pages' JSON texts, so they are given as pairs of room and text.
+    """
     with connect(folder) as connection:
+        connection.execute("CREATE TABLE page_texts (room_id BIGINT, offered VARCHAR)")
+        for pair in amenity_texts:
+            connection.execute("INSERT INTO page_texts VALUES (?, ?)", pair)
 
         def update(**statements):
             for name, statement in statements.items():
@@ -68,14 +75,17 @@ def synced_in_sql(folder):
 
         update(
             listings=f"""SELECT d.* EXCLUDE (geohash, is_new), host_id, bedrooms, person_capacity,
-                property_type, is_superhost, photo_count, amenity_count, details_scraped_at
+                property_type, is_superhost, photo_count, amenity_count, details_scraped_at,
+                amenities_json
                 FROM ({definition("discover_listings")}) d LEFT JOIN listings USING (room_id)""",
             listing_markets=definition("link_listing_markets"),
             search_snapshots=definition("append_search_snapshots"),
         )
         update(
-            listings=f"""SELECT e.*, first_seen, last_seen
-                FROM ({definition("enrich_details")}) e JOIN listings USING (room_id)""",
+            listings=f"""SELECT e.*, first_seen, last_seen,
+                    coalesce(offered, amenities_json) AS amenities_json
+                FROM ({definition("enrich_details")}) e JOIN listings USING (room_id)
+                LEFT JOIN page_texts USING (room_id)""",
             calendar_scrapes=definition("scrapes_with_fetched"),
             price_quotes=definition("enrich_price_quotes"),
         )
@@ -105,8 +115,10 @@ def test_a_sync_that_is_stopped_and_run_again_loses_and_doubles_nothing(
     assert "listing_details" not in warehouse
 
     raise_on_failure(sync(warehouse, TODAY))
-    for name, expected in synced_in_sql(folder).items():
-        assert_same_rows(rows_of(warehouse[name]), expected)
+    amenity_texts = tuples(warehouse["listing_details"], "room_id", "amenities_json")
+    for name, expected in synced_in_sql(folder, amenity_texts).items():
+        dated = [row | {"as_of": TODAY} for row in expected]
+        assert_same_rows(rows_of(warehouse[name]), dated)
     for name in TABLES:
         keys = tuples(warehouse.read_written(name), *TABLES[name].key)
         assert len(keys) == len(set(keys)), name
@@ -115,6 +127,12 @@ def test_a_sync_that_is_stopped_and_run_again_loses_and_doubles_nothing(
     assert statuses == finished | {("enrich", "running")}
 
 
+def test_a_count_of_three_billion_rows_is_logged_exactly(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    run_per_market(warehouse, "link", ["bay"], lambda _: {"bay": 3_000_000_000})
+    assert runs_of(warehouse) == [("link", "bay", "ok", 3_000_000_000)]
+
+
 def test_an_unknown_stage_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage"):
         sync(Warehouse(spark, tmp_path), TODAY, stage="scrape")
@@ -227,7 +245,7 @@ def test_pages_fill_details_and_hosts_but_never_add_listings(spark, tmp_path):
         warehouse["listing_details"], "room_id", "amenities_json", "raw_json"
     )
     assert (len(long_amenities), len(long_record), no_amenities) == (20_000, 50_000, None)
-    assert json.loads(record)["host_id"] == "stranger"
+    assert json.loads(record)["host"]["id"] == "stranger"
 
 
 def test_fetched_calendars_beat_the_feed_at_equal_times_and_the_feed_is_followed(spark, tmp_path):

@@ -8,11 +8,13 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.metrics.amenities import amenity_cases
 from rental_lake.models import blocks, bookings, forecast, prices, queries, segments
+from rental_lake.sources.dataset import Dataset
 from tests import samples
 from tests.samples import links, market, scrape, snapshot
 from tests.support import TODAY, at, data_dir, day, in_order, rows_of, tuples
@@ -163,6 +165,45 @@ def test_a_backtest_of_the_forecast_beats_the_books_and_the_past_mean(spark):
     assert error(both.forecast_occupancy) < 0.8 * min(on_the_books, past_mean)
 
 
+def test_both_forecasts_beat_the_past_mean_at_the_backtest_cutoffs(spark):
+    rows = queries.forecast_backtest(spark, data_dir("sf0.01")).toPandas()
+    assert rows.room_nights.sum() > 10_000 and rows.forecast_occupancy.between(0, 1).all()
+    for figure in ("occupancy", "rate"):
+        known = rows.dropna(subset=[f"actual_{figure}", f"baseline_{figure}"])
+        estimates = known[[f"forecast_{figure}", f"baseline_{figure}"]]
+        misses = estimates.sub(known[f"actual_{figure}"], axis=0).abs()
+        ours, past_mean = np.average(misses, axis=0, weights=known.room_nights)
+        assert ours < past_mean, figure
+
+
+def test_every_one_of_many_traits_gets_a_coefficient(spark, tmp_path):
+    cases = spark.range(7_000).selectExpr(
+        "id AS room_id", "array(concat('area=', id)) AS traits", "100.0D + id % 7 AS actual_price"
+    )
+    prices.train_price_model(cases, str(tmp_path))
+    assert PipelineModel.load(f"{tmp_path}/pipeline").stages[-1].numFeatures > 5_600
+
+
+def test_blocks_injected_into_the_feed_are_found(spark):
+    folder, closed_on, nights = data_dir("sf0.01"), day(-21), 12
+    lake, in_block = Lake.open(spark, folder), F.col("night").between(day(-14), day(-15 + nights))
+    stayed_open = F.col("became_unavailable_on").isNull() & (F.col("first_open_on") < closed_on)
+    free = lake.offered_nights.where(in_block & stayed_open).groupBy("room_id").count()
+    revisited = lake.daily_bitmaps.where(F.col("as_of").between(closed_on, day(-14)))
+    chosen = free.where(F.col("count") == nights).join(revisited, "room_id", "left_semi")
+    rooms = [room for (room,) in tuples(chosen, "room_id")]
+    # The owners of these rooms are made to close twelve nights that nobody booked.
+    blocked = F.col("room_id").isin(rooms) & in_block & (F.col("scraped_at") >= F.lit(closed_on))
+    feed = lake["calendar_scrapes"].withColumn("available", F.col("available") & ~blocked)
+    runs = blocks.classify_closures(Lake(Dataset(spark, folder, {"calendar_scrapes": feed})))
+    flagged = runs.where("label = 'owner_block' AND closed_on IS NOT NULL").select(
+        "room_id", F.explode(F.sequence("first_night", "last_night")).alias("night")
+    )
+    right = [hit for (hit,) in tuples(flagged, F.col("room_id").isin(rooms) & in_block)]
+    assert len(rooms) >= 10
+    assert sum(right) >= 0.7 * len(right) and sum(right) >= 0.7 * nights * len(rooms)
+
+
 def scraped_twice(room, sold):
     return scrape(room, at(-80), -70, "o" * 70, 100.0) + scrape(room, at(-75), -70, sold)
 
@@ -206,6 +247,7 @@ def test_planted_blocks_are_told_from_planted_bookings(spark):
         *scrape(4, at(-54), -50, "oo"),
         *scrape(5, at(-55), -50, "x" * 30),
         *closes(6, "xx"),
+        *scrape(7, at(-55), -50, "oxxxo"),
     ]
     given = samples.inputs(
         spark,
@@ -223,6 +265,7 @@ def test_planted_blocks_are_told_from_planted_bookings(spark):
         (4, 2, "released", "reopened"),
         (5, 30, "owner_block", "never_open"),
         (6, 2, "owner_block", "not_in_search"),
+        (7, 3, "unknown", "closed_when_first_seen"),
     ]
     assert tuples(blocks.occupancy_without_blocks(Lake(given))) == [
         ("bay", 200, 80, 27, 2, 0.4, 51 / 173)

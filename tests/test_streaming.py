@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rental_lake.occupancy.history import NIGHT_FACTS
+from rental_lake.operators.merge import update_matched
 from rental_lake.sources.dataset import Dataset, read_table
 from rental_lake.sources.warehouse import Warehouse
 from rental_lake.sql_definitions import definition
@@ -129,6 +130,16 @@ def test_a_late_first_fetch_takes_back_what_its_retry_showed(spark, deliver):
     ]
 
 
+def test_a_sighting_without_a_rating_keeps_what_another_job_wrote(spark, deliver):
+    given = samples.inputs(spark, listings=[{"room_id": 1, "rating_value": 3.0}])
+    stream = partial(deliver, search.maintain_listings, "raw_fetches", inputs=given)
+    enriched = table(spark, "listings", [{"room_id": 1, "rating_value": 4.9, "title": "Edited"}])
+    first = search_fetch(1, [stay(1, title="Shown")], crawl_started_at=at(-2))
+    stream([first]).merge("listings", enriched, update_matched)
+    listings = stream([search_fetch(2, [stay(1)])])["listings"]
+    assert tuples(listings, "rating_value", "title", "last_seen") == [(4.9, "Edited", at(-1, 6))]
+
+
 def test_a_batch_is_applied_again_if_another_job_changed_its_table(spark, deliver, tmp_path):
     name, interruptions = "listing_markets", [samples.links("hill", 2)]
 
