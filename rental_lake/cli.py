@@ -7,14 +7,17 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from rental_lake.clock import utc_today
 from rental_lake.lake import Lake
-from rental_lake.plans import intake, kpis
+from rental_lake.plans import details, intake, kpis
 from rental_lake.plans.calendar_history import load_calendar_days
 from rental_lake.plans.stages import Outcome
 from rental_lake.plans.sync import STAGES, sync
 from rental_lake.plans.targets import RefreshBudget
 from rental_lake.reports import REPORTS
+from rental_lake.serving.listings import Box, ListingSearch, search_listings
 from rental_lake.session import build_session
 from rental_lake.sources.config import ALL_MARKETS, read_configuration
 from rental_lake.sources.dataset import Dataset
@@ -27,6 +30,7 @@ log = logging.getLogger(__name__)
 
 _LOADS = {
     "quarantine": intake.quarantine_fetches,
+    "skipped": intake.report_all_skipped,
     "reviews": intake.load_reviews,
     "property-feeds": intake.load_property_feeds,
 }
@@ -49,6 +53,8 @@ _REPORT_OPTIONS = {
     "offset": int,
 }
 
+_SEARCH_BOUNDS = ("price_min", "price_max", "min_bedrooms", "min_beds", "min_bathrooms")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success, 1 if anything failed, 2 for bad usage."""
@@ -97,6 +103,13 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     with warehouse.atomic():
         kpis.write_kpi_backfill(warehouse, args.first_day, args.last_day)
         kpis.write_segment_facts(warehouse, args.first_day, args.last_day)
+        kpis.write_seasonality_history(warehouse, args.first_day, args.last_day)
+        for table in kpis.HISTORIES:
+            kpis.write_history(warehouse, table, args.first_day, args.last_day)
+
+
+def _sizes(warehouse: Warehouse, args: argparse.Namespace) -> Iterable[Outcome]:
+    return [details.fill_sizes(warehouse, args.as_of)]
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> Iterable[Outcome]:
@@ -114,7 +127,17 @@ def _report_options(args: argparse.Namespace) -> dict[str, Any]:
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    rows = REPORTS[args.name](Lake(warehouse, args.as_of), **_report_options(args))
+    _emit(REPORTS[args.name](Lake(warehouse, args.as_of), **_report_options(args)), args)
+
+
+def _search(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    bounds = {name: vars(args)[name] for name in _SEARCH_BOUNDS}
+    box = Box(*args.box) if args.box else None
+    wanted = ListingSearch(box, args.property_type, amenities=tuple(args.amenity), **bounds)
+    _emit(search_listings(Lake(warehouse, args.as_of), wanted), args)
+
+
+def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.format(args.format).save(args.output)
     else:
@@ -191,10 +214,20 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name")
     for option, kind in _REPORT_OPTIONS.items():
         report.add_argument(f"--{option.replace('_', '-')}", type=kind)
-    report.add_argument("--show", type=int, default=100, help="rows to print")
-    report.add_argument("--output")
-    report.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
+    finding = command("search", _search, "find listings by place, type, price, size and amenities")
+    finding.add_argument("--box", type=float, nargs=4, metavar=("SOUTH", "WEST", "NORTH", "EAST"))
+    finding.add_argument("--property-type", default="")
+    finding.add_argument("--amenity", action="append", default=[])
+    for bound in _SEARCH_BOUNDS:
+        finding.add_argument(f"--{bound.replace('_', '-')}", type=float, default=0)
+
+    for listing in (report, finding):
+        listing.add_argument("--show", type=int, default=100, help="rows to print")
+        listing.add_argument("--output")
+        listing.add_argument("--format", choices=("parquet", "json"), default="parquet")
+
+    command("sizes", _sizes, "carry bedrooms, beds and bathrooms from pages into the listings")
     compact = command("compact", _compact, "merge the small files that appends leave in a table")
     compact.add_argument("table", choices=TABLES, metavar="table")
     command("superseded", _superseded, "list the folders that no table uses any more")

@@ -38,6 +38,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "price-history": rates.price_history,
     "quote-gap": rates.quote_search_gap,
     "listing": listings.listing_card,
+    "record": listings.listing_record,
     "listings": listings.market_listings,
     "calendar": listings.listing_calendar,
     "nights": listings.listing_nights,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from rental_lake.clock import QUARTER_DAYS
 from rental_lake.functions.dates import in_days_from
 from rental_lake.functions.geo import geohash
+from rental_lake.ingest.pages import listing_pages, parse_pages
+from rental_lake.ingest.records import newest_records
 from rental_lake.lake import Lake
 from rental_lake.metrics.hosts import host_portfolios
 from rental_lake.operators.ranking import Order, number_rows
@@ -70,7 +72,13 @@ def listing_cards(lake: Lake) -> DataFrame:
 
 def listing_card(lake: Lake, room_id: int) -> DataFrame:
     """One listing's card."""
-    return listing_cards(lake).where(F.col("room_id") == room_id)
+    return listing_cards(lake.around_room(room_id)).where(F.col("room_id") == room_id)
+
+
+def listing_record(lake: Lake, room_id: int) -> DataFrame:
+    """One room's newest page as a nested record."""
+    fetches = lake["raw_fetches"].where(F.col("room_id") == room_id)
+    return newest_records(listing_pages(parse_pages(fetches)))
 
 
 def host_portfolio(lake: Lake, host_id: str) -> DataFrame:
@@ -131,12 +139,13 @@ def forward_calendars(lake: Lake, days: int = QUARTER_DAYS) -> DataFrame:
 
 def listing_calendar(lake: Lake, room_id: int) -> DataFrame:
     """All nights of one room's current calendar, in order."""
-    return lake.calendars.where(F.col("room_id") == room_id).orderBy("night")
+    return lake.around_room(room_id).calendars.where(F.col("room_id") == room_id).orderBy("night")
 
 
 def listing_nights(lake: Lake, room_id: int) -> DataFrame:
     """One room's resolved nights in order, each with what its current calendar says."""
-    return _nights_with_calendar(lake).where(F.col("room_id") == room_id).orderBy("night")
+    nights = _nights_with_calendar(lake.around_room(room_id))
+    return nights.where(F.col("room_id") == room_id).orderBy("night")
 
 
 def tracked_listing_nights(lake: Lake) -> DataFrame:

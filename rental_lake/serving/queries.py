@@ -1,15 +1,21 @@
 """Entry points that build the front end's views from an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rental_lake.clock import DEFAULT_AS_OF, QUARTER_DAYS, days_before
 from rental_lake.lake import Lake
+from rental_lake.metrics.demand import FORWARD_HORIZONS
 from rental_lake.occupancy.history import NIGHT_FACTS
 from rental_lake.plans import kpis
 from rental_lake.serving import listings, markets
 from rental_lake.serving.listings import Box, ListingSearch
 from rental_lake.sources.warehouse import Warehouse
 
+QUARTER_START = days_before(DEFAULT_AS_OF, QUARTER_DAYS - 1)
+
 FAMILY_HOMES = ListingSearch(
     box=Box(sw_lat=10, sw_lng=73, ne_lat=26, ne_lng=88),
     property_type="Entire home/apt",
@@ -80,8 +86,70 @@ def market_kpis_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_segment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 90 days of segment facts, and publish each segment's newest row as a view."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    first_day = days_before(DEFAULT_AS_OF, QUARTER_DAYS - 1)
-    kpis.write_segment_facts(warehouse, first_day, DEFAULT_AS_OF)
+    kpis.write_segment_facts(warehouse, QUARTER_START, DEFAULT_AS_OF)
     newest = markets.latest(Lake(warehouse), "segment_facts")
     newest.createOrReplaceTempView("latest_segment_facts")
     return newest
+
+
+def amenity_premium_history(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = QUARTER_START,
+    last_day: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Store daily amenity premiums, publish the newest as a view, and list all by day and lift."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    kpis.write_history(warehouse, "amenity_premiums", first_day, last_day)
+    lake = Lake(warehouse, last_day)
+    markets.latest(lake, "amenity_premiums").createOrReplaceTempView("latest_amenity_premiums")
+    place = _place_in_market(F.desc("as_of"), F.round("adr_lift", 9).desc(), "amenity")
+    figures = "listings_with", "adr_with", "adr_without", "adr_lift"
+    return lake["amenity_premiums"].select(
+        "market_id", "as_of", "amenity", place.alias("list_order"), *figures
+    )
+
+
+def supply_demand_history(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = QUARTER_START,
+    last_day: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Store daily forward demand and new listings, and list each market's days, newest first."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    for table in ("market_forward", "listing_velocity"):
+        kpis.write_history(warehouse, table, first_day, last_day)
+    lake, key = Lake(warehouse, last_day), ["market_id", "as_of"]
+    markets.latest(lake, "listing_velocity").createOrReplaceTempView("latest_listing_velocity")
+    forward = lake["market_forward"].withColumnRenamed("listing_nights", "nights")
+    by_horizon = forward.groupBy(key).agg(
+        *(
+            F.max(F.when(F.col("horizon_days") == days, F.col(figure))).alias(f"{figure}_{days}d")
+            for days in FORWARD_HORIZONS
+            for figure in ("nights", "blocked_pct", "available_pct")
+        )
+    )
+    both = by_horizon.join(lake["listing_velocity"], key)
+    rank = _place_in_market(F.desc("as_of")).alias("recency_rank")
+    return both.select(*key, rank, *both.drop(*key).columns)
+
+
+def stored_seasonality(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = QUARTER_START,
+    last_day: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The months that daily runs leave in the seasonality table, those gone from calendars too."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    kpis.write_seasonality_history(warehouse, first_day, last_day)
+    place = _place_in_market("year_month").alias("month_order")
+    return warehouse["market_seasonality"].select(
+        "market_id", "year_month", place, "as_of", "occupancy_est", "adr", "listing_nights"
+    )
+
+
+def _place_in_market(*order: Column | str) -> Column:
+    """Numbers a market's daily or monthly rows, of which the calendar bounds the count."""
+    return F.row_number().over(Window.partitionBy("market_id").orderBy(*order))

@@ -18,8 +18,15 @@ ENTRY_POINTS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# These are compared with a brute-force version in the tests of their packages.
-WITHOUT_SQL = {"search_url_filters", "sync_all_stages"}
+# These are compared with a brute-force version or a hand-worked case in other test modules.
+WITHOUT_SQL = {
+    "fill_room_sizes",
+    "listing_details",
+    "listing_records",
+    "search_url_filters",
+    "skipped_responses",
+    "sync_all_stages",
+}
 
 
 @pytest.fixture(scope="module")

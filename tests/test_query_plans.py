@@ -12,7 +12,8 @@ from rental_lake.metrics import demand, headline, rates, supply
 from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
 from rental_lake.sources.warehouse import Warehouse
-from tests.support import TODAY, data_dir, day, table
+from tests import samples
+from tests.support import TODAY, at, data_dir, day, table
 
 
 @pytest.fixture
@@ -89,8 +90,29 @@ def test_queues_are_cut_before_the_shuffle(plan_of, lake):
         ingest.flatten_price_responses,
     ],
 )
-def test_a_body_is_parsed_once(spark, plan_of, entry_point):
-    assert plan_of(entry_point(spark, data_dir("sf0.001"))).count("parseJson") == 1
+def test_a_body_is_parsed_once_and_before_any_shuffle(spark, plan_of, entry_point):
+    plan = plan_of(entry_point(spark, data_dir("sf0.001")))
+    assert plan.count("parseJson") == 1
+    assert "body#" not in plan[: plan.rindex("Exchange")]
+
+
+def test_reports_open_only_the_stored_folders_that_they_need(spark, tmp_path):
+    warehouse = samples.new_warehouse(spark, tmp_path, markets=[samples.market("bay")])
+    stored = {
+        "listing_markets": samples.links("bay", 1),
+        "search_snapshots": [samples.snapshot(1, 9.0, at(n)) for n in (-99, -31, -1)],
+        "night_history": [{"room_id": 1, "night": day(n)} for n in (-900, -600, -1)],
+        "calendars": [{"room_id": room, "night": TODAY} for room in range(40)],
+    }
+    for name, rows in stored.items():
+        warehouse.replace(name, table(spark, name, rows))
+    reports = {
+        "search_snapshots": rates.market_adr(Lake(warehouse)),
+        "night_history": demand.market_occupancy(Lake(warehouse)),
+        "calendars": listings.listing_calendar(Lake(warehouse), 7),
+    }
+    for name, report in reports.items():
+        assert sum(f"/{name}/" in file for file in report.inputFiles()) == report.count() == 1, name
 
 
 def test_reading_one_stored_day_skips_the_others(spark, plan_of, tmp_path):

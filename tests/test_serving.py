@@ -67,6 +67,13 @@ def lake(spark):
             fact("bay", -9, bedrooms=1),
             fact("bay", 0, bedrooms=1),
         ],
+        kpi_by_property_type=[
+            fact("bay", 0, property_type="Hut", listing_count=1),
+            fact("bay", 0, property_type="Villa", listing_count=5),
+        ],
+        market_forward=[fact("bay", n, horizon_days=h) for n in (-1, 0) for h in (90, 30)],
+        market_seasonality=[fact("bay", 0, year_month=f"2026-0{month}") for month in (7, 5)],
+        property_sales=[fact(m, 0, listing_ext_id=f"in {m}") for m in ("bay", "hill")],
         listing_velocity=[fact("bay", -n) for n in range(100)],
         amenity_premiums=[
             fact("bay", 0, amenity="ac"),
@@ -91,6 +98,21 @@ def test_stored_facts_are_served_in_order(lake):
     assert column(runs.recent_runs(lake, limit=2), "run_id") == ["2", "1"]
 
 
+def test_market_lookups_find_a_known_market(lake):
+    assert column(markets.market(lake, "hill"), "name") == ["hill"]
+    assert column(markets.market_score(lake, "bay"), "score") == [0.1]
+    assert column(markets.market_property_types(lake, "bay"), "property_type") == ["Villa", "Hut"]
+    assert column(markets.market_seasons(lake, "bay"), "year_month") == ["2026-05", "2026-07"]
+    forward = rows_of(markets.market_forward_history(lake, "bay"))
+    assert [(row["horizon_days"], row["as_of"]) for row in forward] == [
+        (horizon, day(n)) for horizon in (30, 90) for n in (0, -1)
+    ]
+    assert column(markets.latest(lake, "listing_velocity"), "as_of") == [TODAY]
+    assert column(markets.market_sales(lake, "hill"), "listing_ext_id") == ["in hill"]
+    assert column(markets.market_investment(lake), "name") == ["bay", "hill", "new"]
+    assert column(markets.market_investment(lake, "new"), "name") == ["new"]
+
+
 def test_the_directory_lists_inactive_markets_on_request(lake):
     assert markets.market_directory(lake).count() == 3
     everything = dict(
@@ -174,6 +196,8 @@ def test_the_command_line_runs_jobs_and_reports_failure_in_its_status(spark, tmp
     assert main([*common, "--config", str(broken), "sync", "--stage", "seed"]) == 1
     assert main([*common, "report", "runs", "--limit", "500", "--show", "500"]) == 0
     assert "Bad rows in markets" in capsys.readouterr().out
+    assert main([*common, "search", "--min-bedrooms", "2", "--amenity", "wifi"]) == 0
+    assert "bathrooms" in capsys.readouterr().out
 
     with pytest.raises(SystemExit) as refusal:
         main([*common, "sync", "--stage", "scrape"])
