@@ -22,11 +22,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Packed calendars and compressed responses hold far more work than their size suggests.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "512k",
-    # List a table's folders in a few tasks, not in one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
