@@ -123,7 +123,8 @@ def train_secret_filter(
     """
     texts = [text_or_empty(name).alias(name) for name in ("value", "before", "after", "path")]
     labelled = findings.select(F.struct(*texts).alias("finding"), F.expr("double(is_secret) label"))
-    sample = labelled.dropna().distinct().orderBy(F.xxhash64("*")).limit(max_findings)
+    by_hash = F.xxhash64("finding", "label")
+    sample = labelled.dropna().distinct().orderBy(by_hash).limit(max_findings)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[float], float]]:
         for row in (row for batch in batches for row in batch.to_pylist()):
