@@ -14,12 +14,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_lake.llm.batches import slices, tally
 from rental_lake.llm.runtime import ship_library, text_or_empty, with_fields
-from rental_lake.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 
@@ -188,10 +187,24 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """The texts with each language's lowest hashes. Only hashes are shuffled to find them."""
-    ranked = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("rank", F.xxhash64("text"))
-    lowest = top_per_key(ranked.select("lang", "rank").distinct(), ["lang"], ["rank"], size, "n")
-    cutoffs = lowest.groupBy("lang").agg(F.max("rank")).orderBy("lang").take(max_languages + 1)
+    """Nearly ``size`` texts per language: those with the lowest hashes.
+
+    The cutoff comes from counts of the hashes on a logarithmic scale, so no task sorts a language.
+    """
+    rank = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    ranked = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("rank", rank)
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("highest"))
+    cutoffs = (
+        ranked.select("lang", "rank")
+        .distinct()
+        .groupBy("lang", F.floor(8 * F.log2("rank")))
+        .agg(*map(F.expr, ["count(*) texts", "min(rank) lowest", "max(rank) highest"]))
+        .withColumn("within", F.when(so_far <= size, F.col("highest")))
+        .groupBy("lang")
+        .agg(F.coalesce(F.max("within"), F.min("lowest")))
+        .orderBy("lang")
+        .take(max_languages + 1)
+    )
     if len(cutoffs) > max_languages:
         raise ValueError(f"A model with so many centroids holds at most {max_languages} languages.")
     cutoff = F.map_from_arrays(
