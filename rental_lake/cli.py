@@ -133,7 +133,8 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _search(warehouse: Warehouse, args: argparse.Namespace) -> None:
     bounds = {name: vars(args)[name] for name in _SEARCH_BOUNDS}
     box = Box(*args.box) if args.box else None
-    wanted = ListingSearch(box, args.property_type, amenities=tuple(args.amenity), **bounds)
+    amenities = tuple(args.amenity)
+    wanted = ListingSearch(box, args.property_type, amenities=amenities, url=args.url, **bounds)
     _emit(search_listings(Lake(warehouse, args.as_of), wanted), args)
 
 
@@ -217,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
 
     finding = command("search", _search, "find listings by place, type, price, size and amenities")
     finding.add_argument("--box", type=float, nargs=4, metavar=("SOUTH", "WEST", "NORTH", "EAST"))
+    finding.add_argument("--url", default="", help="apply the filters of this search URL")
     finding.add_argument("--property-type", default="")
     finding.add_argument("--amenity", action="append", default=[])
     for bound in _SEARCH_BOUNDS:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rental_lake.functions.arrays import evaluated_once
 from rental_lake.functions.dates import iso_date
-from rental_lake.functions.text import camel_case, decode_url_part
+from rental_lake.functions.numbers import positive
+from rental_lake.functions.text import camel_case, decode_url_part, first_match
 
 # Filter names that the search service takes with their underscores.
 UNDERSCORED_FILTERS = (
@@ -30,6 +32,10 @@ DEFAULT_FILTERS = {
     "version": "1.8.3",
 }
 
+# The filters that set the edges of the map, and those that bound a price or a size.
+EDGE_FILTERS = {"sw_lat": "swLat", "sw_lng": "swLng", "ne_lat": "neLat", "ne_lng": "neLng"}
+AMOUNT_FILTERS = ("price_min", "price_max", "min_bedrooms", "min_beds", "min_bathrooms", "adults")
+
 
 def url_filters(fetches: DataFrame) -> DataFrame:
     """One row per search or map request and filter, with the filter's values in URL order.
@@ -38,9 +44,6 @@ def url_filters(fetches: DataFrame) -> DataFrame:
     does not set them. A URL's pairs are grouped within its row, so they are never shuffled.
     """
     requests = fetches.where(F.col("kind").isin("search", "map")).select("fetch_id", "url")
-    query = F.regexp_extract("url", r"\A[^?#]*\?([^#]*)", 1)
-    with_value = F.filter(F.split(query, "&"), lambda pair: pair.rlike(r"(?s)\A[^=]*=."))
-
     nights = F.datediff(*(iso_date(F.get(_values(F.lit(n)), 0)) for n in ("checkout", "checkin")))
     fallbacks = F.array(
         _filter(F.lit("priceFilterNumNights"), nights.cast("string")),
@@ -56,12 +59,40 @@ def url_filters(fetches: DataFrame) -> DataFrame:
     )
     return (
         requests.distinct()
-        .select("fetch_id", F.transform(with_value, _parse_pair).alias("pairs"))
+        .select("fetch_id", _pairs().alias("pairs"))
         .withColumn("pairs", F.concat("pairs", unset))
         .select("fetch_id", F.inline(grouped))
     )
 
 
+def with_search_bounds(requests: DataFrame) -> DataFrame:
+    """Replace ``url`` by what it asks of a listing: map edges, amounts and ``room_types``.
+
+    A bound is its filter's first value. It is null, and filters nothing, unless that is a plain
+    decimal number; an amount must also be above 0.
+    """
+
+    def number(name: str) -> Column:
+        text = F.get(_values(F.lit(name)), 0)
+        return first_match(text, r"\A-?[0-9]+(?:\.[0-9]+)?\z").cast("double")
+
+    types = F.sort_array(F.array_distinct(_values(F.lit("room_types"))))
+    return (
+        requests.withColumn("pairs", evaluated_once(_pairs()))
+        .withColumns({edge: number(name) for edge, name in EDGE_FILTERS.items()})
+        .withColumns({name: number(name) for name in AMOUNT_FILTERS})
+        .withColumns({name: positive(name) for name in AMOUNT_FILTERS})
+        .withColumn("room_types", F.when(F.size(types) > 0, types))
+        .drop("url", "pairs")
+    )
+
+
+def _pairs() -> Column:
+    query = F.regexp_extract("url", r"\A[^?#]*\?([^#]*)", 1)
+    with_value = F.filter(F.split(query, "&"), lambda pair: pair.rlike(r"(?s)\A[^=]*=."))
+    return F.transform(with_value, _parse_pair)
+
+
 def _filter(name: Column, value: Column) -> Column:
     return F.struct(name.alias("name"), value.alias("value"))
 

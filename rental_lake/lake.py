@@ -136,6 +136,12 @@ class Lake:
         """Each room's newest snapshot in any market, whatever its price."""
         return _newest_per_room(self["search_snapshots"])
 
+    @cached_property
+    def priced_listings(self) -> DataFrame:
+        """Every listing with the ``price`` of its newest snapshot."""
+        prices = self.newest_snapshots.select("room_id", F.col("search_price").alias("price"))
+        return self["listings"].join(prices, "room_id", "left")
+
     @cached_property
     def newest_prices(self) -> DataFrame:
         """Each room's newest search ``price`` above 0."""

@@ -11,7 +11,7 @@ from rental_lake.metrics.investment import sale_net_yields
 from rental_lake.models import blocks, forecast, prices, segments
 from rental_lake.monitoring import overview, quality, runs
 from rental_lake.plans.targets import refresh_targets
-from rental_lake.serving import listings, markets
+from rental_lake.serving import listings, markets, url_search
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "markets": markets.market_directory,
@@ -61,5 +61,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sizes": overview.table_sizes,
     "runs": runs.recent_runs,
     "coverage": quality.scrape_coverage,
+    "crawl-coverage": url_search.crawl_coverage,
     "audit": quality.integrity_audit,
 }

@@ -15,6 +15,7 @@ from rental_lake.lake import Lake
 from rental_lake.metrics.hosts import host_portfolios
 from rental_lake.operators.ranking import Order, number_rows
 from rental_lake.serving.paging import page
+from rental_lake.serving.url_search import matching_url
 
 PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1_000
@@ -32,7 +33,10 @@ class Box:
 
 @dataclass(frozen=True)
 class ListingSearch:
-    """Search filters. A bound of 0, a blank type and an empty amenity list filter nothing."""
+    """Search filters. A bound of 0, a blank type and an empty amenity list filter nothing.
+
+    The filters of a search ``url`` apply on top of the others.
+    """
 
     box: Box | None = None
     property_type: str = ""
@@ -42,6 +46,7 @@ class ListingSearch:
     min_beds: int = 0
     min_bathrooms: float = 0
     amenities: tuple[str, ...] = ()
+    url: str = ""
 
     def conditions(self) -> list[Column]:
         minimums = {
@@ -115,10 +120,11 @@ def market_listings(
     return page(cards, _newest_first(), limit, MAX_PAGE_SIZE, offset)
 
 
-def search_listings(lake: Lake, search: ListingSearch) -> DataFrame:
-    """The listings, live or not, that pass every filter, with their most recent search price."""
-    prices = lake.newest_snapshots.select("room_id", F.col("search_price").alias("price"))
-    priced = lake["listings"].join(prices, "room_id", "left")
+def search_listings(lake: Lake, search: ListingSearch | str) -> DataFrame:
+    """The listings, live or not, that pass the given filters or those of a search URL."""
+    if isinstance(search, str):
+        search = ListingSearch(url=search)
+    priced = matching_url(lake.priced_listings, search.url) if search.url else lake.priced_listings
     return reduce(DataFrame.where, search.conditions(), priced).select(
         "room_id", "title", "latitude", "longitude", "bedrooms", "beds", "bathrooms", "price"
     )

@@ -10,7 +10,7 @@ from rental_lake.lake import Lake
 from rental_lake.metrics.demand import FORWARD_HORIZONS
 from rental_lake.occupancy.history import NIGHT_FACTS
 from rental_lake.plans import kpis
-from rental_lake.serving import listings, markets
+from rental_lake.serving import listings, markets, url_search
 from rental_lake.serving.listings import Box, ListingSearch
 from rental_lake.sources.warehouse import Warehouse
 
@@ -38,12 +38,17 @@ def market_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_listings(
-    spark: SparkSession, data_dir: str, search: ListingSearch = FAMILY_HOMES
+    spark: SparkSession, data_dir: str, search: ListingSearch | str = FAMILY_HOMES
 ) -> DataFrame:
-    """The listings that match a search; by default, mid-priced family homes."""
+    """The listings that match filters or a search URL; by default, mid-priced family homes."""
     return listings.search_listings(Lake.open(spark, data_dir), search)
 
 
+def search_url_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the stored listings that match each crawl's search URL the crawl found."""
+    return url_search.crawl_coverage(Lake.open(spark, data_dir))
+
+
 def comp_set_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every competitor set with the current attributes of its members."""
     return listings.comp_set_metrics(Lake.open(spark, data_dir))
