@@ -2,8 +2,7 @@
 
 Every merge keeps the newest scrape and unites the pieces of a split one, so the tables do not
 depend on the order, the boundaries or the repetition of batches. Only the partitions that a batch
-touches are read and rewritten. So the cost does not grow with the length of the history, but it
-does grow with the number of other rooms in those partitions.
+touches are read, and a batch of few rooms ranks and writes only those rooms' rows.
 """
 
 from collections.abc import Collection, Sequence
@@ -25,6 +24,7 @@ NIGHT_HISTORY = "night_history"
 
 _BITMAPS = "daily_bitmaps"
 _CLOSINGS = "daily_closings"
+_ROOM_DAY = ["room_id", "as_of"]
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,11 @@ class _Touched:
         return rows if self.rooms is None else rows.join(self.rooms, "room_id", "left_semi")
 
     def replace(self, warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-        if self.rooms is not None:
-            rows = replace_groups(warehouse.read(name, self.blocks), rows, ["room_id"], self.rooms)
-        warehouse.replace(name, rows, self.blocks)
+        if self.rooms is None:
+            warehouse.replace(name, rows, self.blocks)
+        else:
+            update = partial(replace_groups, incoming=rows, keys=["room_id"], groups=self.rooms)
+            warehouse.revise(name, self.rooms, update, self.blocks)
 
 
 def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
@@ -57,20 +59,24 @@ def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
 
 def merge_calendars(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace all stored nights of the rooms for which the batch holds a newer scrape."""
+
+    def update(stored: DataFrame) -> DataFrame:
+        return bitmaps.unpack(_newest_of_both(stored, scrapes, ["room_id"], ["price", "currency"]))
+
     buckets = warehouse.partitions_of("calendars", scrapes)
-    stored = warehouse.read("calendars", buckets)
-    newest = _newest_of_both(stored, scrapes, ["room_id"], ["price", "currency"])
-    warehouse.replace("calendars", bitmaps.unpack(newest), buckets)
+    warehouse.revise("calendars", scrapes.select("room_id").distinct(), update, buckets)
 
 
 def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace a room's observations of a day, leaving other rooms and days alone."""
+
+    def update(stored: DataFrame) -> DataFrame:
+        newest = _newest_of_both(stored, scrapes, _ROOM_DAY, ["price"])
+        # Grouped for writing while still packed, which moves a ninth of the rows.
+        return bitmaps.unpack(clustered(newest, "as_of", ["room_id", "block"]))
+
     days = warehouse.partitions_of("calendar_observations", scrapes)
-    stored = warehouse.read("calendar_observations", days)
-    newest = _newest_of_both(stored, scrapes, ["room_id", "as_of"], ["price"])
-    # Grouped for writing while still packed, which moves a ninth of the rows.
-    by_day = clustered(newest, "as_of", ["room_id", "block"])
-    warehouse.replace("calendar_observations", bitmaps.unpack(by_day), days)
+    warehouse.revise("calendar_observations", scrapes.select(_ROOM_DAY).distinct(), update, days)
 
 
 def merge_history(
@@ -108,20 +114,23 @@ def merge_history(
 
 
 def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> _Touched:
-    touched, room_day = _Touched(), ["room_id", "as_of"]
+    def update(stored: DataFrame) -> DataFrame:
+        both = stored.unionByName(scrapes, allowMissingColumns=True)
+        return bitmaps.repack(bitmaps.newest_per_day(both))
+
+    touched, room_days = _Touched(), scrapes.select(_ROOM_DAY).distinct()
     if _BITMAPS in warehouse:
         # A new scrape also withdraws what the one it replaces saw in other blocks.
         first_day, last_day = scrapes.agg(F.min("as_of"), F.max("as_of")).first()
         replaceable = (
             warehouse[_BITMAPS]
             .where(F.col("as_of").between(first_day, last_day))
-            .join(scrapes.select(*room_day).distinct(), room_day, "left_semi")
+            .join(room_days, _ROOM_DAY, "left_semi")
         )
         reached = scrapes.select("block").union(replaceable.select("block"))
         blocks = warehouse.partitions_of(_BITMAPS, reached)
         touched = _Touched(scrapes.select("room_id").distinct(), blocks)
-    both = warehouse.read(_BITMAPS, touched.blocks).unionByName(scrapes, allowMissingColumns=True)
-    warehouse.replace(_BITMAPS, bitmaps.repack(bitmaps.newest_per_day(both)), touched.blocks)
+    warehouse.revise(_BITMAPS, room_days, update, touched.blocks)
     return touched
 
 

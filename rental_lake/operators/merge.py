@@ -9,6 +9,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rental_lake.operators.ranking import first_per_key
+
 
 def missing_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored, once each."""
@@ -90,6 +92,20 @@ def upsert_newest(
     return _side_by_side(stored, incoming, keys, "full").select(columns)
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``after`` that are new or differ, and the keys it lacks, as ``is_removed``."""
+    both = _side_by_side(before, after.select(before.columns), keys, "full")
+    differing = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return differing.select(*keys, "_new.*", F.isnull("_new").alias("is_removed"))
+
+
+def with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply the ``changed_rows`` of several batches. Per key, the highest ``revision`` counts."""
+    newest = first_per_key(changes, keys, [F.desc("revision")])
+    present = newest.where(~F.col("is_removed")).select(stored.columns)
+    return replace_groups(stored, present, keys, changes.select(*keys)).select(stored.columns)
+
+
 def _old(column: str) -> Column:
     return F.col(f"_old.{column}")
 

@@ -4,7 +4,7 @@ Files enforce no keys. Each writer keeps its table's key unique through one of t
 ``rental_lake.operators.merge``; raw feeds may repeat a key, but only as exact copies.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
@@ -345,3 +345,33 @@ BOOKKEEPING = {
 
 TABLES = CONFIGURATION | RAW_FEEDS | DIMENSIONS | OBSERVED_FACTS
 TABLES |= CALENDAR_FACTS | MARKET_FACTS | BOOKKEEPING
+
+# The tables that grow with the rooms and whose rows change, each with the table to which small
+# batches append their changes.
+CHANGE_TABLES = {
+    name: f"{name}_changes"
+    for name in (
+        "listings",
+        "listing_details",
+        "hosts",
+        "price_quotes",
+        "review_guests",
+        "calendars",
+        "calendar_observations",
+        "daily_bitmaps",
+        "occupancy_flips",
+        "flip_ledger",
+        "night_history",
+        "streamed_rooms",
+        "streamed_calendars",
+    )
+}
+
+
+def _changes_to(table: Table) -> Table:
+    partitioning = table.partitioning and replace(table.partitioning, regroup=True)
+    ddl = f"{table.ddl}, is_removed boolean, revision bigint"
+    return Table(ddl, (*table.key, "revision"), partitioning)
+
+
+TABLES |= {changes: _changes_to(TABLES[name]) for name, changes in CHANGE_TABLES.items()}

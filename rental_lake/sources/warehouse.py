@@ -20,18 +20,22 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_lake.operators.merge import missing_rows
-from rental_lake.session import apply_defaults
+from rental_lake.operators.merge import changed_rows, missing_rows, with_changes
+from rental_lake.session import apply_defaults, run_together
 from rental_lake.sources.dataset import Dataset, Records, arrow_rows
 from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import scratch_folder
-from rental_lake.sources.tables import TABLES
+from rental_lake.sources.tables import CHANGE_TABLES, TABLES
 
 DEFAULT_ROOM_BUCKETS = 8
 
 # Stands in a table's folder list for its rows in the input dataset, if it has any.
 _INPUT = "<input>"
 
+# Partitions are rewritten once this share of their rows is due to change. Below it, appending the
+# changes saves more than applying them costs the readers.
+_REWRITE_SHARE = 0.2
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was working on it."""
@@ -40,7 +44,7 @@ class ConcurrentWriteError(RuntimeError):
 class Warehouse:
     """The tables under ``root``, by name.
 
-    Tables keyed by room are split into ``room_buckets`` folders, and a merge rewrites only the
+    Tables keyed by room are split into ``room_buckets`` folders, and a merge opens only the
     buckets it touches. The number is fixed by the first write to ``root``.
 
     Jobs that run at the same time, such as two streams, each need an object of their own.
@@ -70,29 +74,35 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), Dataset(spark, data_dir))
 
     def __contains__(self, name: str) -> bool:
-        return bool(_within(self._folders(name), None)) or self._has_input(name)
+        return any(self._written(name, None)) or self._has_input(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table, or some of its partitions, as it is now. Later writes do not affect it."""
-        folders = _within(self._folders(name), partitions)
         if not self._has_input(name):
-            return self._scan(name, folders)
+            return self.read_written(name, partitions)
+        folders = _within(self._folders(name), partitions)
         given = self.inputs[name].where(self._is_in(name, partitions))
         return given.unionByName(self._scan(name, folders)) if folders else given
 
     def read_since(self, name: str, first: date | int) -> DataFrame:
         """A table without its folders before the partition ``first``. Input rows all stay."""
         parse = date.fromisoformat if isinstance(first, date) else int
-        written = _within(self._folders(name), None)
-        rows = self._scan(name, [f for f in written if parse(f.rpartition("=")[2]) >= first])
+        stored = {_partition_of(f) for folders in self._written(name, None) for f in folders}
+        rows = self.read_written(name, [value for value in stored if parse(value) >= first])
         return self.inputs[name].unionByName(rows) if self._has_input(name) else rows
 
-    def read_written(self, name: str) -> DataFrame:
+    def read_written(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table without the rows that still lie in the input dataset."""
-        return self._scan(name, _within(self._folders(name), None))
+        folders, appended = self._written(name, partitions)
+        if not appended:
+            return self._scan(name, folders)
+        outdated = _within(folders, set(map(_partition_of, appended)))
+        changes = self._scan(CHANGE_TABLES[name], appended)
+        current = with_changes(self._scan(name, outdated), changes, TABLES[name].key)
+        return current.union(self._scan(name, sorted(set(folders) - set(outdated))))
 
     def partitions_of(self, name: str, rows: DataFrame) -> list[Any] | None:
         """The partitions of a table that ``rows`` fall in; None stands for the whole table."""
@@ -122,30 +132,59 @@ class Warehouse:
     ) -> None:
         """Make ``rows`` the whole table, or the whole content of the given partitions."""
         with self.atomic():
-            kept = []
-            if partitions is not None:
-                folders = self._folders(name)
-                kept = sorted(set(folders) - {_INPUT, *_within(folders, partitions)})
-                if self._has_input(name):
-                    others = self.inputs[name].where(~self._is_in(name, partitions))
-                    rows = _conform(name, rows).unionByName(others)
-            self._pending[name] = kept + self._write(name, rows)
+            if partitions is not None and self._has_input(name):
+                others = self.inputs[name].where(~self._is_in(name, partitions))
+                rows = _conform(name, rows).unionByName(others)
+            replaced = {name, CHANGE_TABLES.get(name, name)}
+            listed = {table: _outside(self._folders(table), partitions) for table in replaced}
+            listed[name] += self._write(name, rows)
+            self._pending.update(listed)
+
+    def revise(
+        self,
+        name: str,
+        groups: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        partitions: Collection[Any] | None,
+    ) -> None:
+        """Replace the rows of some ``groups``, such as rooms, by ``update(stored rows)``.
+
+        The groups must lie within ``partitions``, and ``update`` must pass other rows through.
+        A small batch appends only the rows that it changes, and readers apply them. The partitions
+        are rewritten once a fifth of their rows is due, so writing follows the batches in size.
+        """
+        with self.atomic():
+            stored = self.read(name, partitions)
+            revision = self._revision_to_append(name, groups, partitions)
+            if revision is None:
+                self.replace(name, update(stored), partitions)
+                return
+            before = _conform(name, stored.join(groups, groups.columns, "left_semi"))
+            changes = changed_rows(before, _conform(name, update(before)), TABLES[name].key)
+            self.append(CHANGE_TABLES[name], changes.withColumn("revision", F.lit(revision)))
+            # Listed again, so that a job that rewrites the table meanwhile is noticed.
+            self._pending[name] = self._folders(name)
 
     def merge(
         self, name: str, batch: DataFrame, combine: Callable[..., DataFrame], **options: Any
     ) -> None:
-        """Rewrite the partitions that ``batch`` touches as ``combine(stored, batch, key)``."""
+        """Replace the rows with the keys of ``batch`` by ``combine(stored, batch, key)``."""
+        key = TABLES[name].key
         with self.atomic():
             is_unsplit = self._folders(name) == [_INPUT]
-            partitions = None if is_unsplit else self.partitions_of(name, batch)
-            merged = combine(self.read(name, partitions), batch, TABLES[name].key, **options)
-            self.replace(name, merged, partitions)
+            self.revise(
+                name,
+                batch.select(*key),
+                lambda stored: combine(stored, batch, key, **options),
+                None if is_unsplit else self.partitions_of(name, batch),
+            )
 
     def compact(self, name: str) -> None:
-        """Rewrite what many appends have added to a table as a few files. Input rows stay put."""
+        """Rewrite a table's appended rows and changes as a few files. Input rows stay put."""
         with self.atomic():
             kept = [_INPUT] if _INPUT in self._folders(name) else []
-            self._pending[name] = kept + self._write(name, self.read_written(name))
+            self.replace(name, self.read_written(name))
+            self._pending[name] = kept + self._pending[name]
 
     def create_missing_tables(self) -> None:
         """List every declared table, empty or with its input rows, leaving existing ones alone."""
@@ -196,12 +235,35 @@ class Warehouse:
             self._room_buckets, self._published = version["room_buckets"], version["tables"]
             self._next_version += 1
 
-    def _folders(self, name: str) -> list[str]:
+    def _listing(self) -> dict[str, list[str]]:
         if self._pending is None:
             self._catch_up()
-        elif name in self._pending:
-            return self._pending[name]
-        return self._published.get(name, [_INPUT])
+        return self._published | (self._pending or {})
+
+    def _folders(self, name: str) -> list[str]:
+        return self._listing().get(name, [_INPUT])
+
+    def _written(self, name: str, partitions: Collection[Any] | None) -> list[list[str]]:
+        """The folders of a table and those of its appended changes, from the same version."""
+        listing = self._listing()
+        return [_within(listing.get(n, []), partitions) for n in (name, CHANGE_TABLES.get(name))]
+
+    def _revision_to_append(
+        self, name: str, groups: DataFrame, partitions: Collection[Any] | None
+    ) -> int | None:
+        """The number for the groups' changes, or None if it is time to rewrite the partitions."""
+        folders, appended = self._written(name, partitions)
+        if name not in CHANGE_TABLES or not folders or _INPUT in self._folders(name):
+            return None
+        rows, changes = self._scan(name, folders), self._scan(CHANGE_TABLES[name], appended)
+        size, incoming, touched, (waiting, last) = run_together(
+            self.spark,
+            rows.count,
+            groups.count,
+            rows.join(groups, groups.columns, "left_semi").count,
+            changes.agg(F.count("*"), F.zeroifnull(F.max("revision"))).first,
+        )
+        return last + 1 if waiting + max(incoming, touched) < _REWRITE_SHARE * size else None
 
     def _has_input(self, name: str) -> bool:
         return _INPUT in self._folders(name) and name in self.inputs
@@ -256,12 +318,21 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _partition_of(folder: str) -> str:
+    """The value in a folder's name; empty if the table has no partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _within(folders: list[str], partitions: Collection[Any] | None) -> list[str]:
     written = [folder for folder in folders if folder != _INPUT]
     if partitions is None:
         return written
     wanted = {str(value) for value in partitions}
-    return [folder for folder in written if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in written if _partition_of(folder) in wanted]
+
+
+def _outside(folders: list[str], partitions: Collection[Any] | None) -> list[str]:
+    return sorted(set(folders) - {_INPUT, *_within(folders, partitions)})
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:

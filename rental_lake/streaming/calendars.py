@@ -1,6 +1,7 @@
 """Streams of calendar scrapes. A scrape may be split across batches, repeated or late."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ def maintain_forward_demand(
         before = stored.join(rooms, "room_id", "left_semi")
         newest = bitmaps.newest_per_room(before.drop("market_id").unionByName(packed))
         after = materialize(bitmaps.repack(newest).join(warehouse["listing_markets"], "room_id"))
-        calendars = replace_groups(stored, after, ["room_id"], rooms)
+        update = partial(replace_groups, incoming=after, keys=["room_id"], groups=rooms)
         demand = _adjusted(warehouse["forward_demand"], before, after)
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace("streamed_calendars", calendars, buckets),
+            lambda: warehouse.revise("streamed_calendars", rooms, update, buckets),
             lambda: warehouse.replace("forward_demand", demand),
         )
 
