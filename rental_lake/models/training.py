@@ -23,6 +23,9 @@ HOLDOUT_EVERY = 5
 # The length of the longest vector, so that every trait gets a coefficient.
 _ALL_TRAITS = 2**31 - 1
 _PRIOR_WEIGHT = 1e-6
+# The prior's only trait, which all cases share. One that it had alone would vary so little that
+# the solver, which scales each trait by its spread, could hardly take a step.
+_ANY_CASE = "any"
 _TRAINING_SCHEMA = "traits array<string>, label double, weight double"
 
 
@@ -56,11 +59,12 @@ def train_and_save(
     Equal cases are counted first, so the learner iterates over far fewer rows than there are.
     The ``prior_labels`` weigh next to nothing; they decide only if there is nothing to learn from.
     """
-    prior = [{"traits": ["prior"], "label": y, "weight": _PRIOR_WEIGHT} for y in prior_labels]
+    prior = [{"traits": [_ANY_CASE], "label": y, "weight": _PRIOR_WEIGHT} for y in prior_labels]
     training = (
         cases.where(~is_holdout() & F.col("label").isNotNull())
         .groupBy("traits", "label")
         .agg(F.count("*").cast("double").alias("weight"))
+        .withColumn("traits", F.array_append("traits", _ANY_CASE))
         .union(literal_rows(cases.sparkSession, prior, _TRAINING_SCHEMA))
     )
     vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)

@@ -15,6 +15,7 @@ from rental_lake.lake import Lake
 from rental_lake.metrics.amenities import amenity_cases
 from rental_lake.models import blocks, bookings, forecast, prices, queries, segments
 from rental_lake.sources.dataset import Dataset
+from rental_lake.sources.scratch import materialize
 from tests import samples
 from tests.samples import links, market, scrape, snapshot
 from tests.support import TODAY, at, data_dir, day, in_order, rows_of, tuples
@@ -31,6 +32,20 @@ def test_prices_of_held_out_rooms_beat_the_median(spark, tmp_path):
     assert reported["mean_log_error"] == pytest.approx(error)
 
 
+def test_the_price_model_reaches_the_direct_ridge_solution(spark, tmp_path):
+    cases = materialize(prices.price_cases(Lake.open(spark, data_dir("sf0.01"))))
+    prices.train_price_model(cases, str(tmp_path))
+    scored = prices.predict_prices(cases, str(tmp_path))
+    rows = scored.join(cases.select("room_id", "traits"), "room_id").toPandas()
+    rows = rows[~rows.is_holdout].dropna()
+    design = pd.get_dummies(rows.traits.explode()).groupby(level=0).sum().to_numpy(float)
+    design, label = design - design.mean(axis=0), np.log(rows.actual_price.to_numpy())
+    # Spark divides the penalty by the spread of the label.
+    penalty = 3 / label.std() * np.eye(design.shape[1])
+    direct = design @ np.linalg.solve(design.T @ design + penalty, design.T @ label) + label.mean()
+    assert np.abs(np.log(rows.predicted_price) - direct).mean() < 0.01
+
+
 def test_held_out_prices_move_no_prediction(spark, tmp_path):
     def predicted(name, snapshots):
         listings = [{"room_id": room, "bedrooms": room % 3 or None} for room in range(20)]
