@@ -3,7 +3,7 @@
 from collections import ChainMap
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from rental_lake.functions.dates import since
 from rental_lake.ingest.property_feeds import FEED_TABLES, current_records
 from rental_lake.occupancy import bitmaps, history
 from rental_lake.operators.ranking import first_per_key
-from rental_lake.session import run_together
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
@@ -57,18 +56,20 @@ class Lake:
         return self._opened[name]
 
     def with_feed_resolved(self) -> Self:
-        """Derive the calendar tables now, for a job whose actions would each scan the feed."""
-        missing = [name for name in ("calendars", "daily_bitmaps") if name not in self]
-        if not missing:
-            return self
-        packed = materialize(self._packed_feed("price", "currency"))
-        derived = {
-            "calendars": _current_calendars(packed),
-            "daily_bitmaps": bitmaps.repack(bitmaps.newest_per_day(packed)),
-        }
-        steps = [partial(materialize, derived[name]) for name in missing]
-        resolved = dict(zip(missing, run_together(packed.sparkSession, *steps), strict=True))
-        return self._with(resolved)
+        """Derive the calendar tables now, for a job whose actions would each scan the feed.
+
+        The history is packed without prices. It names each room's newest scrape, which alone is
+        then read with them.
+        """
+        resolved, calendars = {}, self.calendars
+        if "daily_bitmaps" not in self:
+            daily = resolved["daily_bitmaps"] = materialize(self.daily_bitmaps)
+            newest = daily.groupBy("room_id").agg(F.max("scraped_at").alias("scraped_at"))
+            priced = self._packed_feed("price", "currency")
+            calendars = bitmaps.unpack(priced.join(newest, newest.columns, "left_semi"))
+        if "calendars" not in self:
+            resolved["calendars"] = materialize(calendars.select(*CALENDAR_COLUMNS))
+        return self._with(resolved) if resolved else self
 
     def for_rooms(self, rooms: DataFrame) -> Self:
         """The same tables, but with calendar views that cover only these rooms."""
@@ -167,7 +168,8 @@ class Lake:
         """Every night of each room's newest scrape."""
         if "calendars" in self:
             return self._stored("calendars").select(*CALENDAR_COLUMNS)
-        return _current_calendars(self._packed_feed("price", "currency"))
+        newest = bitmaps.newest_per_room(self._packed_feed("price", "currency"))
+        return bitmaps.unpack(newest).select(*CALENDAR_COLUMNS)
 
     @cached_property
     def availability(self) -> DataFrame:
@@ -194,6 +196,15 @@ class Lake:
             return nights.select("room_id", "night", "first_open_on", "became_unavailable_on")
         return history.offered_nights(self.daily_bitmaps)
 
+    def offered_since(self, first_night: date) -> DataFrame:
+        """``offered_nights`` from this one on. Earlier blocks are neither sorted nor unpacked."""
+        if "night_history" in self:
+            nights = self.since(first_night).offered_nights
+        else:
+            is_recent = F.col("block") >= bitmaps.block_number(first_night)
+            nights = history.offered_nights(self.daily_bitmaps.where(is_recent))
+        return nights.where(F.col("night") >= F.lit(first_night))
+
     def property_records(self, feed: str) -> DataFrame:
         """The valid, corrected records of one outside feed."""
         if FEED_TABLES[feed] in self:
@@ -220,9 +231,5 @@ class Lake:
         return rows if self._rooms is None else rows.join(self._rooms, "room_id", "left_semi")
 
 
-def _current_calendars(packed: DataFrame) -> DataFrame:
-    return bitmaps.unpack(bitmaps.newest_per_room(packed)).select(*CALENDAR_COLUMNS)
-
-
 def _newest_per_room(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, ["room_id"], [F.desc("as_of"), "market_id"])

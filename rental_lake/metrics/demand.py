@@ -20,10 +20,7 @@ def offered_rooms(lake: Lake, first_night: date | None = None) -> DataFrame:
     ``offered_by`` is the first day by whose end the night was past and had been seen open, and
     ``booked_by`` the same for being seen booked; it is null for rooms that were not.
     """
-    if first_night:
-        nights = lake.since(first_night).offered_nights.where(F.col("night") >= F.lit(first_night))
-    else:
-        nights = lake.offered_nights
+    nights = lake.offered_since(first_night) if first_night else lake.offered_nights
     settled = [
         F.greatest("first_open_on", "night").alias("offered_by"),
         F.when(is_booked(), F.greatest("became_unavailable_on", "night")).alias("booked_by"),

@@ -43,6 +43,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "calendar": listings.listing_calendar,
     "nights": listings.listing_nights,
     "performance": performance.listing_performance,
+    "hosts": hosts.host_summaries,
     "host": listings.host_portfolio,
     "host-listings": listings.host_listings,
     "cohost-networks": hosts.cohost_networks,

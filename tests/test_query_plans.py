@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rental_lake.geo import proximity
 from rental_lake.ingest import queries as ingest
 from rental_lake.lake import Lake
-from rental_lake.metrics import demand, headline, rates, supply
+from rental_lake.metrics import demand, headline, hosts, rates, supply
 from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import TODAY, at, data_dir, day, table
+from tests.support import TODAY, at, data_dir, day, table, tuples
 
 
 @pytest.fixture
@@ -76,6 +76,21 @@ def test_periods_and_lookups_reach_the_files(plan_of, lake):
     assert one_room and all("EqualTo(room_id,7)" in scan for scan in one_room)
 
 
+def test_old_blocks_are_dropped_before_their_days_are_sorted(plan_of, lake):
+    steps = re.findall(r"Window \[bit_or|\(block#\d+ >= ", plan_of(lake.offered_since(day(-9))))
+    assert steps[0].startswith("Window") and steps[-1].startswith("(block")
+
+
+def test_resolving_the_feed_ahead_changes_no_calendar(lake):
+    assert tuples(lake.with_feed_resolved().calendars) == tuples(lake.calendars)
+
+
+def test_host_summaries_gather_no_rooms(plan_of, lake):
+    summaries = hosts.host_summaries(lake)
+    assert "collect_list" not in plan_of(summaries)
+    assert tuples(summaries) == tuples(hosts.host_portfolios(lake).drop("room_ids"))
+
+
 def test_queues_are_cut_before_the_shuffle(plan_of, lake):
     plan = plan_of(refresh_targets(lake))
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 3

@@ -9,6 +9,7 @@ import pytest
 from rental_lake.ingest import reviews
 from rental_lake.lake import Lake
 from rental_lake.metrics import demand, investment, listings, segments, supply
+from rental_lake.monitoring.quality import scrape_coverage
 from rental_lake.occupancy import bookings, history
 from tests import samples
 from tests.samples import scrape, snapshot
@@ -78,6 +79,18 @@ def test_competitors_and_cohorts(lake):
     assert cohorts == [("2026-05", 0, 1), ("2026-05", 1, 0.5), ("2026-06", 0, 1)]
 
 
+def test_feed_coverage_counts_a_repeat_once_and_a_full_day_as_on_time(spark):
+    repeated = scrape(1, at(-2, 6), 0, "oox", 90.0) * 2
+    on_time = [row | {"received_at": at(-1, 18)} for row in scrape(1, at(-2, 18), 0, "oo", 0.0)]
+    late = [row | {"received_at": at(-1, 13)} for row in scrape(2, at(-2), 0, "o" * 70)]
+    elsewhere = [row | {"market_id": "hill"} for row in scrape(2, at(-1), 0, "x", 50.0)]
+    given = samples.inputs(spark, calendar_scrapes=repeated + on_time + late + elsewhere)
+    assert tuples(scrape_coverage(Lake(given))) == [
+        ("bay", day(-2), 78, 75, 2, 3, 70, 72),
+        ("hill", day(-1), 1, 1, 1, 1, 0, 0),
+    ]
+
+
 def test_a_review_that_is_fetched_again_counts_once_with_its_newest_rating(spark):
     def page(fetch_id, **ratings):
         listed = [{"id": name, "rating": rating} for name, rating in ratings.items()]
