@@ -6,6 +6,7 @@ language of the centroid with the highest cosine, and is rejected if it is much
 that language's own texts of the same length are.
 """
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -30,6 +31,8 @@ _END_OF_LETTERS = 0x40000
 _MAX_CENTROIDS = 1024
 _CLUSTERING_PASSES = 8
 _MIN_TEXTS_PER_BAND = 5
+# A key, checksum or serial number, from its first digit on.
+_CODE = re.compile(r"[0-9][0-9A-Za-z]*")
 
 _PREDICTION = "lang_pred string, score double, rejected boolean, centroid int, letters bigint"
 _PREDICTION_ARROW = pa.struct(
@@ -54,8 +57,13 @@ def _folding() -> np.ndarray:
 
 
 def _letters(text: str) -> np.ndarray:
-    """A text's lower-case letters, with one 0 around each word; empty if it has no letter."""
-    if not any(map(str.isalpha, text)):
+    """A text's lower-case letters, with one 0 around each word; empty if it has no letter.
+
+    Letters within codes belong to no language, so they count only if the text has no others.
+    """
+    if any(map(str.isalpha, prose := _CODE.sub(" ", text))):
+        text = prose
+    elif not any(map(str.isalpha, text)):
         return np.empty(0, np.uint32)
     codes = _folding().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
     keep = np.ones(len(codes), bool)

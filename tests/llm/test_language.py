@@ -67,3 +67,13 @@ def test_held_out_sample_documents_are_recognised(spark):
     right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
     assert sum(right) >= 0.97 * len(right)
     assert sum(row["rejected"] for row in rows) <= 0.01 * len(rows)
+
+
+def test_a_checksum_does_not_move_a_short_text_from_its_language(spark):
+    sentence = "the weather is there"
+    model = fit_languages(frame(spark, LABELLED, [(sentence, "en")] * 5))
+    # The checksum is made up for the test.
+    checksum = "0cf1bbc7ab3b2ddebadc8bed1ed8cafe"
+    assert model.predict(f"{sentence} {checksum}") == model.predict(sentence)
+    language, _, rejected, *_ = model.predict(checksum)
+    assert (language, rejected) == ("en", True)
