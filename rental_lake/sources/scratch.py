@@ -34,6 +34,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that goes with the enclosing ``scratch_scope``, if any."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "step")
+    _steps_in_scope.get([]).append(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage by writing them to the shared folder.
 
@@ -41,9 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the planner's estimate would multiply with every pass of an iterative job.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), "step")
-    _steps_in_scope.get([]).append(folder)
-    path = f"{folder.path}/rows"
+    path = f"{step_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
