@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns that they were given. Every stage's result is written to the shared
-folder and read back, so that a lost executor never costs more than part of one stage.
+but the last return the columns that they were given. Every stage's result is written and read back,
+so that a lost executor, or a stop of the whole job, never costs more than one stage.
+
+As a script, this goes on to write the sequences as shuffled shards for a trainer.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +17,13 @@ from pyspark.sql import functions as F
 from rental_lake.llm.decontamination import find_benchmark_items
 from rental_lake.llm.jaccard import drop_near_duplicates
 from rental_lake.llm.language import fit_languages, identify_language
-from rental_lake.llm.packing import describe_pieces, pack_mixture
-from rental_lake.llm.runtime import stored_result
+from rental_lake.llm.packing import assemble_sequences, pack_mixture, with_checksums
 from rental_lake.llm.secret_scan import scan_secrets, starter_filter
+from rental_lake.llm.stages import StageResults
 from rental_lake.llm.tokens import DocumentTokenizer
+from rental_lake.llm.training_order import write_shards
+from rental_lake.session import build_session
+from rental_lake.sources.scratch import scratch_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -68,7 +74,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row in sequences of 2048 tokens that each hold the mixture of all sources."""
-    return describe_pieces(pack_mixture(docs, DocumentTokenizer(spark)))
+    return with_checksums(pack_mixture(docs, DocumentTokenizer(spark)))
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -80,9 +86,46 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. An empty table passes through as no rows."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and return the packed pieces with their ids.
+
+    The stages' results are kept in ``work_dir`` if there is one, and a later run on the same input
+    goes on from them. An empty table passes through as no rows.
+    """
+    return _run_stages(spark, sf_dir, work_dir or scratch_folder(spark, "pipeline"))[0]
+
+
+def write_training_set(
+    spark: SparkSession, sf_dir: str, work_dir: str, shards_dir: str, key: str
+) -> dict[str, int]:
+    """Run the stages, write shards in the order of ``key``, and return the rows after each stage.
+
+    Another epoch needs only another ``key`` and ``shards_dir``, and repeats no stage.
+    """
+    pieces, results = _run_stages(spark, sf_dir, work_dir)
+    write_shards(results.advance("sequences", partial(assemble_sequences, pieces)), shards_dir, key)
+    return results.rows
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> tuple[DataFrame, StageResults]:
+    documents, benchmark = f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"
+    results = StageResults(spark, work_dir, [documents, benchmark])
+    docs = spark.read.parquet(documents)
+    for name, stage in STAGES:
+        docs = results.advance(name, partial(stage, spark, docs, sf_dir))
+    return docs, results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--input", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--work-dir", required=True, help="shared folder for the stages' results")
+    parser.add_argument("--shards", required=True, help="new shared folder for the shards")
+    parser.add_argument("--key", default="epoch 0", help="any text; it decides the training order")
+    given = parser.parse_args(arguments)
+    rows = write_training_set(build_session(), given.input, given.work_dir, given.shards, given.key)
+    print(json.dumps(rows, indent=2))
+
+
+if __name__ == "__main__":
+    main()

@@ -139,12 +139,10 @@ def pack_mixture(
     )
 
 
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """The layout of a packing, with a checksum in place of each piece's ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
-    )
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a packing can be audited without reading its ids."""
+    in_document = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return pieces.select(*in_document, "sequence_id", "offset", "source", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rental_lake.llm.embedding_dedup import link_embeddings
 from rental_lake.llm.identifiers import KINDS
 from rental_lake.llm.jaccard import group_near_duplicates
 from rental_lake.llm.language import fit_languages, identify_language
-from rental_lake.llm.packing import describe_pieces, pack_mixture
+from rental_lake.llm.packing import pack_mixture, with_checksums
 from rental_lake.llm.sanitisation import sanitise
 from rental_lake.llm.secret_scan import scan_secrets, starter_filter
 from rental_lake.llm.tokens import DocumentTokenizer
@@ -22,7 +22,7 @@ from rental_lake.sources.scratch import scratch_folder
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences that all hold the corpus's mixture."""
     docs = _table(spark, data_dir, "documents")
-    return describe_pieces(pack_mixture(docs, DocumentTokenizer(spark)))
+    return with_checksums(pack_mixture(docs, DocumentTokenizer(spark))).drop("ids")
 
 
 def training_slots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rental_lake.llm.batches import to_batches
 from rental_lake.sources.files import Folder
-from rental_lake.sources.scratch import scratch_folder, scratch_scope
+from rental_lake.sources.scratch import scratch_folder, scratch_scope, step_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: set[str] = set()
@@ -59,9 +59,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write what ``build`` returns to the shared folder, and free the disk that its steps used."""
-    path = f"{scratch_folder(spark, 'result')}/rows"
+def stored_result(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str | None = None
+) -> DataFrame:
+    """Write what ``build`` returns, and free the disk that its steps used.
+
+    Without a ``path`` the result is itself a step, and goes when an enclosing result is written.
+    """
+    path = path or f"{step_folder(spark)}/rows"
     with scratch_scope(), releasing_shuffles(spark):
         rows = build()
         rows.write.parquet(path, compression="zstd")

@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
+from rental_lake.llm.training_order import Shards
 from rental_lake.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, with_clutter
 from tests.support import frame, rows_of, tuples
@@ -47,3 +50,24 @@ def test_empty_tables_pass_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_every_epoch_holds_the_ids_of_the_kept_documents(spark, tmp_path, ids_of):
+    rng = random.Random(2)
+    texts = [prose(rng, 400) for _ in range(20)]
+    rows = [(i, text, "no", f"site {i % 2}", len(text)) for i, text in enumerate(texts + texts[:3])]
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    write_benchmark(spark, tmp_path, [])
+    expected = Counter(token for text in texts for token in ids_of(text))
+    sequences = -(-expected.total() // 2048)
+    expected[0] += sequences * 2048 - expected.total()
+
+    orders = []
+    for key in ("first", "second"):
+        folders = str(tmp_path), f"{tmp_path}/work", f"{tmp_path}/{key}"
+        counts = corpus_pipeline.write_training_set(spark, *folders, key)
+        assert (counts["language_id"], counts["near_duplicates"]) == (23, 20)
+        orders.append(b"".join(ids for _, ids in Shards.open(folders[-1]).read()))
+        assert Counter(np.frombuffer(orders[-1], "<u4").tolist()) == expected
+    assert orders[0] != orders[1]
+    assert len(list(tmp_path.glob("work/*/*/_SUCCESS"))) == len(counts)
