@@ -14,5 +14,6 @@
 ======================  ===========================================================================
 
 An operator that adds columns keeps every input row and column, except that its own columns replace
-any of the same name. The others read only the columns that they name.
+any of the same name. The others read only the columns that they name. Bytes that are not UTF-8 stop
+no operator: wherever a text is decoded, they are read as the replacement character.
 """

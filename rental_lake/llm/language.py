@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_lake.llm.batches import slices, tally
-from rental_lake.llm.runtime import ship_library, text_or_empty, with_fields
+from rental_lake.llm.runtime import ship_library, text_or_empty, valid_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -131,7 +131,7 @@ def fit_languages(
     An empty table gives a model that knows no language.
     """
     ship_library(labelled.sparkSession)
-    rows = labelled.selectExpr("string(text) text", "string(lang) lang").dropna()
+    rows = labelled.select([valid_text(name).alias(name) for name in ("text", "lang")]).dropna()
     idf = _inverse_document_frequencies(rows)
     sample = _sample(rows, sample_per_language, _MAX_CENTROIDS // centroids_per_language)
     model = LanguageModel(idf, *_centroids(sample, idf, centroids_per_language))

@@ -89,8 +89,13 @@ def with_fields(rows: DataFrame, result: Column, fields: Sequence[str] = ()) ->
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    return F.coalesce(valid_text(name), F.lit(""))
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

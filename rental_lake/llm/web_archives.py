@@ -29,7 +29,7 @@ from rental_lake.llm.runtime import (
     publish_file,
     releasing_shuffles,
     spare_name,
-    text_or_empty,
+    valid_text,
 )
 from rental_lake.llm.zip_directory import GZIP, STORED, BadArchive, inflate, read_directory
 from rental_lake.sources.files import Folder
@@ -60,14 +60,14 @@ def write_packages(
 
     A null page is empty, and a null or empty URL is ``about:blank``. A null id is the smallest.
     Rows that tie for the largest id, as repeated rows can, are all responses. An empty table gives
-    no packages.
+    no packages. A payload keeps its bytes even if they are not UTF-8.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).children(""):
         raise FileExistsError(f"{folder} is not empty.")
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    payload = text_or_empty("html").cast("binary")
-    page = F.struct(F.expr("bigint(page_id) page_id"), F.expr("string(url) url"))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    page = F.struct(F.expr("bigint(page_id) page_id"), valid_text("url").alias("url"))
     rows = pages.select(page, payload, F.sha2(payload, 256)).toDF("page", "payload", "key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
