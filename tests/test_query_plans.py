@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rental_lake.geo import proximity
 from rental_lake.ingest import queries as ingest
 from rental_lake.lake import Lake
-from rental_lake.metrics import demand, headline, hosts, rates, supply
+from rental_lake.metrics import backfill, demand, headline, hosts, rates, supply
 from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
 from rental_lake.sources.warehouse import Warehouse
@@ -81,6 +81,13 @@ def test_old_blocks_are_dropped_before_their_days_are_sorted(plan_of, lake):
     assert steps[0].startswith("Window") and steps[-1].startswith("(block")
 
 
+def test_a_backfill_drops_replaced_calendars_before_the_shuffle(plan_of, lake):
+    stored = backfill.forward_history(lake.with_feed_resolved(), day(-9), day(-2))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(stored))
+    whole = backfill.forward_history(lake, day(-500), TODAY)
+    assert tuples(stored) == tuples(whole.where(F.col("as_of").between(day(-9), day(-2))))
+
+
 def test_resolving_the_feed_ahead_changes_no_calendar(lake):
     assert tuples(lake.with_feed_resolved().calendars) == tuples(lake.calendars)
 
