@@ -8,23 +8,24 @@ until all do. Text without such a conflict is never changed.
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain, groupby, islice, product
+from itertools import chain, groupby, islice, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rental_lake.llm.batches import sliced
 from rental_lake.llm.runtime import map_to_rows, text_or_empty
 
 _FORMATTED = (
-    "conv_id bigint, section bigint, part int, text string, "
+    "conv_id bigint, section bigint, part int, is_whole boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, n_escaped int"
 )
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+_DIGEST = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_escaped bigint"
 )
 
@@ -143,35 +144,41 @@ def format_conversations(
 
     The spans give, in code points, the texts of the ``trained_roles``; ``n_escaped`` counts the
     turns that needed escaping. A conversation whose turns are numbered below ``turns_per_row`` is
-    one row. A longer one is shared out over tasks, and is its rows' texts joined in the order of
-    ``section`` (null last) and ``part``.
+    one row, which ``is_whole``. A longer one is shared out over tasks, and is its rows' texts
+    joined in the order of ``section`` (null last) and ``part``.
 
     A null text or role is empty, and null ids form one conversation. Turns without a number come
     last, ties go by role and then text, and repeated rows are all kept. An empty table gives no
     rows.
     """
+    sectioned = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.floor(F.col("turn") / turns_per_row).alias("section"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
+    )
+    # A leading row without a text tells section 0 that its conversation has other sections.
+    notices = sectioned.where("NOT section <=> 0").selectExpr("conv_id", "0L section").distinct()
+    order = F.isnotnull("text"), F.asc_nulls_last("turn"), "role", "text"
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("bigint"),
-            F.floor(F.col("turn") / turns_per_row).alias("section"),
-            "turn",
-            text_or_empty("role").alias("role"),
-            text_or_empty("text").alias("text"),
-        )
+        sectioned.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", *order)
     )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
+        for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
             source = (Turn(row["role"], row["text"]) for row in rows)
-            part = 0
-            while held := list(islice(source, turns_per_row)):
+            first = next(source)
+            has_notice = first.text is None
+            parts = _parts(source if has_notice else chain([first], source), turns_per_row)
+            for part, (held, following) in enumerate(pairwise(chain(parts, [None]))):
                 text, n_escaped = template.round_trip(held)
                 parsed = template.parse(text)
                 spans = [(start, end) for turn, start, end in parsed if turn.role in trained_roles]
-                yield *key, part, text, spans, n_escaped
-                part += 1
+                is_whole = section == part == 0 and not has_notice and not following
+                yield conv_id, section, part, is_whole, text, spans, n_escaped
 
     return map_to_rows(ordered, render, _FORMATTED)
 
@@ -182,30 +189,51 @@ def digest_conversations(
     """Fingerprint each formatted conversation from its text and spans alone, to audit a data set.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the spans. A hash is sequential, so the rows
-    of a conversation stream through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the spans.
+
+    A row that ``is_whole`` is hashed where it lies, so its text is not shuffled. A hash is
+    sequential, so the rows of any other conversation stream through one task, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = n_escaped = 0
-            for row in rows:
-                for turn, _, _ in template.parse(row["text"]):
-                    of_turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in row["loss_spans"]:
-                    trained = template.unescape(row["text"][span["start"] : span["end"]])
-                    of_loss.update(trained.encode())
-                    loss_chars += len(trained)
-                chars += len(row["text"])
-                n_escaped += row["n_escaped"]
-            turns_sha256, loss_sha256 = of_turns.hexdigest(), of_loss.hexdigest()
-            yield conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, chars, n_escaped
-
-    order = ["conv_id", F.asc_nulls_last("section"), "part"]
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(order)
-    return map_to_rows(in_order, digest, _DIGESTS)
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in _rows(batches):
+            if row["is_whole"]:
+                row |= {"digest": _digest([row], template), "text": None, "loss_spans": None}
+            yield tuple(map(row.get, columns))
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (conv_id, digest), rows in groupby(_rows(batches), itemgetter("conv_id", "digest")):
+            yield conv_id, *(digest.values() if digest else _digest(rows, template))
+
+    ddl = f"{_FORMATTED}, digest struct<{_DIGEST}>"
+    columns = StructType.fromDDL(ddl).names
+    in_order = (
+        map_to_rows(formatted, digest_whole, ddl)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    )
+    return map_to_rows(in_order, digest_rest, f"conv_id bigint, {_DIGEST}")
+
+
+def _digest(rows: Iterable[dict], template: Template) -> tuple[int, str, int, str, int, int]:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = chars = n_escaped = 0
+    for row in rows:
+        for turn, _, _ in template.parse(row["text"]):
+            of_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        for span in row["loss_spans"]:
+            trained = template.unescape(row["text"][span["start"] : span["end"]])
+            of_loss.update(trained.encode())
+            loss_chars += len(trained)
+        chars += len(row["text"])
+        n_escaped += row["n_escaped"]
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, n_escaped
+
+
+def _parts(turns: Iterator[Turn], size: int) -> Iterator[list[Turn]]:
+    while held := list(islice(turns, size)):
+        yield held
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

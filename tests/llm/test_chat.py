@@ -69,6 +69,14 @@ def test_odd_rows_and_long_conversations_read_back(spark, many_tasks):
     assert formatted.where("conv_id = 5").count() == 15
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark, many_tasks):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 0, 0], 4: [0, None], 5: [-1, 0], None: [0, 7]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_conversations(frame(spark, TURNS, rows), turns_per_row=2)
+    assert tuples(formatted.where("is_whole"), "conv_id") == [(1,)]
+    assert tuples(digest_conversations(formatted), *DIGESTS) == expected_digests(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert digest_conversations(format_conversations(frame(spark, TURNS, []))).count() == 0
 
