@@ -33,6 +33,8 @@ _MATCHES_ARROW = pa.list_(
     pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words": pa.int32()})
 )
 
+_Hits = dict[int, list[int]]
+
 
 def words_of(text: str) -> list[str]:
     """The words of a text, regardless of case, punctuation, spacing and Unicode form."""
@@ -99,23 +101,31 @@ class PieceIndex:
 
     def search(self, texts: Ragged) -> list[list[tuple[int, int, int]]]:
         """For each text, the (item id, distance, item words) of all items found in it."""
-        rows = texts.rows()
-        found: list[list[tuple[int, int, int]]] = [[] for _ in rows]
-        for (row, item), starts in self._hits(texts).items():
+        return [list(self._verify(*each)) for each in zip(texts.rows(), self._hits(texts))]
+
+    def _verify(self, words: np.ndarray, hits: _Hits) -> Iterator[tuple[int, int, int]]:
+        """One item at a time, since a stock phrase may be a piece of thousands of them."""
+        pieces_of = defaultdict(list)
+        for piece, positions in hits.items():
+            for item, offset in self._pieces[piece]:
+                pieces_of[item].append((offset, positions))
+        for item, pieces in pieces_of.items():
             pattern, budget = self._patterns[item], self._budgets[item]
-            if len(pattern) < min(self._min_words, len(rows[row])):
+            if len(pattern) < min(self._min_words, len(words)):
                 continue
-            distance = min(
-                substring_distance(pattern, rows[row][start:end].tolist())
-                for start, end in _windows(starts, len(pattern), budget)
-            )
+            starts = {at - offset for offset, positions in pieces for at in positions}
+            distance = budget + 1
+            for start, end in _windows(starts, len(pattern), budget):
+                stretch = words[start:end].tolist()
+                # Each word of the item that the stretch lacks costs an edit.
+                if len(set(pattern).difference(stretch)) < distance:
+                    distance = min(distance, substring_distance(pattern, stretch))
             if distance <= budget:
-                found[row] += [(each, distance, len(pattern)) for each in self._item_ids[item]]
-        return found
+                yield from ((each, distance, len(pattern)) for each in self._item_ids[item])
 
-    def _hits(self, texts: Ragged) -> dict[tuple[int, int], set[int]]:
-        """For each text and item, where the exact hits of its pieces would have the item start."""
-        starts = defaultdict(set)
+    def _hits(self, texts: Ragged) -> list[_Hits]:
+        """For each text, the pieces that it holds unchanged, with their positions."""
+        hits: list[_Hits] = [{} for _ in texts.sizes]
         hashes = np.zeros(len(texts.values) + 1, np.uint64)
         for size in range(1, max(self._piece_sizes, default=0) + 1):
             hashes = (hashes[:-1] + texts.values[size - 1 :]) * np.uint64(_MULTIPLIER)
@@ -125,9 +135,9 @@ class PieceIndex:
             rows = np.searchsorted(texts.offsets, at, "right") - 1
             positions = at - texts.offsets[rows]
             for piece, row, position in zip(hashes[at].tolist(), rows.tolist(), positions.tolist()):
-                for item, start in self._pieces.get(piece, ()):
-                    starts[row, item].add(position - start)
-        return starts
+                if piece in self._pieces:
+                    hits[row].setdefault(piece, []).append(position)
+        return hits
 
 
 def _hash(words: Iterable[int]) -> int:

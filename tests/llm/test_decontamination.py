@@ -48,6 +48,15 @@ def test_pieces_miss_nothing_that_comparing_all_pairs_finds():
     assert 40 < sum(map(bool, found)) < 95
 
 
+def test_a_phrase_that_all_items_share_finds_only_the_item_that_follows_it():
+    rng, phrase = random.Random(3), "which of the following statements is true"
+    items = [f"{phrase} {prose(rng, 23)}" for _ in range(300)]
+    stock = " ".join(f"{phrase} {prose(rng, 60)}" for _ in range(20))
+    texts = [stock, f"{stock} {edited(rng, items[7], 3)} {stock} {items[7]}"]
+    index = PieceIndex(enumerate(items), 0.2, 5)
+    assert index.search(index.encoder()(pa.array(texts))) == [[], [(7, 0, 30)]]
+
+
 def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark, many_tasks):
     question = "Which river runs through the old town of the made-up island?"
     items = [(1, question), (1, question), (2, question), (None, question), (3, None), (4, "?!")]
