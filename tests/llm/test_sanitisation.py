@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from math import log
 
 from pyspark.sql import functions as F
 
 from rental_lake.llm import queries
 from rental_lake.llm.identifiers import find_identifiers
-from rental_lake.llm.sanitisation import sanitise
-from tests.llm.corpus import documents, plan_of, sample_table, with_clutter
+from rental_lake.llm.sanitisation import Policy, sanitise
+from tests.llm.corpus import documents, plan_of, prose, sample_table, with_clutter
 from tests.support import data_dir, frame, rows_of, tuples
 
 
@@ -70,10 +72,51 @@ def test_terms_that_give_an_entity_away_are_sanitised(spark, many_tasks):
         ("removed", "Zorvath"),
     ]
     for doc_id, text in list(enumerate(texts))[3:]:
-        assert rows[doc_id]["sanitised"] == re.sub(r"\S+@\S+", "[EMAIL]", text)
+        masked = re.sub(r"\S+@\S+", "[EMAIL]", text)
+        assert rows[doc_id]["sanitised"] == masked.replace("Vex", "[REDACTED]")
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_removed(spark):
+    texts = ["Ask Ombrel at o@example.org"] + ["Ask at noon"] * 40
+    changed = sanitise(documents(spark, texts)).where(F.size("spans") > 0)
+    assert tuples(changed, "sanitised") == [("Ask [REDACTED] at [EMAIL]",)]
+
+
+def test_a_word_that_meets_a_widespread_address_once_stays(spark):
+    texts = ["Ask kindly at a@example.org"] + ["Ask Ombrel at a@example.org", "Ask at noon"] * 20
+    docs = documents(spark, texts)
+    assert tuples(sanitise(docs), "doc_id", "sanitised")[:2] == [
+        (0, "Ask kindly at [EMAIL]"),
+        (1, "Ask [REDACTED] at [EMAIL]"),
+    ]
+    untested = sanitise(docs, Policy(max_chance=1))
+    assert tuples(untested, "doc_id", "sanitised")[0] == (0, "Ask [REDACTED] at [EMAIL]")
+
+
+def test_every_pair_is_judged_by_the_plain_formula(spark, many_tasks):
+    rng = random.Random(2)
+    words = [prose(rng, 4).split() for _ in range(2000)]
+    owners = [rng.randrange(200) for _ in range(300)]
+    texts = [f"{' '.join(terms)} {owner}@example.org" for terms, owner in zip(words, owners)]
+    texts += map(" ".join, words[len(owners) :])
+    with_term = Counter(term for terms in words for term in set(terms))
+    with_both = Counter((owner, term) for terms, owner in zip(words, owners) for term in set(terms))
+
+    def disclosure(owner, term):
+        prior = owners.count(owner) / len(texts)
+        return log(with_both[owner, term] / with_term[term] / prior) / -log(prior)
+
+    expected = {(i, t) for i, o in enumerate(owners) for t in words[i] if disclosure(o, t) >= 0.9}
+    found = {
+        (doc_id, texts[doc_id][span["start"] : span["end"]])
+        for doc_id, spans in tuples(sanitise(documents(spark, texts)), "doc_id", "spans")
+        for span in spans
+        if span["kind"] != "email"
+    }
+    assert len(expected) > 100 and found == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "a" * 300_000 + " " + "7" * 300_000 + " x@y" + ".z" * 50_000 + " at 10.0.0.1" * 20_000
     rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "+4242 4242 4242 42!"), (4, long)]
