@@ -34,7 +34,7 @@ class Schedule:
     wait until only they are left.
     """
 
-    def __init__(self, totals: Sequence[int], weights: Sequence[float], window: int):
+    def __init__(self, totals: Sequence[int], weights: Sequence[float], window: float):
         self._totals = np.array(totals, np.int64)
         first_round, credit, phases = 0, np.zeros_like(self._totals), []
         while (owed := np.maximum(self._totals * _UNIT - credit, 0)).any():
@@ -81,6 +81,45 @@ class Schedule:
         return doc[is_run], (output + start - turn)[is_run], size[is_run]
 
 
+class PooledSchedule:
+    """Gives each of any number of queues its share of all tokens, in rounds of ``window`` tokens.
+
+    A ``Schedule`` grows with the square of its queues. So more than ``width`` are dealt into that
+    many pools, and each pool's tokens are shared out again by a schedule of its own.
+    """
+
+    def __init__(self, totals: np.ndarray, window: float, width: int):
+        self._totals, self._width = totals, max(width, 2)
+        self._per_pool = -(-len(totals) // self._width)
+        pooled = np.add.reduceat(totals, np.arange(0, len(totals), self._per_pool))
+        self._windows = pooled / pooled.sum() * window
+        self._outer = Schedule(pooled, pooled, window)
+        self._inner: dict[int, PooledSchedule] = {}
+
+    def runs(
+        self, queues: np.ndarray, positions: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``Schedule.runs``: documents are cut within their pool, and then between pools."""
+        if self._per_pool == 1:
+            return self._outer.runs(queues, positions, sizes)
+        pools, members = np.divmod(queues, self._per_pool)
+        parts = []
+        for pool in np.unique(pools).tolist():
+            at = np.flatnonzero(pools == pool)
+            doc, position, size = self._within(pool).runs(members[at], positions[at], sizes[at])
+            parts.append(np.stack([at[doc], position, size]))
+        in_pools = np.hstack(parts)
+        doc, position, size = in_pools[:, np.argsort(in_pools[0], kind="stable")]
+        run, output, size = self._outer.runs(pools[doc], position, size)
+        return doc[run], output, size
+
+    def _within(self, pool: int) -> "PooledSchedule":
+        if pool not in self._inner:
+            totals = self._totals[pool * self._per_pool :][: self._per_pool]
+            self._inner[pool] = PooledSchedule(totals, self._windows[pool], self._width)
+        return self._inner[pool]
+
+
 def pack_mixture(
     docs: DataFrame,
     tokenizer: DocumentTokenizer,
@@ -99,7 +138,8 @@ def pack_mixture(
     Every ``window`` sequences hold the sources in proportion to ``weights``, to within a token per
     queue, for as long as each source lasts. A wider window leaves documents in longer pieces.
     Sources that ``weights`` does not name come last. By default each source has its share of the
-    corpus, so that all end together, and those after the ``max_queues`` largest share one queue.
+    corpus, so that all end together. More than ``max_queues`` sources are served in nested
+    round-robins of that width, and each level may shift a few tokens to a neighbouring window.
 
     A queue's order is a hash of ``seed``, id and text, so the result does not depend on how the
     input is split. A null text is empty, a null source is a source, and a null id stays null.
@@ -117,22 +157,28 @@ def pack_mixture(
     )
     tokenized = stored_result(spark, lambda: _tokenize(rows, tokenizer))
 
-    sources = list(weights) if weights else _largest_sources(tokenized, max_queues)
-    queue = _queue_of(sources)
-    tokens = dict(tokenized.groupBy(queue).agg(F.sum("tokens")).collect())
-    totals = [tokens.get(number, 0) for number in range(len(sources) + 1)]
-    schedule = Schedule(totals, [*weights.values(), 0] if weights else totals, window * length)
+    sources = list(weights) if weights else _largest_sources(tokenized, max_queues + 1)
+    if weights or len(sources) <= max_queues:
+        queued = tokenized.withColumn("queue", _queue_of(sources))
+        tokens = dict(queued.groupBy("queue").agg(F.sum("tokens")).collect())
+        totals = [tokens.get(number, 0) for number in range(len(sources) + 1)]
+        schedule = Schedule(totals, [*weights.values(), 0] if weights else totals, window * length)
+    else:
+        queues = stored_result(spark, lambda: _numbered_sources(tokenized))
+        numbers = queues.select(F.col("source").alias("name"), "queue")
+        queued = tokenized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        totals = queues.orderBy("queue").select("tokens").toArrow()["tokens"].to_numpy()
+        schedule = PooledSchedule(totals, window * length, max_queues)
 
     # One marker row tells each bucket how many tokens of a queue lie in the buckets before it.
     so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("bucket"))
     markers = (
-        tokenized.groupBy("bucket", queue.alias("queue"))
+        queued.groupBy("bucket", "queue")
         .agg(F.sum("tokens").alias("tokens"))
         .select("bucket", "queue", (so_far - F.col("tokens")).alias("ahead"))
     )
     return (
-        tokenized.withColumn("queue", queue)
-        .unionByName(markers, allowMissingColumns=True)
+        queued.unionByName(markers, allowMissingColumns=True)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "queue", F.asc_nulls_first("rank"), "doc_id", "source")
         .mapInArrow(lambda batches: _place(batches, tokenizer, schedule, length), _PIECES)
@@ -177,6 +223,13 @@ def _largest_sources(tokenized: DataFrame, limit: int) -> list[str | None]:
     return [row.source for row in totals.orderBy(F.desc("tokens"), "source").take(limit)]
 
 
+def _numbered_sources(tokenized: DataFrame) -> DataFrame:
+    """Each source's ``tokens`` and ``queue``, counted from 0 for the largest."""
+    totals = tokenized.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    place = F.row_number().over(Window.orderBy(F.desc("tokens"), "source"))
+    return totals.withColumn("queue", place - 1)
+
+
 def _queue_of(sources: Sequence[str | None]) -> Column:
     """A row's place in ``sources``; all other sources get the next number."""
     queue = F.when(F.lit(False), 0)
@@ -186,7 +239,10 @@ def _queue_of(sources: Sequence[str | None]) -> Column:
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, schedule: Schedule, length: int
+    batches: Iterator[pa.RecordBatch],
+    tokenizer: DocumentTokenizer,
+    schedule: Schedule | PooledSchedule,
+    length: int,
 ) -> Iterator[pa.RecordBatch]:
     position = 0
     for batch in sliced(batches, "ids"):
