@@ -4,6 +4,9 @@
 ``language``            Language identification by nearest centroids, with rejection
 ``jaccard``             Near-duplicate texts, by an exact Jaccard join on word shingles
 ``embedding_dedup``     Near-duplicate vectors, by cross-polytope hashing
+``line_dedup``          Lines that earlier documents have, as a keep bitmap per document
+``collocations``        Cohesive phrases, by level-wise joins of sorted occurrences
+``hard_negatives``      Retrieval triples, from Hilbert-ordered blocks with zone maps
 ``decontamination``     Benchmark items inside documents, up to an edit budget
 ``sanitisation``        Personal identifiers, and the terms that would give them away
 ``secret_scan``         Credentials, with false alarms removed by a random forest

@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rental_lake.llm.collocations import mine_collocations
 from rental_lake.llm.decontamination import find_benchmark_items
 from rental_lake.llm.embedding_dedup import link_embeddings
 from rental_lake.llm.identifiers import KINDS
 from rental_lake.llm.jaccard import group_near_duplicates
 from rental_lake.llm.language import fit_languages, identify_language
+from rental_lake.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from rental_lake.llm.packing import pack_mixture, with_checksums
 from rental_lake.llm.sanitisation import sanitise
 from rental_lake.llm.secret_scan import scan_secrets, starter_filter
@@ -112,6 +114,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def cohesive_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those that occur at least 100 times."""
+    return mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines an earlier one has, and a digest of those that stay."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return apply_bitmaps(docs, keep_bitmaps(docs)).select("doc_id", "n_lines", "n_dropped", digest)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
