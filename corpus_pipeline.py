@@ -8,6 +8,7 @@ As a script, this goes on to write the sequences as shuffled shards for a traine
 """
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from functools import partial, wraps
 
