@@ -55,10 +55,11 @@ def first_in_page(html: Column, pattern: str) -> Column:
 
 
 def ascii_json(value: Column) -> Column:
-    """Any nested value as JSON in the style of ``ascii_json_array``, with its nulls."""
+    """Any nested value as JSON in the style of ``ascii_json_array``, with nulls, in decimals."""
     options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
     up_to_separator = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:])'
-    spaced = F.regexp_replace(F.to_json(value, options), up_to_separator, "$1 ")
+    text = _without_exponents(F.to_json(value, options))
+    spaced = F.regexp_replace(text, up_to_separator, "$1 ")
     parts = F.regexp_extract_all(spaced, F.lit(r"\\u.{4}|(?:[^\\]++|\\[^u])++"), 0)
     cased = F.transform(parts, lambda p: F.when(p.startswith("\\u"), F.lower(p)).otherwise(p))
     return F.replace(F.array_join(cased, ""), F.lit("\x7f"), F.lit("\\u007f"))
@@ -82,3 +83,21 @@ def ascii_json_array(texts: Column) -> Column:
         return F.concat(F.lit('"'), body.otherwise(text), F.lit('"'))
 
     return F.concat(F.lit("["), F.array_join(F.transform(texts, quoted), ", "), F.lit("]"))
+
+
+def _without_exponents(json_text: Column) -> Column:
+    """Spark writes doubles below 0.001 and from ten million up like ``5.0E-4``."""
+    scientific = r"\d\.\d++E-?\d++"
+
+    def plain(number: Column) -> Column:
+        exponent = F.substring_index(number, "E", -1).cast("int")
+        digits = F.regexp_replace(number, r"\.|0*E.*", "")
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+        return F.when(exponent < 0, small).otherwise(F.overlay(padded, F.lit("."), exponent + 2, 0))
+
+    other = rf'(?:"(?:[^"\\]++|\\.)*+"|(?!{scientific})[^"])++'
+    parts = F.regexp_extract_all(json_text, F.lit(f"{scientific}|{other}"), 0)
+    number = rf"\A{scientific}"
+    rewritten = F.transform(parts, lambda p: F.when(p.rlike(number), plain(p)).otherwise(p))
+    return F.array_join(rewritten, "")

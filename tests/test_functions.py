@@ -154,6 +154,13 @@ def test_script_is_found_by_its_exact_id(check):
     )
 
 
+def test_json_texts_hold_doubles_without_exponents(apply):
+    written = "-0.0005 0.00000125 0.001 5.0 10000000.0 12345678.9 120000000000.0".split()
+    rows = [{"text": '1.0E-4 \\" 2.0E9', "number": float(number)} for number in written]
+    expected = [f'{{"text": {json.dumps(rows[0]["text"])}, "number": {n}}}' for n in written]
+    assert apply(documents.ascii_json, rows, "struct<text: string, number: double>") == expected
+
+
 def test_ascii_json_matches_the_standard_library(apply):
     lists = [[], [""], ["A", "B"], ['q"\\/', "é₹😀", "\n\t\b\f\r\x01\x7f", '", "']]
     assert apply(documents.ascii_json_array, lists, "array<string>") == list(map(json.dumps, lists))
