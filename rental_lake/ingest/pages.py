@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rental_lake.functions.arrays import concatenated, evaluated_once, last_element, or_empty
 from rental_lake.functions.text import first_match, non_empty, whole_number
-from rental_lake.ingest.responses import PAGE_STATE, ROOTS, is_usable, parse_responses
+from rental_lake.ingest.responses import (
+    PAGE_STATE,
+    ROOTS,
+    is_usable,
+    parse_deliveries,
+    parse_responses,
+)
 from rental_lake.operators.ranking import first_per_key
 
 # The ratings of a page: column name and member name.
@@ -143,6 +149,12 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_details(fetches: DataFrame) -> DataFrame:
+    """The ``DETAIL_COLUMNS`` of each usable page, once. Its nested sections are never shuffled."""
+    pages = listing_pages(parse_deliveries(fetches, "details", _MEMBERS))
+    return pages.select(*DETAIL_COLUMNS).distinct()
+
+
 def pages_without_facts(responses: DataFrame) -> DataFrame:
     """The usable responses that ``listing_pages`` leaves out, with the reason."""
     lacking = responses.where(is_usable() & F.col("facts").isNull())

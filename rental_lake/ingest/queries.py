@@ -70,7 +70,7 @@ def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, type, ratings, host, description and counts of every listing page."""
-    return _pages(spark, data_dir).select(*pages.DETAIL_COLUMNS)
+    return pages.page_details(_fetches(spark, data_dir))
 
 
 def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,17 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 def check_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch of any kind once, with its ``verdict``: 'ok', or the first thing wrong with it."""
-    return _parse(fetches, ROOTS, {}).drop("json_text", "is_valid")
+    return distinct_fetches(_parse(fetches, ROOTS, {})).drop("json_text", "is_valid")
 
 
 def parse_responses(fetches: DataFrame, kind: str, members: Members) -> DataFrame:
     """Each fetch of one kind once, with its ``verdict`` and a typed column for each member."""
+    # Repeats go last, so that a body is shuffled only if the caller goes on to use it.
+    return distinct_fetches(parse_deliveries(fetches, kind, members))
+
+
+def parse_deliveries(fetches: DataFrame, kind: str, members: Members) -> DataFrame:
+    """Like ``parse_responses`` with the repeats left in, for a caller that shrinks rows first."""
     return _parse(fetches.where(F.col("kind") == kind), {kind: ROOTS[kind]}, members)
 
 
@@ -102,8 +108,7 @@ def _parse(fetches: DataFrame, roots: Mapping[str, str], members: Members) -> Da
     typed = {name: json_member(document, *member) for name, member in members.items()}
     if members and "details" in roots:
         typed["language"] = first_in_page(body, '"language":"([^"]*)"')
-    # Repeats go last, so that a body is shuffled only if the caller goes on to use it.
-    return distinct_fetches(
+    return (
         fetches.withColumn("json_text", json_text)
         .withColumn("_document", evaluated_once(parse_marked_json(F.col("json_text"))))
         .withColumns({"is_valid": is_valid_json(document), "verdict": verdict, **typed})
