@@ -11,7 +11,7 @@
 ``sanitisation``        Personal identifiers, and the terms that would give them away
 ``secret_scan``         Credentials, with false alarms removed by a random forest
 ``chat``                Conversations rendered so that they parse back exactly
-``packing``             Token sequences that each hold the target mixture of sources
+``packing``             Token sequences whose windows each hold the target mixture of sources
 ``training_order``      Shuffled binary shards for sequential, resumable reading
 ``web_archives``        WARC records in ZIP packages, read by byte range
 ======================  ===========================================================================

@@ -1,151 +1,62 @@
-"""Packing documents into token sequences that each hold the target mixture of sources.
+"""Packing documents into token sequences whose windows each hold the target mixture of sources.
 
 Each source is a queue of tokens, served by deficit round-robin (Shreedhar and Varghese, 1996). In
 every round a queue earns its share of a window, gives up as many whole tokens as it has earned, and
-carries the rest as its deficit. Documents may be cut anywhere, so the deficits at any round follow
-from the queues' lengths alone. Every task can therefore take up the schedule at its own documents,
-and the outcome is that of one scheduler working through the whole corpus.
+carries the rest as its deficit. Documents may be cut anywhere, so a queue's deficit at any round
+follows from its share alone. Its turns are therefore worked out where its documents lie, and one
+running sum over all turns places them. The outcome is that of one scheduler working through the
+whole corpus, yet no task and no driver ever holds all sources.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_lake.llm.batches import Ragged, sliced, spread
 from rental_lake.llm.runtime import ship_library, stored_result
 from rental_lake.llm.tokens import DocumentTokenizer
+from rental_lake.sources.dataset import literal_rows
+from rental_lake.sources.scratch import materialize
 
 # Credit is counted in 65,536ths of a token, so that all tasks round alike.
 _UNIT = 1 << 16
 _BUCKETS_PER_PARTITION = 16
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids binary"
+    "sequence_id bigint, offset bigint, round bigint, ids binary"
 )
 
 
-class Schedule:
-    """Deficit round-robin over queues of known lengths, in rounds of ``window`` tokens.
-
-    When a queue runs dry, a new phase shares the window among the others. Queues without weight
-    wait until only they are left.
-    """
-
-    def __init__(self, totals: Sequence[int], weights: Sequence[float], window: float):
-        self._totals = np.array(totals, np.int64)
-        first_round, credit, phases = 0, np.zeros_like(self._totals), []
-        while (owed := np.maximum(self._totals * _UNIT - credit, 0)).any():
-            shares = np.where(owed > 0, weights, 0.0)
-            shares = shares if shares.any() else owed
-            quanta = np.ceil(shares / shares.sum() * window * _UNIT).astype(np.int64)
-            phases.append((first_round, credit, quanta))
-            rounds = (-(-owed[quanta > 0] // quanta[quanta > 0])).min()
-            first_round, credit = first_round + rounds, credit + rounds * quanta
-        self._first_rounds, self._credits, self._quanta = (
-            np.array([phase[part] for phase in phases]) for part in range(3)
-        )
-
-    def served(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """How many tokens a queue has given up after so many rounds."""
-        phase = np.searchsorted(self._first_rounds, rounds, "right") - 1
-        earned = (rounds - self._first_rounds[phase]) * self._quanta[phase, queue]
-        return np.minimum((self._credits[phase, queue] + earned) // _UNIT, self._totals[queue])
-
-    def round_of(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """The round in which the token at this position of a queue leaves it."""
-        needed = (position + 1) * _UNIT
-        phase = sum(credit[queue] < needed for credit in self._credits) - 1
-        missing = needed - self._credits[phase, queue]
-        return self._first_rounds[phase] + (missing - 1) // self._quanta[phase, queue]
-
-    def runs(
-        self, queues: np.ndarray, positions: np.ndarray, sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut queued documents where turns end: each run's document, output position and size."""
-        first = self.round_of(queues, positions)
-        spanned = self.round_of(queues, positions + sizes - 1) - first + 1
-        doc, step = spread(np.minimum(spanned, sizes))
-        queue, position, rounds = queues[doc], positions[doc], first[doc] + step
-        # A queue that earns under a token a round skips most rounds, so go by its tokens instead.
-        slow = (spanned > sizes)[doc]
-        rounds[slow] = self.round_of(queue[slow], (position + step)[slow])
-
-        turn = self.served(queue, rounds)
-        start = np.maximum(turn, position)
-        size = np.minimum(self.served(queue, rounds + 1), position + sizes[doc]) - start
-        output = sum(self.served(q, rounds + (q < queue)) for q in range(len(self._totals)))
-        is_run = (size > 0) & ((step == 0) | (rounds != np.roll(rounds, 1)))
-        return doc[is_run], (output + start - turn)[is_run], size[is_run]
-
-
-class PooledSchedule:
-    """Gives each of any number of queues its share of all tokens, in rounds of ``window`` tokens.
-
-    A ``Schedule`` grows with the square of its queues. So more than ``width`` are dealt into that
-    many pools, and each pool's tokens are shared out again by a schedule of its own.
-    """
-
-    def __init__(self, totals: np.ndarray, window: float, width: int):
-        self._totals, self._width = totals, max(width, 2)
-        self._per_pool = -(-len(totals) // self._width)
-        pooled = np.add.reduceat(totals, np.arange(0, len(totals), self._per_pool))
-        self._windows = pooled / pooled.sum() * window
-        self._outer = Schedule(pooled, pooled, window)
-        self._inner: dict[int, PooledSchedule] = {}
-
-    def runs(
-        self, queues: np.ndarray, positions: np.ndarray, sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like ``Schedule.runs``: documents are cut within their pool, and then between pools."""
-        if self._per_pool == 1:
-            return self._outer.runs(queues, positions, sizes)
-        pools, members = np.divmod(queues, self._per_pool)
-        parts = []
-        for pool in np.unique(pools).tolist():
-            at = np.flatnonzero(pools == pool)
-            doc, position, size = self._within(pool).runs(members[at], positions[at], sizes[at])
-            parts.append(np.stack([at[doc], position, size]))
-        in_pools = np.hstack(parts)
-        doc, position, size = in_pools[:, np.argsort(in_pools[0], kind="stable")]
-        run, output, size = self._outer.runs(pools[doc], position, size)
-        return doc[run], output, size
-
-    def _within(self, pool: int) -> "PooledSchedule":
-        if pool not in self._inner:
-            totals = self._totals[pool * self._per_pool :][: self._per_pool]
-            self._inner[pool] = PooledSchedule(totals, self._windows[pool], self._width)
-        return self._inner[pool]
-
-
 def pack_mixture(
     docs: DataFrame,
     tokenizer: DocumentTokenizer,
     weights: Mapping[str | None, float] | None = None,
     length: int = 2048,
-    window: int = 1,
-    max_queues: int = 64,
+    window: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut ``docs`` (doc_id, source, text) into pieces, and place each in a sequence of ``length``.
 
     A piece has its document's ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` and
-    ``length`` there, its ``sequence_id`` and ``offset``, and its ``ids`` as bytes. Every id is in
-    exactly one piece, and only the last sequence is not full.
+    ``length`` there, its ``sequence_id``, ``offset`` and ``round``, and its ``ids`` as bytes. Every
+    id is in exactly one piece, and only the last sequence is not full.
 
-    Every ``window`` sequences hold the sources in proportion to ``weights``, to within a token per
-    queue, for as long as each source lasts. A wider window leaves documents in longer pieces.
-    Sources that ``weights`` does not name come last. By default each source has its share of the
-    corpus, so that all end together. More than ``max_queues`` sources are served in nested
-    round-robins of that width, and each level may shift a few tokens to a neighbouring window.
+    A round fills ``window`` sequences. For any number of sources, it holds each one's share of
+    ``weights`` to within one token, for as long as that source lasts; later rounds are shorter by
+    its share. Sources that ``weights`` does not name come last. By default each source has its
+    share of the corpus, so that all end together. A document is also cut where its source's turn
+    ends, so choose a window in which a turn is at least a sequence long.
 
     A queue's order is a hash of ``seed``, id and text, so the result does not depend on how the
-    input is split. A null text is empty, a null source is a source, and a null id stays null.
-    Repeated rows are each packed, one after the other. An empty table gives no pieces.
+    input is split. A null text is empty, a null source is a source, and a null id stays null. Long
+    texts take many turns. Repeated rows are each packed, one after the other. Other columns are not
+    read, and an empty table gives no pieces.
     """
-    if min(length, window, max_queues) < 1 or any(w < 0 for w in (weights or {}).values()):
+    if min(length, window) < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Sizes must be positive, and weights must not be negative.")
     spark = docs.sparkSession
     ship_library(spark)
@@ -156,33 +67,84 @@ def pack_mixture(
         .withColumn("bucket", F.shiftright(F.shiftright("rank", 32) * buckets, 32))
     )
     tokenized = stored_result(spark, lambda: _tokenize(rows, tokenizer))
-
-    sources = list(weights) if weights else _largest_sources(tokenized, max_queues + 1)
-    if weights or len(sources) <= max_queues:
-        queued = tokenized.withColumn("queue", _queue_of(sources))
-        tokens = dict(queued.groupBy("queue").agg(F.sum("tokens")).collect())
-        totals = [tokens.get(number, 0) for number in range(len(sources) + 1)]
-        schedule = Schedule(totals, [*weights.values(), 0] if weights else totals, window * length)
-    else:
-        queues = stored_result(spark, lambda: _numbered_sources(tokenized))
-        numbers = queues.select(F.col("source").alias("name"), "queue")
-        queued = tokenized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        totals = queues.orderBy("queue").select("tokens").toArrow()["tokens"].to_numpy()
-        schedule = PooledSchedule(totals, window * length, max_queues)
-
-    # One marker row tells each bucket how many tokens of a queue lie in the buckets before it.
-    so_far = F.sum("tokens").over(Window.partitionBy("queue").orderBy("bucket"))
-    markers = (
-        queued.groupBy("bucket", "queue")
-        .agg(F.sum("tokens").alias("tokens"))
-        .select("bucket", "queue", (so_far - F.col("tokens")).alias("ahead"))
-    )
+    queued = tokenized.groupBy("source", "bucket").agg(F.sum("tokens").alias("tokens"))
+    turns = stored_result(spark, lambda: serve_queues(queued, weights or {}, window * length))
     return (
-        queued.unionByName(markers, allowMissingColumns=True)
+        tokenized.unionByName(turns, allowMissingColumns=True)
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "queue", F.asc_nulls_first("rank"), "doc_id", "source")
-        .mapInArrow(lambda batches: _place(batches, tokenizer, schedule, length), _PIECES)
+        .sortWithinPartitions("bucket", "source", F.asc_nulls_first("rank"), "round", "doc_id")
+        .mapInArrow(lambda batches: _place(batches, tokenizer, length), _PIECES)
+    )
+
+
+def serve_queues(
+    queued: DataFrame, weights: Mapping[str | None, float], round_tokens: int
+) -> DataFrame:
+    """Deficit round-robin over sources whose ``tokens`` lie in buckets, in the order of ``bucket``.
+
+    Returns what each ``source`` gives from each bucket in each ``round``: its ``size``, and its
+    position in the ``output``. Within a round, sources take their turns by name.
+    """
+    credit, all_weights = round_tokens * _UNIT, sum(weights.values())
+    named = [
+        {"name": source, "quantum": ceil(weight * credit / all_weights)}
+        for source, weight in weights.items()
+        if weight
+    ]
+    quanta = literal_rows(queued.sparkSession, named, "name string, quantum bigint")
+    queue = Window.partitionBy("source")
+    totals = {
+        "end": F.sum("tokens").over(queue.orderBy("bucket")),
+        "total": F.sum("tokens").over(queue),
+    }
+    cells = materialize(queued.withColumns(totals).join(quanta, F.expr("source <=> name"), "left"))
+    unnamed_tokens, named_rounds = cells.selectExpr(
+        "nvl(sum(tokens) FILTER (WHERE quantum IS NULL), 1)",
+        f"nvl(max({_round_of('total - 1')}) + 1, 0)",
+    ).first()
+    turns = (
+        cells.selectExpr(
+            "source",
+            "bucket",
+            "end - tokens AS start",
+            "end",
+            f"if(quantum IS NULL, {named_rounds}, 0) AS first_round",
+            f"nvl(quantum, ceil(double(total) * {credit} / {unnamed_tokens})) AS quantum",
+        )
+        # A queue that earns under a token a round skips most rounds, so go by its tokens instead.
+        .withColumn("rounds", F.expr(f"{_round_of('end - 1')} - {_round_of('start')}"))
+        .withColumn("step", F.expr("explode(sequence(0, least(rounds, end - start - 1)))"))
+        .withColumn("turn", F.expr(f"{_round_of('start')} + step"))
+        .withColumn("turn", F.greatest("turn", F.expr(_round_of("start + step"))))
+        .selectExpr(
+            "source",
+            "bucket",
+            "first_round + turn AS round",
+            f"least({_served('turn + 1')}, end) - greatest({_served('turn')}, start) AS size",
+        )
     )
+    return _laid_end_to_end(turns, ["round", "source", "bucket"])
+
+
+def _served(rounds: str) -> str:
+    """How many tokens a queue has given up after so many rounds."""
+    return f"(({rounds}) * quantum div {_UNIT})"
+
+
+def _round_of(position: str) -> str:
+    """The round in which the token at this position of a queue leaves it."""
+    return f"((({position} + 1) * {_UNIT} - 1) div quantum)"
+
+
+def _laid_end_to_end(turns: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``output``, the sizes of all earlier rows. Ranges of rows exchange only their totals."""
+    in_ranges = turns.repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    ranges = ranged.groupBy("range").agg(F.sum("size").alias("size"))
+    within = F.sum("size").over(Window.partitionBy("range").orderBy(*order)) - F.col("size")
+    placed = ranged.join(ranges.select("range", earlier.alias("earlier")), "range")
+    return placed.select(*turns.columns, (F.col("earlier") + within).alias("output"))
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -218,49 +180,26 @@ def _tokenize(rows: DataFrame, tokenizer: DocumentTokenizer) -> DataFrame:
     return rows.mapInArrow(tokenize, ddl)
 
 
-def _largest_sources(tokenized: DataFrame, limit: int) -> list[str | None]:
-    totals = tokenized.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return [row.source for row in totals.orderBy(F.desc("tokens"), "source").take(limit)]
-
-
-def _numbered_sources(tokenized: DataFrame) -> DataFrame:
-    """Each source's ``tokens`` and ``queue``, counted from 0 for the largest."""
-    totals = tokenized.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    place = F.row_number().over(Window.orderBy(F.desc("tokens"), "source"))
-    return totals.withColumn("queue", place - 1)
-
-
-def _queue_of(sources: Sequence[str | None]) -> Column:
-    """A row's place in ``sources``; all other sources get the next number."""
-    queue = F.when(F.lit(False), 0)
-    for number, source in enumerate(sources):
-        queue = queue.when(F.col("source").eqNullSafe(source), number)
-    return queue.otherwise(len(sources))
-
-
 def _place(
-    batches: Iterator[pa.RecordBatch],
-    tokenizer: DocumentTokenizer,
-    schedule: Schedule | PooledSchedule,
-    length: int,
+    batches: Iterator[pa.RecordBatch], tokenizer: DocumentTokenizer, length: int
 ) -> Iterator[pa.RecordBatch]:
-    position = 0
+    """Turns come ahead of their documents and hold as many tokens, so both are used up in step."""
+    waiting = np.empty((3, 0), np.int64)
     for batch in sliced(batches, "ids"):
-        docs = batch.filter(batch["ahead"].is_null())
+        turns, docs = batch.filter(batch["size"].is_valid()), batch.filter(batch["size"].is_null())
+        waiting = np.hstack([waiting, [turns[c].to_numpy() for c in ("size", "output", "round")]])
         if not len(docs):
-            position = batch["ahead"][-1].as_py()
             continue
         compact = Ragged.from_binary(docs["ids"], tokenizer.compact_dtype)
         ids = Ragged(compact.values.astype(tokenizer.dtype), compact.offsets)
-        sizes, positions = ids.sizes, []
-        for ahead in batch["ahead"].to_pylist():
-            if ahead is None:
-                positions.append(position)
-                position += sizes[len(positions) - 1]
-            else:
-                position = ahead
-        runs = schedule.runs(docs["queue"].to_numpy(), np.array(positions), sizes)
-        yield _pieces(docs, ids, *runs, length)
+        (sizes, outputs, rounds), used = waiting, len(ids.values)
+        starts = sizes.cumsum() - sizes
+        cuts = np.union1d(ids.offsets, starts[starts < used])
+        doc, turn = (each.searchsorted(cuts[:-1], "right") - 1 for each in (ids.offsets, starts))
+        output = outputs[turn] + cuts[:-1] - starts[turn]
+        yield _pieces(docs, ids, doc, output, np.diff(cuts), rounds[turn], length)
+        taken = np.clip(used - starts, 0, sizes)
+        waiting = np.stack([sizes - taken, outputs + taken, rounds])[:, taken < sizes]
 
 
 def _pieces(
@@ -269,6 +208,7 @@ def _pieces(
     run_docs: np.ndarray,
     run_outputs: np.ndarray,
     run_sizes: np.ndarray,
+    run_rounds: np.ndarray,
     length: int,
 ) -> pa.RecordBatch:
     """Cut the runs, which cover ``ids`` in order, once more where sequences end."""
@@ -288,6 +228,7 @@ def _pieces(
             "doc_tokens": ids.sizes[doc],
             "sequence_id": sequence,
             "offset": output % length,
+            "round": run_rounds[run],
             "ids": Ragged(ids.values, bounds).to_binary(),
         }
     )
