@@ -9,6 +9,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +18,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rental_lake.functions.arrays import or_empty
 from rental_lake.llm.batches import Ragged, slices
 from rental_lake.llm.chunks import ChunkEncoder
-from rental_lake.llm.runtime import ship_library, text_or_empty
+from rental_lake.llm.runtime import ship_library, spare_name, text_or_empty
 from rental_lake.sources.scratch import materialize
 
 # In scripts that are written without spaces, each character counts as a word.
@@ -67,16 +69,15 @@ def substring_distance(pattern: Sequence[int], text: Iterable[int]) -> int:
 class PieceIndex:
     """Benchmark items as numbered words, with their pieces looked up by hash."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float, min_words: int):
+    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float):
         self._vocabulary: dict[str, int] = {}
-        self._min_words = min_words
         item_ids = defaultdict(list)
         for item_id, text in items:
             if words := tuple(map(self._enter, words_of(text))):
                 item_ids[words].append(item_id)
         self._patterns, self._item_ids = list(item_ids), list(item_ids.values())
         rate = Fraction(str(error_rate))
-        self._budgets = [int(len(p) * rate) if len(p) >= min_words else 0 for p in self._patterns]
+        self._budgets = [int(len(pattern) * rate) for pattern in self._patterns]
 
         self._pieces: dict[int, list[tuple[int, int]]] = {}
         self._piece_sizes: set[int] = set()
@@ -111,8 +112,6 @@ class PieceIndex:
                 pieces_of[item].append((offset, positions))
         for item, pieces in pieces_of.items():
             pattern, budget = self._patterns[item], self._budgets[item]
-            if len(pattern) < min(self._min_words, len(words)):
-                continue
             starts = {at - offset for offset, positions in pieces for at in positions}
             distance = budget + 1
             for start, end in _windows(starts, len(pattern), budget):
@@ -162,18 +161,19 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.2,
-    min_words: int = 5,
+    min_words: int = 1,
     block_bytes: int = 8 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Add ``benchmark_items`` (item_id, distance, item_words) and ``contaminated`` to ``docs``.
 
     ``benchmark`` has item_id and text. An item of n words is found if some stretch of the document
-    is at most ``error_rate`` * n inserted, deleted or replaced words away from it. An item of fewer
-    than ``min_words`` would turn up by chance, so it matches only a document with no other words.
+    is at most ``error_rate`` * n inserted, deleted or replaced words away from it. Every such item
+    is listed, however short. A document is ``contaminated`` if one has at least ``min_words``;
+    raise that for a benchmark with items like "yes", which turn up by chance.
 
-    The documents are never shuffled. The benchmark is measured and sent to them in blocks of about
-    ``block_bytes``, one pass for each.
+    The benchmark is measured and sent to the documents in blocks of about ``block_bytes``, one pass
+    for each. Only the matches of earlier passes are stored, and they are joined once, to the last.
 
     Null, empty and wordless texts match nothing, on either side. Repeated documents get equal
     results, repeated benchmark rows count once, and equal items with different or null ids are all
@@ -187,15 +187,24 @@ def find_benchmark_items(
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
 
-    docs = docs.withColumn("benchmark_items", F.array().cast(_MATCHES))
-    for block in range(blocks):
+    def found_in(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = PieceIndex(chosen.collect(), error_rate, min_words)
-        found = F.concat("benchmark_items", _search(docs, index, text))
-        docs = docs.withColumn("benchmark_items", F.sort_array(found))
-        if block < blocks - 1:
-            docs = materialize(docs)
-    return docs.withColumn("contaminated", F.size("benchmark_items") > 0)
+        return _search(docs, PieceIndex(chosen.collect(), error_rate), text)
+
+    def stored_matches(block: int) -> DataFrame:
+        return materialize(docs.select(digest.alias(key), F.explode(found_in(block)).alias("item")))
+
+    digest = F.md5(text_or_empty(text))
+    key, earlier = spare_name(docs, "key"), spare_name(docs, "seen")
+    searched, found = docs, found_in(0)
+    if blocks > 1:
+        matches = reduce(DataFrame.union, map(stored_matches, range(1, blocks)))
+        by_text = materialize(matches.groupBy(key).agg(F.collect_set("item").alias(earlier)))
+        searched = docs.join(by_text, digest == F.col(key), "left")
+        found = F.concat(found, or_empty(F.col(earlier)))
+    contaminated = F.exists("benchmark_items", lambda item: item["item_words"] >= min_words)
+    listed = searched.withColumn("benchmark_items", F.sort_array(found)).drop(key, earlier)
+    return listed.withColumn("contaminated", contaminated)
 
 
 def _search(docs: DataFrame, index: PieceIndex, text: str) -> Column:

@@ -22,7 +22,7 @@ from rental_lake.sources.scratch import scratch_folder
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences that all hold the corpus's mixture."""
+    """Where each piece of each document lies in sequences that mix the corpus's sources."""
     docs = _table(spark, data_dir, "documents")
     return with_checksums(pack_mixture(docs, DocumentTokenizer(spark))).drop("ids")
 
@@ -69,6 +69,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         _count(F.col("benchmark_items")).alias("n_items"),
         F.array_join("benchmark_items.item_id", ",").alias("item_ids"),
         F.array_min("benchmark_items.distance").alias("least_distance"),
+        F.array_max("benchmark_items.item_words").alias("most_item_words"),
     )
 
 

@@ -39,7 +39,7 @@ def test_pieces_miss_nothing_that_comparing_all_pairs_finds():
     items = [" ".join(rng.choices("abcdef", k=rng.randint(5, 80))) for _ in range(20)]
     copies = [edited(rng, item, rng.randint(0, len(item) // 6)) for item in items * 5]
     texts = [f"{prose(rng, rng.randrange(3))} {c} {prose(rng, rng.randrange(3))}" for c in copies]
-    index = PieceIndex(enumerate(items), 0.2, 5)
+    index = PieceIndex(enumerate(items), 0.2)
     found = index.search(index.encoder()(pa.array(texts)))
     for text, matches in zip(texts, found, strict=True):
         patterns = enumerate(map(str.split, items))
@@ -53,7 +53,7 @@ def test_a_phrase_that_all_items_share_finds_only_the_item_that_follows_it():
     items = [f"{phrase} {prose(rng, 23)}" for _ in range(300)]
     stock = " ".join(f"{phrase} {prose(rng, 60)}" for _ in range(20))
     texts = [stock, f"{stock} {edited(rng, items[7], 3)} {stock} {items[7]}"]
-    index = PieceIndex(enumerate(items), 0.2, 5)
+    index = PieceIndex(enumerate(items), 0.2)
     assert index.search(index.encoder()(pa.array(texts))) == [[], [(7, 0, 30)]]
 
 
@@ -66,7 +66,7 @@ def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark, many_tasks
     rows += [(5, f"{prose(random.Random(2), 300_000)} {reworded}"), *[(6, question * 500)] * 2]
     rows += [(7, question[:30]), (8, question[30:])]
     docs = frame(spark, "doc_id bigint, text string", rows).coalesce(2)
-    docs = with_clutter(docs, "benchmark_items", "contaminated", "item_id")
+    docs = with_clutter(docs, "benchmark_items", "contaminated", "item_id", "key", "seen")
     for block_bytes in (10_000, 400):
         result = find_benchmark_items(docs, frame(spark, ITEMS, items), block_bytes=block_bytes)
         columns = "doc_id", "contaminated", "benchmark_items.item_id", "benchmark_items.distance"
@@ -75,7 +75,7 @@ def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark, many_tasks
             (1, False, [], []),
             (2, False, [], []),
             (3, True, [5], [0]),
-            (4, False, [], []),
+            (4, True, [5], [0]),
             (5, True, [None, 1, 2], [1, 1, 1]),
             *[(6, True, [None, 1, 2], [0, 0, 0])] * 2,
             (7, False, [], []),
@@ -83,6 +83,15 @@ def test_odd_rows_have_defined_results_in_any_number_of_blocks(spark, many_tasks
         ]
 
 
+def test_short_items_are_reported_and_the_caller_decides_whether_they_count(spark):
+    items = frame(spark, ITEMS, [(1, "Who painted the moon?"), (2, "Yes")])
+    docs = documents(spark, ["They asked who painted the moon today", "Oh yes", "who painted it"])
+    columns = "doc_id", "benchmark_items.item_words", "contaminated"
+    for min_words, counts in ((1, True), (3, False)):
+        found = find_benchmark_items(docs, items, min_words=min_words)
+        assert tuples(found, *columns) == [(0, [4], True), (1, [1], counts), (2, [], False)]
+
+
 def test_either_table_may_be_empty(spark):
     clean = find_benchmark_items(documents(spark, ["a b"]), frame(spark, ITEMS, []))
     assert tuples(clean, "contaminated") == [(False,)]
