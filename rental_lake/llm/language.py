@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.llm.batches import slices, tally
 from rental_lake.llm.runtime import ship_library, text_or_empty, valid_text, with_fields
+from rental_lake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -28,7 +29,6 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _END_OF_LETTERS = 0x40000
-_MAX_CENTROIDS = 1024
 _CLUSTERING_PASSES = 8
 _MIN_TEXTS_PER_BAND = 5
 # A key, checksum or serial number, from its first digit on.
@@ -91,12 +91,32 @@ def _each(texts: pa.Array) -> Iterator[str]:
         yield from texts[rows].to_pylist()
 
 
+class Centroids:
+    """Sparse unit vectors, listed by feature. A label costs only the n-grams of its texts."""
+
+    def __init__(self, vectors: Sequence[Vector]):
+        features = np.concatenate([np.empty(0, np.uint16), *(each for each, _ in vectors)])
+        weights = np.concatenate([np.empty(0, np.float32), *(each for _, each in vectors)])
+        owners = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
+        order = np.argsort(features, kind="stable")
+        self._count, self._owners, self._weights = len(vectors), owners[order], weights[order]
+        self._sizes = np.bincount(features, minlength=_FEATURES)
+        self._ends = self._sizes.cumsum()
+
+    def cosines(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        sizes = self._sizes.take(features)
+        at = np.repeat(self._ends.take(features) - sizes.cumsum(), sizes)
+        at += np.arange(len(at))
+        products = self._weights.take(at) * np.repeat(weights, sizes)
+        return np.bincount(self._owners.take(at), products, self._count)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as columns, the language of each, and each language's least cosine by length."""
+    """Centroids, the language of each, and each language's least cosine by length."""
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: Centroids
     languages: Sequence[str]
     floors: dict[str, tuple[list[float], list[float]]] = field(default_factory=dict)
 
@@ -105,8 +125,7 @@ class LanguageModel:
         letters = _letters(text)
         if not len(letters) or not self.languages:
             return UNDETERMINED, 0.0, not len(letters), None, len(letters)
-        features, weights = _unit_vector(letters, self.idf)
-        cosines = weights @ self.centroids.take(features, axis=0)
+        cosines = self.centroids.cosines(*_unit_vector(letters, self.idf))
         nearest = int(cosines.argmax())
         language, score = self.languages[nearest], min(float(cosines[nearest]), 1.0)
         floor = np.interp(len(letters), *self.floors.get(language, ([0], [0])))
@@ -128,18 +147,19 @@ def fit_languages(
     ``tolerance``, below the median of its language and length.
 
     Rows without a language or a letter teach nothing. Repeated rows each count in the statistics.
-    An empty table gives a model that knows no language.
+    An empty table gives a model that knows no language. There may be any number of languages; the
+    model, which goes to every executor, takes 8 bytes per n-gram of a centroid and at most 512 KB.
     """
     ship_library(labelled.sparkSession)
     rows = labelled.select([valid_text(name).alias(name) for name in ("text", "lang")]).dropna()
     idf = _inverse_document_frequencies(rows)
-    sample = _sample(rows, sample_per_language, _MAX_CENTROIDS // centroids_per_language)
-    model = LanguageModel(idf, *_centroids(sample, idf, centroids_per_language))
+    vectors, languages = _centroids(_sample(rows, sample_per_language), idf, centroids_per_language)
+    model = LanguageModel(idf, Centroids(vectors), languages)
     outcomes = _outcomes(rows, model)
     useful = _useful_centroids(model, outcomes)
-    if len(useful) < len(model.languages):
-        centroids = np.ascontiguousarray(model.centroids[:, useful])
-        model = LanguageModel(idf, centroids, [model.languages[i] for i in useful])
+    if len(useful) < len(languages):
+        centroids = Centroids([vectors[i] for i in useful])
+        model = LanguageModel(idf, centroids, [languages[i] for i in useful])
         outcomes = _outcomes(rows, model)
 
     floors = {language: ([0.0], [0.0]) for language in model.languages}
@@ -194,7 +214,7 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + counts[_FEATURES]) / (1 + counts[:_FEATURES]))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
+def _sample(rows: DataFrame, size: int) -> DataFrame:
     """Nearly ``size`` texts per language: those with the lowest hashes.
 
     The cutoff comes from counts of the hashes on a logarithmic scale, so no task sorts a language.
@@ -209,31 +229,27 @@ def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
         .agg(*map(F.expr, ["count(*) texts", "min(rank) lowest", "max(rank) highest"]))
         .withColumn("within", F.when(so_far <= size, F.col("highest")))
         .groupBy("lang")
-        .agg(F.coalesce(F.max("within"), F.min("lowest")))
-        .orderBy("lang")
-        .take(max_languages + 1)
+        .agg(F.coalesce(F.max("within"), F.min("lowest")).alias("cutoff"))
     )
-    if len(cutoffs) > max_languages:
-        raise ValueError(f"A model with so many centroids holds at most {max_languages} languages.")
-    cutoff = F.map_from_arrays(
-        F.lit([language for language, _ in cutoffs]).cast("array<string>"),
-        F.lit([rank for _, rank in cutoffs]).cast("array<bigint>"),
-    )
-    return ranked.where(F.col("rank") <= cutoff[F.col("lang")]).distinct()
+    return ranked.join(materialize(cutoffs), "lang").where("rank <= cutoff").distinct()
 
 
-def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[np.ndarray, list[str]]:
+def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[list[Vector], list[str]]:
     def cluster(texts: pa.Table) -> pa.Table:
         in_order = texts.sort_by("rank")["text"].combine_chunks()
         found = _spherical_k_means([_unit_vector(_letters(t), idf) for t in _each(in_order)], k)
-        return pa.table({"lang": texts["lang"][:1], "centroids": [found.tobytes()]})
-
-    clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary")
-    languages, content = [], bytearray()
-    for language, centroids in sorted(clustered.collect()):
-        languages += [language] * (len(centroids) // idf.nbytes)
-        content += centroids
-    return np.frombuffer(content, np.float32).reshape(-1, _FEATURES).T.copy(), languages
+        return pa.table(
+            {
+                "lang": texts["lang"][: len(found)],
+                "features": [np.flatnonzero(dense).astype(np.uint16).tobytes() for dense in found],
+                "weights": [dense[dense != 0].tobytes() for dense in found],
+            }
+        )
+
+    ddl = "lang string, features binary, weights binary"
+    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, ddl).collect())
+    vectors = [(np.frombuffer(f, np.uint16), np.frombuffer(w, np.float32)) for _, f, w in rows]
+    return vectors, [row.lang for row in rows]
 
 
 def _spherical_k_means(vectors: list[Vector], k: int) -> np.ndarray:

@@ -1,7 +1,10 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rental_lake.llm import queries
 from rental_lake.llm.language import fit_languages, identify_language
@@ -77,3 +80,47 @@ def test_a_checksum_does_not_move_a_short_text_from_its_language(spark):
     assert model.predict(f"{sentence} {checksum}") == model.predict(sentence)
     language, _, rejected, *_ = model.predict(checksum)
     assert (language, rejected) == ("en", True)
+
+
+def test_scores_are_the_plain_cosines_of_tf_idf_vectors(spark):
+    rng, styles = random.Random(5), ["north", "south", "east"]
+    rows = [(prose(rng, 30, style), style) for style in styles * 8]
+
+    def grams(text):
+        return Counter(f" {text} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 3 - n))
+
+    def unit(weights):
+        return Counter({gram: w / math.hypot(*weights.values()) for gram, w in weights.items()})
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + holders[gram])) for gram in grams(text)}
+        return unit({gram: math.sqrt(count) * idf[gram] for gram, count in grams(text).items()})
+
+    holders = Counter(gram for text, _ in rows for gram in grams(text))
+    sums = {s: sum((vector(text) for text, lang in rows if lang == s), Counter()) for s in styles}
+    centroids = {style: unit(weights) for style, weights in sums.items()}
+    model = fit_languages(frame(spark, LABELLED, rows), centroids_per_language=1)
+    for style in styles * 5:
+        text = f"{prose(rng, 20, style)} {prose(rng, 3)}"
+        weights = vector(text).items()
+        cosines = {s: sum(w * centroid[g] for g, w in weights) for s, centroid in centroids.items()}
+        language, score, *_ = model.predict(text)
+        # A few n-grams share a hash.
+        assert (language, score) == (style, pytest.approx(max(cosines.values()), abs=0.01))
+
+
+def test_any_number_of_languages_is_learned_and_a_tie_goes_to_the_first(spark):
+    rng = random.Random(6)
+    alphabets = {f"{n:03d}": [chr(0x4E00 + 5 * n + i) for i in range(5)] for n in range(300)}
+    rows = [("".join(rng.choices(each, k=40)), name) for name, each in list(alphabets.items()) * 4]
+    model = fit_languages(frame(spark, LABELLED, [*rows, ("twins", "b"), ("twins", "a")]))
+    assert all(model.predict("".join(each))[0] == name for name, each in alphabets.items())
+    assert model.predict("twins")[0] == "a"
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    relabelled = F.expr("if(crc32(string(doc_id)) % 5 = 0, 'xx', lang)")
+    docs.withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = tuples(queries.document_languages(spark, data_dir("sf0.001")))
+    assert tuples(queries.document_languages(spark, str(tmp_path))) == expected
