@@ -33,6 +33,11 @@ _PATH_WORDS = (
 TOKEN_PREFIXES = tuple("AIza AKIA gho_ ghp_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 _KNOWN_STARTS = (*TOKEN_PREFIXES, "eyJ", "-----BEGIN")
 
+# The options by which common command-line clients take a password.
+_LOGIN_OPTION = re.compile(
+    r"""(?:(?:mysql|mariadb|mongo|sshpass|login).* -p ?["']?| (?:-u|--user) ["']?[\w.@-]+:)\Z"""
+)
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CLASSES = "aA0."
 _WORD_LENGTHS = range(12, 3, -1)
@@ -71,6 +76,11 @@ def features(value: str, before: str, after: str, path: str, dictionary: Set[str
         ),
         before.rstrip("\"' \t>").endswith(("=", ":")),
         "://" in before and before.endswith(":") and after.startswith("@"),
+        "://" in value,
+        "=" in value.rstrip("="),
+        value.count(" "),
+        value.startswith(("$", "{", "<", "%")),
+        bool(_LOGIN_OPTION.search(before)),
     ]
 
 

@@ -22,21 +22,47 @@ from rental_lake.llm.spans import excerpt, let, matches, pages, rewrite
 from rental_lake.llm.starter_findings import starter_findings
 from rental_lake.sources.scratch import materialize, scratch_folder, scratch_scope
 
-# A key file, a password in a URL, a quoted and an unquoted assignment, a web token, and any long
-# token with a digit or two capitals in a row. Each ends with its value; _LEAD is what comes before.
-_CANDIDATE = "|".join(
-    [
+
+@dataclass(frozen=True)
+class Form:
+    """A way to write a credential, as regular expressions for its ``lead`` and its ``value``.
+
+    ``cue`` is a cheaper one that any text with a match also matches.
+    """
+
+    cue: str
+    lead: str
+    value: str
+
+
+_ASSIGNS = r"[=:]>?[ \t]{0,8}+"
+_ENDS_VALUE = r"""\s"',;&<>()"""
+
+# Each form is matched on its own, so that none hides another that lies inside it.
+FORMS = {
+    "key file": Form(
+        "-----BEGIN",
+        "",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]++|-(?!----))*+"
         r"-----END [A-Z ]{0,40}-----",
-        r"://[^\s:/@]{0,64}+:[^\s/@]{3,}+(?=@)",
-        r"""[=:]>?[ \t]{0,8}+["'][^\s"']{6,}+(?=["'])""",
-        r"""[=:][ \t]{0,8}+(?!//)[^\s"',;&<>()]{8,}+""",
-        r"(?<![\w+/-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    ),
+    "password in a URL": Form("://", r"://[^\s:/@]{0,64}+:", r"[^\s/@]{3,}+(?=@)"),
+    "in double quotes": Form('"', f'{_ASSIGNS}"', r'[^"\n]{6,}+(?=")'),
+    "in single quotes": Form("'", f"{_ASSIGNS}'", r"[^'\n]{6,}+(?=')"),
+    "assignment": Form(
+        "[=:]", r"[=:](?<!://[^\s:/@]{0,64}:)[ \t]{0,8}+", rf"(?!//)[^{_ENDS_VALUE}]{{8,}}+"
+    ),
+    "inner assignment": Form("=", "=", rf"[^{_ENDS_VALUE}=]{{8,}}+={{0,2}}+(?![^{_ENDS_VALUE}])"),
+    "element": Form("</", r"<[\w:.-]{1,40}+>", r"[^<>\n]{6,}+(?=</)"),
+    "long option": Form("--", r"""--\w[\w-]{2,40}+[ \t]{1,8}+["']?""", r"""(?!-)[^\s"']{6,}+"""),
+    "password option": Form(" -p", r""" -p ?+["']?""", r"""(?!-)[^\s"']{6,}+"""),
+    "web token": Form("eyJ", "", r"(?<![\w+/-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    "long token": Form(
+        "[0-9]|[A-Z]{2}",
+        "",
         r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*?(?:[0-9]|[A-Z]{2}))[\w+/-]++",
-    ]
-)
-_LEAD = r"""^(?:://[^:]*:|[=:]>?[ \t]*["']?)"""
-_CUE = r"[0-9=:]|[A-Z]{2}|eyJ"
+    ),
+}
 _BEFORE, _AFTER = 60, 30
 _CANDIDATES_AT_ONCE = 10_000
 
@@ -161,6 +187,8 @@ def scan_secrets(
     ``is_secret``. It also has the ``value``, ``before``, ``after`` and ``path`` that are needed to
     label it for ``train_secret_filter``, so store the column as carefully as the secrets.
 
+    Findings may overlap or lie inside one another; secrets that do get one mask together.
+
     A null text stays null and has no findings, and a null path is empty. A probability right at
     ``min_probability`` is a secret. Repeated rows get equal results; an empty table gives no rows.
     """
@@ -187,28 +215,40 @@ def scan_secrets(
     return (
         docs.withColumn(found, evaluated_once(_candidates(content, text_or_empty(path))))
         .withColumn("findings", evaluated_once(findings))
-        .withColumn("redacted", rewrite(content, secrets, lambda *_: F.lit("[SECRET]")))
+        .withColumn("redacted", rewrite(content, secrets, _mask))
         .drop(found)
     )
 
 
+def _mask(secret: Column, unmasked: Column) -> Column:
+    return F.when(unmasked == secret["end"] - secret["start"], "[SECRET]").otherwise("")
+
+
 def _candidates(text: Column, path: Column) -> Column:
-    def candidate(paged: Column, end: Column, value: Column) -> Column:
-        start = end - F.length(value)
+    def values_in(form: Form) -> Column:
+        def without_lead(match: Column) -> Column:
+            value, end = F.regexp_replace(match["value"], rf"\A{form.lead}", ""), match["end"]
+            start = end - F.length(value)
+            return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
+        found = F.transform(matches(text, form.lead + form.value), without_lead)
+        return F.when(text.rlike(form.cue), found).otherwise(F.array())
+
+    def describe(paged: Column, match: Column) -> Column:
+        start, end = match["start"], match["end"]
         finding = F.struct(
-            value.alias("value"),
+            match["value"].alias("value"),
             excerpt(paged, start - _BEFORE, start).alias("before"),
             excerpt(paged, end, end + _AFTER).alias("after"),
             path.alias("path"),
         )
         return F.struct(start.alias("start"), end.alias("end"), finding.alias("finding"))
 
-    def describe(paged: Column, match: Column) -> Column:
-        value = F.regexp_replace(match["value"], _LEAD, "")
-        return let(value, lambda bound: candidate(paged, match["end"], bound))
+    def described(found: Column) -> Column:
+        each = let(pages(text), lambda paged: F.transform(found, lambda m: describe(paged, m)))
+        return F.when(F.size(found) > 0, each).otherwise(F.array())
 
-    found = let(
-        pages(text),
-        lambda paged: F.transform(matches(text, _CANDIDATE), lambda match: describe(paged, match)),
-    )
-    return F.when(text.rlike(_CUE), found).otherwise(F.array())
+    def once_each(found: Column) -> Column:
+        return F.filter(found, lambda match, i: ~match.eqNullSafe(F.get(found, i - 1)))
+
+    return let(let(F.sort_array(F.concat(*map(values_in, FORMS.values()))), once_each), described)

@@ -24,6 +24,7 @@ FINDINGS = "value string, before string, after string, path string, is_secret bo
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
+_PASSWORD_NAMES = {"password", "passphrase", "passwd", "pwd", "secret"}
 _SETTINGS_PATHS = (".env", "config/production.yaml", "deploy/secrets.ini", "app/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "examples/client.js", "tests/fixtures/login.json")
 _GENERATED_PATHS = ("package-lock.json", "go.sum", "dist/app.min.js", "build/manifest.json")
@@ -46,11 +47,15 @@ class _Maker:
         self._plain_words = sorted(dictionary - SECRET_WORDS - PUBLIC_WORDS - SAMPLE_WORDS)
 
     def finding(self, is_secret: bool) -> dict:
-        secrets = [self._issued_token, self._password, self._key_file] + [self._key] * 2
-        alarms = [self._checksum, self._public_id, self._placeholder] + [self._readable] * 2
+        secrets = [self._issued_token, self._key_file, self._passphrase, self._login]
+        secrets += [self._key, self._password] * 2
+        alarms = [self._checksum, self._public_id, self._sentence, self._address, self._argument]
+        alarms += [self._readable, self._placeholder] * 2
         value, lead, trail, paths = self._one_of(*(secrets if is_secret else alarms))()
-        before = self._one_of("", f"{self._phrase(4, ' ')} ", f"{self._phrase(4, ' ')}.\n") + lead
-        after = trail + self._one_of("", f" {self._phrase(3, ' ')}", f"\n{self._phrase(3, ' ')}")
+        # In a file of settings, the lines around a finding may be about anything.
+        words, (setting, _) = self._phrase(4, " "), self._statement(SECRET_WORDS | PUBLIC_WORDS)
+        before = self._one_of("", f"{words} ", f"{words}.\n", f"{setting}1\n") + lead
+        after = trail + self._one_of("", f" {words}", f"\n{words}", f"\n{setting}")
         path = self._one_of("", self._phrase(2, "/"), self._one_of(*paths))
         return dict(value=value, before=before, after=after, path=path, is_secret=is_secret)
 
@@ -68,12 +73,39 @@ class _Maker:
         return prefix + body, *around, _SETTINGS_PATHS + _SAMPLE_PATHS
 
     def _password(self) -> _Finding:
-        word = self._one_of(str.lower, str.title)(self._phrase(self._one_of(1, 2), ""))
-        memorable = word + self._characters(string.digits, 1, 4) + self._one_of("", "!", "#", "$")
-        value = self._one_of(memorable, self._characters(_BASE62 + "!#$%*", 8, 20))
-        in_url = f"postgres://{self._phrase(1, '')}:", f"@{self._phrase(2, '.')}"
-        named = self._statement({"password", "passwd", "pwd", "secret"})
-        return value, *self._one_of(in_url, named, named), _SETTINGS_PATHS
+        named = self._statement(_PASSWORD_NAMES)
+        return self._chosen_text(), *self._one_of(self._in_url(), named, named), _SETTINGS_PATHS
+
+    def _passphrase(self) -> _Finding:
+        words = self._phrase(self._random.randint(2, 4), " ")
+        mixed = f"{self._chosen_text()} {words}", f"{words} {self._chosen_text()}"
+        value = self._one_of(*mixed, f"{words} {self._phrase(1, '')}")
+        return value, *self._statement(_PASSWORD_NAMES), _SETTINGS_PATHS
+
+    def _login(self) -> _Finding:
+        return self._chosen_text(), self._login_command(), "", _SETTINGS_PATHS + _SAMPLE_PATHS
+
+    def _sentence(self) -> _Finding:
+        """Words under an ordinary name, which may well be about a password."""
+        words = self._phrase(self._random.randint(2, 12), " ")
+        value = self._one_of(words, f"{words.capitalize()}.", f"{words.title()} 2", f"{words}, v1")
+        topic = self._one_of("", f"{self._one_of(*sorted(SECRET_WORDS))}_") + self._phrase(1, "")
+        return value, *self._statement(self._one_of(PUBLIC_WORDS, {topic})), _SETTINGS_PATHS
+
+    def _address(self) -> _Finding:
+        """A URL or a list of options. Any secret inside it is a finding of its own."""
+        login = self._one_of("", f"{self._phrase(1, '')}:{self._chosen_text()}@")
+        pair = f"{self._phrase(2, '_')}={self._one_of(self._random_text(), self._phrase(1, ''))}"
+        scheme = self._one_of("https", "postgres")
+        url = f"{scheme}://{login}{self._phrase(3, '.')}/{self._phrase(1, '')}"
+        value = self._one_of(url, url, f"{url}?{pair}", f"-D{pair}")
+        names = self._one_of(PUBLIC_WORDS, SECRET_WORDS, {self._phrase(1, "")})
+        return value, *self._statement(names), _SETTINGS_PATHS
+
+    def _argument(self) -> _Finding:
+        ports = ":".join(self._characters(string.digits, 2, 4) for _ in range(2))
+        value = self._one_of(ports, self._phrase(3, "/"), self._phrase(2, "-"), self._phrase(1, ""))
+        return value, f"{self._phrase(2, ' ')} -p{self._one_of('', ' ')}", "", _SAMPLE_PATHS
 
     def _key_file(self) -> _Finding:
         label = self._one_of("", "RSA ", "EC ", "OPENSSH ") + "PRIVATE KEY"
@@ -105,7 +137,9 @@ class _Maker:
             self._one_of(string.digits * 4, _HEX * 3)[: self._random.randint(8, 40)],
             self._one_of(*TOKEN_PREFIXES) + self._characters(_BASE62, 4, 10).upper() + hint.upper(),
         )
-        return value, *self._statement(SECRET_WORDS), _SAMPLE_PATHS + _SETTINGS_PATHS
+        named = [self._statement(SECRET_WORDS)] * 4
+        around = self._one_of(*named, self._in_url(), (self._login_command(), ""))
+        return value, *around, _SAMPLE_PATHS + _SETTINGS_PATHS
 
     def _readable(self) -> _Finding:
         """A long name, path or word, in the dictionary's language or in none."""
@@ -121,7 +155,26 @@ class _Maker:
         """The text around a value that is assigned to one of the names."""
         name = self._one_of("", f"{self._phrase(1, '')}_") + self._one_of(*sorted(names))
         name, quote = self._one_of(name, name, name.upper()), self._one_of('"', "'", "")
-        return f"{name}{self._one_of(' = ', '=', ': ')}{quote}", quote
+        assigned = [(f"{name}{sign}{quote}", quote) for sign in (" = ", "=", ": ")]
+        in_query = f"https://{self._phrase(2, '.')}/?{name}=", self._one_of("", "&page=2")
+        element, option = (f"<{name}>", f"</{name}>"), (f"--{name} ", "")
+        return self._one_of(*assigned * 2, element, option, in_query)
+
+    def _in_url(self) -> tuple[str, str]:
+        name = self._one_of("", self._statement(PUBLIC_WORDS)[0])
+        scheme, user = self._one_of("postgres", "https"), self._one_of("", self._phrase(1, ""))
+        host = f"{self._phrase(1, '')}.{self._one_of('example', 'net')}"
+        return f"{name}{scheme}://{user}:", f"@{host}"
+
+    def _login_command(self) -> str:
+        user = self._phrase(1, "")
+        return self._one_of("mysql -p", f"mysql -u {user} -p", "sshpass -p ", f"curl -u {user}:")
+
+    def _chosen_text(self) -> str:
+        word = self._one_of(str.lower, str.title)(self._phrase(self._one_of(1, 2), ""))
+        memorable = word + self._characters(string.digits, 1, 4) + self._one_of("", "!", "#", "$")
+        drawn = (self._characters(_BASE62 + marks, 8, 24) for marks in ("", "!#$%*"))
+        return self._one_of(memorable, *drawn)
 
     def _random_text(self) -> str:
         return self._characters(self._one_of(_HEX, _HEX.upper(), _BASE62, _BASE64), 16, 64)
