@@ -117,6 +117,34 @@ def test_every_pair_is_judged_by_the_plain_formula(spark, many_tasks):
     assert len(expected) > 100 and found == expected
 
 
+def test_planted_names_go_wherever_they_stand_but_the_words_of_copies_stay(spark, many_tasks):
+    rng = random.Random(3)
+    names = [f"Zorvath{letter}" for letter in "abcdefghij"]
+    texts = [prose(rng, 80) for _ in range(600)]
+    for number, name in enumerate(names):
+        for _ in range(3 + number):
+            between = prose(rng, 40 * (number % 2))
+            texts.append(f"{prose(rng, 9)} {name} {between} {number}@example.org")
+        texts.append(f"{prose(rng, 20)} {name} {prose(rng, 20)}")
+    copied = prose(rng, 60, "south")
+    texts += [f"{copied} {prose(rng, 30)} copied@example.org" for _ in range(30)] + [copied]
+    changed = {
+        (doc_id, texts[doc_id][span["start"] : span["end"]])
+        for doc_id, spans in tuples(sanitise(documents(spark, texts)), "doc_id", "spans")
+        for span in spans
+    }
+    planted = {(i, name) for i, text in enumerate(texts) for name in names if name in text}
+    assert planted <= changed
+    assert {each for each in changed if "@" not in texts[each[0]]} <= planted
+
+
+def test_spans_with_one_start_follow_the_order_of_their_kinds(spark):
+    result = sanitise(documents(spark, ["4242424242424242@example.org or 10.0.0.1@example.org"]))
+    assert tuples(result, "spans.kind", "sanitised") == [
+        (["email", "card", "email", "ip"], "[EMAIL] or [EMAIL]")
+    ]
+
+
 def test_odd_rows_have_defined_results(spark):
     long = "a" * 300_000 + " " + "7" * 300_000 + " x@y" + ".z" * 50_000 + " at 10.0.0.1" * 20_000
     rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "+4242 4242 4242 42!"), (4, long)]
