@@ -98,6 +98,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(valid_text(name), F.lit(""))
 
 
+def task_path(folder: Folder) -> str:
+    """A folder's path for ``open_file`` and ``publish_file``, even if it is a relative one."""
+    return folder.uri.removeprefix("file:")
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 

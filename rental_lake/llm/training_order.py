@@ -9,6 +9,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from rental_lake.llm.runtime import (
     releasing_shuffles,
     ship_library,
     stored_result,
+    task_path,
 )
 from rental_lake.llm.tokens import DocumentTokenizer
 from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import materialize
 
 _MANIFEST = "manifest.json"
+_PLAN = "plan.json"
 
 
 class Permutation:
@@ -124,7 +127,10 @@ class Shards:
 
     def index(self, spark: SparkSession) -> DataFrame:
         """The input's other columns, with each sequence's slot, shard, byte offset and tokens."""
-        return spark.read.parquet(f"{self.folder}/index")
+        folder = Folder(spark, self.folder)
+        finished = filter(str.isdigit, folder.children("waves"))
+        parts = [folder.read_text(f"waves/{wave}") for wave in finished]
+        return spark.read.parquet(*(f"{self.folder}/index/{part}" for part in parts))
 
     def _read_shard(self, shard: int, first_slot: int) -> Iterator[tuple[int, bytes]]:
         slots, stride = self.slots(shard), self.layout.stride
@@ -150,14 +156,21 @@ def write_shards(
 
     The shards are written in ``waves``, so that the shuffle never holds more than that fraction of
     the tokens. Each wave reads ``sequences``, which should therefore be stored. A task that is run
-    again writes the same bytes, and the manifest appears only when all shards are there.
+    again writes the same bytes, and the manifest appears only when all shards are there. Until
+    then, the same call on the same sequences goes on after the last wave that was finished.
     """
     spark = sequences.sparkSession
     target = Folder(spark, folder)
-    if target.children(""):
-        raise FileExistsError(f"{folder} is not empty.")
+    fingerprint = F.bit_xor(F.xxhash64("sequence_id", "ids"))
+    count, content = sequences.agg(F.count("*"), fingerprint).first()
+    manifest = {"sequences": count, "key": key, **asdict(layout)}
+    plan = json.dumps(manifest | {"waves": waves, "content": content})
+    if not target.children(""):
+        target.create(_PLAN, plan.encode())
+    elif target.exists(_MANIFEST) or not target.exists(_PLAN) or target.read_text(_PLAN) != plan:
+        raise FileExistsError(f"{folder} is neither empty nor an unfinished write of these shards.")
     ship_library(spark)
-    shards = Shards(target.path, sequences.count(), key, layout)
+    shards = Shards(task_path(target), count, key, layout)
     permutation = Permutation(shards.sequences, key)
 
     @F.arrow_udf("bigint")
@@ -174,6 +187,8 @@ def write_shards(
     per_wave = max(1, -(-shards.count // waves))
     with releasing_shuffles(spark):
         for first in range(0, max(shards.count, 1), per_wave):
+            if target.exists(f"waves/{first}"):
+                continue
             # Slots are dense, so the ranges are even without sampling for their bounds.
             ranges = (
                 slotted.where(F.col("shard").between(first, first + per_wave - 1))
@@ -181,8 +196,9 @@ def write_shards(
                 .sortWithinPartitions("slot")
             )
             index = ranges.mapInArrow(_shard_writer(shards), slotted.drop("ids").schema)
-            index.write.mode("append").parquet(f"{shards.folder}/index")
-    manifest = {"sequences": shards.sequences, "key": key, **asdict(layout)}
+            attempt = uuid4().hex
+            index.write.parquet(f"{target.path}/index/{attempt}")
+            target.create(f"waves/{first}", attempt.encode())
     target.create(_MANIFEST, json.dumps(manifest, indent=2).encode())
     return shards
 

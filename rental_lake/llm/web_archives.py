@@ -29,6 +29,7 @@ from rental_lake.llm.runtime import (
     publish_file,
     releasing_shuffles,
     spare_name,
+    task_path,
     valid_text,
 )
 from rental_lake.llm.zip_directory import GZIP, STORED, BadArchive, inflate, read_directory
@@ -63,6 +64,7 @@ def write_packages(
     no packages. A payload keeps its bytes even if they are not UTF-8.
     """
     spark = pages.sparkSession
+    folder = task_path(Folder(spark, folder))
     if Folder(spark, folder).children(""):
         raise FileExistsError(f"{folder} is not empty.")
     stamp = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -1,4 +1,7 @@
+import hashlib
+import os
 import random
+import struct
 from collections import defaultdict
 from itertools import pairwise
 
@@ -16,6 +19,7 @@ from rental_lake.llm.training_order import (
     concatenate_documents,
     write_shards,
 )
+from rental_lake.sources.files import Folder
 from tests.llm.corpus import documents, prose, sample_table, with_clutter
 from tests.support import data_dir, frame, rows_of, tuples
 
@@ -30,6 +34,47 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(size, key):
     assert (permutation.backward(slots) == numbers).all()
 
 
+@given(st.integers(1, 2**62), st.text(max_size=5))
+def test_slots_are_those_of_a_plain_feistel_network(size, key):
+    half = 2 ** max(1, ((size - 1).bit_length() + 1) // 2)
+
+    def mixed(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def slot(number):
+        left, right = divmod(number, half)
+        for round_key in struct.unpack("<8Q", hashlib.sha512(key.encode()).digest()):
+            left, right = right, left ^ mixed(right ^ round_key) % half
+        return right * half + left if right * half + left < size else slot(right * half + left)
+
+    numbers = [0, size // 3, size - 1]
+    assert Permutation(size, key).forward(np.array(numbers)).tolist() == list(map(slot, numbers))
+
+
+def test_a_stopped_write_goes_on_after_its_last_wave(spark, tmp_path, monkeypatch):
+    sequences = frame(spark, SEQUENCES, [(number, bytes([number] * 8)) for number in range(8)])
+    folder, layout, create = os.path.relpath(tmp_path), ShardLayout(2, per_shard=2), Folder.create
+
+    def stop_in_the_third_wave(target, name, content):
+        if name == "waves/2":
+            raise SystemExit
+        create(target, name, content)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "create", stop_in_the_third_wave)
+        write_shards(sequences, folder, "key", layout)
+    finished = (tmp_path / "shard-00000001.bin").stat().st_mtime_ns
+    others = sequences.selectExpr("7 - sequence_id AS sequence_id", "ids")
+    with pytest.raises(FileExistsError):
+        write_shards(others, folder, "key", layout)
+    shards = write_shards(sequences, folder, "key", layout)
+    assert (tmp_path / "shard-00000001.bin").stat().st_mtime_ns == finished
+    read = [(slot, ids[0]) for slot, ids in shards.read()]
+    assert len(read) == 8 and read == tuples(shards.index(spark), "slot", "sequence_id")
+
+
 def test_the_order_is_well_mixed_and_depends_on_the_key():
     numbers = np.arange(20_000)
     first, second = (Permutation(len(numbers), key).forward(numbers) for key in "ab")
