@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 but the last return the columns that they were given. Every stage's result is written and read back,
 so that a lost executor, or a stop of the whole job, never costs more than one stage.
 
+Every stage reads whole texts, however long, and takes two texts under one id as two documents. An
+empty table passes through each as no rows.
+
 As a script, this goes on to write the sequences as shuffled shards for a trainer.
 """
 
@@ -19,6 +22,7 @@ from rental_lake.llm.decontamination import find_benchmark_items
 from rental_lake.llm.jaccard import drop_near_duplicates
 from rental_lake.llm.language import fit_languages, identify_language
 from rental_lake.llm.packing import assemble_sequences, pack_mixture, with_checksums
+from rental_lake.llm.sanitisation import sanitise
 from rental_lake.llm.secret_scan import scan_secrets, starter_filter
 from rental_lake.llm.stages import StageResults
 from rental_lake.llm.tokens import DocumentTokenizer
@@ -47,7 +51,8 @@ def _keeps_columns(stage: Stage) -> Stage:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every known language.
 
-    The languages are learned from the labels in ``docs``. A document needs none to stay.
+    The languages are learned from the labels in ``docs``. A document needs none to stay. Repeated
+    rows stay or go together.
     """
     return identify_language(docs, fit_languages(docs)).where(~F.col("rejected"))
 
@@ -66,18 +71,32 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_keeps_columns
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and recount ``n_chars`` of the texts that change. Every row stays."""
-    is_changed = F.col("redacted") != F.col("text")
-    n_chars = F.when(is_changed, F.length("redacted")).otherwise(F.col("n_chars"))
-    scanned = scan_secrets(docs, starter_filter(spark))
-    return scanned.withColumns({"text": F.col("redacted"), "n_chars": n_chars})
+    """Mask credentials, and recount ``n_chars`` of the texts that change.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
+    return _with_text(scan_secrets(docs, starter_filter(spark)), "redacted")
+
+
+@_keeps_columns
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``mask_secrets``, for personal identifiers and the terms that disclose them."""
+    return _with_text(sanitise(docs), "sanitised")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in sequences of 2048 tokens that each hold the mixture of all sources."""
+    """Place every row in sequences of 2048 tokens, of which every 64 hold the mixture of sources.
+
+    A null text is packed as an empty one, a null source is a source, and repeated rows all count.
+    """
     return with_checksums(pack_mixture(docs, DocumentTokenizer(spark)))
 
 
+def _with_text(docs: DataFrame, column: str) -> DataFrame:
+    n_chars = F.when(F.col(column) != F.col("text"), F.length(column)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": F.col(column), "n_chars": n_chars})
+
+
 STAGES: list[tuple[str, Stage]] = [
     ("language_id", keep_known_languages),
     ("near_duplicates", keep_one_per_group),
@@ -93,26 +112,35 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     The stages' results are kept in ``work_dir`` if there is one, and a later run on the same input
     goes on from them. An empty table passes through as no rows.
     """
-    return _run_stages(spark, sf_dir, work_dir or scratch_folder(spark, "pipeline"))[0]
+    return _run_stages(spark, sf_dir, work_dir or scratch_folder(spark, "pipeline"), STAGES)[0]
 
 
 def write_training_set(
-    spark: SparkSession, sf_dir: str, work_dir: str, shards_dir: str, key: str
+    spark: SparkSession,
+    sf_dir: str,
+    work_dir: str,
+    shards_dir: str,
+    key: str,
+    sanitised: bool = False,
 ) -> dict[str, int]:
     """Run the stages, write shards in the order of ``key``, and return the rows after each stage.
 
-    Another epoch needs only another ``key`` and ``shards_dir``, and repeats no stage.
+    Another epoch needs only another ``key`` and ``shards_dir``, and repeats no stage. If the shards
+    are to be ``sanitised``, personal data is masked before packing.
     """
-    pieces, results = _run_stages(spark, sf_dir, work_dir)
+    extra = [("personal_data", mask_personal_data)] if sanitised else []
+    pieces, results = _run_stages(spark, sf_dir, work_dir, [*STAGES[:-1], *extra, STAGES[-1]])
     write_shards(results.advance("sequences", partial(assemble_sequences, pieces)), shards_dir, key)
     return results.rows
 
 
-def _run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> tuple[DataFrame, StageResults]:
+def _run_stages(
+    spark: SparkSession, sf_dir: str, work_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> tuple[DataFrame, StageResults]:
     documents, benchmark = f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"
     results = StageResults(spark, work_dir, [documents, benchmark])
     docs = spark.read.parquet(documents)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = results.advance(name, partial(stage, spark, docs, sf_dir))
     return docs, results
 
@@ -123,8 +151,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--work-dir", required=True, help="shared folder for the stages' results")
     parser.add_argument("--shards", required=True, help="new shared folder for the shards")
     parser.add_argument("--key", default="epoch 0", help="any text; it decides the training order")
+    parser.add_argument("--sanitise", action="store_true", help="also mask personal data")
     given = parser.parse_args(arguments)
-    rows = write_training_set(build_session(), given.input, given.work_dir, given.shards, given.key)
+    folders = given.input, given.work_dir, given.shards
+    rows = write_training_set(build_session(), *folders, given.key, given.sanitise)
     print(json.dumps(rows, indent=2))
 
 
