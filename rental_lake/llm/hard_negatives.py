@@ -82,7 +82,7 @@ def mine_hard_negatives(
         rows, dimensions = _on_curve(embeddings, is_anchor, mining.scale)
         anchors, candidates = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
         sizes = mining.block_rows, max(_COMPONENTS_PER_FILE // (dimensions * mining.block_rows), 1)
-        anywhere = {"floors": F.array(F.lit(-_SCORE_LIMIT)), "ceilings": F.array(F.lit(_SCORE_LIMIT))}
+        anywhere = {"floors": F.lit([-_SCORE_LIMIT]), "ceilings": F.lit([_SCORE_LIMIT])}
         batches, by_label, by_place = run_together(
             spark,
             lambda: _in_batches(anchors.withColumns(anywhere), "label", "curve"),
@@ -111,7 +111,7 @@ def mine_hard_negatives(
 def search_blocks(
     anchors: pa.Table, blocks: BlockReader, same_label: bool, limit: int
 ) -> pa.RecordBatch:
-    """The best rows of one file in each of the anchors' windows, from ``floors`` to ``ceilings``."""
+    """The best rows of one file in each anchor's windows, from ``floors`` to ``ceilings``."""
     ids, labels = (anchors[name].to_numpy()[:, None] for name in ("vec_id", "label"))
     vectors, floors, ceilings = (as_matrix(anchors[c]) for c in ("vector", "floors", "ceilings"))
     lower, upper = blocks.score_bounds(vectors)
@@ -131,7 +131,8 @@ def search_blocks(
         rows = blocks.read(block)
         row_ids, row_labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         scores = inner_products(vectors[asking], as_matrix(rows["vector"]))
-        scores[((labels[asking] == row_labels) != same_label) | (ids[asking] == row_ids)] = _NO_SCORE
+        is_eligible = ((labels[asking] == row_labels) == same_label) & (ids[asking] != row_ids)
+        scores[~is_eligible] = _NO_SCORE
         for window in range(floors.shape[1]):
             at = asking, window
             allowed = np.where(scores <= ceilings[at][:, None], scores, _NO_SCORE)
@@ -145,7 +146,7 @@ def search_blocks(
 def _best_of_both(
     best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Merge a block's ``scores``, which it uses up. Its ids rise, so the first maximum wins ties."""
+    """Merge a block's ``scores``, using them up. Its ids rise, so the first maximum wins ties."""
     each, limit = np.arange(len(scores)), best.shape[1]
     for _ in range(limit):
         top = scores.argmax(axis=1)

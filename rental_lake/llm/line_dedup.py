@@ -34,8 +34,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     as often as it occurs there. Shorter lines always stay.
 
     There is one row per id and ``text_hash``, so repeated rows give one. Different texts under one
-    id count as one document, and a null id comes after all others. A null or empty text is one empty
-    line, and long texts are read whole. Other columns are not read; an empty table gives no rows.
+    id count as one document, and a null id comes after all others. A null or empty text is one
+    empty line, and long texts are read whole. Other columns are not read, and an empty table gives
+    no rows.
     """
     spark = docs.sparkSession
     ship_library(spark)

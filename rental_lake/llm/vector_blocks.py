@@ -108,7 +108,8 @@ def write_blocks(
     Ids must be unique, and within a block they rise. All blocks but the last are full, however the
     input is split and however many vectors are equal, and a repeated task writes the same file.
     """
-    unwritten, file_rows = BlockFiles(step_folder(rows.sparkSession), 0), block_rows * blocks_per_file
+    unwritten = BlockFiles(step_folder(rows.sparkSession), 0)
+    file_rows = block_rows * blocks_per_file
 
     def write(key: tuple[pa.Scalar], content: pa.Table) -> pa.Table:
         content = content.sort_by([("block", "ascending"), ("vec_id", "ascending")])

@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter
 
@@ -71,3 +72,24 @@ def test_every_epoch_holds_the_ids_of_the_kept_documents(spark, tmp_path, ids_of
         assert Counter(np.frombuffer(orders[-1], "<u4").tolist()) == expected
     assert orders[0] != orders[1]
     assert len(list(tmp_path.glob("work/*/*/_SUCCESS"))) == len(counts)
+
+
+def test_the_script_packs_long_texts_and_shared_ids_without_personal_data(
+    spark, tmp_path, ids_of, capsys
+):
+    rng = random.Random(3)
+    texts = [prose(rng, 100) for _ in range(12)] + [prose(rng, 200_000)]
+    # The address is made up, and the words near it are common ones.
+    texts[0] += " ska dal" * 20 + " someone@example.org"
+    rows = [(i // 2, text, "no", "web", len(text)) for i, text in enumerate(texts)]
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    write_benchmark(spark, tmp_path, [prose(rng, 30)])
+    folders = {"--input": tmp_path, "--work-dir": tmp_path / "w", "--shards": tmp_path / "shards"}
+    corpus_pipeline.main([*(f"{option}={path}" for option, path in folders.items()), "--sanitise"])
+
+    counts = json.loads(capsys.readouterr().out)
+    assert counts["language_id"] == counts["personal_data"] == len(texts)
+    packed = b"".join(ids for _, ids in Shards.open(f"{tmp_path}/shards").read())
+    masked = [text.replace("someone@example.org", "[EMAIL]") for text in texts]
+    expected = Counter(token for text in masked for token in ids_of(text))
+    assert Counter(filter(None, np.frombuffer(packed, "<u4").tolist())) == expected

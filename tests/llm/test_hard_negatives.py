@@ -31,7 +31,8 @@ def plain_triples(rows, is_anchor):
         scored = [(sum(a * b for a, b in zip(asked, v)), i, label) for i, label, v in rows]
         scored.sort(key=lambda row: (-row[0], row[1]))
         for p, positive in [(s, i) for s, i, label in scored if label == own and i != anchor][:5]:
-            hard = [(s, i) for s, i, label in scored if label != own and 50 * p <= 100 * s <= 95 * p]
+            others = [(s, i) for s, i, label in scored if label != own]
+            hard = [(s, i) for s, i in others if 50 * p <= 100 * s <= 95 * p]
             triples += [(anchor, positive, n, i, p, s) for n, (s, i) in enumerate(hard[:3], 1)]
     return sorted(triples)
 
@@ -77,7 +78,8 @@ def test_zone_maps_bound_every_score_and_spare_most_blocks(spark):
     vectors = np.random.default_rng(2).integers(-200, 201, (4096, 3))
     rows = [(i, i % 7, vector) for i, vector in enumerate(vectors.tolist())]
     stored = frame(spark, "vec_id bigint, label bigint, vector array<bigint>", rows)
-    files = write_blocks(stored.withColumn("curve", curve_position("vector", 200)), ["curve"], 32, 128)
+    on_curve = stored.withColumn("curve", curve_position("vector", 200))
+    files = write_blocks(on_curve, ["curve"], block_rows=32, blocks_per_file=128)
     asked = np.array([[150, -90, 30]])
     window = {"floors": [[15_000]], "ceilings": [[30_000]]}
     anchor = pa.table({"vec_id": [-1], "label": [0], "vector": asked.tolist(), **window})

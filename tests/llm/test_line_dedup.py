@@ -28,7 +28,8 @@ def plain_dedup(rows):
 def test_lines_that_span_ranges_and_batches_stay_only_in_their_first_document(spark, many_tasks):
     rng = random.Random(1)
     lines = [prose(rng, 3) for _ in range(150)] + ["All rights reserved"] * 150
-    lines += ["\tALL RIGHTS reserved \r", "Éléphant rose", "éléphant rose", "😀" * 9, "😀" * 10, ""] * 9
+    lines += ["\tALL RIGHTS reserved \r", "Éléphant rose", "éléphant rose"] * 9
+    lines += ["😀" * 9, "😀" * 10, ""] * 9
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(12)))) for i in range(-99, 200)]
     rows.append((-100, "All rights reserved\n" * 700))
     docs = frame(spark, DOCS, rng.sample(rows, len(rows)))
