@@ -10,18 +10,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from rental_lake.clock import utc_today
+from rental_lake.geo.key_ranges import Box
 from rental_lake.lake import Lake
 from rental_lake.plans import details, intake, kpis
 from rental_lake.plans.calendar_history import load_calendar_days
+from rental_lake.plans.compaction import compact
 from rental_lake.plans.stages import Outcome
 from rental_lake.plans.sync import STAGES, sync
 from rental_lake.plans.targets import RefreshBudget
 from rental_lake.reports import REPORTS
-from rental_lake.serving.listings import Box, ListingSearch, search_listings
+from rental_lake.serving.listings import ListingSearch, search_listings
+from rental_lake.serving.search_index import refresh_search_index
+from rental_lake.serving.views import VIEWS, publish_views
 from rental_lake.session import build_session
 from rental_lake.sources.config import ALL_MARKETS, read_configuration
 from rental_lake.sources.dataset import Dataset
-from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import DEFAULT_ROOM_BUCKETS, Warehouse
 from rental_lake.streaming import calendars, search
 from rental_lake.streaming.files import read_stream
@@ -51,6 +54,7 @@ _REPORT_OPTIONS = {
     "table": str,
     "limit": int,
     "offset": int,
+    "after": str,
 }
 
 _SEARCH_BOUNDS = ("price_min", "price_max", "min_bedrooms", "min_beds", "min_bathrooms")
@@ -142,11 +146,22 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.format(args.format).save(args.output)
     else:
-        rows.show(args.show, truncate=60)
+        rows.show(args.show, truncate=100)
+
+
+def _views(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    views = publish_views(warehouse, args.as_of)
+    _emit(views.sql(args.sql) if args.sql else views.control_totals(), args)
+
+
+def _index(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    refresh_search_index(warehouse, args.slices)
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    warehouse.compact(args.table)
+    for done in compact(warehouse, args.tables or None):
+        before = f"{done.files_before} files of {done.bytes_before} bytes"
+        print(f"{done.table}: {before}, now {done.files_after} of {done.bytes_after}")
 
 
 def _superseded(warehouse: Warehouse, _args: argparse.Namespace) -> None:
@@ -224,13 +239,18 @@ def _parser() -> argparse.ArgumentParser:
     for bound in _SEARCH_BOUNDS:
         finding.add_argument(f"--{bound.replace('_', '-')}", type=float, default=0)
 
-    for listing in (report, finding):
+    views = command("views", _views, "query the front end's views", epilog=", ".join(VIEWS))
+    views.add_argument("--sql", help="a query; without it, list every view's control totals")
+
+    for listing in (report, finding, views):
         listing.add_argument("--show", type=int, default=100, help="rows to print")
         listing.add_argument("--output")
         listing.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
     command("sizes", _sizes, "carry bedrooms, beds and bathrooms from pages into the listings")
-    compact = command("compact", _compact, "merge the small files that appends leave in a table")
-    compact.add_argument("table", choices=TABLES, metavar="table")
+    index = command("index", _index, "bring the search index up to date")
+    index.add_argument("--slices", type=int, help="parts of the map; one per room bucket")
+    compacting = command("compact", _compact, "merge small files and drop superseded rows")
+    compacting.add_argument("tables", nargs="*", help="all, unless some are named")
     command("superseded", _superseded, "list the folders that no table uses any more")
     return parser

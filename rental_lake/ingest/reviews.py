@@ -21,33 +21,38 @@ def parse_reviews(fetches: DataFrame) -> DataFrame:
     return parse_responses(fetches, "reviews", members)
 
 
-def review_guests(responses: DataFrame) -> DataFrame:
+def newest_reviews(responses: DataFrame) -> DataFrame:
     """One row per room and review id, as the newest page that lists the review shows it."""
-    return _newest_copies(responses).drop("rating", "fetch_id", "position")
+    identified = _reviews(responses).where(F.col("review_id").isNotNull())
+    newest = [F.desc("scraped_at"), F.desc("fetch_id"), F.desc("position")]
+    return first_per_key(identified, ["room_id", "review_id"], newest).drop("position")
 
 
 def review_summaries(responses: DataFrame) -> DataFrame:
     """Per room: its distinct reviews, their mean rating, and when it was last fetched."""
-    figures = [
+    return summarise(newest_reviews(responses))
+
+
+def summarise(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("room_id").agg(
         F.count("*").alias("review_count"),
         F.avg("rating").alias("rating_value"),
         F.max("scraped_at").alias("scraped_at"),
-    ]
-    return _newest_copies(responses).groupBy("room_id").agg(*figures)
+    )
+
+
+def fetched_rooms(responses: DataFrame) -> DataFrame:
+    """The rooms with a usable page, even an empty one, and the time of their newest."""
+    pages = responses.where(is_usable())
+    return pages.groupBy("room_id").agg(F.max("fetched_at").alias("scraped_at"))
 
 
 def reviews_without_id(responses: DataFrame) -> DataFrame:
-    """The reviews that ``review_guests`` leaves out, with the reason."""
+    """The reviews that ``newest_reviews`` leaves out, with the reason."""
     anonymous = _reviews(responses).where(F.col("review_id").isNull())
     return anonymous.select("fetch_id", F.lit("no_review_id").alias("reason"))
 
 
-def _newest_copies(responses: DataFrame) -> DataFrame:
-    identified = _reviews(responses).where(F.col("review_id").isNotNull())
-    newest = [F.desc("scraped_at"), F.desc("fetch_id"), F.desc("position")]
-    return first_per_key(identified, ["room_id", "review_id"], newest)
-
-
 def _reviews(responses: DataFrame) -> DataFrame:
     return (
         responses.where(is_usable())

@@ -55,6 +55,11 @@ class Lake:
             self._opened[name] = self._tables[name]
         return self._opened[name]
 
+    @property
+    def warehouse(self) -> Warehouse | None:
+        """The warehouse whose tables these are, unless some were replaced or narrowed."""
+        return self._tables if isinstance(self._tables, Warehouse) else None
+
     def with_feed_resolved(self) -> Self:
         """Derive the calendar tables now, for a job whose actions would each scan the feed.
 
@@ -72,7 +77,7 @@ class Lake:
         return self._with(resolved) if resolved else self
 
     def for_rooms(self, rooms: DataFrame) -> Self:
-        """The same tables, but with calendar views that cover only these rooms."""
+        """The same tables, but with calendars and newest snapshots of only these rooms."""
         return type(self)(self._tables, self.as_of, rooms)
 
     def on(self, as_of: date) -> Self:
@@ -135,7 +140,7 @@ class Lake:
     @cached_property
     def newest_snapshots(self) -> DataFrame:
         """Each room's newest snapshot in any market, whatever its price."""
-        return _newest_per_room(self["search_snapshots"])
+        return _newest_per_room(self._stored("search_snapshots"))
 
     @cached_property
     def priced_listings(self) -> DataFrame:
@@ -215,9 +220,9 @@ class Lake:
         return type(self)(ChainMap(tables, self._tables), self.as_of, self._rooms)
 
     def _pruned(self, names: Iterable[str], read: Callable[[Warehouse, str], DataFrame]) -> Self:
-        if not isinstance(self._tables, Warehouse):
+        if self.warehouse is None:
             return self
-        return self._with({name: read(self._tables, name) for name in names if name in self})
+        return self._with({name: read(self.warehouse, name) for name in names if name in self})
 
     def _stored(self, name: str) -> DataFrame:
         return self._of_rooms(self[name])

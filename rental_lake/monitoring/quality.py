@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rental_lake.functions.numbers import positive
-from rental_lake.lake import Lake
+from rental_lake.lake import Lake, Tables
 from rental_lake.occupancy.bitmaps import block_of, nights_where
+from rental_lake.occupancy.history import is_booked
 from rental_lake.sources.dataset import literal_rows
 from rental_lake.sources.tables import TABLES
 
@@ -25,6 +26,27 @@ AUDITED_TABLES = (
 )
 
 
+def calendar_totals(stored: Tables) -> DataFrame:
+    """Control totals of the stored calendar tables: rows, rooms and closed rows per night."""
+    closed = {
+        "current_calendars": ("calendars", ~F.col("available")),
+        "daily_observations": ("calendar_observations", ~F.col("available")),
+        "occupancy_flips": ("occupancy_flips", F.lit(True)),
+        "night_history": ("night_history", is_booked()),
+    }
+    totals = (
+        stored[table]
+        .groupBy(F.lit(name).alias("table_name"), "night")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("room_id").alias("rooms"),
+            F.count_if(is_closed).alias("closed_rows"),
+        )
+        for name, (table, is_closed) in closed.items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
 def scrape_coverage(lake: Lake) -> DataFrame:
     """Per scraping market and day: rooms covered, and rows repeated, late or without a price."""
     is_late = F.col("received_at") > F.col("scraped_at") + F.lit(LATE_AFTER)

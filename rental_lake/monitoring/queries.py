@@ -20,7 +20,7 @@ def sync_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_sync_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest sync runs, without ranking all the others."""
-    return runs.recent_runs(Lake.open(spark, data_dir))
+    return runs.recent_runs(Lake.open(spark, data_dir)).drop("cursor")
 
 
 def scrape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

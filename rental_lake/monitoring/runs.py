@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
-from rental_lake.operators.ranking import Order, first_per_key, number_rows
-from rental_lake.serving.paging import page
+from rental_lake.operators.ranking import first_per_key, number_rows
+from rental_lake.serving.paging import SortKey, page, sort_order
 
 RUNNING = "running"
 OK = "ok"
@@ -13,6 +13,8 @@ ERROR = "error"
 
 MAX_RUNS = 500
 
+_NEWEST_FIRST = (SortKey("started_at", descending=True), SortKey("run_id"))
+
 
 def sync_runs(log: DataFrame) -> DataFrame:
     """One row per started run, with its newest finish. On a tie the error counts."""
@@ -39,13 +41,10 @@ def sync_runs(log: DataFrame) -> DataFrame:
 
 def ranked_runs(lake: Lake) -> DataFrame:
     """All runs, numbered from the newest."""
-    return number_rows(sync_runs(lake["sync_run_log"]), [], _newest_first(), "recency_rank")
-
-
-def recent_runs(lake: Lake, limit: int = 50) -> DataFrame:
-    """The newest runs."""
-    return page(sync_runs(lake["sync_run_log"]), _newest_first(), limit, MAX_RUNS)
+    runs = sync_runs(lake["sync_run_log"])
+    return number_rows(runs, [], sort_order(_NEWEST_FIRST), "recency_rank")
 
 
-def _newest_first() -> Order:
-    return [F.desc("started_at"), "run_id"]
+def recent_runs(lake: Lake, limit: int = 50, after: str = "") -> DataFrame:
+    """The newest runs, or those ``after`` a cursor."""
+    return page(sync_runs(lake["sync_run_log"]), _NEWEST_FIRST, limit, MAX_RUNS, after=after)

@@ -43,7 +43,7 @@ def night_status(today: date) -> Column:
 
 
 def night_history(daily: DataFrame, today: date) -> DataFrame:
-    """One row per observed room and night: ``NIGHT_FACTS``, and the day it was first seen open."""
+    """One row per observed room and night: ``NIGHT_FACTS``, first seen open and last seen."""
     return (
         unpack(_with_taken(daily))
         .groupBy(*_TIMELINE, "night")
@@ -51,9 +51,10 @@ def night_history(daily: DataFrame, today: date) -> DataFrame:
             *_first_days(),
             F.max_by("available", "as_of").alias("last_available"),
             F.count("*").cast("int").alias("observation_count"),
+            F.max("as_of").alias("last_seen_on"),
         )
         .withColumn("status", night_status(today))
-        .select("room_id", "night", *NIGHT_FACTS, "first_open_on")
+        .select("room_id", "night", *NIGHT_FACTS, "first_open_on", "last_seen_on")
     )
 
 
@@ -89,6 +90,18 @@ def flips(daily: DataFrame) -> DataFrame:
     return _flip_events(_with_open_before(daily).withColumn("_closed", closed()))
 
 
+def flip_events(days: DataFrame) -> DataFrame:
+    """One event for each night in a day's bitmap ``flipped``."""
+    return unpack(days.where(F.col("flipped") != 0), "flipped").select(
+        "room_id",
+        "night",
+        F.col("as_of").alias("detected_on"),
+        F.lit("became_unavailable").alias("event_type"),
+        F.lit(True).alias("prev_available"),
+        F.lit(False).alias("curr_available"),
+    )
+
+
 def closed_nights(scrapes: DataFrame) -> DataFrame:
     """Per room, block and day: the nights that any of the packed ``scrapes`` showed ``closed``."""
     days = scrapes.groupBy(*_TIMELINE, "as_of").agg(F.bit_or(closed()).alias("closed"))
@@ -190,12 +203,5 @@ def _with_open_before(daily: DataFrame, *kept: str) -> DataFrame:
 
 
 def _flip_events(days: DataFrame) -> DataFrame:
-    flipped = days.withColumn("_flipped", F.col("_closed").bitwiseAND(F.col("_open_before")))
-    return unpack(flipped.where(F.col("_flipped") != 0), "_flipped").select(
-        "room_id",
-        "night",
-        F.col("as_of").alias("detected_on"),
-        F.lit("became_unavailable").alias("event_type"),
-        F.lit(True).alias("prev_available"),
-        F.lit(False).alias("curr_available"),
-    )
+    flipped = F.col("_closed").bitwiseAND(F.col("_open_before"))
+    return flip_events(days.withColumn("flipped", flipped))

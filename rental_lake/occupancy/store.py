@@ -1,49 +1,54 @@
 """Keeping the warehouse's calendar tables current as batches of packed scrapes arrive.
 
 Every merge keeps the newest scrape and unites the pieces of a split one, so the tables do not
-depend on the order, the boundaries or the repetition of batches. Only the partitions that a batch
-touches are read, and a batch of few rooms ranks and writes only those rooms' rows.
+depend on the order, the boundaries or the repetition of batches. A batch opens only the partitions
+that it touches, and appends a new version of only its own rooms, room-days and blocks of nights.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rental_lake.clock import days_before
 from rental_lake.occupancy import bitmaps, history
-from rental_lake.operators.merge import replace_groups
+from rental_lake.operators.merge import insert_missing
 from rental_lake.session import run_together
+from rental_lake.sources.scratch import materialize
 from rental_lake.sources.warehouse import Warehouse, clustered
 
+BITMAPS = "daily_bitmaps"
 FLIPS = "occupancy_flips"
 LEDGER = "flip_ledger"
 NIGHT_HISTORY = "night_history"
 
-_BITMAPS = "daily_bitmaps"
 _CLOSINGS = "daily_closings"
 _ROOM_DAY = ["room_id", "as_of"]
+_TIMELINE = ["room_id", "block"]
 
 
 @dataclass(frozen=True)
-class _Touched:
-    """The rooms and blocks of nights whose history a batch may have changed; None means all."""
+class Touched:
+    """The pairs of room and block whose history may have changed, and their blocks. None is all."""
 
-    rooms: DataFrame | None = None
+    timelines: DataFrame | None = None
     blocks: list[int] | None = None
 
     def read(self, warehouse: Warehouse, name: str) -> DataFrame:
         rows = warehouse.read(name, self.blocks)
-        return rows if self.rooms is None else rows.join(self.rooms, "room_id", "left_semi")
+        if self.timelines is None:
+            return rows
+        if "block" not in rows.columns:
+            rows = rows.withColumn("block", bitmaps.block_of("night"))
+        return rows.join(self.timelines, _TIMELINE, "left_semi")
 
     def replace(self, warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-        if self.rooms is None:
-            warehouse.replace(name, rows, self.blocks)
+        if self.timelines is None:
+            warehouse.replace(name, rows)
         else:
-            update = partial(replace_groups, incoming=rows, keys=["room_id"], groups=self.rooms)
-            warehouse.revise(name, self.rooms, update, self.blocks)
+            warehouse.replace_groups(name, rows, self.timelines)
 
 
 def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
@@ -59,24 +64,18 @@ def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
 
 def merge_calendars(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace all stored nights of the rooms for which the batch holds a newer scrape."""
-
-    def update(stored: DataFrame) -> DataFrame:
-        return bitmaps.unpack(_newest_of_both(stored, scrapes, ["room_id"], ["price", "currency"]))
-
-    buckets = warehouse.partitions_of("calendars", scrapes)
-    warehouse.revise("calendars", scrapes.select("room_id").distinct(), update, buckets)
+    with warehouse.atomic():
+        newest = _newest(warehouse, "calendars", scrapes, ["room_id"], ["price", "currency"])
+        warehouse.replace_groups("calendars", bitmaps.unpack(newest))
 
 
 def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace a room's observations of a day, leaving other rooms and days alone."""
-
-    def update(stored: DataFrame) -> DataFrame:
-        newest = _newest_of_both(stored, scrapes, _ROOM_DAY, ["price"])
+    with warehouse.atomic():
+        newest = _newest(warehouse, "calendar_observations", scrapes, _ROOM_DAY, ["price"])
         # Grouped for writing while still packed, which moves a ninth of the rows.
-        return bitmaps.unpack(clustered(newest, "as_of", ["room_id", "block"]))
-
-    days = warehouse.partitions_of("calendar_observations", scrapes)
-    warehouse.revise("calendar_observations", scrapes.select(_ROOM_DAY).distinct(), update, days)
+        by_day = clustered(newest, "as_of", _TIMELINE)
+        warehouse.replace_groups("calendar_observations", bitmaps.unpack(by_day))
 
 
 def merge_history(
@@ -86,70 +85,91 @@ def merge_history(
 
     So a late scrape can add, move or withdraw a flip. The ledger takes the flips of every scrape,
     not just of each day's newest, so only a late scrape of an earlier day can change its entries.
-    Flips and night history that are already stored are kept in step even if ``tables`` omits them.
 
     Returns the blocks of nights that were touched; None stands for all.
     """
 
     def refresh(name: str) -> None:
-        part = touched if name in warehouse else _Touched()
-        daily = part.read(warehouse, _BITMAPS)
+        part = touched if name in warehouse else Touched()
+        daily = part.read(warehouse, BITMAPS)
         if name == FLIPS:
-            rows = history.flips(daily)
+            part.replace(warehouse, FLIPS, history.flips(daily))
         else:
-            _age_statuses(warehouse, today)
-            resolved = history.night_history(daily, today)
-            rows = history.with_recorded_flips(resolved, part.read(warehouse, LEDGER), today)
-        part.replace(warehouse, name, rows)
+            resolve_nights(warehouse, daily, part, today)
 
     with warehouse.atomic():
         touched = _merge_bitmaps(warehouse, scrapes)
         if LEDGER in tables:
             warehouse.append_missing(_CLOSINGS, history.closed_nights(scrapes))
-            daily, closings = (touched.read(warehouse, name) for name in (_BITMAPS, _CLOSINGS))
+            daily, closings = (touched.read(warehouse, name) for name in (BITMAPS, _CLOSINGS))
             touched.replace(warehouse, LEDGER, history.flips_in_any_scrape(daily, closings))
-        derived = [name for name in (FLIPS, NIGHT_HISTORY) if name in tables or name in warehouse]
-        run_together(warehouse.spark, *(partial(refresh, name) for name in derived))
+        run_together(warehouse.spark, *for_derived(warehouse, tables, refresh))
     return touched.blocks
 
 
-def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> _Touched:
-    def update(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(scrapes, allowMissingColumns=True)
-        return bitmaps.repack(bitmaps.newest_per_day(both))
+def for_derived(
+    warehouse: Warehouse, tables: Collection[str], refresh: Callable[[str], None]
+) -> list[Callable[[], None]]:
+    """Flips and night history that are already stored are kept in step, even if not asked for."""
+    derived = [name for name in (FLIPS, NIGHT_HISTORY) if name in tables or name in warehouse]
+    return [partial(refresh, name) for name in derived]
 
-    touched, room_days = _Touched(), scrapes.select(_ROOM_DAY).distinct()
-    if _BITMAPS in warehouse:
-        # A new scrape also withdraws what the one it replaces saw in other blocks.
-        first_day, last_day = scrapes.agg(F.min("as_of"), F.max("as_of")).first()
-        replaceable = (
-            warehouse[_BITMAPS]
-            .where(F.col("as_of").between(first_day, last_day))
-            .join(room_days, _ROOM_DAY, "left_semi")
-        )
-        reached = scrapes.select("block").union(replaceable.select("block"))
-        blocks = warehouse.partitions_of(_BITMAPS, reached)
-        touched = _Touched(scrapes.select("room_id").distinct(), blocks)
-    warehouse.revise(_BITMAPS, room_days, update, touched.blocks)
-    return touched
 
+def note_blocks(warehouse: Warehouse, packed: DataFrame) -> None:
+    """Record which blocks each day's scrapes reach, so that a late one need not search them all."""
+    warehouse.merge("observed_blocks", packed.select("as_of", "block"), insert_missing)
 
-def _age_statuses(warehouse: Warehouse, today: date) -> None:
-    """Nights pass from the future into the past even when no scrape touches them."""
-    status = history.night_status(today)
-    outdated = warehouse[NIGHT_HISTORY].where(
-        F.col("status").isin(history.OPEN_FUTURE, history.BLOCKED_FUTURE)
-        & (F.col("night") < F.lit(today))
+
+def resolve_nights(warehouse: Warehouse, daily: DataFrame, touched: Touched, today: date) -> None:
+    """Write the night history of the touched timelines, from all their ``daily`` bitmaps."""
+    age_statuses(warehouse, today)
+    resolved = history.night_history(daily, today)
+    recorded = history.with_recorded_flips(resolved, touched.read(warehouse, LEDGER), today)
+    touched.replace(warehouse, NIGHT_HISTORY, recorded)
+
+
+def age_statuses(warehouse: Warehouse, today: date) -> None:
+    """Nights pass from the future into the past even when no scrape touches them.
+
+    The day of the last ageing is stored. Only the blocks of the nights since then are opened, so a
+    further batch on the same day opens none.
+    """
+    with warehouse.atomic():
+        (aged_on,) = warehouse["night_ageing"].first() or (None,)
+        if aged_on == today:
+            return
+        if NIGHT_HISTORY in warehouse and (aged_on is None or aged_on < today):
+            last_block = bitmaps.block_number(days_before(today, 1))
+            blocks = aged_on and range(bitmaps.block_number(aged_on), last_block + 1)
+            due = warehouse.read(NIGHT_HISTORY, blocks)
+            aged = due.withColumn("status", history.night_status(today))
+            warehouse.replace(NIGHT_HISTORY, aged, blocks)
+        warehouse.replace_records("night_ageing", [{"aged_on": today}])
+
+
+def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> Touched:
+    touched, replaced, both = Touched(), None, scrapes
+    if BITMAPS in warehouse:
+        # A new scrape also withdraws what the one it replaces saw in other blocks.
+        reached = warehouse["observed_blocks"].join(scrapes, "as_of", "left_semi")
+        stored = warehouse.read(BITMAPS, warehouse.partitions_of(BITMAPS, reached))
+        stored = stored.join(scrapes, _ROOM_DAY, "left_semi")
+        both = materialize(stored.unionByName(bitmaps.repack(scrapes)))
+        replaced = both.select(*_TIMELINE, "as_of").distinct()
+        touched = Touched(both.select(_TIMELINE).distinct(), warehouse.partitions_of(BITMAPS, both))
+    daily = bitmaps.repack(bitmaps.newest_per_day(both))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_groups(BITMAPS, daily, replaced),
+        lambda: note_blocks(warehouse, scrapes),
     )
-    blocks = warehouse.partitions_of(NIGHT_HISTORY, outdated)
-    if blocks:
-        aged = warehouse.read(NIGHT_HISTORY, blocks).withColumn("status", status)
-        warehouse.replace(NIGHT_HISTORY, aged, blocks)
+    return touched
 
 
-def _newest_of_both(
-    stored: DataFrame, scrapes: DataFrame, keys: Sequence[str], carried: Sequence[str]
+def _newest(
+    warehouse: Warehouse, name: str, scrapes: DataFrame, group: list[str], carried: Sequence[str]
 ) -> DataFrame:
-    """The bitmaps of each group's newest scrape, be it among the stored nights or incoming."""
-    both = bitmaps.pack(stored, *carried).unionByName(scrapes, allowMissingColumns=True)
-    return bitmaps.repack(bitmaps.newest_scrape(both, *keys), *carried)
+    """The bitmaps of each scraped group's newest scrape, be it stored or incoming."""
+    stored = bitmaps.pack(warehouse.read_matching(name, scrapes, group), *carried)
+    both = stored.unionByName(scrapes, allowMissingColumns=True)
+    return bitmaps.repack(bitmaps.newest_scrape(both, *group), *carried)

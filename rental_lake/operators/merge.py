@@ -9,8 +9,6 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rental_lake.operators.ranking import first_per_key
-
 
 def missing_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored, once each."""
@@ -54,7 +52,7 @@ def upsert_coalesce(
     larger. Columns that ``incoming`` lacks stay as they are.
     """
     merged = _column_rules(stored, incoming, keys, overwrite, keep_stored, greatest)
-    return _side_by_side(stored, incoming, keys, "full").select(merged)
+    return side_by_side(stored, incoming, keys, "full").select(merged)
 
 
 def update_matched(
@@ -66,57 +64,52 @@ def update_matched(
 ) -> DataFrame:
     """Like ``upsert_coalesce``, but incoming rows with unknown keys are ignored."""
     merged = _column_rules(stored, incoming, keys, overwrite, (), greatest)
-    return _side_by_side(stored, incoming, keys, "left").select(merged)
+    return side_by_side(stored, incoming, keys, "left").select(merged)
 
 
 def upsert_newest(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
-    version: str,
+    version: str | Sequence[str],
     keep_stored: Collection[str] = (),
 ) -> DataFrame:
-    """Per key, the row with the greater ``version`` wins whole, so late data does no harm.
+    """Per key, the row with the greater ``version`` columns wins whole, so late data does no harm.
 
     A null version is the oldest and a tie goes to the incoming row. A stored key keeps its
     ``keep_stored`` columns whichever row wins.
     """
-    is_current = _old(version).isNull() | (_new(version) >= _old(version))
+    version = [version] if isinstance(version, str) else version
+    is_current = F.struct(*map(new, version)) >= F.struct(*map(old, version))
     incoming_wins = F.col("_new").isNotNull() & is_current
 
     def merged(column: str) -> Column:
         takes_new = F.col("_old").isNull() if column in keep_stored else incoming_wins
-        return F.when(takes_new, _new(column)).otherwise(_old(column)).alias(column)
+        return F.when(takes_new, new(column)).otherwise(old(column)).alias(column)
 
     columns = [column if column in keys else merged(column) for column in stored.columns]
-    return _side_by_side(stored, incoming, keys, "full").select(columns)
+    return side_by_side(stored, incoming, keys, "full").select(columns)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` that are new or differ, and the keys it lacks, as ``is_removed``."""
-    both = _side_by_side(before, after.select(before.columns), keys, "full")
-    differing = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
-    return differing.select(*keys, "_new.*", F.isnull("_new").alias("is_removed"))
-
+    """The rows of ``after`` that are new or differ."""
+    both = side_by_side(before, after.select(before.columns), keys, "right")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*keys, "_new.*")
 
-def with_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the ``changed_rows`` of several batches. Per key, the highest ``revision`` counts."""
-    newest = first_per_key(changes, keys, [F.desc("revision")])
-    present = newest.where(~F.col("is_removed")).select(stored.columns)
-    return replace_groups(stored, present, keys, changes.select(*keys)).select(stored.columns)
 
-
-def _old(column: str) -> Column:
+def old(column: str) -> Column:
     return F.col(f"_old.{column}")
 
 
-def _new(column: str) -> Column:
+def new(column: str) -> Column:
     return F.col(f"_new.{column}")
 
 
-def _side_by_side(
+def side_by_side(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
+    """The keys, and each side's other columns as ``_old`` and ``_new``; null without a row."""
+
     def nested(rows: DataFrame, name: str) -> DataFrame:
         values = [c for c in rows.columns if c in stored.columns and c not in keys]
         return rows.select(*keys, F.struct(*values).alias(name))
@@ -135,13 +128,13 @@ def _column_rules(
     def merged(column: str) -> Column:
         if column in keys:
             return F.col(column)
-        old, new = _old(column), _new(column)
+        kept, given = old(column), new(column)
         if column not in incoming.columns:
-            return old
+            return kept
         if column in overwrite:
-            return F.when(F.col("_new").isNull(), old).otherwise(new)
+            return F.when(F.col("_new").isNull(), kept).otherwise(given)
         if column in keep_stored:
-            return F.when(F.col("_old").isNull(), new).otherwise(old)
-        return F.greatest(new, old) if column in greatest else F.coalesce(new, old)
+            return F.when(F.col("_old").isNull(), given).otherwise(kept)
+        return F.greatest(given, kept) if column in greatest else F.coalesce(given, kept)
 
     return [merged(column).alias(column) for column in stored.columns]

@@ -33,11 +33,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def newest_known(column: str, *recency: str) -> Column:
-    """An aggregate: the column's non-null value with the greatest ``recency``."""
-    return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*recency))).alias(column)
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
     """Number all rows of each group from 1, however large a group is. Keys must not be null.
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rental_lake.ingest import calendars, pages, property_feeds, quotes, reviews, search
 from rental_lake.ingest.responses import ROOTS, check_fetches, is_usable, skipped_responses
-from rental_lake.operators.merge import upsert_newest
+from rental_lake.operators.merge import upsert_coalesce, upsert_newest
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
+from rental_lake.sources.counting import materialize_counted
+from rental_lake.sources.deliveries import take_new_rows
 from rental_lake.sources.scratch import materialize
 from rental_lake.sources.warehouse import Warehouse
 
@@ -43,9 +45,10 @@ def report_all_skipped(warehouse: Warehouse) -> Outcome:
     def work() -> int:
         known = run_together(warehouse.spark, *(partial(of_kind, parse) for parse in left_out))
         unknown = check_fetches(warehouse["raw_fetches"].where(~F.col("kind").isin(*ROOTS)))
-        skipped = materialize(reduce(DataFrame.unionByName, known, skipped_responses(unknown)))
+        skipped = reduce(DataFrame.unionByName, known, skipped_responses(unknown))
+        skipped, rows_written = materialize_counted(skipped)
         report_skipped(warehouse, skipped)
-        return skipped.count()
+        return rows_written
 
     return run_stage(warehouse, "skipped_responses", work)
 
@@ -57,10 +60,9 @@ def quarantine_fetches(warehouse: Warehouse) -> Outcome:
         filed = warehouse["usable_fetches"].select("fetch_id")
         filed = filed.union(warehouse["quarantined_fetches"].select("fetch_id"))
         arrivals = warehouse["raw_fetches"].join(filed, "fetch_id", "left_anti")
-        checked = materialize(check_fetches(arrivals))
-        rows_written, *_ = run_together(
+        checked, rows_written = materialize_counted(check_fetches(arrivals))
+        run_together(
             warehouse.spark,
-            checked.count,
             lambda: warehouse.append("usable_fetches", checked.where(is_usable())),
             lambda: warehouse.append("quarantined_fetches", checked.where(~is_usable())),
         )
@@ -69,17 +71,22 @@ def quarantine_fetches(warehouse: Warehouse) -> Outcome:
     return run_stage(warehouse, "quarantine", work)
 
 
-def load_reviews(warehouse: Warehouse) -> Outcome:
-    """Upsert the guests of all review responses; the newest sighting of a review wins."""
+def load_reviews(warehouse: Warehouse, delivery: DataFrame | None = None) -> Outcome:
+    """Load the review responses of a ``delivery``, or else those in new files of the input.
+
+    A review's newest version wins whole, whenever it arrives, and one that later pages lack stays.
+    ``review_guests`` gets the reviewers, and ``reviews_meta`` each fetched room's count and rating.
+    """
 
     def work() -> int:
-        responses = parsed_once(reviews.parse_reviews(warehouse["raw_fetches"]))
-        guests = reviews.review_guests(responses)
+        new = take_new_rows(warehouse, "raw_fetches", "reviews") if delivery is None else delivery
+        responses = parsed_once(reviews.parse_reviews(new))
+        newest, rows_written = materialize_counted(reviews.newest_reviews(responses))
         skipped = skipped_responses(responses, reviews.reviews_without_id(responses))
-        rows_written, *_ = run_together(
+        run_together(
             warehouse.spark,
-            guests.count,
-            lambda: warehouse.merge("review_guests", guests, upsert_newest, version="scraped_at"),
+            lambda: _upsert_reviews(warehouse, "review_guests", newest),
+            lambda: _summarise_reviews(warehouse, newest, reviews.fetched_rooms(responses)),
             lambda: report_skipped(warehouse, skipped),
         )
         return rows_written
@@ -87,20 +94,33 @@ def load_reviews(warehouse: Warehouse) -> Outcome:
     return run_stage(warehouse, "reviews", work)
 
 
+def _upsert_reviews(warehouse: Warehouse, table: str, newest: DataFrame) -> None:
+    warehouse.merge(table, newest, upsert_newest, version=["scraped_at", "fetch_id"])
+
+
+def _summarise_reviews(warehouse: Warehouse, newest: DataFrame, rooms: DataFrame) -> None:
+    """The fetched rooms are counted anew, since running sums would depend on the order of loads."""
+    _upsert_reviews(warehouse, "review_ratings", newest)
+    summaries = reviews.summarise(warehouse.read_matching("review_ratings", rooms, ["room_id"]))
+    rows = rooms.join(summaries.drop("scraped_at"), "room_id", "left").fillna({"review_count": 0})
+    rules = {"overwrite": ["rating_value"], "greatest": ["scraped_at"]}
+    warehouse.merge("reviews_meta", rows, upsert_coalesce, **rules)
+
+
 def load_property_feeds(warehouse: Warehouse) -> Outcome:
     """Upsert sales, property prices and rents, and quarantine the records that lack a key."""
 
     def work() -> int:
-        records = materialize(property_feeds.current_records(warehouse["property_feeds"]))
+        current = property_feeds.current_records(warehouse["property_feeds"])
+        records, rows_written = materialize_counted(current)
         invalid = property_feeds.invalid_records(warehouse["property_feeds"])
 
         def load(feed: str, table: str) -> None:
             rows = records.where(F.col("feed") == feed)
             warehouse.merge(table, rows, upsert_newest, version="record_id")
 
-        rows_written, *_ = run_together(
+        run_together(
             warehouse.spark,
-            records.count,
             lambda: warehouse.append_missing("quarantined_property_records", invalid),
             *(partial(load, feed, table) for feed, table in property_feeds.FEED_TABLES.items()),
         )

@@ -12,6 +12,7 @@ from rental_lake.operators.merge import upsert_newest, upsert_replace
 from rental_lake.plans.details import refresh_host_counts
 from rental_lake.plans.stages import Outcome, run_stage
 from rental_lake.session import run_together
+from rental_lake.sources.counting import RowCount
 from rental_lake.sources.warehouse import Warehouse
 
 _DAILY_REPORTS = {
@@ -45,7 +46,6 @@ def compute_metrics(warehouse: Warehouse, as_of: date) -> Outcome:
 
         markets, *_ = run_together(
             warehouse.spark,
-            lake["markets"].count,
             lambda: write_headline_kpis(warehouse, lake),
             lambda: refresh_host_counts(warehouse),
             write_seasonality,
@@ -56,13 +56,14 @@ def compute_metrics(warehouse: Warehouse, as_of: date) -> Outcome:
     return run_stage(warehouse, "metrics", work)
 
 
-def write_headline_kpis(warehouse: Warehouse, lake: Lake) -> None:
-    """Write the day's headline KPIs, and the scores that follow from them."""
-    day = [lake.as_of]
+def write_headline_kpis(warehouse: Warehouse, lake: Lake) -> int:
+    """Write the day's headline KPIs and the scores that follow from them; count the markets."""
+    day, count = [lake.as_of], RowCount()
     with warehouse.atomic():
-        warehouse.replace("market_kpi_daily", headline.market_kpi_daily(lake), day)
+        warehouse.replace("market_kpi_daily", headline.market_kpi_daily(lake), day, count)
         scores = revenue.market_scores(lake, warehouse.read("market_kpi_daily", day))
         warehouse.replace("market_scores", scores, day)
+    return count.rows
 
 
 def write_kpi_backfill(warehouse: Warehouse, first_day: date, last_day: date) -> None:

@@ -17,10 +17,11 @@ from rental_lake.ingest import search
 from rental_lake.ingest.property_feeds import FEED_TABLES
 from rental_lake.lake import CALENDAR_COLUMNS, Lake
 from rental_lake.plans import calendar_history, details, enrich, intake, kpis, seed, targets
-from rental_lake.plans.discover import discover
+from rental_lake.plans.discover import discover, link_markets
 from rental_lake.plans.stages import raise_on_failure
 from rental_lake.plans.sync import sync
 from rental_lake.sources.scratch import materialize
+from rental_lake.sources.tables import SIZE_COLUMNS
 from rental_lake.sources.warehouse import Warehouse
 
 QUICK_REFRESH_LISTINGS = 25
@@ -47,7 +48,7 @@ def discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     known = warehouse["listings"]
     raise_on_failure(discover(warehouse))
-    return _flag_new_rooms(warehouse["listings"], known).select(
+    return _flag_new(warehouse["listings"], known).select(
         "room_id",
         "title",
         "name",
@@ -71,21 +72,25 @@ def discover_first_pages(
     raise_on_failure(discover(warehouse, max_listings=max_listings))
     responses = search.parse_search(search.pages_within(warehouse["raw_fetches"], max_listings))
     rooms = search.rooms_per_crawl(search.cards_within(responses, max_listings))
-    return _flag_new_rooms(rooms, known).select(*rooms.columns, "is_new")
+    return _flag_new(rooms, known).select(*rooms.columns, "is_new")
 
 
 def append_search_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append new search results to the snapshot history, and return it with them marked."""
     warehouse = Warehouse.temporary(spark, data_dir)
     sightings = materialize(search.sightings(_cards(warehouse)))
-    return _append_missing(warehouse, "search_snapshots", sightings)
+    stored = warehouse["search_snapshots"].withColumn("is_new", F.lit(False))
+    warehouse.append_missing("search_snapshots", sightings)
+    appended = warehouse.read_written("search_snapshots")
+    return stored.unionByName(appended.withColumn("is_new", F.lit(True)))
 
 
 def link_listing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link rooms to the markets that showed them, and return all links with the new marked."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    shown = _cards(warehouse).where(F.col("room_id") != search.NO_ROOM)
-    return _append_missing(warehouse, "listing_markets", shown).distinct()
+    known = warehouse["listing_markets"].distinct()
+    link_markets(warehouse, _cards(warehouse).where(F.col("room_id") != search.NO_ROOM))
+    return _flag_new(warehouse["listing_markets"], known, known.columns)
 
 
 def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +135,14 @@ def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_room_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover rooms, give them the sizes that their pages state, and return what has changed."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    known = warehouse["listings"].select("room_id", F.struct(*details.SIZE_COLUMNS).alias("given"))
+    known = warehouse["listings"].select("room_id", F.struct(*SIZE_COLUMNS).alias("given"))
     raise_on_failure(discover(warehouse))
     raise_on_failure(enrich.enrich(warehouse, DEFAULT_AS_OF, tasks=[targets.DETAILS]))
     details.fill_sizes(warehouse, DEFAULT_AS_OF)
-    same = F.array(*(F.col(c).eqNullSafe(F.col("given")[c]) for c in details.SIZE_COLUMNS))
+    same = F.array(*(F.col(c).eqNullSafe(F.col("given")[c]) for c in SIZE_COLUMNS))
     return warehouse["listings"].join(known, "room_id", "left").select(
         "room_id",
-        *details.SIZE_COLUMNS,
+        *SIZE_COLUMNS,
         F.col("given").isNull().alias("is_new"),
         F.array_contains(same, False).alias("is_changed"),
     )
@@ -227,12 +232,6 @@ def _enriched(spark: SparkSession, data_dir: str, task: str) -> Warehouse:
     return warehouse
 
 
-def _append_missing(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    stored = warehouse[table].withColumn("is_new", F.lit(False))
-    warehouse.append_missing(table, rows)
-    return stored.unionByName(warehouse.read_written(table).withColumn("is_new", F.lit(True)))
-
-
-def _flag_new_rooms(rows: DataFrame, known: DataFrame) -> DataFrame:
-    flags = known.select("room_id", F.lit(False).alias("is_new"))
-    return rows.join(flags, "room_id", "left").fillna({"is_new": True})
+def _flag_new(rows: DataFrame, known: DataFrame, key: Sequence[str] = ("room_id",)) -> DataFrame:
+    flags = known.select(*key, F.lit(False).alias("is_new"))
+    return rows.join(flags, list(key), "left").fillna({"is_new": True})

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache, reduce
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -34,10 +34,9 @@ def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
             raise outcome.error
 
 
-def market_ids(*tables: DataFrame) -> list[str]:
-    """The markets that occur in any table. There are as many as cities, however large the data."""
-    markets = reduce(DataFrame.union, (table.select("market_id") for table in tables))
-    return sorted(row.market_id for row in markets.distinct().collect())
+def market_ids(markets: DataFrame, others: Iterable[str] = ()) -> list[str]:
+    """The configured markets and ``others``: as many as cities, however large the data."""
+    return sorted({row.market_id for row in markets.select("market_id").collect()}.union(others))
 
 
 def run_stage(warehouse: Warehouse, stage: str, work: Callable[[], int]) -> Outcome:

@@ -62,6 +62,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sizes": overview.table_sizes,
     "runs": runs.recent_runs,
     "coverage": quality.scrape_coverage,
+    "calendar-totals": quality.calendar_totals,
     "crawl-coverage": url_search.crawl_coverage,
     "audit": quality.integrity_audit,
 }

@@ -9,26 +9,20 @@ from pyspark.sql import functions as F
 from rental_lake.clock import QUARTER_DAYS
 from rental_lake.functions.dates import in_days_from
 from rental_lake.functions.geo import geohash
+from rental_lake.geo.key_ranges import Box
 from rental_lake.ingest.pages import listing_pages, parse_pages
 from rental_lake.ingest.records import newest_records
 from rental_lake.lake import Lake
 from rental_lake.metrics.hosts import host_portfolios
-from rental_lake.operators.ranking import Order, number_rows
-from rental_lake.serving.paging import page
-from rental_lake.serving.url_search import matching_url
+from rental_lake.operators.ranking import number_rows
+from rental_lake.serving.paging import SortKey, page, sort_order
+from rental_lake.serving.search_index import priced_listings_around
+from rental_lake.serving.url_search import UrlSearch
 
 PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1_000
 
-
-@dataclass(frozen=True)
-class Box:
-    """A map area, edges included."""
-
-    sw_lat: float
-    sw_lng: float
-    ne_lat: float
-    ne_lng: float
+_NEWEST_FIRST = (SortKey("last_seen", descending=True), SortKey("room_id"))
 
 
 @dataclass(frozen=True)
@@ -69,10 +63,7 @@ class ListingSearch:
 
 def listing_cards(lake: Lake) -> DataFrame:
     """Every listing's attributes, its geohash and its most recent search price."""
-    leading = ["room_id", "title", "name", "latitude", "longitude"]
-    rest = lake["listings"].drop(*leading, "amenities_json").columns
-    cards = lake["listings"].select(*leading, geohash().alias("geohash"), *rest)
-    return cards.join(_last_searches(lake), "room_id", "left")
+    return _cards(lake["listings"], lake)
 
 
 def listing_card(lake: Lake, room_id: int) -> DataFrame:
@@ -102,7 +93,7 @@ def market_listing_pages(lake: Lake, page_size: int = PAGE_SIZE) -> DataFrame:
         "market_id", "room_id", "title", "bedrooms", "last_seen", "last_search_price"
     )
     offset = F.col("position") - 1
-    return number_rows(members, ["market_id"], _newest_first(), "position").select(
+    return number_rows(members, ["market_id"], sort_order(_NEWEST_FIRST), "position").select(
         "market_id",
         "room_id",
         offset.alias("row_offset"),
@@ -112,19 +103,27 @@ def market_listing_pages(lake: Lake, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def market_listings(
-    lake: Lake, market_id: str, limit: int = PAGE_SIZE, offset: int = 0
+    lake: Lake, market_id: str, limit: int = PAGE_SIZE, offset: int = 0, after: str = ""
 ) -> DataFrame:
-    """One page of a market's listing cards, newest first."""
+    """One page of a market's listing cards, newest first, from an offset or ``after`` a cursor."""
     members = lake["listing_markets"].where(F.col("market_id") == market_id)
-    cards = listing_cards(lake).join(members, "room_id", "left_semi")
-    return page(cards, _newest_first(), limit, MAX_PAGE_SIZE, offset)
+    listed = lake["listings"].join(members, "room_id", "left_semi")
+    chosen = page(listed, _NEWEST_FIRST, limit, MAX_PAGE_SIZE, offset, after)
+    # Only the page's own snapshots are ranked.
+    cards = _cards(chosen, lake.for_rooms(chosen))
+    in_order = cards.orderBy(*sort_order(_NEWEST_FIRST)).limit(limit)
+    return in_order.select(*cards.drop("cursor").columns, "cursor")
 
 
 def search_listings(lake: Lake, search: ListingSearch | str) -> DataFrame:
     """The listings, live or not, that pass the given filters or those of a search URL."""
     if isinstance(search, str):
         search = ListingSearch(url=search)
-    priced = matching_url(lake.priced_listings, search.url) if search.url else lake.priced_listings
+    if search.url:
+        asked = UrlSearch(lake["listings"].sparkSession, search.url)
+        priced = asked.matches(priced_listings_around(lake, search.box or asked.box))
+    else:
+        priced = priced_listings_around(lake, search.box)
     return reduce(DataFrame.where, search.conditions(), priced).select(
         "room_id", "title", "latitude", "longitude", "bedrooms", "beds", "bathrooms", "price"
     )
@@ -159,8 +158,11 @@ def tracked_listing_nights(lake: Lake) -> DataFrame:
     return _nights_with_calendar(lake.for_rooms(lake["comp_set_members"]))
 
 
-def _newest_first() -> Order:
-    return [F.desc_nulls_last("last_seen"), "room_id"]
+def _cards(listings: DataFrame, lake: Lake) -> DataFrame:
+    leading = ["room_id", "title", "name", "latitude", "longitude"]
+    rest = listings.drop(*leading, "amenities_json").columns
+    cards = listings.select(*leading, geohash().alias("geohash"), *rest)
+    return cards.join(_last_searches(lake), "room_id", "left")
 
 
 def _last_searches(lake: Lake) -> DataFrame:

@@ -58,26 +58,25 @@ def market_events(lake: Lake, market_id: str | None = None) -> DataFrame:
     return _of_market(lake.market_events, market_id).orderBy(*order)
 
 
-def leaderboard(lake: Lake, market_id: str | None = None) -> DataFrame:
-    """The newest stored KPIs and score of every active market, ranked by live supply."""
+def market_kpis(lake: Lake) -> DataFrame:
+    """The newest stored KPIs of every active market, null if it has none."""
     kpis = latest(lake, "market_kpi_daily").withColumnsRenamed(
         {"supply_mom": "supply_up", "revenue_mom": "revenue_up"}
     )
-    ranked = (
-        lake["markets"]
-        .where("active")
-        .join(kpis, "market_id", "left")
-        .join(latest(lake, "market_scores").select("market_id", "score"), "market_id", "left")
-        .select(
-            "market_id",
-            _market_rank(F.desc_nulls_last("active_listings_live")).alias("market_rank"),
-            "name",
-            "state",
-            "regulation",
-            *kpis.drop("market_id").columns,
-            "score",
-            *(F.lit(label).alias(column) for column, label in _METHODS.items()),
-        )
+    active = lake["markets"].where("active").select("market_id", "name", "state", "regulation")
+    labels = {column: F.lit(label) for column, label in _METHODS.items()}
+    return active.join(kpis, "market_id", "left").withColumns(labels)
+
+
+def leaderboard(lake: Lake, market_id: str | None = None) -> DataFrame:
+    """The newest stored KPIs and score of every active market, ranked by live supply."""
+    kpis, scores = market_kpis(lake), latest(lake, "market_scores").select("market_id", "score")
+    ranked = kpis.join(scores, "market_id", "left").select(
+        "market_id",
+        _market_rank(F.desc_nulls_last("active_listings_live")).alias("market_rank"),
+        *kpis.drop("market_id", *_METHODS).columns,
+        "score",
+        *_METHODS,
     )
     return _of_market(ranked, market_id).orderBy("market_rank")
 

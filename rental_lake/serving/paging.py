@@ -1,8 +1,26 @@
-"""Bounded pages of an ordered result."""
+"""Bounded pages of an ordered result, by cursor or by offset."""
 
-from pyspark.sql import DataFrame
+import base64
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from rental_lake.operators.ranking import Order
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rental_lake.operators.ranking import number_rows
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One column of an order. Nulls come last in both directions."""
+
+    column: str
+    descending: bool = False
+
+
+def sort_order(order: Sequence[SortKey]) -> list[Column]:
+    return [(F.desc_nulls_last if k.descending else F.asc_nulls_last)(k.column) for k in order]
 
 
 def check_limit(limit: int, max_limit: int) -> None:
@@ -10,9 +28,55 @@ def check_limit(limit: int, max_limit: int) -> None:
         raise ValueError(f"limit must be from 1 to {max_limit}, not {limit}")
 
 
-def page(rows: DataFrame, order: Order, limit: int, max_limit: int, offset: int = 0) -> DataFrame:
-    """At most ``limit`` rows from ``offset`` on. End ``order`` with a key to get stable pages."""
+def page(
+    rows: DataFrame,
+    order: Sequence[SortKey],
+    limit: int,
+    max_limit: int,
+    offset: int = 0,
+    after: str = "",
+) -> DataFrame:
+    """At most ``limit`` rows, each with a ``cursor``. End ``order`` with a key.
+
+    For the next page, pass the last row's cursor as ``after``. That becomes a filter on the files,
+    and no task keeps more than a page, so the last page costs no more than the first. Rows that are
+    added meanwhile shift nothing. An ``offset`` also works, but has all rows sorted and numbered.
+    """
     check_limit(limit, max_limit)
     if offset < 0:
         raise ValueError(f"offset must be 0 or more, not {offset}")
-    return rows.orderBy(*order).offset(offset).limit(limit)
+    if after:
+        rows = rows.where(_follows(rows, order, _decode(after, len(order))))
+    if offset:
+        numbered = number_rows(rows, [], sort_order(order), "_position")
+        rows = numbered.where(F.col("_position") > offset).drop("_position")
+    return rows.orderBy(*sort_order(order)).limit(limit).withColumn("cursor", _cursor(order))
+
+
+def _cursor(order: Sequence[SortKey]) -> Column:
+    """A row's place in the order, as text that is safe in a URL."""
+    values = F.to_json(F.array(*(F.col(key.column).cast("string") for key in order)))
+    return F.translate(F.base64(values.cast("binary")), "+/\r\n", "-_")
+
+
+def _decode(cursor: str, length: int) -> list[str | None]:
+    try:
+        values = json.loads(base64.urlsafe_b64decode(cursor))
+    except ValueError:
+        values = None
+    is_valid = isinstance(values, list) and all(isinstance(v, str | None) for v in values)
+    if not is_valid or len(values) != length:
+        raise ValueError(f"after must be the cursor of an earlier page, not {cursor!r}")
+    return values
+
+
+def _follows(rows: DataFrame, order: Sequence[SortKey], values: Sequence[str | None]) -> Column:
+    follows = F.lit(False)
+    for key, text in reversed(list(zip(order, values, strict=True))):
+        column, value = F.col(key.column), F.lit(text).cast(rows.schema[key.column].dataType)
+        if text is None:
+            follows = column.isNull() & follows
+        else:
+            is_past = column < value if key.descending else column > value
+            follows = column.isNull() | is_past | ((column == value) & follows)
+    return follows

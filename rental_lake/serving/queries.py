@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rental_lake.clock import DEFAULT_AS_OF, QUARTER_DAYS, days_before
+from rental_lake.geo.key_ranges import Box
 from rental_lake.lake import Lake
 from rental_lake.metrics.demand import FORWARD_HORIZONS
 from rental_lake.occupancy.history import NIGHT_FACTS
 from rental_lake.plans import kpis
-from rental_lake.serving import listings, markets, url_search
-from rental_lake.serving.listings import Box, ListingSearch
+from rental_lake.plans.sync import load_stored_state
+from rental_lake.serving import listings, markets, url_search, views
+from rental_lake.serving.listings import ListingSearch
+from rental_lake.serving.search_index import refresh_search_index
 from rental_lake.sources.warehouse import Warehouse
 
 QUARTER_START = days_before(DEFAULT_AS_OF, QUARTER_DAYS - 1)
@@ -40,8 +43,10 @@ def market_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_listings(
     spark: SparkSession, data_dir: str, search: ListingSearch | str = FAMILY_HOMES
 ) -> DataFrame:
-    """The listings that match filters or a search URL; by default, mid-priced family homes."""
-    return listings.search_listings(Lake.open(spark, data_dir), search)
+    """Index the listings, and find those that match filters or a URL; by default, family homes."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    refresh_search_index(warehouse)
+    return listings.search_listings(Lake(warehouse), search)
 
 
 def search_url_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +93,13 @@ def market_kpis_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.leaderboard(Lake(warehouse))
 
 
+def publish_views(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Fill a warehouse, publish the front end's SQL views, and return their control totals."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    load_stored_state(warehouse, as_of)
+    return views.publish_views(warehouse, as_of).control_totals()
+
+
 def latest_segment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 90 days of segment facts, and publish each segment's newest row as a view."""
     warehouse = Warehouse.temporary(spark, data_dir)

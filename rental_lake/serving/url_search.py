@@ -4,10 +4,11 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_, ge, le
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_lake.functions.geo import grid_column, grid_row
+from rental_lake.geo.key_ranges import Box
 from rental_lake.ingest.search import NO_ROOM, parse_search, result_cards
 from rental_lake.ingest.urls import with_search_bounds
 from rental_lake.lake import Lake
@@ -37,12 +38,20 @@ _MAX_TILES = 64
 _ANYWHERE = 0
 
 
-def matching_url(listings: DataFrame, url: str) -> DataFrame:
-    """The priced listings that pass the filters of one search URL."""
-    search = with_search_bounds(literal_rows(listings.sparkSession, [{"url": url}], "url string"))
-    values = search.first()
-    bounds = {name: F.lit(values[name]).cast(kind) for name, kind in search.dtypes}
-    return listings.withColumns(bounds).where(_is_in_range() & _is_suitable()).drop(*bounds)
+class UrlSearch:
+    """The filters of one search URL."""
+
+    def __init__(self, spark: SparkSession, url: str):
+        search = with_search_bounds(literal_rows(spark, [{"url": url}], "url string"))
+        values = search.first()
+        corners = values.sw_lat, values.sw_lng, values.ne_lat, values.ne_lng
+        self.box = None if None in corners else Box(*corners)
+        self._bounds = {name: F.lit(values[name]).cast(kind) for name, kind in search.dtypes}
+
+    def matches(self, listings: DataFrame) -> DataFrame:
+        """The priced listings that pass."""
+        bounded = listings.withColumns(self._bounds)
+        return bounded.where(_is_in_range() & _is_suitable()).drop(*self._bounds)
 
 
 def crawl_coverage(lake: Lake) -> DataFrame:

@@ -22,6 +22,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The calendar streams never drop state, so it must not live on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -44,13 +49,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run actions that do not depend on one another at once, and return their results in order.
 
     Every action ends before the first failure is raised, so none is left writing in the
     background.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         targets = [inheritable_thread_target(spark)(action) for action in actions]
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Input tables: a read-only folder with one ``<table>.parquet`` file or directory per table."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,9 @@ class Dataset:
             return self._overrides[name]
         return read_table(self._spark, self._folder.path, name)
 
+    def __or__(self, overrides: Mapping[str, DataFrame]) -> Self:
+        return type(self)(self._spark, self._folder.path, {**self._overrides, **overrides})
+
     def has_files(self, name: str) -> bool:
         return name not in self._overrides and name in self
 

@@ -1,25 +1,75 @@
 """Loading a feed by the files that have arrived, so that no time stamp can hide a row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.warehouse import Warehouse
 
 
-def take_new_rows(warehouse: Warehouse, feed: str, job: str) -> DataFrame:
-    """The rows in those files of a feed that are new or changed since ``job`` last took it.
+class Arrivals:
+    """Those files of a feed that are new or changed, or that ``job`` took only for some markets.
 
-    Call this in the ``atomic`` block that stores the rows, so that the files count as loaded only
-    if it succeeds. A feed that is given as a DataFrame has no files to go by, and is taken whole.
+    Their names come to the driver, as they do for any reader. A feed that is given as a DataFrame
+    has no files to go by, and is new as a whole.
     """
-    inputs = warehouse.inputs
-    if not (isinstance(inputs, Dataset) and inputs.has_files(feed)):
-        return warehouse[feed]
-    files = inputs.files(feed).withColumn("job", F.lit(job))
-    arrived = files.join(warehouse["loaded_files"], files.columns, "left_anti").collect()
-    rows = warehouse.read_written(feed)
-    if not arrived:
-        return rows
-    warehouse.append_records("loaded_files", [file.asDict() for file in arrived])
-    return rows.unionByName(inputs.read_files(feed, [file.path for file in arrived]))
+
+    def __init__(self, warehouse: Warehouse, feed: str, job: str):
+        self._warehouse, self._feed = warehouse, feed
+        self._files: list[Row] | None = None
+        if isinstance(warehouse.inputs, Dataset) and warehouse.inputs.has_files(feed):
+            files = warehouse.inputs.files(feed).withColumn("job", F.lit(job))
+            progress = warehouse["loaded_files"].groupBy(files.columns).agg(
+                F.bool_or(F.isnull("market_id")).alias("is_done"),
+                F.collect_set("market_id").alias("markets_done"),
+            )
+            due = files.join(progress, files.columns, "left").where("is_done IS NOT TRUE")
+            self._files = due.collect()
+
+    @cached_property
+    def markets(self) -> set[str]:
+        """The markets that have rows among the arrivals."""
+        named = self._read(self._files).select("market_id").dropna().distinct()
+        return {row.market_id for row in named.collect()}
+
+    def has_rows_of(self, markets: Collection[str]) -> bool:
+        if self._files is None:
+            return not self.markets.isdisjoint(markets)
+        return any(self._waiting(file).intersection(markets) for file in self._files)
+
+    def peek(self, markets: Collection[str]) -> DataFrame:
+        """The due rows of some markets, for a job that will not load all of them."""
+        files = self._files and [f for f in self._files if self._waiting(f).intersection(markets)]
+        return self._read(files).where(F.col("market_id").isin(list(markets)))
+
+    def take(self, markets: Collection[str] | None = None) -> DataFrame:
+        """The due rows of some markets or of all, which from now on count as loaded.
+
+        Call this in the ``atomic`` block that stores the rows, so that it holds only on success.
+        """
+        records = []
+        for file in self._files or ():
+            is_done = markets is None or self._waiting(file).issubset(markets)
+            taken = [None] if is_done else self._waiting(file).intersection(markets)
+            records += [file.asDict() | {"market_id": market} for market in taken]
+        if records:
+            self._warehouse.append_records("loaded_files", records)
+        return self._read(self._files) if markets is None else self.peek(markets)
+
+    def _waiting(self, file: Row) -> set[str]:
+        return self.markets.difference(file.markets_done or ())
+
+    def _read(self, files: list[Row] | None) -> DataFrame:
+        if files is None:
+            return self._warehouse[self._feed]
+        if not files:
+            return self._warehouse.read_folders(self._feed, [])
+        return self._warehouse.inputs.read_files(self._feed, [file.path for file in files])
+
+
+def take_new_rows(warehouse: Warehouse, feed: str, job: str) -> DataFrame:
+    """The rows of all markets in the files that ``job`` has not loaded; see ``Arrivals.take``."""
+    return Arrivals(warehouse, feed, job).take()

@@ -1,9 +1,14 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from functools import cached_property
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A local rename overwrites, so threads must not look for a file and create it at the same time.
+_CREATING = Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -13,6 +18,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same to a catalog and to a task."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -39,7 +49,9 @@ class Folder:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
+        with _CREATING:
+            is_created = not self.exists(name) and self._fs.rename(draft, self._at(name))
+        if not is_created:
             failure = FileExistsError if self.exists(name) else OSError
             raise failure(f"Cannot create {self.path}/{name}")
 

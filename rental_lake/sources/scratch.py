@@ -41,13 +41,14 @@ def step_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage by writing them to the shared folder.
 
     Unlike a checkpoint, a written table can be read column by column and has a true size, where
-    the planner's estimate would multiply with every pass of an iterative job.
+    the planner's estimate would multiply with every pass of an iterative job. The result belongs to
+    the session ``spark``, if one is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{step_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,11 +4,14 @@ Files enforce no keys. Each writer keeps its table's key unique through one of t
 ``rental_lake.operators.merge``; raw feeds may repeat a key, but only as exact copies.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql.types import StructType
 
+from rental_lake.operators.latest import LastWriterWins
+from rental_lake.operators.versions import VERSION_COLUMNS
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -33,9 +36,19 @@ BY_NIGHT = Partitioning("block", "shiftright(unix_date(night), 6)", regroup=Fals
 
 @dataclass(frozen=True)
 class Table:
+    """A table's columns, key and layout.
+
+    A table with a ``group`` is versioned as in ``rental_lake.operators.versions``; a group lies in
+    one partition. ``provenance`` declares columns that merges need and readers do not see. A table
+    that ``is_bucketed`` is one of Spark's, by the first column of its key.
+    """
+
     ddl: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
+    group: tuple[str, ...] = ()
+    provenance: str = ""
+    is_bucketed: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -45,6 +58,31 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @cached_property
+    def stored_types(self) -> dict[str, str]:
+        """The type of each column, provenance included."""
+        hidden = StructType.fromDDL(self.provenance) if self.provenance else []
+        return {field.name: field.dataType.simpleString() for field in [*self.schema, *hidden]}
+
+    @property
+    def file_ddl(self) -> str:
+        return ", ".join(filter(None, [self.ddl, self.provenance, self.group and VERSION_COLUMNS]))
+
+
+def _merged(
+    ddl: str, key: tuple[str, ...], partitioning: Partitioning | None, provenance: str = ""
+) -> Table:
+    """A table that grows with the rooms and whose rows are versioned one by one."""
+    return Table(ddl, key, partitioning, key, provenance)
+
+
+_TIMELINE = ("room_id", "block")
+
+_LISTING = """room_id bigint, title string, name string, latitude double, longitude double,
+    property_type string, bedrooms int, beds int, bathrooms double, person_capacity int,
+    host_id string, rating_value double, review_count int, is_superhost boolean,
+    photo_count int, amenity_count int, amenities_json string, first_seen timestamp_ntz,
+    last_seen timestamp_ntz, details_scraped_at timestamp_ntz, calendar_scraped_at timestamp_ntz"""
 
 _SNAPSHOT = """as_of timestamp_ntz, market_id string, room_id bigint, search_price double,
     currency string, price_qualifier string, rating_value double, review_count int,
@@ -62,15 +100,35 @@ _FETCH = """fetch_id bigint, kind string, crawl_id string, market_id string,
 _FLIP = """room_id bigint, night date, detected_on date, event_type string,
     prev_available boolean, curr_available boolean"""
 
-# The columns of a listing that search results show, with their types.
-SIGHTED_COLUMNS = {
-    "title": "string",
-    "name": "string",
-    "latitude": "double",
-    "longitude": "double",
-    "rating_value": "double",
-    "review_count": "int",
-}
+# The columns of a listing that search results show, that pages show, and that pages state in words.
+SIGHTED_COLUMNS = ("title", "name", "latitude", "longitude", "rating_value", "review_count")
+PAGE_COLUMNS = (
+    "host_id",
+    "person_capacity",
+    "property_type",
+    "rating_value",
+    "review_count",
+    "is_superhost",
+    "photo_count",
+    "amenity_count",
+)
+SIZE_COLUMNS = ("bedrooms", "beds", "bathrooms")
+
+# When a value was told. Any page comes after any search; markets and fetches break ties.
+EVENT_TIME = "struct<is_page: boolean, at: timestamp_ntz, market_id: string, fetch_id: bigint>"
+
+LISTING_RULES = LastWriterWins(
+    latest=tuple(dict.fromkeys(SIGHTED_COLUMNS + PAGE_COLUMNS)),
+    erasing=("amenities_json",),
+    earliest=("first_seen",),
+    greatest=("last_seen", "details_scraped_at", "calendar_scraped_at"),
+)
+DETAIL_RULES = LastWriterWins(
+    latest=PAGE_COLUMNS + SIZE_COLUMNS,
+    erasing=("amenities_json", "raw_json"),
+    greatest=("scraped_at",),
+)
+HOST_RULES = LastWriterWins(latest=("name", "is_superhost"), greatest=("scraped_at",))
 
 CONFIGURATION = {
     "markets": Table(
@@ -102,29 +160,35 @@ RAW_FEEDS = {
 }
 
 DIMENSIONS = {
-    "listings": Table(
-        """room_id bigint, title string, name string, latitude double, longitude double,
-        property_type string, bedrooms int, beds int, bathrooms double, person_capacity int,
-        host_id string, rating_value double, review_count int, is_superhost boolean,
-        photo_count int, amenity_count int, amenities_json string, first_seen timestamp_ntz,
-        last_seen timestamp_ntz, details_scraped_at timestamp_ntz,
-        calendar_scraped_at timestamp_ntz""",
-        ("room_id",),
-        BY_ROOM,
+    "listings": _merged(_LISTING, ("room_id",), BY_ROOM, LISTING_RULES.times_ddl(EVENT_TIME)),
+    "listing_markets": Table(
+        "room_id bigint, market_id string", ("room_id", "market_id"), is_bucketed=True
     ),
-    "listing_markets": Table("room_id bigint, market_id string", ("room_id", "market_id")),
-    "listing_details": Table(
+    "listing_details": _merged(
         """room_id bigint, scraped_at timestamp_ntz, host_id string, bedrooms int, beds int,
         bathrooms double, person_capacity int, property_type string, rating_value double,
         review_count int, is_superhost boolean, photo_count int, amenity_count int,
         amenities_json string, raw_json string""",
         ("room_id",),
         BY_ROOM,
+        DETAIL_RULES.times_ddl(EVENT_TIME),
     ),
-    "hosts": Table(
+    "hosts": _merged(
         """host_id string, name string, is_superhost boolean, scraped_at timestamp_ntz,
         listing_count bigint""",
         ("host_id",),
+        None,
+        HOST_RULES.times_ddl(EVENT_TIME),
+    ),
+    # The search index: priced listings in Z-order, and the keys that each slice of them spans.
+    "listings_by_place": Table(
+        f"{_LISTING}, price double, place bigint, slice int",
+        ("place", "room_id"),
+        Partitioning("slice", "slice", regroup=False),
+    ),
+    "place_slices": Table(
+        "slice int, first_place bigint, last_place bigint, source_versions array<bigint>",
+        ("slice",),
     ),
     "comp_set_members": Table(
         """comp_set_id string, room_id bigint, comp_set_name string, market_id string,
@@ -145,17 +209,31 @@ DIMENSIONS = {
 
 OBSERVED_FACTS = {
     "search_snapshots": Table(_SNAPSHOT, ("as_of", "market_id", "room_id"), BY_RUN_DAY),
-    "price_quotes": Table(
+    "price_quotes": _merged(
         """room_id bigint, check_in date, check_out date, adults int, currency string,
         total double, nightly double, scraped_at timestamp_ntz""",
         ("room_id", "check_in", "check_out", "adults"),
         BY_ROOM,
+        "fetch_id bigint",
     ),
-    "review_guests": Table(
+    "review_guests": _merged(
         """room_id bigint, review_id string, guest_country string, guest_city string,
         created_at timestamp_ntz, scraped_at timestamp_ntz""",
         ("room_id", "review_id"),
         BY_ROOM,
+        "fetch_id bigint",
+    ),
+    # The newest rating of each fetched review, and each room's summary of them.
+    "review_ratings": _merged(
+        "room_id bigint, review_id string, rating double, scraped_at timestamp_ntz",
+        ("room_id", "review_id"),
+        BY_ROOM,
+        "fetch_id bigint",
+    ),
+    "reviews_meta": _merged(
+        "room_id bigint, review_count int, rating_value double, scraped_at timestamp_ntz",
+        ("room_id",),
+        BY_ROOM,
     ),
     "property_prices": Table(_PROPERTY_RECORD, ("market_id", "bedrooms", "as_of")),
     "property_rents": Table(_PROPERTY_RECORD, ("market_id", "bedrooms", "as_of")),
@@ -169,6 +247,7 @@ CALENDAR_FACTS = {
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night"),
         BY_ROOM,
+        group=("room_id",),
     ),
     # Each room's newest scrape of each day, and the same packed, without prices.
     "calendar_observations": Table(
@@ -176,13 +255,17 @@ CALENDAR_FACTS = {
         scraped_at timestamp_ntz, fetch_id bigint""",
         ("room_id", "night", "as_of"),
         Partitioning("as_of", "as_of", regroup=False),
+        group=("room_id", "as_of"),
     ),
     "daily_bitmaps": Table(
         """room_id bigint, block int, as_of date, scraped_at timestamp_ntz, fetch_id bigint,
         seen bigint, open bigint""",
         ("as_of", "room_id", "block"),
         BY_BLOCK,
+        group=(*_TIMELINE, "as_of"),
     ),
+    # The blocks that any scrape of a day has reached.
+    "observed_blocks": Table("as_of date, block int", ("as_of", "block")),
     # The nights that any scrape of a day showed closed; a day may have several rows.
     "daily_closings": Table(
         "room_id bigint, block int, as_of date, closed bigint",
@@ -190,14 +273,17 @@ CALENDAR_FACTS = {
         BY_BLOCK,
     ),
     # The flips that the observations show, and those that any scrape has shown.
-    "occupancy_flips": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
-    "flip_ledger": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT),
+    "occupancy_flips": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT, _TIMELINE),
+    "flip_ledger": Table(_FLIP, ("room_id", "night", "detected_on"), BY_NIGHT, _TIMELINE),
     "night_history": Table(
         """room_id bigint, night date, status string, became_unavailable_on date,
-        last_available boolean, observation_count int, first_open_on date""",
+        last_available boolean, observation_count int, first_open_on date, last_seen_on date""",
         ("room_id", "night"),
         BY_NIGHT,
+        _TIMELINE,
     ),
+    # No stored night before this day has the status of a future one.
+    "night_ageing": Table("aged_on date", ("aged_on",)),
     # What the daily history job has loaded.
     "calendar_block_counts": Table(
         "block int, as_of date, observations bigint, flips bigint, new_nights bigint",
@@ -301,35 +387,29 @@ BOOKKEEPING = {
         recency_rank bigint""",
         ("run_id",),
     ),
-    # The feed files that each job has loaded; ``modified`` is in milliseconds.
+    # The feed files that each job has loaded, for one market or, where that is null, for all.
+    # ``modified`` is in milliseconds.
     "loaded_files": Table(
-        "job string, path string, length bigint, modified bigint",
-        ("job", "path", "length", "modified"),
+        "job string, path string, length bigint, modified bigint, market_id string",
+        ("job", "path", "length", "modified", "market_id"),
     ),
     "enrichment_counts": Table(
         """market_id string, targets bigint, unserved bigint, details bigint,
         calendar_nights bigint, quotes bigint, rows_written bigint""",
         ("market_id",),
     ),
-    # The state of the streams.
-    "streamed_sightings": Table(
-        """room_id bigint, as_of timestamp_ntz, market_id string, fetch_id bigint,
-        result_index int, title string, name string, latitude double, longitude double,
-        rating_value double, review_count int""",
-        ("room_id", "fetch_id"),
+    # The card that counts for each snapshot key that was loaded.
+    "sightings": _merged(
+        """as_of timestamp_ntz, market_id string, room_id bigint, fetch_id bigint, title string,
+        name string, latitude double, longitude double, rating_value double, review_count int""",
+        ("as_of", "market_id", "room_id"),
         BY_RUN_DAY,
     ),
-    # Per column that searches show: its newest sighting, and the value that sightings replaced.
-    "streamed_rooms": Table(
-        "room_id bigint, was_stored boolean, "
-        + ", ".join(
-            f"shown_{column} struct<as_of: timestamp_ntz, market_id: string, value: {kind}>, "
-            f"saved_{column} {kind}"
-            for column, kind in SIGHTED_COLUMNS.items()
-        ),
-        ("room_id",),
-        BY_ROOM,
-    ),
+    # What pages and calendars have told of rooms that no search has shown yet.
+    "unlisted_rooms": DIMENSIONS["listings"],
+    # The version of ``daily_bitmaps`` that each calendar stream has in its state.
+    "stream_progress": Table("stream string, known_version bigint", ("stream",)),
+    # The state of the other streams.
     "streamed_prices": Table(
         "as_of timestamp_ntz, market_id string, room_id bigint, search_price double",
         ("as_of", "market_id", "room_id"),
@@ -340,38 +420,9 @@ BOOKKEEPING = {
         fetch_id bigint, seen bigint, open bigint""",
         ("room_id", "market_id", "block"),
         BY_ROOM,
+        group=("room_id",),
     ),
 }
 
 TABLES = CONFIGURATION | RAW_FEEDS | DIMENSIONS | OBSERVED_FACTS
 TABLES |= CALENDAR_FACTS | MARKET_FACTS | BOOKKEEPING
-
-# The tables that grow with the rooms and whose rows change, each with the table to which small
-# batches append their changes.
-CHANGE_TABLES = {
-    name: f"{name}_changes"
-    for name in (
-        "listings",
-        "listing_details",
-        "hosts",
-        "price_quotes",
-        "review_guests",
-        "calendars",
-        "calendar_observations",
-        "daily_bitmaps",
-        "occupancy_flips",
-        "flip_ledger",
-        "night_history",
-        "streamed_rooms",
-        "streamed_calendars",
-    )
-}
-
-
-def _changes_to(table: Table) -> Table:
-    partitioning = table.partitioning and replace(table.partitioning, regroup=True)
-    ddl = f"{table.ddl}, is_removed boolean, revision bigint"
-    return Table(ddl, (*table.key, "revision"), partitioning)
-
-
-TABLES |= {changes: _changes_to(TABLES[name]) for name, changes in CHANGE_TABLES.items()}

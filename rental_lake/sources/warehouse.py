@@ -1,51 +1,36 @@
-"""Output tables: plain Parquet, written to new folders and then published by one small file.
-
-Overwriting Parquet in place breaks running readers and loses data if the job stops half way.
-So every write goes to a new folder, and ``_versions/<n>.json`` lists the folders that make up
-each table. A job that stops before it publishes has changed nothing.
+"""Output tables: plain Parquet, written to new folders and then published by ``swap``.
 
 A warehouse may start from an input dataset. Input rows are read where they lie until a table is
 rewritten, so appending to a large history never copies it.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from io import BytesIO
 from typing import Any, Self
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_lake.operators.merge import changed_rows, missing_rows, with_changes
-from rental_lake.session import apply_defaults, run_together
+from rental_lake.operators.merge import changed_rows, missing_rows
+from rental_lake.operators.versions import as_version, newest_versions
+from rental_lake.session import apply_defaults
+from rental_lake.sources.buckets import read_bucketed, write_bucketed
+from rental_lake.sources.counting import RowCount
 from rental_lake.sources.dataset import Dataset, Records, arrow_rows
-from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import scratch_folder
-from rental_lake.sources.tables import CHANGE_TABLES, TABLES
+from rental_lake.sources.swap import INPUT, TableFolders, new_folder, partition_of, version_of
+from rental_lake.sources.tables import TABLES
 
 DEFAULT_ROOM_BUCKETS = 8
 
-# Stands in a table's folder list for its rows in the input dataset, if it has any.
-_INPUT = "<input>"
-
-# Partitions are rewritten once this share of their rows is due to change. Below it, appending the
-# changes saves more than applying them costs the readers.
-_REWRITE_SHARE = 0.2
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this one was working on it."""
 
-
-class Warehouse:
+class Warehouse(TableFolders):
     """The tables under ``root``, by name.
 
-    Tables keyed by room are split into ``room_buckets`` folders, and a merge opens only the
-    buckets it touches. The number is fixed by the first write to ``root``.
+    Tables keyed by room are split into ``room_buckets`` parts, and a merge opens only those that it
+    touches. The number is fixed by the first write to ``root``.
 
     Jobs that run at the same time, such as two streams, each need an object of their own.
     """
@@ -58,51 +43,63 @@ class Warehouse:
         room_buckets: int = DEFAULT_ROOM_BUCKETS,
     ):
         apply_defaults(spark)
+        super().__init__(spark, root, room_buckets)
         self.spark = spark
         self.inputs = {} if inputs is None else inputs
-        self.root = Folder(spark, root)
-        self._room_buckets = room_buckets
-        self._published: dict[str, list[str]] = {}
-        self._pending: dict[str, list[str]] | None = None
-        versions = [name for name in self.root.children("_versions") if name.endswith(".json")]
-        self._next_version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._catch_up()
 
     @classmethod
     def temporary(cls, spark: SparkSession, data_dir: str) -> Self:
         """A new warehouse over the tables in ``data_dir`` that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"), Dataset(spark, data_dir))
 
+    def fed(self, delivery: Mapping[str, DataFrame]) -> Self:
+        """The same warehouse, with newly delivered rows in place of some input feeds."""
+        inputs = self.inputs | dict(delivery)
+        fed = type(self)(self.spark, self.root.path, inputs, self.room_buckets)
+        fed.followers = self.followers
+        return fed
+
     def __contains__(self, name: str) -> bool:
-        return any(self._written(name, None)) or self._has_input(name)
+        return self.listed(name) != [INPUT] or name in self.inputs
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
+    def has_input(self, name: str) -> bool:
+        return INPUT in self.listed(name) and name in self.inputs
+
     def read(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table, or some of its partitions, as it is now. Later writes do not affect it."""
-        if not self._has_input(name):
-            return self.read_written(name, partitions)
-        folders = _within(self._folders(name), partitions)
-        given = self.inputs[name].where(self._is_in(name, partitions))
-        return given.unionByName(self._scan(name, folders)) if folders else given
+        return self._with_input(name, partitions).select(TABLES[name].columns)
 
     def read_since(self, name: str, first: date | int) -> DataFrame:
         """A table without its folders before the partition ``first``. Input rows all stay."""
         parse = date.fromisoformat if isinstance(first, date) else int
-        stored = {_partition_of(f) for folders in self._written(name, None) for f in folders}
+        stored = set(map(partition_of, self.folders(name)))
         rows = self.read_written(name, [value for value in stored if parse(value) >= first])
-        return self.inputs[name].unionByName(rows) if self._has_input(name) else rows
+        return self.inputs[name].unionByName(rows) if self.has_input(name) else rows
 
     def read_written(self, name: str, partitions: Collection[Any] | None = None) -> DataFrame:
         """A table without the rows that still lie in the input dataset."""
-        folders, appended = self._written(name, partitions)
-        if not appended:
-            return self._scan(name, folders)
-        outdated = _within(folders, set(map(_partition_of, appended)))
-        changes = self._scan(CHANGE_TABLES[name], appended)
-        current = with_changes(self._scan(name, outdated), changes, TABLES[name].key)
-        return current.union(self._scan(name, sorted(set(folders) - set(outdated))))
+        return self.read_folders(name, self.folders(name, partitions)).select(TABLES[name].columns)
+
+    def read_matching(self, name: str, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows that agree with one of the batch in ``columns``, from its partitions alone."""
+        stored = self.read(name, self.partitions_of(name, batch))
+        return stored.join(batch, list(columns), "left_semi")
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The current rows in some of a table's folders, with their provenance."""
+        table = TABLES[name]
+        if not folders:
+            return _conform(name, self.spark.range(1).limit(0).drop("id"), table.columns)
+        rows = self._scan(name, folders)
+        if table.group:
+            # A group never leaves its partition, so no version in a first folder replaces any.
+            firsts = {partition_of(folder): folder for folder in reversed(folders)}
+            later = sorted(set(folders) - set(firsts.values()))
+            rows = newest_versions(rows, table.group, self._scan(name, later) if later else None)
+        return rows.select(list(table.stored_types))
 
     def partitions_of(self, name: str, rows: DataFrame) -> list[Any] | None:
         """The partitions of a table that ``rows`` fall in; None stands for the whole table."""
@@ -110,166 +107,112 @@ class Warehouse:
             return None
         return [row[0] for row in rows.select(self._partition(name)).distinct().collect()]
 
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        groups: DataFrame | None = None,
+        folder: str | None = None,
+        regroup: bool = False,
+        count: RowCount | None = None,
+    ) -> list[str]:
+        """Write rows in the table's layout, and return their folders for ``swap``."""
+        table, folder = TABLES[name], folder or new_folder(self._next_version(name))
+        path, parts = f"{self.root.uri}/{name}/{folder}", table.partitioning
+        rows = self._with_partition(name, _conform(name, rows))
+        if table.group:
+            groups = None if groups is None else self._with_partition(name, groups)
+            rows = as_version(rows, version_of(folder), groups)
+        if table.is_bucketed:
+            write_bucketed(rows, path, table.key, self.room_buckets)
+            return [folder]
+        if not parts:
+            rows = (rows.hint("rebalance") if regroup else rows).sortWithinPartitions(*table.key)
+        elif regroup or parts.regroup:
+            rows = clustered(rows, parts.column, table.key)
+        writer = (count.watch(rows) if count else rows).write
+        writer.parquet(path, partitionBy=parts and parts.column)
+        return self._partition_folders(name, folder) if parts else [folder]
+
     def append(self, name: str, rows: DataFrame) -> None:
         with self.atomic():
-            self._pending[name] = self._folders(name) + self._write(name, rows)
+            self.swap(name, [], self.write(name, rows))
+
+    def append_missing(self, name: str, rows: DataFrame) -> None:
+        """Append the rows whose key is not stored yet, so that a second attempt adds nothing."""
+        stored = self.read(name, self.partitions_of(name, rows))
+        self.append(name, missing_rows(stored, rows, TABLES[name].key))
 
     def append_records(self, name: str, records: Records) -> None:
         """Append a few rows to an unpartitioned table. This works even when no job can run."""
-        folder, content = _new_folder(), BytesIO()
+        folder, content = new_folder(self._next_version(name)), BytesIO()
         pq.write_table(arrow_rows(records, TABLES[name].schema), content)
         self.root.create(f"{name}/{folder}/records.parquet", content.getvalue())
-        with self.atomic():
-            self._pending[name] = [*self._folders(name), folder]
+        self.swap(name, [], [folder])
 
-    def append_missing(self, name: str, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, so that a second attempt adds nothing."""
-        stored = self.read(name, self.partitions_of(name, rows))
-        self.append(name, missing_rows(stored, rows, TABLES[name].key))
+    def replace_records(self, name: str, records: Records) -> None:
+        with self.atomic():
+            self.swap(name, self.listed(name), [])
+            self.append_records(name, records)
 
     def replace(
-        self, name: str, rows: DataFrame, partitions: Collection[Any] | None = None
-    ) -> None:
-        """Make ``rows`` the whole table, or the whole content of the given partitions."""
-        with self.atomic():
-            if partitions is not None and self._has_input(name):
-                others = self.inputs[name].where(~self._is_in(name, partitions))
-                rows = _conform(name, rows).unionByName(others)
-            replaced = {name, CHANGE_TABLES.get(name, name)}
-            listed = {table: _outside(self._folders(table), partitions) for table in replaced}
-            listed[name] += self._write(name, rows)
-            self._pending.update(listed)
-
-    def revise(
         self,
         name: str,
-        groups: DataFrame,
-        update: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Any] | None,
+        rows: DataFrame,
+        partitions: Collection[Any] | None = None,
+        count: RowCount | None = None,
     ) -> None:
-        """Replace the rows of some ``groups``, such as rooms, by ``update(stored rows)``.
+        """Make ``rows`` the whole table, or the whole content of the given partitions."""
+        with self.atomic():
+            if partitions is not None and self.has_input(name):
+                self.append(name, self.inputs[name].where(~self._is_in(name, partitions)))
+            old = [INPUT, *self.folders(name, partitions)]
+            self.swap(name, old, self.write(name, rows, count=count))
 
-        The groups must lie within ``partitions``, and ``update`` must pass other rows through.
-        A small batch appends only the rows that it changes, and readers apply them. The partitions
-        are rewritten once a fifth of their rows is due, so writing follows the batches in size.
-        """
+    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame | None = None) -> None:
+        """Append ``rows`` as the new version of their groups. Other ``groups`` become empty."""
         with self.atomic():
-            stored = self.read(name, partitions)
-            revision = self._revision_to_append(name, groups, partitions)
-            if revision is None:
-                self.replace(name, update(stored), partitions)
-                return
-            before = _conform(name, stored.join(groups, groups.columns, "left_semi"))
-            changes = changed_rows(before, _conform(name, update(before)), TABLES[name].key)
-            self.append(CHANGE_TABLES[name], changes.withColumn("revision", F.lit(revision)))
-            # Listed again, so that a job that rewrites the table meanwhile is noticed.
-            self._pending[name] = self._folders(name)
+            if self.has_input(name):
+                self.replace(name, self[name])
+            self.swap(name, [], self.write(name, rows, groups, regroup=groups is not None))
 
     def merge(
         self, name: str, batch: DataFrame, combine: Callable[..., DataFrame], **options: Any
     ) -> None:
-        """Replace the rows with the keys of ``batch`` by ``combine(stored, batch, key)``."""
-        key = TABLES[name].key
-        with self.atomic():
-            is_unsplit = self._folders(name) == [_INPUT]
-            self.revise(
-                name,
-                batch.select(*key),
-                lambda stored: combine(stored, batch, key, **options),
-                None if is_unsplit else self.partitions_of(name, batch),
-            )
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table's appended rows and changes as a few files. Input rows stay put."""
-        with self.atomic():
-            kept = [_INPUT] if _INPUT in self._folders(name) else []
-            self.replace(name, self.read_written(name))
-            self._pending[name] = kept + self._pending[name]
+        """Replace the rows with the keys of ``batch`` by ``combine(stored, batch, key)``.
 
-    def create_missing_tables(self) -> None:
-        """List every declared table, empty or with its input rows, leaving existing ones alone."""
+        The first merge takes in the input's rows. After that, a versioned table gets a new version
+        of each row that changes, and any other has the batch's partitions rewritten.
+        """
+        table, key = TABLES[name], list(TABLES[name].key)
+        unstated = table.stored_types.keys() - table.columns - set(batch.columns)
+        batch = batch.withColumns({c: F.lit(None).cast(table.stored_types[c]) for c in unstated})
         with self.atomic():
-            for name in TABLES.keys() - self._published.keys():
-                self._pending[name] = self._folders(name)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table lists. They can be deleted while no job or report is running."""
-        unused = []
-        for name in TABLES:
-            listed = set(self._folders(name))
-            for write in set(self.root.children(name)) - listed:
-                parts = set(self._partition_folders(name, write))
-                gone = parts - listed if parts & listed else [write]
-                unused += [f"{self.root.path}/{name}/{folder}" for folder in gone]
-        return sorted(unused)
-
-    @contextmanager
-    def atomic(self) -> Iterator[None]:
-        """Publish all writes of the block together, or none. The block sees its own writes."""
-        if self._pending is not None:
-            yield
-            return
-        self._catch_up()
-        self._pending = {}
-        try:
-            yield
-            self._publish(self._pending)
-        finally:
-            self._pending = None
-
-    def _publish(self, changes: dict[str, list[str]]) -> None:
-        started_from = self._published
-        while changes:
-            self._catch_up()
-            for name in changes:
-                if self._published.get(name, [_INPUT]) != started_from.get(name, [_INPUT]):
-                    raise ConcurrentWriteError(f"Another job has changed {name} in the meantime")
-            version = {"room_buckets": self._room_buckets, "tables": self._published | changes}
-            with suppress(FileExistsError):
-                self.root.create(_version_file(self._next_version), json.dumps(version).encode())
+            is_first = self.has_input(name) or not self.folders(name)
+            partitions = None if is_first else self.partitions_of(name, batch)
+            stored = self._with_input(name, partitions)
+            if is_first or table.group != table.key:
+                self.replace(name, combine(stored, batch, key, **options), partitions)
                 return
-
-    def _catch_up(self) -> None:
-        while self.root.exists(_version_file(self._next_version)):
-            version = json.loads(self.root.read_text(_version_file(self._next_version)))
-            self._room_buckets, self._published = version["room_buckets"], version["tables"]
-            self._next_version += 1
-
-    def _listing(self) -> dict[str, list[str]]:
-        if self._pending is None:
-            self._catch_up()
-        return self._published | (self._pending or {})
-
-    def _folders(self, name: str) -> list[str]:
-        return self._listing().get(name, [_INPUT])
-
-    def _written(self, name: str, partitions: Collection[Any] | None) -> list[list[str]]:
-        """The folders of a table and those of its appended changes, from the same version."""
-        listing = self._listing()
-        return [_within(listing.get(n, []), partitions) for n in (name, CHANGE_TABLES.get(name))]
-
-    def _revision_to_append(
-        self, name: str, groups: DataFrame, partitions: Collection[Any] | None
-    ) -> int | None:
-        """The number for the groups' changes, or None if it is time to rewrite the partitions."""
-        folders, appended = self._written(name, partitions)
-        if name not in CHANGE_TABLES or not folders or _INPUT in self._folders(name):
-            return None
-        rows, changes = self._scan(name, folders), self._scan(CHANGE_TABLES[name], appended)
-        size, incoming, touched, (waiting, last) = run_together(
-            self.spark,
-            rows.count,
-            groups.count,
-            rows.join(groups, groups.columns, "left_semi").count,
-            changes.agg(F.count("*"), F.zeroifnull(F.max("revision"))).first,
-        )
-        return last + 1 if waiting + max(incoming, touched) < _REWRITE_SHARE * size else None
-
-    def _has_input(self, name: str) -> bool:
-        return _INPUT in self._folders(name) and name in self.inputs
+            before = stored.join(batch, key, "left_semi")
+            after = combine(before, batch, key, **options)
+            self.replace_groups(name, changed_rows(before, _conform(name, after), key))
+
+    def _with_input(self, name: str, partitions: Collection[Any] | None) -> DataFrame:
+        folders = self.folders(name, partitions)
+        if not self.has_input(name):
+            return self.read_folders(name, folders)
+        given = self.inputs[name].where(self._is_in(name, partitions))
+        given = _conform(name, given) if TABLES[name].provenance else given
+        return given.unionByName(self.read_folders(name, folders)) if folders else given
 
     def _partition(self, name: str) -> Column:
-        return F.expr(TABLES[name].partitioning.expression.format(room_buckets=self._room_buckets))
+        return F.expr(TABLES[name].partitioning.expression.format(room_buckets=self.room_buckets))
+
+    def _with_partition(self, name: str, rows: DataFrame) -> DataFrame:
+        parts = TABLES[name].partitioning
+        is_missing = parts and parts.column not in rows.columns
+        return rows.withColumn(parts.column, self._partition(name)) if is_missing else rows
 
     def _is_in(self, name: str, partitions: Collection[Any] | None) -> Column:
         if not partitions:
@@ -278,31 +221,13 @@ class Warehouse:
         value = self._partition(name)
         return value.between(min(partitions), max(partitions)) & value.isin(list(partitions))
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        table, base = TABLES[name], f"{self.root.path}/{name}"
-        if not folders:
-            nulls = [f"NULL AS `{column}`" for column in table.columns]
-            return _conform(name, self.spark.range(1).selectExpr(*nulls).limit(0))
-        reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(table.columns)
-
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        table, folder = TABLES[name], _new_folder()
-        path = f"{self.root.path}/{name}/{folder}"
-        rows = _conform(name, rows)
-        if table.partitioning is None:
-            rows.sortWithinPartitions(*table.key).write.parquet(path)
-            return [folder]
-        column = table.partitioning.column
-        rows = rows.withColumn(column, self._partition(name))
-        if table.partitioning.regroup:
-            rows = clustered(rows, column, table.key)
-        rows.write.partitionBy(column).parquet(path)
-        return self._partition_folders(name, folder)
-
-    def _partition_folders(self, name: str, write: str) -> list[str]:
-        children = self.root.children(f"{name}/{write}")
-        return [f"{write}/{child}" for child in children if "=" in child]
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        table, base = TABLES[name], f"{self.root.uri}/{name}"
+        if table.is_bucketed:
+            pattern = f"{base}/{{{','.join(folders)}}}"
+            return read_bucketed(self.spark, pattern, table.ddl, table.key, self.room_buckets)
+        reader = self.spark.read.schema(table.file_ddl).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
 
 def clustered(rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
@@ -310,31 +235,11 @@ def clustered(rows: DataFrame, partition: str, order: Sequence[str]) -> DataFram
     return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
 
 
-def _new_folder() -> str:
-    return f"write=w{uuid4().hex}"
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _partition_of(folder: str) -> str:
-    """The value in a folder's name; empty if the table has no partitions."""
-    return folder.partition("/")[2].partition("=")[2]
-
-
-def _within(folders: list[str], partitions: Collection[Any] | None) -> list[str]:
-    written = [folder for folder in folders if folder != _INPUT]
-    if partitions is None:
-        return written
-    wanted = {str(value) for value in partitions}
-    return [folder for folder in written if _partition_of(folder) in wanted]
-
-
-def _outside(folders: list[str], partitions: Collection[Any] | None) -> list[str]:
-    return sorted(set(folders) - {_INPUT, *_within(folders, partitions)})
-
-
-def _conform(name: str, rows: DataFrame) -> DataFrame:
-    types = {field.name: field.dataType.simpleString() for field in TABLES[name].schema}
-    return rows.selectExpr(*(f"cast(`{c}` AS {kind}) AS `{c}`" for c, kind in types.items()))
+def _conform(name: str, rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
+    """The table's columns and provenance. The latter and the ``optional`` ones may be missing."""
+    table = TABLES[name]
+    required = set(rows.columns) | (set(table.columns) - set(optional))
+    values = {c: f"`{c}`" if c in required else "NULL" for c in table.stored_types}
+    return rows.selectExpr(
+        *(f"cast({values[c]} AS {kind}) AS `{c}`" for c, kind in table.stored_types.items())
+    )

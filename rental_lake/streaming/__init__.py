@@ -1,7 +1,7 @@
 """Keeping warehouse tables current as files arrive.
 
-No row is ever too late here, so there is no watermark after which Spark could drop state. State
-therefore lives in partitioned warehouse tables instead of in executor memory. Each batch is
-published whole, and applying a batch twice changes nothing, so a stream can stop anywhere and
-resume without lost or doubled rows.
+No row is ever too late here, so no stream has a watermark. The flip and night-history streams keep
+each room's packed observations in Spark's state store; the others merge into warehouse tables. Each
+batch is published whole, and applying a batch twice changes nothing, so a stream can stop anywhere
+and resume without lost or doubled rows.
 """

@@ -1,7 +1,7 @@
 """Streams of calendar scrapes. A scrape may be split across batches, repeated or late."""
 
 from datetime import date
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,40 +9,107 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rental_lake.clock import QUARTER_DAYS, utc_today
 from rental_lake.functions.dates import in_days_from
-from rental_lake.occupancy import bitmaps, store
-from rental_lake.operators.merge import replace_groups
+from rental_lake.occupancy import bitmaps, history, store
 from rental_lake.session import run_together
 from rental_lake.sources.scratch import materialize
+from rental_lake.sources.swap import version_of
+from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import Warehouse
-from rental_lake.streaming.files import start_stream
+from rental_lake.streaming.files import read_stream, start_stream
+from rental_lake.streaming.timelines import changed_timelines
 
 
 def maintain_flips(
     scrapes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``occupancy_flips`` current. A late scrape may add, move or withdraw a flip."""
+    stream = _HistoryStream(store.FLIPS, warehouse)
 
     def apply_batch(batch: DataFrame) -> None:
-        store.merge_history(warehouse, materialize(bitmaps.pack(batch)), utc_today(), [store.FLIPS])
+        stream.write(materialize(batch, warehouse.spark), utc_today())
 
-    return start_stream("occupancy_flips", scrapes, warehouse, apply_batch, every)
+    return start_stream(store.FLIPS, stream.changes(scrapes), warehouse, apply_batch, every)
 
 
 def maintain_night_history(
     scrapes: DataFrame, warehouse: Warehouse, every: str | None = None, as_of: date | None = None
 ) -> StreamingQuery:
     """Keep ``night_history`` and ``calendars`` current, as of a fixed day or of each batch's."""
+    stream = _HistoryStream(store.NIGHT_HISTORY, warehouse)
 
     def apply_batch(batch: DataFrame) -> None:
-        packed = materialize(bitmaps.pack(batch, "price", "currency"))
-        today = as_of or utc_today()
+        batch, is_scraped = materialize(batch, warehouse.spark), F.col("night").isNotNull()
+        packed = bitmaps.newest_per_room(bitmaps.pack(batch.where(is_scraped), "price", "currency"))
         run_together(
             warehouse.spark,
-            lambda: store.merge_history(warehouse, packed, today, [store.NIGHT_HISTORY]),
-            lambda: store.merge_calendars(warehouse, packed),
+            lambda: stream.write(batch.where(~is_scraped), as_of or utc_today()),
+            lambda: store.merge_calendars(warehouse, materialize(packed)),
         )
 
-    return start_stream("night_history", scrapes, warehouse, apply_batch, every)
+    # The state holds no prices, so the nights also pass it by on their way to the calendars.
+    both = stream.changes(scrapes).unionByName(
+        scrapes.drop("market_id", "received_at"), allowMissingColumns=True
+    )
+    return start_stream(store.NIGHT_HISTORY, both, warehouse, apply_batch, every)
+
+
+class _HistoryStream:
+    """Ties the state of a stream that maintains ``table`` to the warehouse.
+
+    The stream writes ``daily_bitmaps`` for the batch jobs, and never reads its own. What other jobs
+    write there, before it starts or while it runs, is handed to its state as a second source.
+    """
+
+    def __init__(self, table: str, warehouse: Warehouse):
+        self._table, self._warehouse = table, warehouse
+        self._inbox = f"_streams/{table}-inbox"
+
+    def changes(self, scrapes: DataFrame) -> DataFrame:
+        root = self._warehouse.root
+        if not root.exists(self._inbox):
+            root.create(f"{self._inbox}/_created", b"")
+        with self._warehouse.atomic():
+            self._note(self._hand_over(has_state=root.exists(f"_streams/{self._table}")))
+        packed = read_stream(self._warehouse.spark, store.BITMAPS, f"{root.path}/{self._inbox}")
+        return changed_timelines(scrapes, packed)
+
+    def write(self, changed: DataFrame, today: date) -> None:
+        """Append new versions of the timelines that a batch has changed."""
+        warehouse, daily = self._warehouse, changed.where(F.col("seen") != 0)
+        touched = store.Touched(changed.select("room_id", "block").distinct())
+        if store.LEDGER in warehouse:
+            blocks = warehouse.partitions_of(store.BITMAPS, changed)
+            touched = store.Touched(touched.timelines, blocks)
+
+        def refresh(name: str) -> None:
+            if name == store.FLIPS:
+                touched.replace(warehouse, name, history.flip_events(daily))
+            else:
+                store.resolve_nights(warehouse, daily, touched, today)
+
+        progress, days = self._hand_over(), changed.where("is_changed")
+        replaced = days.select(*TABLES[store.BITMAPS].group)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_groups(store.BITMAPS, daily.where("is_changed"), replaced),
+            lambda: store.note_blocks(warehouse, days),
+            *store.for_derived(warehouse, [self._table], refresh),
+        )
+        self._note(progress)
+
+    def _hand_over(self, has_state: bool = True) -> dict[str, int]:
+        """Copy the bitmaps that the state lacks to its inbox. Returns each stream's progress."""
+        warehouse, progress = self._warehouse, dict(self._warehouse["stream_progress"].collect())
+        known = progress.get(self._table, 0) if has_state else 0
+        if unknown := [f for f in warehouse.folders(store.BITMAPS) if version_of(f) > known]:
+            inbox = f"{warehouse.root.path}/{self._inbox}/{uuid4().hex}"
+            warehouse.read_folders(store.BITMAPS, unknown).write.parquet(inbox)
+        return progress
+
+    def _note(self, progress: dict[str, int]) -> None:
+        progress = progress | {self._table: self._warehouse.version(store.BITMAPS)}
+        records = [{"stream": name, "known_version": known} for name, known in progress.items()]
+        self._warehouse.replace_records("stream_progress", records)
 
 
 def maintain_forward_demand(
@@ -56,17 +123,14 @@ def maintain_forward_demand(
 
     def apply_batch(batch: DataFrame) -> None:
         packed = materialize(bitmaps.pack(batch))
-        buckets = warehouse.partitions_of("streamed_calendars", packed)
-        stored = warehouse.read("streamed_calendars", buckets)
         rooms = packed.select("room_id").distinct()
-        before = stored.join(rooms, "room_id", "left_semi")
+        before = warehouse.read_matching("streamed_calendars", rooms, ["room_id"])
         newest = bitmaps.newest_per_room(before.drop("market_id").unionByName(packed))
         after = materialize(bitmaps.repack(newest).join(warehouse["listing_markets"], "room_id"))
-        update = partial(replace_groups, incoming=after, keys=["room_id"], groups=rooms)
         demand = _adjusted(warehouse["forward_demand"], before, after)
         run_together(
             warehouse.spark,
-            lambda: warehouse.revise("streamed_calendars", rooms, update, buckets),
+            lambda: warehouse.replace_groups("streamed_calendars", after, rooms),
             lambda: warehouse.replace("forward_demand", demand),
         )
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rental_lake.sources.scratch import scratch_scope
+from rental_lake.sources.swap import ConcurrentWriteError
 from rental_lake.sources.tables import TABLES
-from rental_lake.sources.warehouse import ConcurrentWriteError, Warehouse
+from rental_lake.sources.warehouse import Warehouse
 
 # How often a batch is applied before giving up, if other jobs keep changing its tables.
 _ATTEMPTS = 3
@@ -27,7 +28,7 @@ def start_stream(
     name: str,
     rows: DataFrame,
     warehouse: Warehouse,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply a batch ``every`` so often, say "10 minutes"; or else catch up once and stop.

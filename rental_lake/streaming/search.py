@@ -1,15 +1,14 @@
 """Streams of search responses and search snapshots."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rental_lake.functions.numbers import positive
-from rental_lake.ingest import search
-from rental_lake.operators.merge import missing_rows, upsert_coalesce, upsert_replace
-from rental_lake.operators.ranking import first_per_key
-from rental_lake.plans import discover
-from rental_lake.plans.intake import parsed_once, report_skipped
+from rental_lake.operators.merge import missing_rows, upsert_replace
+from rental_lake.plans.discover import load_searches
 from rental_lake.session import run_together
 from rental_lake.sources.scratch import materialize
 from rental_lake.sources.tables import SIGHTED_COLUMNS, TABLES
@@ -19,28 +18,14 @@ from rental_lake.streaming.files import start_stream
 SYNC_PERIOD = "6 hours"
 
 _SNAPSHOT_KEY = TABLES["search_snapshots"].key
-_CARDS = "streamed_sightings"
-_ROOMS = "streamed_rooms"
 
 
 def maintain_listings(
     fetches: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Run discovery continuously: keep snapshots, listings and market links current."""
-
-    def apply_batch(batch: DataFrame) -> None:
-        responses = parsed_once(search.parse_search(batch))
-        cards = search.result_cards(responses)
-        sightings = materialize(search.sightings(cards))
-        run_together(
-            warehouse.spark,
-            lambda: discover.store_sightings(warehouse, sightings),
-            lambda: _refresh_listings(warehouse, sightings),
-            lambda: report_skipped(warehouse, discover.skipped_results(responses, cards)),
-        )
-
     searches = fetches.where(F.col("kind") == "search")
-    return start_stream("discover", searches, warehouse, apply_batch, every)
+    return start_stream("discover", searches, warehouse, partial(load_searches, warehouse), every)
 
 
 def maintain_price_periods(
@@ -92,71 +77,3 @@ def listing_activity(warehouse: Warehouse) -> DataFrame:
         counts = table.groupBy("room_id").agg(F.count("*").alias(column))
         rows = rows.join(counts, "room_id", "left")
     return rows.fillna(0, list(counted))
-
-
-def _refresh_listings(warehouse: Warehouse, sightings: DataFrame) -> None:
-    """Apply what is news in a batch, by each column's newest sighting so far.
-
-    A late, older sighting overwrites nothing. If an earlier fetch of the same page displaces a
-    card, its values are taken back, except where another job has changed the column since.
-    """
-    news = materialize(_newest_shown(warehouse, sightings))
-    buckets = warehouse.partitions_of(_ROOMS, news)
-    stored = warehouse.read("listings", buckets).withColumn("is_stored", F.lit(True))
-    was_stored = F.coalesce("was_stored", "is_stored", F.lit(False))
-    changes = {
-        "was_stored": was_stored,
-        "first_seen": F.least("first_seen", F.when(~was_stored, F.col("first_shown"))),
-        "last_seen": F.greatest("last_seen", "last_shown"),
-    }
-    for column in SIGHTED_COLUMNS:
-        before, new, current = F.col(f"shown_{column}"), F.col(f"new_{column}"), F.col(column)
-        shown = F.when(F.col("is_recount"), new).otherwise(F.greatest(before, new))
-        is_newer = F.coalesce(_run_of(shown) > _run_of(before), shown.isNotNull())
-        is_ours = current == before["value"]
-        saved = F.when(is_ours, F.col(f"saved_{column}")).otherwise(current)
-        value = F.when(is_newer | is_ours, F.coalesce(shown["value"], saved)).otherwise(current)
-        changes |= {column: value, f"shown_{column}": shown, f"saved_{column}": saved}
-    rooms = materialize(
-        news.join(warehouse.read(_ROOMS, buckets), "room_id", "left")
-        .join(stored, "room_id", "left")
-        .select("room_id", *(value.alias(name) for name, value in changes.items()))
-    )
-    listed = [*SIGHTED_COLUMNS, "first_seen", "last_seen"]
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.merge(_ROOMS, rooms.select(TABLES[_ROOMS].columns), upsert_replace),
-        lambda: warehouse.merge("listings", rooms, upsert_coalesce, overwrite=listed),
-    )
-
-
-def _run_of(shown: Column) -> Column:
-    return F.when(shown.isNotNull(), shown.dropFields("value"))
-
-
-def _newest_shown(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
-    """Keep the cards that count, and find each column's newest value among them per room.
-
-    Only the batch's own days are read, unless a card is displaced and its room is recounted.
-    """
-    same_days = warehouse.read(_CARDS, warehouse.partitions_of(_CARDS, sightings))
-    held = same_days.groupBy(*_SNAPSHOT_KEY).agg(F.min("fetch_id").alias("held"))
-    compared = sightings.join(held, list(_SNAPSHOT_KEY), "left")
-    cards = materialize(compared.where("held IS NULL OR fetch_id < held"))
-    warehouse.append(_CARDS, cards)
-    displacing = cards.where(F.col("held").isNotNull())
-    if not displacing.isEmpty():
-        earlier = warehouse[_CARDS].join(displacing, "room_id", "left_semi")
-        both = cards.unionByName(earlier, allowMissingColumns=True)
-        cards = first_per_key(both, _SNAPSHOT_KEY, ["fetch_id", F.desc("held")])
-
-    def newest(column: str) -> Column:
-        sighting = F.struct("as_of", "market_id", F.col(column).alias("value"))
-        return F.max(F.when(F.col(column).isNotNull(), sighting)).alias(f"new_{column}")
-
-    return cards.groupBy("room_id").agg(
-        *map(newest, SIGHTED_COLUMNS),
-        F.min("as_of").alias("first_shown"),
-        F.max("as_of").alias("last_shown"),
-        (F.count("held") > 0).alias("is_recount"),
-    )

@@ -1,7 +1,11 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import SparkSession
 
 from rental_lake.session import build_session
+from rental_lake.sources.swap import partition_of
+from rental_lake.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -10,8 +14,9 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
         "spark.driver.host": "127.0.0.1",
@@ -37,3 +42,16 @@ def many_tasks(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """The stored partitions of each table that any warehouse has opened."""
+    partitions, scan = defaultdict(set), Warehouse._scan
+
+    def noting_scan(warehouse, name, folders):
+        partitions[name].update(map(partition_of, folders))
+        return scan(warehouse, name, folders)
+
+    monkeypatch.setattr(Warehouse, "_scan", noting_scan)
+    return partitions

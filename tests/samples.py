@@ -194,3 +194,10 @@ def price_fetch(fetch_id, room_id, price, nights=2, **columns):
     body = nested("data.presentation.stayProductDetailPage.sections.sections", sections)
     request = {"check_in": day(30), "check_out": day(30 + nights), "adults": 1, "currency": "INR"}
     return fetch(fetch_id, "price", body, room_id=room_id, **({"request": request} | columns))
+
+
+def review_fetch(fetch_id, room_id, ratings, **columns):
+    """A page of reviews, given as pairs of id and rating."""
+    listed = [{"id": review_id, "rating": rating} for review_id, rating in ratings]
+    body = nested("data.presentation.stayProductDetailPage.reviews.reviews", listed)
+    return fetch(fetch_id, "reviews", body, room_id=room_id, **columns)

@@ -215,7 +215,8 @@ def test_the_later_copy_of_a_review_wins(spark):
     listed = [{"id": "r", "reviewer": {"country": "A"}}, {"id": ""}, {"id": "r", "createdAt": "x"}]
     body = nested("data.presentation.stayProductDetailPage.reviews.reviews", listed)
     parsed = reviews.parse_reviews(raw(spark, fetch(1, "reviews", body, room_id=4)))
-    assert tuples(reviews.review_guests(parsed)) == [(4, "r", None, None, None, at(-1, 7))]
+    guests = reviews.newest_reviews(parsed).drop("rating", "fetch_id")
+    assert tuples(guests) == [(4, "r", None, None, None, at(-1, 7))]
     assert tuples(reviews.reviews_without_id(parsed)) == [(1, "no_review_id")]
 
 

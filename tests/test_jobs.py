@@ -83,7 +83,7 @@ def synced_in_sql(folder, amenity_texts=()):
         )
         update(
             listings=f"""SELECT e.*, first_seen, last_seen,
-                    coalesce(offered, amenities_json) AS amenities_json
+                    if(page_texts.room_id IS NULL, amenities_json, offered) AS amenities_json
                 FROM ({definition("enrich_details")}) e JOIN listings USING (room_id)
                 LEFT JOIN page_texts USING (room_id)""",
             calendar_scrapes=definition("scrapes_with_fetched"),

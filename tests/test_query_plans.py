@@ -9,6 +9,7 @@ from rental_lake.geo import proximity
 from rental_lake.ingest import queries as ingest
 from rental_lake.lake import Lake
 from rental_lake.metrics import backfill, demand, headline, hosts, rates, supply
+from rental_lake.plans.discover import link_markets, missing_links
 from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
 from rental_lake.sources.warehouse import Warehouse
@@ -137,6 +138,28 @@ def test_reports_open_only_the_stored_folders_that_they_need(spark, tmp_path):
         assert sum(f"/{name}/" in file for file in report.inputFiles()) == report.count() == 1, name
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_stored_links_are_never_shuffled(spark, plan_of, tmp_path):
+    given = samples.links("bay", *range(50), 7)
+    warehouse = samples.new_warehouse(spark, tmp_path / "a folder", listing_markets=given)
+    shown = samples.links("bay", 1, 50) + samples.links("Bay", 1, 1)
+    batch = table(spark, "listing_markets", shown)
+    for rows in (batch.limit(1), batch, batch):
+        link_markets(warehouse, rows)
+    stored = warehouse["listing_markets"]
+    assert tuples(stored) == sorted([(1, "Bay"), *((room, "bay") for room in range(51))])
+    for joined in (missing_links(stored, batch), batch.select("room_id").join(stored, "room_id")):
+        of_batch, of_stored = plan_of(joined).split("LocalTableScan")
+        assert "Exchange hashpartitioning" in of_batch
+        assert "Bucketed: true" in of_stored and "Exchange" not in of_stored
+
+
+def test_repeated_pages_are_dropped_without_shuffling_their_sections(spark, plan_of):
+    plan = plan_of(ingest.flatten_listing_details(spark, data_dir("sf0.001")))
+    assert plan.count("parseJson") == 1
+    assert not re.search("body#|sections", plan[: plan.rindex("Exchange")])
+
+
 def test_reading_one_stored_day_skips_the_others(spark, plan_of, tmp_path):
     warehouse, name = Warehouse(spark, tmp_path), "listing_velocity"
     warehouse.replace(name, table(spark, name, [{"as_of": day(-n)} for n in range(3)]))

@@ -3,10 +3,11 @@
 import pytest
 
 from rental_lake.cli import main
+from rental_lake.geo.key_ranges import Box
 from rental_lake.lake import Lake
 from rental_lake.monitoring import quality, runs
 from rental_lake.serving import listings, markets
-from rental_lake.serving.listings import Box, ListingSearch
+from rental_lake.serving.listings import ListingSearch
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import links, market, scrape, snapshot
@@ -198,6 +199,10 @@ def test_the_command_line_runs_jobs_and_reports_failure_in_its_status(spark, tmp
     assert "Bad rows in markets" in capsys.readouterr().out
     assert main([*common, "search", "--min-bedrooms", "2", "--amenity", "wifi"]) == 0
     assert "bathrooms" in capsys.readouterr().out
+    assert main([*common, "index"]) == main([*common, "compact", "sync_run_log"]) == 0
+    assert "sync_run_log: 4 files" in capsys.readouterr().out
+    assert main([*common, "views", "--sql", "SELECT DISTINCT demand FROM v_market_events"]) == 0
+    assert "high" in capsys.readouterr().out
 
     with pytest.raises(SystemExit) as refusal:
         main([*common, "sync", "--stage", "scrape"])

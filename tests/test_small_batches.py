@@ -1,12 +1,16 @@
-"""A batch of few rooms writes only what it changes, and gives the same tables as a large one."""
+"""A batch of few rooms writes only their new versions, and gives the same tables as a large one."""
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from rental_lake.occupancy.bitmaps import block_number
 from rental_lake.operators.merge import upsert_coalesce, upsert_replace
-from rental_lake.sources.warehouse import ConcurrentWriteError, Warehouse
+from rental_lake.plans.compaction import compact
+from rental_lake.sources.swap import ConcurrentWriteError
+from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import scrape
 from tests.support import at, day, table, tuples
@@ -43,11 +47,41 @@ def test_the_rows_written_for_a_scrape_do_not_grow_with_the_other_rooms(spark, t
     load(warehouse, watched_rooms(rooms))
     before = rows_on_disk(tmp_path)
     load(warehouse, scrape(100, at(-7), -44, "x"))
-    # The room's 130 calendar nights, and one observation, bitmap, flip and resolved night.
-    assert rows_on_disk(tmp_path) - before == 134
+    # One calendar night, observation and bitmap, and the flips and nights of the room's one block.
+    in_block = [n for n in range(130) if block_number(day(n - 45)) == block_number(day(-44))]
+    flips = 1 + sum(n % 2 == 0 for n in in_block)
+    notes = warehouse["observed_blocks"].count()
+    assert rows_on_disk(tmp_path) - before - notes == 3 + flips + len(in_block) < 134
 
 
-def test_appended_changes_add_alter_and_withdraw_rows(spark, tmp_path):
+def test_a_batch_opens_no_old_block_until_its_nights_are_due_to_age(spark, tmp_path, opened):
+    warehouse = Warehouse(spark, tmp_path, room_buckets=1)
+    rows = [row for n in range(-600, 1, 100) for row in scrape(1, at(n - 9), n, "ox" * 100)]
+    load(warehouse, rows)
+    late = scrape(2, at(-650), -650, "o")
+    for today, aged in ((day(0), []), (day(1), [day(0)]), (day(1), [])):
+        opened.clear()
+        load(warehouse, late, today)
+        assert opened["night_history"] == {str(block_number(night)) for night in aged}
+        assert opened["daily_bitmaps"] == {str(block_number(day(-650)))}
+    expected = samples.expected_history(rows + late, day(1))
+    assert tuples(warehouse["night_history"], *HISTORY) == expected
+
+
+def test_another_engine_can_read_the_newest_versions_from_the_files(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, room_buckets=1)
+    load(warehouse, watched_rooms(2))
+    load(warehouse, scrape(100, at(-8, 18), -45, "o"))
+    files = [file.removeprefix("file://") for file in warehouse["occupancy_flips"].inputFiles()]
+    rows = duckdb.sql(
+        f"""SELECT room_id, night, detected_on FROM read_parquet({files})
+        QUALIFY version = max(version) OVER (PARTITION BY room_id, block) AND NOT is_empty"""
+    ).fetchall()
+    assert sorted(rows) == tuples(warehouse["occupancy_flips"], *FLIP)
+    assert {room for room, *_ in rows} == {101}
+
+
+def test_new_versions_add_alter_and_withdraw_rows(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, room_buckets=2)
     others, late = watched_rooms(80), samples.random_scrapes(seed=3, rooms=2)
     random.Random(3).shuffle(late)
@@ -57,14 +91,14 @@ def test_appended_changes_add_alter_and_withdraw_rows(spark, tmp_path):
     for batch in batches:
         load(warehouse, batch)
     for name in ("calendars", "calendar_observations", "daily_bitmaps", "occupancy_flips"):
-        assert tuples(warehouse[f"{name}_changes"].select("revision").distinct()) == [(1,), (2,)]
+        assert len({folder.split("/")[0] for folder in warehouse.folders(name)}) == 3
     assert_loaded(warehouse, others + late + shorter + longer_again)
     observations = warehouse["calendar_observations"]
     recent = observations.where(observations["as_of"] >= day(-8))
     assert tuples(warehouse.read_since("calendar_observations", day(-8))) == tuples(recent)
 
 
-def test_changes_are_folded_in_once_they_add_up_or_on_request(spark, tmp_path):
+def test_a_merge_writes_only_the_rows_that_change(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path, room_buckets=1)
 
     def written_by(rooms, beds):
@@ -75,17 +109,16 @@ def test_changes_are_folded_in_once_they_add_up_or_on_request(spark, tmp_path):
     assert written_by(range(50), 1) == 50
     assert written_by(range(4), 2) == 4
     assert written_by(range(4), 2) == 0
-    assert written_by(range(3, 9), 3) == 50
-    assert "listings_changes" not in warehouse
+    assert written_by(range(3, 9), 3) == 6
     assert written_by([0, 50], 4) == 2
     expected = list(enumerate([4, 2, 2] + [3] * 6 + [1] * 41 + [4]))
     assert tuples(warehouse["listings"], "room_id", "beds") == expected
-    warehouse.compact("listings")
-    assert "listings_changes" not in warehouse
+    compact(warehouse, ["listings"])
+    assert spark.read.parquet(*warehouse["listings"].inputFiles()).count() == 51
     assert tuples(warehouse["listings"], "room_id", "beds") == expected
 
 
-def test_a_table_without_partitions_takes_changes_too(spark, tmp_path):
+def test_a_table_without_partitions_takes_versions_too(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.replace("hosts", table(spark, "hosts", [{"host_id": str(n)} for n in range(10)]))
     warehouse.merge("hosts", table(spark, "hosts", [{"host_id": "0", "name": "A"}]), upsert_replace)

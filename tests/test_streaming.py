@@ -15,6 +15,7 @@ from rental_lake.sources.warehouse import Warehouse
 from rental_lake.sql_definitions import definition
 from rental_lake.streaming import calendars, search
 from rental_lake.streaming.files import read_stream, start_stream
+from rental_lake.streaming.timelines import flip_changes
 from tests import samples
 from tests.samples import scrape, search_fetch, stay
 from tests.support import (
@@ -28,6 +29,7 @@ from tests.support import (
     table,
     tuples,
 )
+from tests.test_occupancy import FLIP, HISTORY, load
 
 
 @pytest.fixture
@@ -63,11 +65,66 @@ def test_late_scrapes_add_move_and_withdraw_a_flip(deliver):
     assert flips_after(scrape(1, at(-6, 20), 200, "o")) == []
 
 
-def test_history_and_calendars_from_split_and_repeated_scrapes(deliver):
+def test_the_state_tells_which_flips_were_added_and_withdrawn(deliver):
+    told = []
+
+    def tell(scrapes, warehouse):
+        def note(batch):
+            told.append(tuples(batch, "change", "detected_on"))
+
+        return start_stream("alerts", flip_changes(scrapes), warehouse, note)
+
+    first = scrape(1, at(-6), 0, "o") + scrape(1, at(-2), 0, "x")
+    for rows in (first, first, scrape(1, at(-4), 0, "x"), scrape(1, at(-6, 20), 200, "o")):
+        deliver(tell, "calendar_scrapes", rows)
+    assert told == [
+        [("added", day(-2))],
+        [],
+        [("added", day(-4)), ("withdrawn", day(-2))],
+        [("withdrawn", day(-4))],
+    ]
+
+
+def test_flips_survive_a_replayed_batch_without_opening_stored_history(
+    deliver, many_tasks, monkeypatch, opened
+):
+    rows = samples.random_scrapes(seed=5) + scrape(2**62 + 1, at(-30_001), -30_000, "o" * 80)
+    rows += scrape(2**62 + 1, at(-30_000), -30_000, "x" * 80)
+    first, second = overlapping_halves(rows)
+    run = partial(deliver, calendars.maintain_flips, "calendar_scrapes")
+    publish = Warehouse._publish
+
+    def publish_then_crash(warehouse, changes):
+        publish(warehouse, changes)
+        if "occupancy_flips" in changes:
+            raise RuntimeError("lost before the stream noted its progress")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "_publish", publish_then_crash)
+        run(first)
+    warehouse = run(second)
+    assert not opened["daily_bitmaps"] and not opened["occupancy_flips"]
+    assert tuples(warehouse["occupancy_flips"], *FLIP) == samples.expected_flips(rows)
+
+
+def test_a_stream_and_batch_loads_take_turns_on_one_warehouse(spark, deliver, tmp_path):
+    rows = samples.random_scrapes(seed=6, rooms=2)
+    random.Random(6).shuffle(rows)
+    warehouse = Warehouse(spark, tmp_path / "warehouse", room_buckets=2)
+    maintain = partial(calendars.maintain_night_history, as_of=TODAY)
+    for turn in (0, 2):
+        load(warehouse, rows[turn::4])
+        deliver(maintain, "calendar_scrapes", rows[turn + 1 :: 4])
+    assert tuples(warehouse["night_history"], *HISTORY) == samples.expected_history(rows)
+    assert tuples(warehouse["occupancy_flips"], *FLIP) == samples.expected_flips(rows)
+
+
+def test_history_and_calendars_from_split_and_repeated_scrapes(deliver, opened):
     rows = samples.random_scrapes(seed=4)
     maintain = partial(calendars.maintain_night_history, as_of=TODAY)
     for batch in overlapping_halves(rows):
         warehouse = deliver(maintain, "calendar_scrapes", batch)
+    assert not opened["night_history"] and not opened["daily_bitmaps"]
     history = tuples(warehouse["night_history"], "room_id", "night", *NIGHT_FACTS)
     assert history == samples.expected_history(rows)
     current = tuples(warehouse["calendars"], "room_id", "night", "available", "price")
