@@ -144,7 +144,7 @@ class Warehouse(TableFolders):
         self.append(name, missing_rows(stored, rows, TABLES[name].key))
 
     def append_records(self, name: str, records: Records) -> None:
-        """Append a few rows to an unpartitioned table. This works even when no job can run."""
+        """Append a few rows to a table without partitions or buckets, even when no job can run."""
         folder, content = new_folder(self._next_version(name)), BytesIO()
         pq.write_table(arrow_rows(records, TABLES[name].schema), content)
         self.root.create(f"{name}/{folder}/records.parquet", content.getvalue())

@@ -205,7 +205,7 @@ def test_a_batch_is_applied_again_if_another_job_changed_its_table(spark, delive
             warehouse.append_missing(name, batch)
             if interruptions:
                 other_job = Warehouse(spark, tmp_path / "warehouse")
-                other_job.append_records(name, interruptions.pop())
+                other_job.append(name, table(spark, name, interruptions.pop()))
 
         return start_stream("links", rows, warehouse, apply_batch)
 
