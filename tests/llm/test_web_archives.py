@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import os
 import zipfile
 from datetime import UTC, datetime
 from hashlib import sha1, sha256
@@ -91,7 +92,7 @@ def test_odd_pages_come_back_whole(spark, many_tasks, tmp_path):
     rows += [(29, None, large), (None, "", large), (30, "http://a b\r\nPage-ID: 1", None), rows[1]]
     rows += [(31, "u", ""), (32, "u", "\r\n\r\nWARC/1.1\r\n" * 300_000), (None, "u", "x" * 1000)]
     pages = with_clutter(frame(spark, PAGES, rows), "payload", "key", "original", "page")
-    packages = write_packages(pages, str(tmp_path), CAPTURED, package_bytes=3000)
+    packages = write_packages(pages, os.path.relpath(tmp_path), CAPTURED, package_bytes=3000)
     records = read_records(read_index(packages))
     assert tuples(records, *RESULT) == expected_records(rows)
     assert tuples(resolve_revisits(records), "page_id", "payload") == in_order(
