@@ -7,9 +7,10 @@ and a merge join of those with their neighbours in the same piece gives the next
 The relation is stored in runs, each from about two megabytes of whole texts. A piece never leaves
 its run, so the merge join needs no sort. A run lists each of its phrases once, with a count, so
 even the commonest word sends only one row per run into a shuffle. Nothing is compared by hash.
+The frequent groups go to the runs by broadcast if they are measured to be few, and else by a join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -31,7 +32,7 @@ _BYTE_KINDS = np.full(256, _IN_WORD, np.uint8)
 _BYTE_KINDS[list(b" \t")] = _ENDS_WORD
 _BYTE_KINDS[list(b".,;:!?\n\v\f\r")] = _ENDS_PIECE
 
-# Pieces and positions are stored as steps from the row before, and ``members`` points into ``groups``.
+# Pieces and positions are stored as steps from the row before; ``members`` points into ``groups``.
 # A group is a word, or two overlapping shorter phrases by their ids.
 _RUN = "pieces binary, positions binary, members binary, groups array<struct<{}, count: bigint>>"
 _WORD_RUN = _RUN.format("lang: string, word: string")
@@ -44,6 +45,7 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
+_BROADCAST_BYTES = 32 << 20
 
 
 def mine_collocations(
@@ -158,7 +160,8 @@ def _frequent_words(runs: DataFrame, min_count: int) -> DataFrame:
 def _frequent_extensions(runs: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
     heads = shorter.select(F.col("id").alias("head"), "lang", "words")
     tails = shorter.select(F.col("id").alias("tail"), F.element_at("words", -1).alias("last"))
-    spelled = {"words": F.array_append("words", F.col("last")), "id": F.monotonically_increasing_id()}
+    words = F.array_append("words", F.col("last"))
+    spelled = {"words": words, "id": F.monotonically_increasing_id()}
     frequent = _frequent_groups(runs, min_count)
     return frequent.join(heads, "head").join(tails, "tail").withColumns(spelled)
 
@@ -166,16 +169,32 @@ def _frequent_extensions(runs: DataFrame, shorter: DataFrame, min_count: int) ->
 def _extended(runs: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences that are one word longer, of phrases whose both ends are frequent."""
     key = _group_key(runs)
+    frequent = frequent.select(*key, "id")
+    # Beside its key, a row takes at most 32 bytes.
+    (size,) = frequent.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + 32)).first()
+    if size <= _BROADCAST_BYTES:
+        shared = runs.sparkSession.sparkContext.broadcast(frequent.toArrow())
+
+        def survivors_of(run: pa.StructScalar) -> pa.Table:
+            groups = pa.Table.from_struct_array(run["groups"].values)
+            groups = groups.append_column("member", pa.array(np.arange(len(groups))))
+            return shared.value.join(groups, key, join_type="inner", use_threads=False)
+
+        return runs.mapInArrow(lambda batches: _longer_runs(batches, survivors_of), _PHRASE_RUN)
+
+    def joined_to(run: pa.StructScalar) -> pa.Table:
+        return pa.Table.from_struct_array(run["survivors"].values)
+
     survivors = (
         runs.select("run", F.posexplode("groups").alias("member", "group"))
         .select("run", "member", "group.*")
-        .join(frequent.select(*key, "id"), key)
+        .join(frequent, key)
         .groupBy("run")
         .agg(F.collect_list(F.struct("member", "id")).alias("survivors"))
     )
     # Runs compress so well that their size on disk says little about that of a broadcast.
     matched = runs.drop("groups").join(survivors.hint("merge"), "run")
-    return matched.mapInArrow(_longer_runs, _PHRASE_RUN)
+    return matched.mapInArrow(lambda batches: _longer_runs(batches, joined_to), _PHRASE_RUN)
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,13 +220,14 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _run(pieces, np.arange(len(starts)), members, key)
 
 
-def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longer_runs(
+    batches: Iterator[pa.RecordBatch], survivors_of: Callable[[pa.StructScalar], pa.Table]
+) -> Iterator[pa.RecordBatch]:
     for run in (row for batch in batches for row in batch.to_struct_array()):
         steps = (np.frombuffer(run[name].as_buffer(), "u4") for name in ("pieces", "positions"))
         members = np.frombuffer(run["members"].as_buffer(), "u4")
-        frequent, frequent_ids = (field.to_numpy() for field in run["survivors"].values.flatten())
-        ids = np.full(members.max() + 1, -1)
-        ids[frequent] = frequent_ids
+        survivors, ids = survivors_of(run), np.full(members.max() + 1, -1)
+        ids[survivors["member"].to_numpy()] = survivors["id"].to_numpy()
         kept = np.flatnonzero(ids[members] >= 0)
         pieces, positions = (step.cumsum()[kept] for step in steps)
         # Both sides of the merge join are this one sorted run, so a row's match is the next row.
@@ -219,10 +239,9 @@ def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the distinct pairs: each pair's number, and the two halves of each distinct one."""
-    encoded = pa.array(a.astype(np.int64) << 32 | b).dictionary_encode()
-    pairs = encoded.dictionary.to_numpy()
-    return encoded.indices.to_numpy(), pairs >> 32, pairs & 0xFFFFFFFF
+    """Each pair's number, and the halves of the distinct pairs. Sorted, they compress better."""
+    pairs, numbers = np.unique(a.astype(np.int64) << 32 | b, return_inverse=True)
+    return numbers, pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _run(

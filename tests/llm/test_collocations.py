@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rental_lake.llm import queries
+from rental_lake.llm import collocations, queries
 from rental_lake.llm.collocations import cohesion, frequent_phrases, mine_collocations
 from tests.llm.corpus import sample_table, with_clutter
 from tests.support import data_dir, frame, tuples
@@ -38,10 +38,13 @@ def plain_collocations(rows, min_count=100, max_words=5, covered_percent=100, li
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [dict(min_count=4), dict(min_count=9, max_words=3, covered_percent=40, limit=25)],
+    ("broadcast_bytes", "settings"),
+    [(0, dict(min_count=4)), (10**6, dict(min_count=9, max_words=3, covered_percent=40, limit=25))],
 )
-def test_mining_equals_counting_every_phrase(spark, many_tasks, settings):
+def test_mining_equals_counting_every_phrase(
+    spark, many_tasks, monkeypatch, broadcast_bytes, settings
+):
+    monkeypatch.setattr(collocations, "_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     parts = ["a ", "A\t", "b  ", "É ", "é ", "😀 ", "￿ ", "new york city ", "x y ", "c"] * 3
     parts += [*".,;:!?\n\v\f\r", "one two three four five six "]
