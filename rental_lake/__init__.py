@@ -4,4 +4,4 @@ Raw search, listing, calendar, price and review responses go in; listing tables,
 occupancy and market KPIs come out. See the README for a map of the packages.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

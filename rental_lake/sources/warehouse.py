@@ -101,6 +101,17 @@ class Warehouse(TableFolders):
             rows = newest_versions(rows, table.group, self._scan(name, later) if later else None)
         return rows.select(list(table.stored_types))
 
+    def read_by_bucket(self, name: str) -> DataFrame:
+        """A bucketed table's written rows, such that a join by room shuffles only its other side.
+
+        That suits a batch. Reports use ``read``, since such a join has only a task per bucket.
+        """
+        table, folders = TABLES[name], self.folders(name)
+        if not folders:
+            return self.read_folders(name, folders)
+        pattern = f"{self.root.uri}/{name}/{{{','.join(folders)}}}"
+        return read_bucketed(self.spark, pattern, table.ddl, table.key, self.room_buckets)
+
     def partitions_of(self, name: str, rows: DataFrame) -> list[Any] | None:
         """The partitions of a table that ``rows`` fall in; None stands for the whole table."""
         if TABLES[name].partitioning is None or name not in self:
@@ -223,9 +234,6 @@ class Warehouse(TableFolders):
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         table, base = TABLES[name], f"{self.root.uri}/{name}"
-        if table.is_bucketed:
-            pattern = f"{base}/{{{','.join(folders)}}}"
-            return read_bucketed(self.spark, pattern, table.ddl, table.key, self.room_buckets)
         reader = self.spark.read.schema(table.file_ddl).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 

@@ -25,8 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # In the tasks everything is a 64-bit number: days since 1970, microseconds, and ids.
 _FROM_FEED = -(2**63)
-_PIECE = ["day", "time", "fetch", "block", "seen", "open"]
-_CHANGE = [*_PIECE, "is_changed", "flipped", "was_flipped"]
+# Spark converts every column anew for each room, so a room's pieces travel as one.
+_PIECE = ("day", "time", "fetch", "block", "seen", "open")
+_PIECES = "room_id bigint, pieces binary"
+_CHANGE = pd.Index(["room_id", *_PIECE, "is_changed", "flipped", "was_flipped"])
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 # A day's scrape (time, fetch), and the nights of one block that it saw and that it saw open.
@@ -42,16 +44,14 @@ def changed_timelines(scrapes: DataFrame, packed: DataFrame | None = None) -> Da
     altered observation, and a withdrawn one has nothing ``seen``. Repeated rows give no output.
     """
     nights = scrapes.select("room_id", "scraped_at", "night", "available").dropna()
-    pieces = nights.mapInArrow(_pack, _ddl(_PIECE))
+    pieces = nights.mapInArrow(_pack, _PIECES)
     if packed is not None:
-        numbers = {
-            "day": F.unix_date("as_of"),
-            "time": F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), "scraped_at"),
-            "fetch": F.coalesce("fetch_id", F.lit(_FROM_FEED)),
-        }
-        pieces = pieces.union(packed.withColumns(numbers).select(pieces.columns))
+        fetch = F.coalesce("fetch_id", F.lit(_FROM_FEED))
+        given = packed.select("room_id", "as_of", "scraped_at", fetch, "block", "seen", "open")
+        pieces = pieces.union(given.mapInArrow(_pass_packed, _PIECES))
+    ddl = ", ".join(f"{name} bigint" for name in _CHANGE)
     changes = pieces.groupBy("room_id").applyInPandasWithState(
-        _advance, _ddl(_CHANGE), "pieces binary", "append", GroupStateTimeout.NoTimeout
+        _advance, ddl, "pieces binary", "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "room_id",
@@ -77,22 +77,35 @@ def flip_changes(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def _ddl(numbers: list[str]) -> str:
-    return ", ".join(f"{name} bigint" for name in ["room_id", *numbers])
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream may not aggregate ahead of its state, so each Arrow batch is packed on its own."""
-    for batch in filter(len, batches):
-        rooms, times, nights, is_open = (np.array(c).astype(np.int64) for c in batch.columns)
+    for rooms, times, nights, is_open in map(_numbers, filter(len, batches)):
         blocks, offsets = np.divmod(nights, BLOCK_NIGHTS)
         keys = np.stack([blocks, times, rooms])
         order = np.lexsort(keys)
         starts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
         blocks, times, rooms = keys[:, order[starts]]
         bitmaps = [np.bitwise_or.reduceat((bit << offsets)[order], starts) for bit in (1, is_open)]
-        scrape = [times // 86_400_000_000, times, np.full(len(starts), _FROM_FEED)]
-        yield pa.record_batch([rooms, *scrape, blocks, *bitmaps], ["room_id", *_PIECE])
+        days, fetches = times // 86_400_000_000, np.full(len(starts), _FROM_FEED)
+        yield _by_room(rooms, days, times, fetches, blocks, *bitmaps)
+
+
+def _pass_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_by_room(*_numbers(batch)) for batch in filter(len, batches))
+
+
+def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.array(column).astype(np.int64) for column in batch.columns]
+
+
+def _by_room(rooms: np.ndarray, *piece: np.ndarray) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.append(True, rooms[1:] != rooms[:-1]))
+    runs = np.split(np.column_stack(piece).astype("<i8"), starts[1:])
+    return pa.record_batch({"room_id": rooms[starts], "pieces": [run.tobytes() for run in runs]})
+
+
+def _decoded(pieces: bytes) -> np.ndarray:
+    return np.frombuffer(pieces, "<i8").reshape(-1, len(_PIECE))
 
 
 def _advance(
@@ -100,10 +113,13 @@ def _advance(
 ) -> Iterator[pd.DataFrame]:
     arrived: list[list[int]] = []
     for batch in batches:
-        arrived = _pieces(_timelines(arrived + batch.to_numpy()[:, 1:].tolist()))
-    known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_PIECE))
-    (days, _, _, blocks, *_), (new_days, _, _, new_blocks, *_) = known.T, np.array(arrived).T
-    is_reached = np.isin(blocks, np.append(new_blocks, blocks[np.isin(days, new_days)]))
+        # Replaced scrapes are dropped on the way, so a much-scraped room takes no more memory.
+        arrived = _pieces(_timelines(arrived)) + _decoded(b"".join(batch["pieces"])).tolist()
+    known = _decoded(state.get[0] if state.exists else b"")
+    days, _, _, blocks, _, _ = known.T
+    is_scraped_again = (days[:, None] == list({day for day, *_ in arrived})).any(axis=1)
+    touched = {block for *_, block, _, _ in arrived}.union(blocks[is_scraped_again].tolist())
+    is_reached = (blocks[:, None] == list(touched)).any(axis=1)
     reached = known[is_reached].tolist()
     before, after = _timelines(reached), _timelines(reached + arrived)
 
@@ -118,7 +134,7 @@ def _advance(
                 changes.append([*key, day, time, fetch, block, *nights, *news])
     if changes:
         state.update((np.vstack([known[~is_reached], _pieces(after)]).astype("<i8").tobytes(),))
-        yield pd.DataFrame(np.array(changes, np.int64), columns=["room_id", *_CHANGE])
+        yield pd.DataFrame(np.array(changes, np.int64), columns=_CHANGE)
 
 
 def _timelines(pieces: list[list[int]]) -> dict[int, dict[int, _Observation]]:

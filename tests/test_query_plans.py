@@ -9,6 +9,7 @@ from rental_lake.geo import proximity
 from rental_lake.ingest import queries as ingest
 from rental_lake.lake import Lake
 from rental_lake.metrics import backfill, demand, headline, hosts, rates, supply
+from rental_lake.plans.compaction import compact
 from rental_lake.plans.discover import link_markets, missing_links
 from rental_lake.plans.targets import refresh_targets
 from rental_lake.serving import listings
@@ -146,12 +147,15 @@ def test_the_stored_links_are_never_shuffled(spark, plan_of, tmp_path):
     batch = table(spark, "listing_markets", shown)
     for rows in (batch.limit(1), batch, batch):
         link_markets(warehouse, rows)
-    stored = warehouse["listing_markets"]
-    assert tuples(stored) == sorted([(1, "Bay"), *((room, "bay") for room in range(51))])
-    for joined in (missing_links(stored, batch), batch.select("room_id").join(stored, "room_id")):
-        of_batch, of_stored = plan_of(joined).split("LocalTableScan")
+    expected = sorted([(1, "Bay"), *((room, "bay") for room in range(51))])
+    for _ in ("appended", "compacted"):
+        stored = warehouse.read_by_bucket("listing_markets")
+        assert tuples(stored) == tuples(warehouse["listing_markets"]) == expected
+        assert missing_links(stored, batch).isEmpty()
+        of_batch, of_stored = plan_of(missing_links(stored, batch)).split("LocalTableScan")
         assert "Exchange hashpartitioning" in of_batch
         assert "Bucketed: true" in of_stored and "Exchange" not in of_stored
+        compact(warehouse)
 
 
 def test_repeated_pages_are_dropped_without_shuffling_their_sections(spark, plan_of):
