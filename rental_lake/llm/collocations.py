@@ -46,6 +46,8 @@ _SMALL_ROW_GROUPS = {
     "parquet.enable.dictionary": False,
 }
 _BROADCAST_BYTES = 32 << 20
+_BYTES_BESIDE_KEY = 16
+_COUNTING_WAVES = 2
 
 
 def mine_collocations(
@@ -148,8 +150,16 @@ def _group_key(runs: DataFrame) -> list[str]:
 
 
 def _frequent_groups(runs: DataFrame, min_count: int) -> DataFrame:
-    groups = runs.select(F.inline("groups")).groupBy(_group_key(runs))
-    return groups.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    """Counted in waves, so that the shuffle holds only a part of the groups at a time."""
+    key = _group_key(runs)
+
+    def of_wave(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64(*key), F.lit(_COUNTING_WAVES)) == wave
+        groups = runs.select(F.inline("groups")).where(is_due).groupBy(key)
+        return groups.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+
+    waves = [stored_result(runs.sparkSession, partial(of_wave, n)) for n in range(_COUNTING_WAVES)]
+    return reduce(DataFrame.union, waves)
 
 
 def _frequent_words(runs: DataFrame, min_count: int) -> DataFrame:
@@ -169,16 +179,16 @@ def _frequent_extensions(runs: DataFrame, shorter: DataFrame, min_count: int) ->
 def _extended(runs: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences that are one word longer, of phrases whose both ends are frequent."""
     key = _group_key(runs)
-    frequent = frequent.select(*key, "id")
-    # Beside its key, a row takes at most 32 bytes.
-    (size,) = frequent.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + 32)).first()
+    # No word holds a line feed, so different keys are spelled differently.
+    spelled = frequent.select(F.concat_ws("\n", *key).alias("key"), "id")
+    (size,) = spelled.agg(F.sum(F.octet_length("key") + _BYTES_BESIDE_KEY)).first()
     if size <= _BROADCAST_BYTES:
-        shared = runs.sparkSession.sparkContext.broadcast(frequent.toArrow())
+        shared = runs.sparkSession.sparkContext.broadcast(spelled.toArrow().combine_chunks())
 
         def survivors_of(run: pa.StructScalar) -> pa.Table:
-            groups = pa.Table.from_struct_array(run["groups"].values)
-            groups = groups.append_column("member", pa.array(np.arange(len(groups))))
-            return shared.value.join(groups, key, join_type="inner", use_threads=False)
+            parts = (run["groups"].values.field(name).cast(pa.string()) for name in key)
+            members = pc.index_in(shared.value["key"], pc.binary_join_element_wise(*parts, "\n"))
+            return pa.table({"member": members, "id": shared.value["id"]}).drop_null()
 
         return runs.mapInArrow(lambda batches: _longer_runs(batches, survivors_of), _PHRASE_RUN)
 
@@ -188,7 +198,7 @@ def _extended(runs: DataFrame, frequent: DataFrame) -> DataFrame:
     survivors = (
         runs.select("run", F.posexplode("groups").alias("member", "group"))
         .select("run", "member", "group.*")
-        .join(frequent, key)
+        .join(frequent.select(*key, "id"), key)
         .groupBy("run")
         .agg(F.collect_list(F.struct("member", "id")).alias("survivors"))
     )
@@ -224,8 +234,7 @@ def _longer_runs(
     batches: Iterator[pa.RecordBatch], survivors_of: Callable[[pa.StructScalar], pa.Table]
 ) -> Iterator[pa.RecordBatch]:
     for run in (row for batch in batches for row in batch.to_struct_array()):
-        steps = (np.frombuffer(run[name].as_buffer(), "u4") for name in ("pieces", "positions"))
-        members = np.frombuffer(run["members"].as_buffer(), "u4")
+        *steps, members = (_from_planes(run[name]) for name in ("pieces", "positions", "members"))
         survivors, ids = survivors_of(run), np.full(members.max() + 1, -1)
         ids[survivors["member"].to_numpy()] = survivors["id"].to_numpy()
         kept = np.flatnonzero(ids[members] >= 0)
@@ -253,5 +262,14 @@ def _run(
         "positions": np.diff(positions, prepend=0),
         "members": members,
     }
-    packed = {name: [values.astype("u4").tobytes()] for name, values in numbers.items()}
+    packed = {name: [_to_planes(values)] for name, values in numbers.items()}
     return pa.record_batch(packed | {"groups": pa.ListArray.from_arrays([0, len(groups)], groups)})
+
+
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second and so on, which compress better apart."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.flatten().view("<u4")
