@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rental_lake.llm.batches import Ragged
-from rental_lake.llm.runtime import publish_file
+from rental_lake.llm.runtime import publish_file, task_path
 from rental_lake.operators.ranking import number_rows
+from rental_lake.sources.files import Folder
 from rental_lake.sources.scratch import scratch_scope, step_folder
 
 _CURVE_BITS = 8
@@ -108,7 +109,8 @@ def write_blocks(
     Ids must be unique, and within a block they rise. All blocks but the last are full, however the
     input is split and however many vectors are equal, and a repeated task writes the same file.
     """
-    unwritten = BlockFiles(step_folder(rows.sparkSession), 0)
+    spark = rows.sparkSession
+    unwritten = BlockFiles(task_path(Folder(spark, step_folder(spark))), 0)
     file_rows = block_rows * blocks_per_file
 
     def write(key: tuple[pa.Scalar], content: pa.Table) -> pa.Table:
