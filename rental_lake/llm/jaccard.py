@@ -9,7 +9,11 @@ before it only choose which texts share an index, and lose no link:
    are a neighbourhood. Texts with too many shingles of their own have none.
 3. Each text is searched in the neighbourhood of its best anchor. That connects a group of near
    copies, however large, in time proportional to its size.
-4. Texts that are still apart from an anchor are searched against its whole neighbourhood.
+4. Texts that are still apart from an anchor are searched against its whole neighbourhood. Only
+   their ``parity_sketches`` are dealt out at first; the shingles follow for texts that the sketches
+   cannot rule out. That spares the many fillings of one template, which are alike but rarely link.
+5. A large neighbourhood is searched in growing waves. A text that one wave connects with the
+   anchor no longer searches in the next.
 
 Texts that are known to be connected are never compared. The result therefore names the groups
 exactly, but does not count their links, which grow with the square of a group's size.
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from rental_lake.llm.batches import Ragged, consecutive_groups, run_bounds, tally
 from rental_lake.llm.divide_skip import InvertedLists
 from rental_lake.llm.linking import deal_tiles, map_tiles, name_components
+from rental_lake.llm.parity_sketches import ParitySketches, parity_sketch
 from rental_lake.llm.runtime import ship_library, spare_name, stored_result, with_fields
 from rental_lake.llm.shingles import shingle_sets
 from rental_lake.operators.graphs import connected_components
@@ -35,7 +40,10 @@ from rental_lake.operators.ranking import first_per_key
 from rental_lake.sources.scratch import materialize
 
 _COUNTS = "bucket bigint, block bigint, keys binary, counts binary"
-_PROFILES = "node bigint, size bigint, rarity bigint, shared binary, prefix array<bigint>"
+_PROFILES = (
+    "node bigint, size bigint, rarity bigint, shared binary, prefix array<bigint>, "
+    "n_shared bigint, sketch binary"
+)
 _PROFILES_ARROW = pa.schema(
     {
         "node": pa.int64(),
@@ -43,8 +51,13 @@ _PROFILES_ARROW = pa.schema(
         "rarity": pa.int64(),
         "shared": pa.binary(),
         "prefix": pa.list_(pa.int64()),
+        "n_shared": pa.int64(),
+        "sketch": pa.binary(),
     }
 )
+_SCREENED = (
+    "tile bigint, part int, node bigint, component bigint, is_seeker boolean, is_target boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -53,6 +66,7 @@ class Similarity:
 
     The other settings size the work and change no result: texts are shingled in blocks of about
     ``block_bytes``, and one index holds about ``tile_texts`` texts or ``tile_shingles`` shingles.
+    Sketches are compared in tiles with a side of ``screen_tiles`` times that.
     """
 
     words: int = 5
@@ -60,6 +74,7 @@ class Similarity:
     block_bytes: int = 4 << 20
     tile_texts: int = 256
     tile_shingles: int = 1 << 19
+    screen_tiles: int = 16
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1:
@@ -202,12 +217,13 @@ def _profile(shingles: np.ndarray, frequencies: np.ndarray, ratio: tuple[int, in
     is_shared = frequencies > 1
     shared = shingles[is_shared]
     if len(shared) < max(least_overlap, 1):
-        return len(shingles), None, None, None
+        return len(shingles), None, None, None, None, None
     rarest_first = shared[np.argsort(frequencies[is_shared], kind="stable")]
     prefix = rarest_first[: len(shared) - least_overlap + 1]
     # The low bits only break ties, so that all shingles of a group agree on its anchor.
     rarity = (int(np.mean(1 / frequencies) * 2**30) << 32) | (int(shingles.sum()) >> 32)
-    return len(shingles), rarity, shared.tobytes(), prefix.view(np.int64)
+    sketch = parity_sketch(shared).tobytes()
+    return len(shingles), rarity, shared.tobytes(), prefix.view(np.int64), len(shared), sketch
 
 
 def _neighbourhoods(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,7 +231,7 @@ def _neighbourhoods(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     part, whole = similarity.ratio
     # If a shingle is the first that two texts share, no more than those from it on can overlap.
     # That bounds the size of the partner.
-    remaining = "(octet_length(shared) div 8 - place)"
+    remaining = "(n_shared - place)"
     entries = candidates.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
         "shingle", "node", "size", "rarity", f"{remaining} * {part + whole} div {part} - size reach"
     )
@@ -257,36 +273,126 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     at_home = search(deal_tiles(members).withColumns(roles))
     known = materialize(connected_components(loads, "node", at_home))
 
-    anchors = known.select(F.col("node").alias("anchor"), F.col("component").alias("anchored"))
-    members = materialize(
-        neighbours.join(known, "node")
-        .join(anchors, "anchor")
-        .withColumn("seeks", F.col("component") != F.col("anchored"))
-        .select(F.col("anchor").alias("group"), "node", "load", "component", "seeks")
+    members = materialize(_placed(neighbours.selectExpr("anchor AS group", "node"), known))
+    waves = materialize(_in_waves(members, similarity))
+    links = search(_screened(waves, 0, candidates, similarity))
+    unfinished = waves.where("is_large").select("group", "node", "wave")
+    for wave in range(1, waves.agg(F.zeroifnull(F.max("wave"))).first()[0] + 1):
+        so_far = known.select("node", "component").union(links)
+        known = materialize(connected_components(loads, "node", so_far))
+        members = materialize(_placed(unfinished, known))
+        links = search(_screened(members, wave, candidates, similarity))
+    return known.select("node", "component").union(links)
+
+
+def _placed(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each member's ``load`` and ``component``. It ``seeks`` while apart from its anchor."""
+    anchors = known.selectExpr("node AS group", "component AS anchored")
+    placed = members.join(known, "node").join(anchors, "group")
+    return placed.withColumn("seeks", F.col("component") != F.col("anchored")).drop("anchored")
+
+
+def _in_waves(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``wave`` in which each member is sought. Each quadruples those sought so far."""
+    sides = F.ceil(F.sum("load") / similarity.screen_tiles).alias("sides")
+    large = materialize(members.where("seeks").groupBy("group").agg(sides).where("sides > 1"))
+    side = F.pmod(F.xxhash64("group", "node"), F.col("sides"))
+    wave = F.when(F.col("seeks") & (side > 0), F.length(F.conv(side, 10, 4))).otherwise(0)
+    return members.join(large, "group", "left").select(
+        *members.columns, wave.alias("wave"), F.isnotnull("sides").alias("is_large")
+    )
+
+
+def _screened(
+    members: DataFrame, wave: int, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Tiles in which each seeker meets all members of the wave that it could link with."""
+    roles = {
+        "sought": F.col("wave") == wave,
+        "is_apart": F.col("seeks"),
+        "share": F.col("load"),
+        "load": F.col("load") / similarity.screen_tiles,
+    }
+    sketches = candidates.select("node", "size", "n_shared", "sketch")
+    screens = deal_tiles(members.withColumns(roles)).join(sketches, "node")
+    ratio = similarity.ratio
+    tiles = map_tiles(screens, lambda screen: _screen_tile(screen, ratio), _SCREENED)
+    return tiles.withColumn("tile", F.xxhash64("tile", "part")).drop("part")
+
+
+class _Targets:
+    """The targets of a tile, at the rows ``at``, and what their sizes and sketches rule out."""
+
+    def __init__(self, tile: pa.RecordBatch, ratio: tuple[int, int]):
+        self.at, self._ratio = np.flatnonzero(tile["is_target"]), ratio
+        self._sizes, self._n_shared = tile["size"].to_numpy(), tile["n_shared"].to_numpy()
+        sketches = Ragged.from_binary(tile["sketch"], np.uint64)
+        self._sketch_of, self._sketches = sketches.rows(), ParitySketches(sketches, self.at)
+
+    def needed(self, seeker: int, wanted: np.ndarray) -> np.ndarray:
+        """The overlap that links a seeker with each target; 0 if unwanted or out of reach."""
+        if not wanted.any():
+            return np.zeros(len(wanted), np.int64)
+        part, whole = self._ratio
+        needed = -(-part * (self._sizes[seeker] + self._sizes[self.at]) // (part + whole))
+        own, theirs = self._n_shared[seeker], self._n_shared[self.at]
+        differing = self._sketches.least_differences(self._sketch_of[seeker])
+        is_possible = 2 * needed <= own + theirs - np.maximum(differing, np.abs(own - theirs))
+        return needed * (wanted & is_possible)
+
+
+def _screen_tile(screen: pa.RecordBatch, ratio: tuple[int, int]) -> Iterator[tuple]:
+    """Cut a tile of sketches into small ones, leaving out the texts that have no partner there."""
+    screen = screen.take(np.lexsort((screen["node"].to_numpy(), screen["wave"].to_numpy())))
+    tile, shares = screen["tile"][0].as_py(), screen["share"].to_numpy()
+    nodes, components = screen["node"].to_pylist(), screen["component"].to_pylist()
+    parts = (
+        (set(seekers), set(side.tolist()))
+        for seekers, partners in _seekers_and_partners(screen, ratio)
+        for side in np.split(partners, run_bounds(np.ceil(np.cumsum(shares[partners])))[1:-1])
     )
-    return known.select("node", "component").union(search(deal_tiles(members)))
+    for part, (seekers, targets) in enumerate(parts):
+        for row in seekers | targets:
+            yield tile, part, nodes[row], components[row], row in seekers, row in targets
+
+
+def _seekers_and_partners(
+    screen: pa.RecordBatch, ratio: tuple[int, int]
+) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Seekers that fill the side of a small tile, with the targets that any could link with."""
+    targets, shares = _Targets(screen, ratio), screen["share"].to_numpy()
+    components = screen["component"].to_numpy()
+    theirs, is_settled = components[targets.at], ~np.array(screen["is_apart"])[targets.at]
+    seekers, is_partner = [], np.zeros(len(targets.at), bool)
+    for seeker in np.flatnonzero(screen["is_seeker"]).tolist():
+        # Of two texts that both seek, the one that is sought later does the search.
+        wanted = (theirs != components[seeker]) & (is_settled | (targets.at < seeker))
+        if (possible := targets.needed(seeker, wanted) > 0).any():
+            seekers.append(seeker)
+            is_partner |= possible
+            if shares[seekers].sum() >= 1:
+                yield seekers, targets.at[is_partner]
+                seekers, is_partner = [], np.zeros_like(is_partner)
+    if seekers:
+        yield seekers, targets.at[is_partner]
 
 
 def _search_tile(tile: pa.RecordBatch, ratio: tuple[int, int]) -> Iterator[tuple[int, int]]:
     """Links from seekers to targets, leaving out those between texts that are connected already."""
-    part, whole = ratio
     tile = tile.take(np.lexsort((tile["node"].to_numpy(), tile["rarity"].to_numpy())))
-    nodes, sizes = tile["node"].to_pylist(), tile["size"].to_numpy()
+    nodes, targets = tile["node"].to_pylist(), _Targets(tile, ratio)
     components, is_seeker = np.array(tile["component"]), np.array(tile["is_seeker"])
-    targets = np.flatnonzero(tile["is_target"])
-    sets = Ragged.from_binary(tile["shared"], np.uint64)
-    shared, n_shared = sets.rows(), sets.sizes
-    index = InvertedLists(Ragged.from_rows([shared[target] for target in targets]))
+    shared, index = Ragged.from_binary(tile["shared"], np.uint64).rows(), None
 
     for seeker in np.flatnonzero(is_seeker):
-        needed = -(-part * (sizes[seeker] + sizes[targets]) // (part + whole))
-        needed *= (
-            (components[targets] != components[seeker])
-            & (needed <= np.minimum(n_shared[targets], n_shared[seeker]))
-            # Of two seekers, the earlier one does the search.
-            & ((targets > seeker) | ~is_seeker[targets] | (seeker not in targets))
-        )
+        # Of two seekers, the earlier one does the search.
+        is_its_turn = (targets.at > seeker) | ~is_seeker[targets.at] | (seeker not in targets.at)
+        is_apart = components[targets.at] != components[seeker]
+        needed = targets.needed(seeker, is_apart & is_its_turn)
+        if not needed.any():
+            continue
+        index = index or InvertedLists(Ragged.from_rows([shared[row] for row in targets.at]))
         for found in index.search(shared[seeker], needed):
-            yield nodes[seeker], nodes[targets[found]]
-            components[components == components[targets[found]]] = components[seeker]
-            needed[components[targets] == components[seeker]] = 0
+            yield nodes[seeker], nodes[targets.at[found]]
+            components[components == components[targets.at[found]]] = components[seeker]
+            needed[components[targets.at] == components[seeker]] = 0

@@ -18,31 +18,34 @@ def deal_tiles(members: DataFrame) -> DataFrame:
     ``members`` has ``group``, ``node``, ``seeks`` and ``load``, the share of a tile's side that the
     member fills. Seekers are dealt to the rows of a grid and all members to its columns. The result
     has a row per member and ``tile``, marked ``is_seeker``, ``is_target`` or both. Groups in which
-    nobody can meet are left out.
+    nobody can meet are left out. If there is a column ``sought``, only those members are targets.
     """
+    seeks = F.col("seeks")
+    sought = F.col("sought") if "sought" in members.columns else F.lit(True)
     grids = materialize(
         members.groupBy("group")
         .agg(
             F.count("*").alias("members"),
-            F.ceil(F.sum(F.when(F.col("seeks"), F.col("load")))).alias("height"),
-            F.ceil(F.sum("load")).alias("width"),
+            F.ceil(F.sum(F.when(seeks, F.col("load")))).alias("height"),
+            F.ceil(F.sum(F.when(sought, F.col("load")))).alias("width"),
         )
-        .where("members > 1 AND height > 0")
+        .where("members > 1 AND height > 0 AND width > 0")
         .drop("members")
     )
     height, width, cell = F.col("height"), F.col("width"), F.col("cell")
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
     down = F.sequence(column, column + (height - 1) * width, width)
     across = F.sequence(row * width, (row + 1) * width - 1)
-    cells = F.when(F.col("seeks"), F.array_union(down, across)).otherwise(down)
+    cells = F.when(~seeks, down).when(~sought, across).otherwise(F.array_union(down, across))
     return (
-        members.join(grids, "group")
+        members.where(seeks | sought)
+        .join(grids, "group")
         .withColumn("cell", F.explode(cells))
         .select(
             F.xxhash64("group", cell).alias("tile"),
-            (F.col("seeks") & (cell - cell % width == row * width)).alias("is_seeker"),
-            (cell % width == column).alias("is_target"),
-            *members.drop("group", "seeks", "load").columns,
+            (seeks & (cell - cell % width == row * width)).alias("is_seeker"),
+            (sought & (cell % width == column)).alias("is_target"),
+            *members.drop("group", "seeks", "sought", "load").columns,
         )
     )
 

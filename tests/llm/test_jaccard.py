@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rental_lake.llm import queries
+from rental_lake.llm import jaccard, queries
 from rental_lake.llm.batches import Ragged
 from rental_lake.llm.divide_skip import InvertedLists
 from rental_lake.llm.jaccard import Similarity, drop_near_duplicates, group_near_duplicates
+from rental_lake.llm.parity_sketches import ParitySketches, parity_sketch
 from rental_lake.llm.shingles import shingle_sets
 from tests.llm.corpus import documents, edited, least_reachable, prose, sample_table, with_clutter
 from tests.support import data_dir, frame, tuples
@@ -76,6 +77,52 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, many_tasks, width, per
     assert 30 < len({component for *_, component in expected}) < 300
 
 
+def filled_templates(count, words=232, slots=16, choices=4):
+    rng = random.Random(slots)
+    template = prose(rng, words).split()
+    for _ in range(count):
+        for slot in range(slots):
+            template[5 + slot * (words // slots)] = f"slot{slot}choice{rng.randrange(choices)}"
+        yield " ".join(template)
+
+
+def test_sketches_of_any_widths_never_overstate_a_difference():
+    random = np.random.default_rng(2)
+    universe = random.integers(0, 2**64, 700, np.uint64)
+    held = random.random((120, 700)) < 0.97
+    held &= np.arange(700) < random.integers(1, 700, (120, 1))
+    rows = [parity_sketch(universe[row]) for row in held]
+    sketches = ParitySketches(Ragged.from_rows(rows), np.arange(1, 120))
+    bounds = np.array([sketches.least_differences(row) for row in rows])
+    differences = (held[:, None] != held[1:]).sum(axis=2)
+    assert len({len(row) for row in rows}) > 3 and (bounds <= differences).all()
+    assert bounds[differences < 40].sum() > 0.8 * differences[differences < 40].sum()
+
+
+def test_sketches_rule_out_nearly_all_pairs_of_a_filled_template():
+    sets = shingle_sets(pa.array(filled_templates(1000)), 5)
+    rows = [parity_sketch(row) for row in sets.rows()]
+    sketches = ParitySketches(Ragged.from_rows(rows), np.arange(1000))
+    left = sum((9 * sketches.least_differences(row) <= 2 * 228).sum() - 1 for row in rows)
+    assert left < 0.002 * 1000**2
+
+
+def test_each_wave_over_a_template_has_fewer_seekers_and_no_link_is_lost(spark, monkeypatch):
+    seekers, screened = [], jaccard._screened
+
+    def counting(members, *others):
+        seekers.append(members.where("seeks").select("node").distinct().count())
+        return screened(members, *others)
+
+    monkeypatch.setattr(jaccard, "_screened", counting)
+    texts = list(filled_templates(500, words=100, slots=8))
+    similarity = Similarity(tile_texts=8, screen_tiles=2)
+    expected = compare_all(texts)
+    assert tuples(group_near_duplicates(documents(spark, texts), similarity), *RESULT) == expected
+    assert 20 < len({component for *_, component in expected}) < 400
+    assert len(seekers) == 3 and seekers == sorted(set(seekers), reverse=True)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     rng = random.Random(3)
