@@ -2,16 +2,16 @@
 Angular Distance" (2015).
 
 One hash turns a vector by a pseudo-random rotation and names the nearest vertex of the
-cross-polytope: its largest coordinate, with the sign. Several hashes make a table's bucket.
+cross-polytope: its largest coordinate, with the sign. Several hashes make a table's bucket. The
+last may look at only some of the coordinates, so that the number of buckets can grow by doubling.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 import numpy as np
 
-_BUCKETS_PER_VECTOR = 64
-_CALIBRATION_PAIRS = 2000
 _COORDINATES_AT_ONCE = 1 << 19
 
 
@@ -24,67 +24,58 @@ def hadamard(columns: np.ndarray) -> None:
         halves[:, 1] = difference
 
 
+@dataclass(frozen=True)
+class Probes:
+    """Along the last axis: a vector's own bucket, then those likeliest to hold its neighbours."""
+
+    costs: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def of_hash(cls, coordinates: np.ndarray, probes: int) -> Self:
+        """The nearest vertices. Each costs the square of its lag behind the very nearest."""
+        probes = min(probes, coordinates.shape[-1])
+        axes = np.argpartition(-np.abs(coordinates), probes - 1)[..., :probes]
+        largest = np.take_along_axis(coordinates, axes, -1)
+        lags = np.abs(largest).max(axis=-1, keepdims=True) - np.abs(largest)
+        return cls(lags**2, 2 * axes + (largest < 0))._cheapest(probes)
+
+    def extended(self, further: Self) -> Self:
+        """As many probes, into buckets that one more hash has split."""
+        # The multiplier is odd, so earlier hashes still count when the number wraps around.
+        buckets = _all_sums(self.buckets * 65537, further.buckets)
+        combined = type(self)(_all_sums(self.costs, further.costs), buckets)
+        return combined._cheapest(self.costs.shape[-1])
+
+    def _cheapest(self, probes: int) -> Self:
+        order = np.argsort(self.costs)[..., :probes]
+        return type(self)(*(np.take_along_axis(x, order, -1) for x in (self.costs, self.buckets)))
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Hash tables for vectors that are padded with zeros to ``dimensions``, a power of two."""
+    """Hash tables for vectors that are padded with zeros to ``dimensions``, a power of two.
+
+    ``widths`` says how many coordinates each hash of a table looks at.
+    """
 
     dimensions: int
-    hashes: int
-    tables: int
+    widths: tuple[int, ...]
     probes: int
     seed: int
 
-    @classmethod
-    def tuned(
-        cls, dimensions: int, vectors: int, cosine: float, recall: float, probes: int, seed: int
-    ) -> "CrossPolytope":
-        """Enough hashes to keep unrelated vectors apart, and enough tables to reach ``recall``.
-
-        How often a table brings two vectors together is measured on random pairs at ``cosine``.
-        """
-        hashes = math.ceil(math.log(vectors * _BUCKETS_PER_VECTOR, 2 * dimensions))
-        one_table = cls(dimensions, hashes, 1, probes, seed)
-        random, met = np.random.default_rng(seed), []
-        while len(met) < _CALIBRATION_PAIRS:
-            pairs = min(_CALIBRATION_PAIRS, _COORDINATES_AT_ONCE // dimensions + 1)
-            first, aside = map(unit_rows, random.standard_normal((2, pairs, dimensions)))
-            aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
-            second = cosine * first + math.sqrt(1 - cosine**2) * aside
-            a, b = one_table.buckets(first)[:, 0], one_table.buckets(second)[:, 0]
-            met += ((a[:, :1] == b) | (b[:, :1] == a)).any(axis=1).tolist()
-        rate = (sum(met) + 1) / (len(met) + 2)
-        return replace(one_table, tables=math.ceil(math.log(1 - recall, 1 - rate)))
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Per vector and table: its own bucket, then those likeliest to hold its neighbours."""
-        shape = (3, self.dimensions, self.hashes, self.tables, 1)
-        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
+    def buckets(self, vectors: np.ndarray, tables: int) -> np.ndarray:
+        """Per vector and table, the buckets that it probes. More tables change no earlier one."""
+        shape = (tables, 3, self.dimensions, len(self.widths), 1)
+        is_flipped = np.random.default_rng(self.seed).random(shape) < 0.5
+        signs = np.ascontiguousarray(1 - 2 * is_flipped.transpose(1, 2, 3, 0, 4), np.float32)
         step = _COORDINATES_AT_ONCE // signs[0].size + 1
-        parts = (units[start : start + step] for start in range(0, len(units), step))
-        return np.concatenate([self._probe(self._rotate(part, signs)) for part in parts])
-
-    def _rotate(self, units: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        """Three sign flips and transforms act like a random rotation, in d log d steps."""
-        turned = np.zeros((self.dimensions, self.hashes, self.tables, len(units)), np.float32)
-        turned[: units.shape[1]] = units.T[:, None, None]
-        for flips in signs:
-            turned *= flips
-            hadamard(turned)
-        return np.ascontiguousarray(turned.transpose(1, 3, 2, 0))
+        parts = (vectors[start : start + step] for start in range(0, len(vectors), step))
+        return np.concatenate([self._probe(_rotate(part, signs)) for part in parts])
 
     def _probe(self, turned: np.ndarray) -> np.ndarray:
-        """The cheapest buckets, where a vertex costs the square of its lag behind the nearest."""
-        costs = np.zeros((*turned.shape[1:3], 1), np.float32)
-        buckets = np.zeros(costs.shape, np.int64)
-        for coordinates in turned:
-            axes = np.argpartition(-np.abs(coordinates), self.probes - 1)[..., : self.probes]
-            largest = np.take_along_axis(coordinates, axes, -1)
-            lags = np.abs(largest).max(axis=-1, keepdims=True) - np.abs(largest)
-            costs = _all_sums(costs, lags**2)
-            buckets = _all_sums(buckets * 2 * self.dimensions, 2 * axes + (largest < 0))
-            cheapest = np.argsort(costs)[..., : self.probes]
-            costs, buckets = (np.take_along_axis(each, cheapest, -1) for each in (costs, buckets))
-        return buckets
+        seen = (coordinates[..., :width] for coordinates, width in zip(turned, self.widths))
+        return reduce(Probes.extended, (Probes.of_hash(each, self.probes) for each in seen)).buckets
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -93,5 +84,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Three sign flips and transforms act like a random rotation, in d log d steps."""
+    turned = np.zeros((*signs.shape[1:-1], len(vectors)), np.float32)
+    turned[: vectors.shape[1]] = vectors.T[:, None, None]
+    for flips in signs:
+        turned *= flips
+        hadamard(turned)
+    return np.ascontiguousarray(turned.transpose(1, 3, 2, 0))
+
+
 def _all_sums(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[..., :, None] + b[..., None, :]).reshape(*a.shape[:-1], -1)

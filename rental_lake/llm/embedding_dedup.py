@@ -4,6 +4,8 @@ Cross-polytope hashing proposes pairs, and the exact cosine decides. A vector li
 each table and also probes the likeliest others. Only bucket numbers are shuffled at first; a vector
 follows where it has company. A pair that meets in several buckets is counted in the first alone, so
 that tasks return counts and spanning links, never the pairs themselves.
+
+Every label has its own tables, fitted to its size and to where its vectors lie (``hash_tuning``).
 """
 
 from collections.abc import Iterable
@@ -13,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rental_lake.llm.cross_polytope import CrossPolytope, unit_rows
+from rental_lake.llm.batches import Ragged
+from rental_lake.llm.cross_polytope import unit_rows
+from rental_lake.llm.hash_tuning import HashTuning
 from rental_lake.llm.linking import deal_tiles, map_tiles, name_components
 from rental_lake.llm.runtime import ship_library, spare_name, stored_result, with_fields
 from rental_lake.sources.scratch import materialize
@@ -28,13 +32,15 @@ def link_embeddings(
     probes: int = 4,
     tile_side: int = 512,
     seed: int = 0,
+    sample_per_label: int = 256,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``vectors`` (vec_id, embedding, label).
 
     Two rows link if their labels and lengths are equal and their cosine, in double precision, is at
     least ``threshold``. A pair right at the threshold is found with probability ``recall``, closer
     ones more surely, and copies always. ``component_id`` is the least id reachable by links, and
-    the row that has it is ``kept``.
+    the row that has it is ``kept``. The tables of a label are fitted on about ``sample_per_label``
+    of its vectors. All vectors are then hashed, and the recall does not depend on the sample.
 
     Rows with a null label, or a vector that is null, empty, zero or not wholly finite, link with
     nothing. Repeated rows link with each other and get equal results. A row with a null id is kept
@@ -59,7 +65,6 @@ def link_embeddings(
     )
 
     def link_classes() -> DataFrame:
-        buckets = _buckets(usable, threshold, recall, probes, seed)
         classes = materialize(
             usable.groupBy("digest", "scope")
             .agg(
@@ -67,9 +72,17 @@ def link_embeddings(
                 F.min("vec_id").alias("first_id"),
                 F.first("vector").alias("vector"),
             )
-            .withColumns({"node": F.monotonically_increasing_id(), "buckets": buckets})
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        tunings = {
+            dimensions: HashTuning(dimensions, threshold, recall, probes, seed)
+            for dimensions in _padded_dimensions(classes)
+        }
+        fits = materialize(_fit_scopes(classes, tunings, sample_per_label))
+        hashed = materialize(
+            classes.join(fits, "scope").select("node", "scope", _buckets(tunings).alias("buckets"))
         )
-        found = materialize(_verified_links(classes, threshold, probes, tile_side))
+        found = materialize(_verified_links(classes, hashed, threshold, probes, tile_side))
         named = name_components(
             classes.select("node", "digest", "first_id", "copies"), found.select("node", "root")
         )
@@ -91,31 +104,56 @@ def link_embeddings(
     return with_fields(joined, result).drop(key, linked)
 
 
-def _buckets(usable: DataFrame, threshold: float, recall: float, probes: int, seed: int) -> Column:
-    """A vector's buckets, table after table, with the tables tuned to the largest label."""
-    size = F.greatest(F.size("vector"), F.lit(_LEAST_DIMENSIONS))
-    scopes = usable.groupBy("scope", F.length(F.bin(size - 1)).alias("bits")).count()
-    hashers = {
-        bits: CrossPolytope.tuned(1 << bits, count, threshold, recall, probes, seed)
-        for bits, count in scopes.groupBy("bits").agg(F.max("count")).collect()
-    }
+def _padded(length: int) -> int:
+    return 1 << (max(length, _LEAST_DIMENSIONS) - 1).bit_length()
+
+
+def _padded_dimensions(classes: DataFrame) -> set[int]:
+    """The few powers of two that the vectors' lengths round up to."""
+    sizes = classes.select(F.length(F.bin(F.size("vector") - 1))).distinct()
+    return {_padded(1 << bits) for (bits,) in sizes.collect()}
+
+
+def _fit_scopes(classes: DataFrame, tunings: dict[int, HashTuning], sample_size: int) -> DataFrame:
+    """The ``centre`` and ``depth`` of every scope that holds more than one vector."""
+    draw = F.xxhash64("digest")
+    scopes = classes.groupBy("scope").agg(F.count("*").alias("vectors"), F.min(draw).alias("least"))
+    sample = classes.join(materialize(scopes.where("vectors > 1")), "scope").where(
+        (F.pmod(draw, F.col("vectors")) < sample_size) | (draw == F.col("least"))
+    )
+
+    def fit(scope: pa.RecordBatch) -> Iterable[tuple[int, bytes, int]]:
+        units = unit_rows(_matrix(scope["vector"]))[np.argsort(scope["draw"].to_numpy())]
+        centre, depth = tunings[_padded(units.shape[1])].fit(units, scope["vectors"][0].as_py())
+        return [(scope["tile"][0].as_py(), centre.tobytes(), depth)]
+
+    tiles = sample.select(F.col("scope").alias("tile"), draw.alias("draw"), "vector", "vectors")
+    return map_tiles(tiles, fit, "scope bigint, centre binary, depth int")
+
+
+def _buckets(tunings: dict[int, HashTuning]) -> Column:
+    """A vector's buckets, table after table."""
 
     @F.arrow_udf("array<bigint>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        sizes, found = vectors.value_lengths().to_numpy(), [None] * len(vectors)
-        for length in set(sizes.tolist()):
-            rows = np.flatnonzero(sizes == length)
-            hasher = hashers[(max(length, _LEAST_DIMENSIONS) - 1).bit_length()]
-            for row, buckets in zip(rows, hasher.buckets(unit_rows(_matrix(vectors.take(rows))))):
+    def buckets_of(vectors: pa.Array, centres: pa.Array, depths: pa.Array) -> pa.Array:
+        sizes, depths = vectors.value_lengths().to_numpy(), depths.to_numpy()
+        found = [None] * len(vectors)
+        for length, depth in set(zip(sizes.tolist(), depths.tolist())):
+            rows = np.flatnonzero((sizes == length) & (depths == depth))
+            units = unit_rows(_matrix(vectors.take(rows)))
+            around = Ragged.from_binary(centres.take(rows), np.float32).values.reshape(units.shape)
+            for row, buckets in zip(rows, tunings[_padded(length)].buckets(units, around, depth)):
                 found[row] = buckets.ravel()
         return pa.array(found, pa.list_(pa.int64()))
 
-    return buckets_of("vector")
+    return buckets_of("vector", "centre", "depth")
 
 
-def _verified_links(classes: DataFrame, threshold: float, probes: int, tile_side: int) -> DataFrame:
+def _verified_links(
+    classes: DataFrame, hashed: DataFrame, threshold: float, probes: int, tile_side: int
+) -> DataFrame:
     """Per tile and linked node: its ``links`` there, and a ``root`` that it is connected to."""
-    visits = classes.select("node", "scope", F.posexplode("buckets").alias("probe", "bucket"))
+    visits = hashed.select("node", "scope", F.posexplode("buckets").alias("probe", "bucket"))
     table = F.expr(f"probe div {probes}")
     tiles = deal_tiles(
         visits.select(
@@ -127,7 +165,9 @@ def _verified_links(classes: DataFrame, threshold: float, probes: int, tile_side
         )
     )
     so_far = F.slice("buckets", 1, ((F.col("table") + 1) * probes).cast("int"))
-    filled = tiles.join(classes.select("node", "copies", "vector", "buckets"), "node")
+    filled = tiles.join(classes.select("node", "copies", "vector"), "node").join(
+        hashed.select("node", "buckets"), "node"
+    )
     return map_tiles(
         filled.withColumn("buckets", so_far),
         lambda tile: _verify(tile, threshold, probes),

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from rental_lake.llm import queries
-from rental_lake.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
+from rental_lake.llm.cross_polytope import hadamard, unit_rows
 from rental_lake.llm.embedding_dedup import link_embeddings
+from rental_lake.llm.hash_tuning import HashTuning
 from tests.llm.corpus import least_reachable, sample_table, with_clutter
 from tests.support import data_dir, frame, tuples
 
@@ -19,6 +20,25 @@ def compare_all(rows):
     return sorted((i, n, least[i], least[i] == i) for i, n in zip(ids, linked.sum(axis=1)))
 
 
+def leaning(random, count, mean_cosine, dimensions=64):
+    """Unit vectors that share a direction, so that two of them have about this cosine."""
+    noise = unit_rows(random.standard_normal((count, dimensions)))
+    return unit_rows((mean_cosine / dimensions) ** 0.5 + (1 - mean_cosine) ** 0.5 * noise)
+
+
+def partners(random, units, cosine):
+    aside = random.standard_normal(units.shape)
+    aside = unit_rows(aside - units * (units * aside).sum(axis=1, keepdims=True))
+    return cosine * units + (1 - cosine**2) ** 0.5 * aside
+
+
+def comparisons(buckets):
+    """How many residents the visitors of all buckets meet."""
+    keys = np.concatenate([1009 * each + np.arange(len(each))[:, None] for each in buckets])
+    homes = np.sort(keys[:, 0])
+    return (np.searchsorted(homes, keys, "right") - np.searchsorted(homes, keys)).sum() - len(homes)
+
+
 def test_the_fast_transform_multiplies_by_the_hadamard_matrix():
     matrix, columns = np.array([[1.0]]), np.eye(8)
     for _ in range(3):
@@ -29,15 +49,49 @@ def test_the_fast_transform_multiplies_by_the_hadamard_matrix():
 
 @pytest.mark.parametrize(("dimensions", "vectors"), [(64, 5_000), (64, 10**9), (512, 10**6)])
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not(dimensions, vectors):
-    hasher = CrossPolytope.tuned(dimensions, vectors, 0.93, 0.99, 4, seed=0)
+    tuning = HashTuning(dimensions, 0.93, 0.99, 4, seed=0)
+    fit = tuning.fit(leaning(np.random.default_rng(0), 256, 0, dimensions), vectors)
     first, aside = np.random.default_rng(5).exponential(size=(2, 300, dimensions))
     first[:, ::2] = aside[:, 1::2] = 0
     first, aside = unit_rows(first), unit_rows(aside)
-    a, b, c = map(hasher.buckets, (first, 0.93 * first + (1 - 0.93**2) ** 0.5 * aside, aside))
+    second = 0.93 * first + (1 - 0.93**2) ** 0.5 * aside
+    found = tuning.buckets(np.vstack([first, second, aside]), *fit)
+    a, b, c = np.split(np.array([each[: min(map(len, found))] for each in found]), 3)
     assert ((a[..., :1] == b) | (b[..., :1] == a)).any(axis=(1, 2)).mean() > 0.96
     assert (a[..., :1] == c).any(axis=(1, 2)).mean() < 0.01
 
 
+@pytest.mark.parametrize("lean_of_the_pairs", [0, 0.7, 0.99])
+def test_recall_holds_wherever_a_pair_lies_and_whatever_the_sample_was(lean_of_the_pairs):
+    random, tuning = np.random.default_rng(3), HashTuning(64, 0.93, 0.99, 4, seed=0)
+    centre, depth = tuning.fit(leaning(random, 256, 0.7), 100_000)
+    assert np.linalg.norm(centre) > 0.5
+    first = leaning(random, 400, lean_of_the_pairs)
+    sides = (tuning.buckets(side, centre, depth) for side in (first, partners(random, first, 0.93)))
+    met = [any(x[0] in y or y[0] in x for x, y in zip(a, b)) for a, b in zip(*sides)]
+    assert np.mean(met) > 0.97
+
+
+def test_comparisons_among_vectors_that_share_a_direction_do_not_grow_with_the_square():
+    tuning = HashTuning(64, 0.93, 0.999, 4, seed=0)
+    units = leaning(np.random.default_rng(4), 20_000, 0.7)
+    few, many = (
+        comparisons(tuning.buckets(units[:count], *tuning.fit(units[:256], count)))
+        for count in (5_000, 20_000)
+    )
+    assert many < 3**2 * few and many < 0.2 * 20_000**2 / 2
+
+
+def test_labels_that_lie_differently_are_each_linked_as_by_comparing_all_pairs(spark):
+    random = np.random.default_rng(6)
+    groups = leaning(random, 2500, 0.7), -leaning(random, 900, 0.8), leaning(random, 60, 0.97)
+    groups = [np.vstack([units, partners(random, units[:50], 0.931)]) for units in groups]
+    labelled = [(vector, label) for label, units in enumerate(groups) for vector in units.tolist()]
+    rows = [(vec_id, *row) for vec_id, row in enumerate(labelled)]
+    result = link_embeddings(frame(spark, VECTORS, rows), recall=0.999999)
+    assert tuples(result, *RESULT) == compare_all(rows)
+
+
 def test_links_equal_those_of_comparing_all_pairs(spark, many_tasks):
     random = np.random.default_rng(1)
     centres = random.standard_normal((40, 48))
