@@ -13,10 +13,10 @@ from rental_lake.clock import DEFAULT_AS_OF, LIVE_DAYS
 from rental_lake.functions.dates import since
 from rental_lake.ingest.property_feeds import FEED_TABLES, current_records
 from rental_lake.occupancy import bitmaps, history
-from rental_lake.operators.ranking import first_per_key
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
+from rental_lake.sources.snapshots import newest_per_room, read_newest_snapshots
 from rental_lake.sources.warehouse import Warehouse
 
 CALENDAR_COLUMNS = ("room_id", "night", "available", "price", "currency", "scraped_at")
@@ -140,7 +140,10 @@ class Lake:
     @cached_property
     def newest_snapshots(self) -> DataFrame:
         """Each room's newest snapshot in any market, whatever its price."""
-        return _newest_per_room(self._stored("search_snapshots"))
+        kept = None if self.warehouse is None else read_newest_snapshots(self.warehouse)
+        if kept is None:
+            return newest_per_room(self._stored("search_snapshots"))
+        return self._of_rooms(kept)
 
     @cached_property
     def priced_listings(self) -> DataFrame:
@@ -151,7 +154,7 @@ class Lake:
     @cached_property
     def newest_prices(self) -> DataFrame:
         """Each room's newest search ``price`` above 0."""
-        newest = _newest_per_room(self.priced_snapshots)
+        newest = newest_per_room(self.priced_snapshots)
         return newest.select("room_id", F.col("search_price").alias("price"))
 
     @cached_property
@@ -234,7 +237,3 @@ class Lake:
 
     def _of_rooms(self, rows: DataFrame) -> DataFrame:
         return rows if self._rooms is None else rows.join(self._rooms, "room_id", "left_semi")
-
-
-def _newest_per_room(snapshots: DataFrame) -> DataFrame:
-    return first_per_key(snapshots, ["room_id"], [F.desc("as_of"), "market_id"])

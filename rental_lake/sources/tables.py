@@ -209,6 +209,7 @@ DIMENSIONS = {
 
 OBSERVED_FACTS = {
     "search_snapshots": Table(_SNAPSHOT, ("as_of", "market_id", "room_id"), BY_RUN_DAY),
+    "newest_snapshots": _merged(_SNAPSHOT, ("room_id",), BY_ROOM),
     "price_quotes": _merged(
         """room_id bigint, check_in date, check_out date, adults int, currency string,
         total double, nightly double, scraped_at timestamp_ntz""",
@@ -407,6 +408,8 @@ BOOKKEEPING = {
     ),
     # What pages and calendars have told of rooms that no search has shown yet.
     "unlisted_rooms": DIMENSIONS["listings"],
+    # The version of ``search_snapshots`` that ``newest_snapshots`` has taken in.
+    "snapshot_progress": Table("known_version bigint", ("known_version",)),
     # The version of ``daily_bitmaps`` that each calendar stream has in its state.
     "stream_progress": Table("stream string, known_version bigint", ("stream",)),
     # The state of the other streams.

@@ -83,6 +83,11 @@ class Warehouse(TableFolders):
         """A table without the rows that still lie in the input dataset."""
         return self.read_folders(name, self.folders(name, partitions)).select(TABLES[name].columns)
 
+    def read_after(self, name: str, version: int) -> DataFrame:
+        """The rows written since a table had this version. Compaction may add older ones."""
+        later = [folder for folder in self.folders(name) if version_of(folder) > version]
+        return self.read_folders(name, later).select(TABLES[name].columns)
+
     def read_matching(self, name: str, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows that agree with one of the batch in ``columns``, from its partitions alone."""
         stored = self.read(name, self.partitions_of(name, batch))
