@@ -135,7 +135,24 @@ def test_planted_names_go_wherever_they_stand_but_the_words_of_copies_stay(spark
     }
     planted = {(i, name) for i, text in enumerate(texts) for name in names if name in text}
     assert planted <= changed
-    assert {each for each in changed if "@" not in texts[each[0]]} <= planted
+    # Thirty different texts share the passage with an address, so its telling words are names.
+    prior, words = 30 / len(texts), [set(text.split()) for text in texts]
+    telling = {
+        (len(texts) - 1, word)
+        for word in copied.split()
+        if log(30 / sum(word in used for used in words) / prior) / -log(prior) >= 0.9
+    }
+    assert {each for each in changed if "@" not in texts[each[0]]} - planted == telling
+
+
+def test_every_name_of_an_entity_goes_however_many_it_has(spark):
+    names, far = " ".join(f"Zorvath{letter}" for letter in "abcdefghijkl"), " and so on" * 30
+    texts = [f"{names}{far} zq@example.org {n}" for n in range(3)] + [names]
+    texts += [f"Ombrel{far} o@example.org"] * 3 + ["Ombrel"] + [far] * 200
+    sanitised = dict(tuples(sanitise(documents(spark, texts)), "doc_id", "sanitised"))
+    removed = " ".join(["[REDACTED]"] * 12)
+    assert (sanitised[0], sanitised[3]) == (f"{removed}{far} [EMAIL] 0", removed)
+    assert (sanitised[4], sanitised[7]) == (f"Ombrel{far} [EMAIL]", "Ombrel")
 
 
 def test_spans_with_one_start_follow_the_order_of_their_kinds(spark):
