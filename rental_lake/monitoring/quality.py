@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.functions.numbers import positive
 from rental_lake.lake import Lake, Tables
-from rental_lake.occupancy.bitmaps import block_of, nights_where
+from rental_lake.occupancy.bitmaps import block_of, nights_where, unpack
 from rental_lake.occupancy.history import is_booked
 from rental_lake.sources.dataset import literal_rows
 from rental_lake.sources.tables import TABLES
@@ -35,18 +35,24 @@ def calendar_totals(stored: Tables) -> DataFrame:
         "night_history": ("night_history", is_booked()),
     }
     totals = (
-        stored[table]
-        .groupBy(F.lit(name).alias("table_name"), "night")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("room_id").alias("rooms"),
-            F.count_if(is_closed).alias("closed_rows"),
-        )
+        _night_totals(stored[table], is_closed).select(F.lit(name).alias("table_name"), "*")
         for name, (table, is_closed) in closed.items()
     )
     return reduce(DataFrame.union, totals)
 
 
+def _night_totals(rows: DataFrame, is_closed: Column) -> DataFrame:
+    """Rooms are counted from a bitmap per room and block, so no single nights are shuffled."""
+    counts = rows.groupBy("night").agg(
+        F.count("*").alias("row_count"), F.count_if(is_closed).alias("closed_rows")
+    )
+    held = rows.groupBy("room_id", block_of("night").alias("block")).agg(
+        nights_where(F.lit(True)).alias("seen"), F.lit(0).cast("bigint").alias("open")
+    )
+    rooms = unpack(held).groupBy("night").agg(F.count("room_id").alias("rooms"))
+    return counts.join(rooms, "night", "left").select("night", "row_count", "rooms", "closed_rows")
+
+
 def scrape_coverage(lake: Lake) -> DataFrame:
     """Per scraping market and day: rooms covered, and rows repeated, late or without a price."""
     is_late = F.col("received_at") > F.col("scraped_at") + F.lit(LATE_AFTER)

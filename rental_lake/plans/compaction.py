@@ -2,8 +2,10 @@
 
 Loads only append, so run this from time to time, such as nightly. It rewrites the partitions that
 a load has written to since it last ran, and leaves all others and the input's rows where they are.
+A day of observations that only one load has written is compact from the start, and stays too.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,11 +13,10 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from rental_lake.session import run_together
-from rental_lake.sources.swap import label_of, new_folder, partition_of
+from rental_lake.sources.swap import COMPACTED, label_of, new_folder, partition_of
 from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import Warehouse
 
-_COMPACTED = "compacted"
 _TABLES_AT_ONCE = 8
 
 
@@ -44,17 +45,23 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> list[C
 def _compact_table(warehouse: Warehouse, name: str) -> Compaction:
     with warehouse.atomic():
         before = _size(warehouse, name)
-        due = {partition_of(f) for f in warehouse.folders(name) if label_of(f) != _COMPACTED}
+        due = _due_partitions(warehouse.folders(name))
         if not due:
             return Compaction(name, *before, *before)
         old = warehouse.folders(name, due)
         # The version stays, so that nothing derived from the table looks outdated.
-        folder = new_folder(warehouse.version(name), _COMPACTED)
+        folder = new_folder(warehouse.version(name), COMPACTED)
         new = warehouse.write(name, warehouse.read_folders(name, old), folder=folder, regroup=True)
         warehouse.swap(name, old, new)
         return Compaction(name, *before, *_size(warehouse, name))
 
 
+def _due_partitions(folders: Sequence[str]) -> set[str]:
+    writes = Counter(map(partition_of, folders))
+    loose = {partition_of(folder) for folder in folders if label_of(folder) != COMPACTED}
+    return loose | {partition for partition, count in writes.items() if count > 1}
+
+
 def _size(warehouse: Warehouse, name: str) -> tuple[int, int]:
     """The number and bytes of a table's files. None is opened."""
     paths = [f"{warehouse.root.uri}/{name}/{folder}" for folder in warehouse.folders(name)]

@@ -2,12 +2,15 @@
 
 import pytest
 
+from rental_lake.monitoring.quality import calendar_totals
+from rental_lake.occupancy.bitmaps import pack
+from rental_lake.occupancy.store import merge_observations
 from rental_lake.plans.compaction import compact
 from rental_lake.plans.discover import link_markets
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import links, scrape
-from tests.support import at, table, tuples
+from tests.support import at, day, table, tuples
 from tests.test_occupancy import load
 from tests.test_small_batches import assert_loaded
 
@@ -36,6 +39,22 @@ def test_compaction_drops_superseded_rows_and_changes_no_later_load(spark, tmp_p
     assert_loaded(warehouse, late + shorter)
 
 
+def test_a_day_of_observations_from_one_load_is_not_rewritten(spark, tmp_path):
+    warehouse, name = Warehouse(spark, tmp_path), "calendar_observations"
+    first = scrape(1, at(-9), 0, "oo") + scrape(1, at(-8, 6), 0, "ox") + scrape(2, at(-8), 0, "o")
+    for rows in (first, scrape(1, at(-8, 18), 0, "x")):
+        merge_observations(warehouse, pack(table(spark, "calendar_scrapes", rows), "price"))
+    expected, untouched = tuples(warehouse[name]), warehouse.folders(name, [day(-9)])
+    compact(warehouse)
+    assert warehouse.folders(name, [day(-9)]) == untouched
+    assert len(warehouse.folders(name, [day(-8)])) == 1
+    assert tuples(warehouse[name]) == expected
+    assert tuples(calendar_totals(warehouse)) == [
+        ("daily_observations", day(0), 3, 2, 1),
+        ("daily_observations", day(1), 1, 1, 0),
+    ]
+
+
 def test_a_stop_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise SystemExit
