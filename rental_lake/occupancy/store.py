@@ -9,8 +9,10 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rental_lake.clock import days_before
 from rental_lake.occupancy import bitmaps, history
@@ -29,6 +31,9 @@ _CLOSINGS = "daily_closings"
 _ROOM_DAY = ["room_id", "as_of"]
 _TIMELINE = ["room_id", "block"]
 
+# A writing task sorts its unpacked observations by day, at about 200 bytes each.
+_NIGHTS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Touched:
@@ -74,9 +79,9 @@ def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace a room's observations of a day, leaving other rooms and days alone."""
     with warehouse.atomic():
         newest = _newest(warehouse, "calendar_observations", scrapes, _ROOM_DAY, ["price"])
-        # Grouped for writing while still packed, which moves a ninth of the rows.
-        by_day = clustered(newest, "as_of", _TIMELINE)
-        warehouse.replace_groups("calendar_observations", bitmaps.unpack(by_day), label=COMPACTED)
+        (nights,) = scrapes.agg(F.zeroifnull(F.sum(F.bit_count("seen")))).first()
+        observations = bitmaps.unpack(_by_day(newest, nights))
+        warehouse.replace_groups("calendar_observations", observations, label=COMPACTED)
 
 
 def merge_history(
@@ -148,6 +153,19 @@ def age_statuses(warehouse: Warehouse, today: date) -> None:
         warehouse.replace_records("night_ageing", [{"aged_on": today}])
 
 
+def _by_day(packed: DataFrame, nights: int) -> DataFrame:
+    """Group bitmaps for writing while still packed, which moves a ninth of the rows.
+
+    Spark would size the tasks by the packed bytes, so a large batch is cut by its ``nights``.
+    """
+    if nights <= _NIGHTS_PER_TASK:
+        return clustered(packed, "as_of", _TIMELINE)
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(nights / _NIGHTS_PER_TASK), cores)
+    slices = packed.repartitionByRange(tasks, "as_of", "room_id")
+    return slices.sortWithinPartitions("as_of", *_TIMELINE)
+
+
 def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> Touched:
     touched, replaced, both = Touched(), None, scrapes
     if BITMAPS in warehouse:
