@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rental_lake.functions.arrays import last_element
 from rental_lake.occupancy.bitmaps import closed, has_night, unpack
+from rental_lake.occupancy.nights import Night, per_night
 
 OCCUPIED = "occupied_inferred"
 VACANT = "vacant"
@@ -48,7 +50,7 @@ def night_history(daily: DataFrame, today: date) -> DataFrame:
         unpack(_with_taken(daily))
         .groupBy(*_TIMELINE, "night")
         .agg(
-            *_first_days(),
+            *_first_day_aggregates(),
             F.max_by("available", "as_of").alias("last_available"),
             F.count("*").cast("int").alias("observation_count"),
             F.max("as_of").alias("last_seen_on"),
@@ -66,7 +68,7 @@ def offered_nights(daily: DataFrame) -> DataFrame:
     """
     news = first_time("open").bitwiseOR(first_time("_taken"))
     days = _with_taken(daily).withColumn("_news", news).where(F.col("_news") != 0)
-    return unpack(days, "_news").groupBy(*_TIMELINE, "night").agg(*_first_days()).drop("block")
+    return unpack(days, "_news").groupBy(*_TIMELINE, "night").agg(*_first_day_aggregates()).drop("block")
 
 
 def first_time(bitmap: str) -> Column:
@@ -138,27 +140,28 @@ def calendar_changes(priced_daily: DataFrame) -> DataFrame:
 
 def night_outcomes(priced_daily: DataFrame) -> DataFrame:
     """``offered_nights``, with the last day and price at which each was open before any booking."""
+
+    def facts(night: Night) -> list[Column]:
+        return [*_first_days(night), last_element(night.held_by("open").days).alias("_last")]
+
     until_booked = F.col("seen").bitwiseAND(F.bitwise_not(_on_earlier_days("_taken")))
-    open_on = F.when(F.col("available"), F.col("as_of"))
+    days = _with_taken(priced_daily).withColumn("_relevant", until_booked)
     return (
-        unpack(_with_taken(priced_daily).withColumn("_relevant", until_booked), "_relevant")
-        .groupBy(*_TIMELINE, "night")
-        .agg(
-            *_first_days(),
-            F.max(open_on).alias("last_open_on"),
-            F.max_by("price", open_on).alias("last_price"),
-        )
+        per_night(days.where(F.col("_relevant") != 0), facts, ["_taken", "price"], "_relevant")
         .where(F.col("first_open_on").isNotNull())
-        .drop("block")
+        .withColumns({"last_open_on": F.col("_last.as_of"), "last_price": F.col("_last.price")})
+        .drop("block", "_last")
     )
 
 
 def last_priced_nights(priced_daily: DataFrame) -> DataFrame:
     """``offered_nights``, with the price of each one's newest observation, open or not."""
+
+    def facts(night: Night) -> list[Column]:
+        return [*_first_days(night), night.last("price").alias("last_price")]
+
     return (
-        unpack(_with_taken(priced_daily))
-        .groupBy(*_TIMELINE, "night")
-        .agg(*_first_days(), F.max_by("price", "as_of").alias("last_price"))
+        per_night(_with_taken(priced_daily), facts, ["_taken", "price"])
         .where(F.col("first_open_on").isNotNull())
         .drop("block")
     )
@@ -175,7 +178,14 @@ def _with_taken(daily: DataFrame) -> DataFrame:
     return daily.withColumn("_taken", closed().bitwiseAND(_on_earlier_days("open")))
 
 
-def _first_days() -> list[Column]:
+def _first_days(night: Night) -> list[Column]:
+    return [
+        night.first_day_in("open").alias("first_open_on"),
+        night.first_day_in("_taken").alias("became_unavailable_on"),
+    ]
+
+
+def _first_day_aggregates() -> list[Column]:
     day = F.col("as_of")
     return [
         F.min(F.when(F.col("available"), day)).alias("first_open_on"),

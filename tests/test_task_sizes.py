@@ -1,12 +1,29 @@
 """Packed calendars are never unpacked into more rows than a task can hold."""
 
+import re
+
 import pyarrow.parquet as pq
 
-from rental_lake.occupancy import store
+from rental_lake.lake import Lake
+from rental_lake.occupancy import history, store
 from rental_lake.occupancy.bitmaps import pack
 from rental_lake.sources.warehouse import Warehouse
+from tests import samples
 from tests.samples import scrape
-from tests.support import at, table
+from tests.support import at, day, table, tables, tuples
+
+
+def booked_lake(spark):
+    """One room whose two past nights were open, until the first was booked."""
+    rows = scrape(1, at(-20), -5, "oo") + scrape(1, at(-15), -5, "oo") + scrape(1, at(-8), -5, "xo")
+    given = {"listings": [{"room_id": 1}], "listing_markets": samples.links("bay", 1)}
+    return Lake(tables(spark, calendar_scrapes=rows, **given))
+
+
+def groups_by_room_and_night(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return bool(re.search(r"Aggregate\(keys?=\[room_id#[^]]*night#", capsys.readouterr().out))
 
 
 def test_a_large_day_of_observations_is_written_in_slices(spark, tmp_path, monkeypatch):
@@ -16,3 +33,11 @@ def test_a_large_day_of_observations_is_written_in_slices(spark, tmp_path, monke
     store.merge_observations(warehouse, pack(table(spark, "calendar_scrapes", rows), "price"))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == len(rows) and max(sizes) <= 750
+
+
+def test_priced_outcomes_keep_no_entry_per_night(spark, capsys):
+    priced = booked_lake(spark).priced_daily_bitmaps
+    outcomes = history.night_outcomes(priced)
+    assert not groups_by_room_and_night(outcomes, capsys)
+    assert not groups_by_room_and_night(history.last_priced_nights(priced), capsys)
+    assert tuples(outcomes, "night", "last_open_on") == [(day(-5), day(-15)), (day(-4), day(-8))]
