@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_lake.functions.arrays import last_element
-from rental_lake.occupancy.bitmaps import closed, has_night, unpack
+from rental_lake.occupancy.bitmaps import closed, unpack
 from rental_lake.occupancy.nights import Night, per_night
 
 OCCUPIED = "occupied_inferred"
@@ -46,15 +46,17 @@ def night_status(today: date) -> Column:
 
 def night_history(daily: DataFrame, today: date) -> DataFrame:
     """One row per observed room and night: ``NIGHT_FACTS``, first seen open and last seen."""
+
+    def facts(night: Night) -> list[Column]:
+        return [
+            *_first_days(night),
+            night.is_in(night.last("open")).alias("last_available"),
+            F.size(night.days).alias("observation_count"),
+            night.last_day().alias("last_seen_on"),
+        ]
+
     return (
-        unpack(_with_taken(daily))
-        .groupBy(*_TIMELINE, "night")
-        .agg(
-            *_first_day_aggregates(),
-            F.max_by("available", "as_of").alias("last_available"),
-            F.count("*").cast("int").alias("observation_count"),
-            F.max("as_of").alias("last_seen_on"),
-        )
+        per_night(_with_taken(daily), facts, ["_taken"])
         .withColumn("status", night_status(today))
         .select("room_id", "night", *NIGHT_FACTS, "first_open_on", "last_seen_on")
     )
@@ -63,12 +65,12 @@ def night_history(daily: DataFrame, today: date) -> DataFrame:
 def offered_nights(daily: DataFrame) -> DataFrame:
     """The nights that were ever open, with ``first_open_on`` and ``became_unavailable_on``.
 
-    This is all that occupancy needs. It unpacks two observations of a night at most, where
-    ``night_history`` unpacks every one.
+    This is all that occupancy needs. It reads two observations of a night at most, where
+    ``night_history`` reads every one.
     """
     news = first_time("open").bitwiseOR(first_time("_taken"))
     days = _with_taken(daily).withColumn("_news", news).where(F.col("_news") != 0)
-    return unpack(days, "_news").groupBy(*_TIMELINE, "night").agg(*_first_day_aggregates()).drop("block")
+    return per_night(days, _first_days, ["_taken"], "_news").drop("block")
 
 
 def first_time(bitmap: str) -> Column:
@@ -185,14 +187,6 @@ def _first_days(night: Night) -> list[Column]:
     ]
 
 
-def _first_day_aggregates() -> list[Column]:
-    day = F.col("as_of")
-    return [
-        F.min(F.when(F.col("available"), day)).alias("first_open_on"),
-        F.min(F.when(has_night("_taken"), day)).alias("became_unavailable_on"),
-    ]
-
-
 def _with_open_before(daily: DataFrame, *kept: str) -> DataFrame:
     """Add ``_open_before``: the nights whose newest observation on an earlier day was open."""
 

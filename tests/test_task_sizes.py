@@ -26,6 +26,16 @@ def groups_by_room_and_night(rows, capsys):
     return bool(re.search(r"Aggregate\(keys?=\[room_id#[^]]*night#", capsys.readouterr().out))
 
 
+def test_night_history_keeps_no_entry_per_night(spark, capsys):
+    lake = booked_lake(spark)
+    for nights in (lake.night_history, lake.offered_nights):
+        assert not groups_by_room_and_night(nights, capsys)
+        assert tuples(nights, "night", "first_open_on", "became_unavailable_on") == [
+            (day(-5), day(-20), day(-8)),
+            (day(-4), day(-20), None),
+        ]
+
+
 def test_a_large_day_of_observations_is_written_in_slices(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "_NIGHTS_PER_TASK", 500, raising=False)
     rows = [row for room in range(200) for row in scrape(room, at(-1), 0, "ox" * 25)]
