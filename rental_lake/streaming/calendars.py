@@ -16,7 +16,7 @@ from rental_lake.sources.swap import version_of
 from rental_lake.sources.tables import TABLES
 from rental_lake.sources.warehouse import Warehouse
 from rental_lake.streaming.files import read_stream, start_stream
-from rental_lake.streaming.timelines import changed_timelines
+from rental_lake.streaming.timelines import GROUPS_PER_ROOM_BUCKET, changed_timelines
 
 
 def maintain_flips(
@@ -71,7 +71,8 @@ class _HistoryStream:
         with self._warehouse.atomic():
             self._note(self._hand_over(has_state=root.exists(f"_streams/{self._table}")))
         packed = read_stream(self._warehouse.spark, store.BITMAPS, f"{root.path}/{self._inbox}")
-        return changed_timelines(scrapes, packed)
+        groups = GROUPS_PER_ROOM_BUCKET * self._warehouse.room_buckets
+        return changed_timelines(scrapes, packed, groups)
 
     def write(self, changed: DataFrame, today: date) -> None:
         """Append new versions of the timelines that a batch has changed."""

@@ -1,9 +1,12 @@
 """Each room's daily observations, held in Spark's state store.
 
 A timeline is what all days saw of one room in one block of nights; see ``occupancy.bitmaps``. The
-state is keyed by room, because a scrape replaces the room's whole day in every block. It takes 48
-bytes per day and block and has no watermark, since no row is too late. Nights are packed before the
-shuffle, and a batch reads the state of only the rooms that it holds.
+state keeps a room's timelines together, because a scrape replaces the room's whole day in every
+block. It takes 48 bytes per day and block and has no watermark, since no row is too late.
+
+Nights are packed before the shuffle. Handing a key's state to Python costs far more than advancing
+one room, so rooms are hashed into groups that share a key. A batch reads the state of only the
+groups that it reaches, and decodes only its own rooms. More groups suit smaller batches.
 """
 
 import sys
@@ -19,15 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rental_lake.occupancy.bitmaps import BLOCK_NIGHTS, has_night, unpack
+from rental_lake.sources.warehouse import DEFAULT_ROOM_BUCKETS
 
 # The tasks' functions travel with the query, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+GROUPS_PER_ROOM_BUCKET = 512
+DEFAULT_GROUPS = GROUPS_PER_ROOM_BUCKET * DEFAULT_ROOM_BUCKETS
+
 # In the tasks everything is a 64-bit number: days since 1970, microseconds, and ids.
 _FROM_FEED = -(2**63)
-# Spark converts every column anew for each room, so a room's pieces travel as one.
+# Spark converts every column anew for each key, so a room's pieces travel as one.
 _PIECE = ("day", "time", "fetch", "block", "seen", "open")
 _PIECES = "room_id bigint, pieces binary"
+_STATE = "rooms array<bigint>, pieces array<binary>"
 _CHANGE = pd.Index(["room_id", *_PIECE, "is_changed", "flipped", "was_flipped"])
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
@@ -36,12 +44,15 @@ _Observation = tuple[int, int, int, int]
 _UNSEEN = (0, _FROM_FEED, 0, 0)
 
 
-def changed_timelines(scrapes: DataFrame, packed: DataFrame | None = None) -> DataFrame:
+def changed_timelines(
+    scrapes: DataFrame, packed: DataFrame | None = None, groups: int = DEFAULT_GROUPS
+) -> DataFrame:
     """A stream of every timeline that a batch changes, whole, as daily bitmaps.
 
     ``scrapes`` streams nights, and ``packed`` may add a stream of bitmaps. A day's ``flipped``
     nights come with those that ``was_flipped`` before the batch. ``is_changed`` marks a new or
     altered observation, and a withdrawn one has nothing ``seen``. Repeated rows give no output.
+    The number of ``groups`` must stay the same for as long as a checkpoint is used.
     """
     nights = scrapes.select("room_id", "scraped_at", "night", "available").dropna()
     pieces = nights.mapInArrow(_pack, _PIECES)
@@ -50,8 +61,9 @@ def changed_timelines(scrapes: DataFrame, packed: DataFrame | None = None) -> Da
         given = packed.select("room_id", "as_of", "scraped_at", fetch, "block", "seen", "open")
         pieces = pieces.union(given.mapInArrow(_pass_packed, _PIECES))
     ddl = ", ".join(f"{name} bigint" for name in _CHANGE)
-    changes = pieces.groupBy("room_id").applyInPandasWithState(
-        _advance, ddl, "pieces binary", "append", GroupStateTimeout.NoTimeout
+    group = F.pmod(F.xxhash64("room_id"), F.lit(groups)).cast("int")
+    changes = pieces.withColumn("group", group).groupBy("group").applyInPandasWithState(
+        _advance, ddl, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "room_id",
@@ -67,10 +79,11 @@ def changed_timelines(scrapes: DataFrame, packed: DataFrame | None = None) -> Da
     )
 
 
-def flip_changes(scrapes: DataFrame) -> DataFrame:
+def flip_changes(scrapes: DataFrame, groups: int = DEFAULT_GROUPS) -> DataFrame:
     """A stream of the flips that each batch has 'added' or 'withdrawn', for a sink of your own."""
     differing = F.col("flipped").bitwiseXOR(F.col("was_flipped"))
-    days = changed_timelines(scrapes).withColumn("differing", differing).where(differing != 0)
+    changed = changed_timelines(scrapes, groups=groups)
+    days = changed.withColumn("differing", differing).where(differing != 0)
     change = F.when(has_night("flipped"), "added").otherwise("withdrawn")
     return unpack(days, "differing").select(
         "room_id", "night", F.col("as_of").alias("detected_on"), change.alias("change")
@@ -109,13 +122,30 @@ def _decoded(pieces: bytes) -> np.ndarray:
 
 
 def _advance(
-    key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
+    _group: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived: list[list[int]] = []
+    arrived: dict[int, list[list[int]]] = defaultdict(list)
     for batch in batches:
-        # Replaced scrapes are dropped on the way, so a much-scraped room takes no more memory.
-        arrived = _pieces(_timelines(arrived)) + _decoded(b"".join(batch["pieces"])).tolist()
-    known = _decoded(state.get[0] if state.exists else b"")
+        sent = defaultdict(list)
+        for room, pieces in zip(batch["room_id"].tolist(), batch["pieces"].tolist(), strict=True):
+            sent[room].append(pieces)
+        for room, parts in sent.items():
+            # Replaced scrapes are dropped on the way, so a much-scraped room takes no more memory.
+            arrived[room] = _pieces(_timelines(arrived[room])) + _decoded(b"".join(parts)).tolist()
+    stored = dict(zip(*state.get, strict=True)) if state.exists else {}
+    changes = []
+    for room, pieces in arrived.items():
+        stored[room], of_room = _advance_room(room, _decoded(stored.get(room, b"")), pieces)
+        changes += of_room
+    if changes:
+        state.update((list(stored), list(stored.values())))
+        yield pd.DataFrame(np.array(changes, np.int64), columns=_CHANGE)
+
+
+def _advance_room(
+    room: int, known: np.ndarray, arrived: list[list[int]]
+) -> tuple[bytes, list[list[int]]]:
+    """A room's pieces once some have arrived, and the days of its changed timelines."""
     days, _, _, blocks, _, _ = known.T
     is_scraped_again = (days[:, None] == list({day for day, *_ in arrived})).any(axis=1)
     touched = {block for *_, block, _, _ in arrived}.union(blocks[is_scraped_again].tolist())
@@ -131,10 +161,8 @@ def _advance(
             for day in old.keys() | new.keys():
                 time, fetch, *nights = new.get(day, _UNSEEN)
                 news = int(old.get(day) != new.get(day)), flipped[day], was_flipped[day]
-                changes.append([*key, day, time, fetch, block, *nights, *news])
-    if changes:
-        state.update((np.vstack([known[~is_reached], _pieces(after)]).astype("<i8").tobytes(),))
-        yield pd.DataFrame(np.array(changes, np.int64), columns=_CHANGE)
+                changes.append([room, day, time, fetch, block, *nights, *news])
+    return np.vstack([known[~is_reached], _pieces(after)]).astype("<i8").tobytes(), changes
 
 
 def _timelines(pieces: list[list[int]]) -> dict[int, dict[int, _Observation]]:

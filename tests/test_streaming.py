@@ -85,6 +85,21 @@ def test_the_state_tells_which_flips_were_added_and_withdrawn(deliver):
     ]
 
 
+def test_many_rooms_share_few_state_keys_and_keep_their_own_flips(spark, tmp_path):
+    warehouse, landing = Warehouse(spark, tmp_path / "warehouse", room_buckets=1), tmp_path / "in"
+    landing.mkdir()
+    first = [row for room in range(1500) for row in scrape(room, at(-6), 0, "ox"[room % 2] * 2)]
+    second = [row for room in range(0, 1500, 3) for row in scrape(room, at(-2), 0, "xo")]
+    for number, rows in enumerate([first, second]):
+        delivery = table(spark, "calendar_scrapes", rows).toArrow()
+        pq.write_table(delivery, landing / f"{number}.parquet")
+        scrapes = read_stream(spark, "calendar_scrapes", str(landing))
+        stream = calendars.maintain_flips(scrapes, warehouse)
+        stream.awaitTermination()
+    assert 0 < stream.lastProgress["stateOperators"][0]["numRowsTotal"] <= 512
+    assert tuples(warehouse["occupancy_flips"], *FLIP) == samples.expected_flips(first + second)
+
+
 def test_flips_survive_a_replayed_batch_without_opening_stored_history(
     deliver, many_tasks, monkeypatch, opened
 ):
