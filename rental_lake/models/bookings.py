@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_lake.clock import WEEK_DAYS
-from rental_lake.functions.arrays import or_empty
+from rental_lake.functions.arrays import last_element, or_empty
 from rental_lake.lake import Lake
 from rental_lake.models import training
-from rental_lake.occupancy.bitmaps import closed, unpack
+from rental_lake.occupancy.bitmaps import block_number, closed
+from rental_lake.occupancy.nights import Night, per_night
 
 DECISION_LEAD_DAYS = WEEK_DAYS
 
@@ -29,22 +30,26 @@ def booking_cases(lake: Lake) -> DataFrame:
         share = F.sum(F.bit_count(closed())).over(days) / F.sum(F.bit_count("seen")).over(days)
         return F.round(share * 10).cast("int")
 
-    day = F.col("as_of")
-    looked_on = F.when(F.datediff("night", day) >= DECISION_LEAD_DAYS, day)
+    def facts(night: Night) -> list[Column]:
+        ahead = night.where(lambda day: F.datediff(night.date, day["as_of"]) >= DECISION_LEAD_DAYS)
+        look = last_element(ahead.days)
+        while_closed = night.where(lambda day: ~night.is_in(day["open"]))
+        return [
+            look.alias("look"),
+            night.is_in(look["open"]).alias("available"),
+            night.last_day().alias("last_seen_on"),
+            while_closed.last_day().alias("last_closed_on"),
+        ]
+
     demand = {
         "closed_now": tenths_closed(Window.currentRow),
         "closed_so_far": tenths_closed(Window.unboundedPreceding),
     }
+    past = lake.daily_bitmaps.withColumns(demand).where(F.col("block") <= block_number(lake.as_of))
     nights = (
-        unpack(lake.daily_bitmaps.withColumns(demand))
+        per_night(past, facts, list(demand))
+        .withColumns({"decided_on": F.col("look.as_of"), **{c: F.col("look")[c] for c in demand}})
         .where(F.col("night") < F.lit(lake.as_of))
-        .groupBy("room_id", "night")
-        .agg(
-            F.max(looked_on).alias("decided_on"),
-            *(F.max_by(column, looked_on).alias(column) for column in ("available", *demand)),
-            F.max(day).alias("last_seen_on"),
-            F.max(F.when(~F.col("available"), day)).alias("last_closed_on"),
-        )
         .where(F.col("available") & (F.col("last_seen_on") > F.col("decided_on")))
     )
     listings = training.listing_traits(

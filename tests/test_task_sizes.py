@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 
 from rental_lake.lake import Lake
+from rental_lake.models.bookings import booking_cases
 from rental_lake.occupancy import history, store
 from rental_lake.occupancy.bitmaps import pack
 from rental_lake.sources.warehouse import Warehouse
@@ -51,3 +52,12 @@ def test_priced_outcomes_keep_no_entry_per_night(spark, capsys):
     assert not groups_by_room_and_night(outcomes, capsys)
     assert not groups_by_room_and_night(history.last_priced_nights(priced), capsys)
     assert tuples(outcomes, "night", "last_open_on") == [(day(-5), day(-15)), (day(-4), day(-8))]
+
+
+def test_booking_cases_keep_no_entry_per_night(spark, capsys):
+    cases = booking_cases(booked_lake(spark))
+    assert not groups_by_room_and_night(cases, capsys)
+    assert tuples(cases, "night", "decided_on", "was_booked") == [
+        (day(-5), day(-15), True),
+        (day(-4), day(-15), False),
+    ]
