@@ -8,6 +8,7 @@ from rental_lake.lake import Lake
 from rental_lake.models.bookings import booking_cases
 from rental_lake.occupancy import history, store
 from rental_lake.occupancy.bitmaps import pack
+from rental_lake.occupancy.bookings import booking_lead_times
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import scrape
@@ -61,3 +62,10 @@ def test_booking_cases_keep_no_entry_per_night(spark, capsys):
         (day(-5), day(-15), True),
         (day(-4), day(-15), False),
     ]
+
+
+def test_lead_times_keep_no_entry_per_night(spark, capsys):
+    lake = booked_lake(spark)
+    leads = booking_lead_times(lake.night_history, lake["listing_markets"])
+    assert not groups_by_room_and_night(leads, capsys)
+    assert tuples(leads, "market_id", "booked_nights", "mean_lead_days") == [("bay", 1, 3.0)]
