@@ -9,6 +9,7 @@ from rental_lake.models.bookings import booking_cases
 from rental_lake.occupancy import history, store
 from rental_lake.occupancy.bitmaps import pack
 from rental_lake.occupancy.bookings import booking_lead_times
+from rental_lake.serving.queries import occupancy_history_by_market
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import scrape
@@ -69,3 +70,14 @@ def test_lead_times_keep_no_entry_per_night(spark, capsys):
     leads = booking_lead_times(lake.night_history, lake["listing_markets"])
     assert not groups_by_room_and_night(leads, capsys)
     assert tuples(leads, "market_id", "booked_nights", "mean_lead_days") == [("bay", 1, 3.0)]
+
+
+def test_history_by_market_keeps_no_entry_per_night(spark, capsys, tmp_path):
+    for name in ("calendar_scrapes", "listing_markets"):
+        pq.write_table(booked_lake(spark)[name].toArrow(), tmp_path / f"{name}.parquet")
+    nights = occupancy_history_by_market(spark, str(tmp_path))
+    assert not groups_by_room_and_night(nights, capsys)
+    assert tuples(nights, "night", "market_id", "status") == [
+        (day(-5), "bay", "occupied_inferred"),
+        (day(-4), "bay", "vacant"),
+    ]
