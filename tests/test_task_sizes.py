@@ -3,6 +3,7 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from rental_lake.lake import Lake
 from rental_lake.models.bookings import booking_cases
@@ -13,7 +14,7 @@ from rental_lake.serving.queries import occupancy_history_by_market
 from rental_lake.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import scrape
-from tests.support import at, day, table, tables, tuples
+from tests.support import TODAY, at, day, table, tables, tuples
 
 
 def booked_lake(spark):
@@ -29,6 +30,34 @@ def groups_by_room_and_night(rows, capsys):
     return bool(re.search(r"Aggregate\(keys?=\[room_id#[^]]*night#", capsys.readouterr().out))
 
 
+@pytest.fixture
+def write_plan(spark):
+    """The steps of the latest write to a folder, from the writer down to the scans."""
+
+    def steps(folder):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+        plan = next(p for p in plans if re.search(rf"Arguments: \S*{re.escape(str(folder))}/", p))
+        return plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+
+    return steps
+
+
+def load(warehouse, rows):
+    scrapes = table(warehouse.spark, "calendar_scrapes", rows)
+    store.load_scrapes(warehouse, pack(scrapes, "price", "currency"), TODAY)
+
+
+def test_a_later_load_resolves_nights_once_and_shuffles_none(spark, tmp_path, write_plan):
+    warehouse = Warehouse(spark, tmp_path)
+    load(warehouse, scrape(1, at(-9), 0, "o" * 130))
+    load(warehouse, scrape(1, at(-9, 18), 0, "x"))
+    plan = write_plan(tmp_path / "night_history")
+    assert plan.count("Generate") == 1 and "Exchange" not in plan[: plan.index("Generate")]
+    assert tuples(warehouse["night_history"], "night", "status") == [(day(0), "blocked_future")]
+
+
 def test_night_history_keeps_no_entry_per_night(spark, capsys):
     lake = booked_lake(spark)
     for nights in (lake.night_history, lake.offered_nights):
