@@ -38,18 +38,14 @@ def maintain_night_history(
     stream = _HistoryStream(store.NIGHT_HISTORY, warehouse)
 
     def apply_batch(batch: DataFrame) -> None:
-        batch, is_scraped = materialize(batch, warehouse.spark), F.col("night").isNotNull()
-        packed = bitmaps.newest_per_room(bitmaps.pack(batch.where(is_scraped), "price", "currency"))
+        batch, is_calendar = materialize(batch, warehouse.spark), F.col("is_calendar")
         run_together(
             warehouse.spark,
-            lambda: stream.write(batch.where(~is_scraped), as_of or utc_today()),
-            lambda: store.merge_calendars(warehouse, materialize(packed)),
+            lambda: stream.write(batch.where(~is_calendar), as_of or utc_today()),
+            lambda: store.merge_calendars(warehouse, batch.where(is_calendar)),
         )
 
-    # The state holds no prices, so the nights also pass it by on their way to the calendars.
-    both = stream.changes(scrapes).unionByName(
-        scrapes.drop("market_id", "received_at"), allowMissingColumns=True
-    )
+    both = stream.changes(scrapes, with_calendars=True)
     return start_stream(store.NIGHT_HISTORY, both, warehouse, apply_batch, every)
 
 
@@ -64,7 +60,7 @@ class _HistoryStream:
         self._table, self._warehouse = table, warehouse
         self._inbox = f"_streams/{table}-inbox"
 
-    def changes(self, scrapes: DataFrame) -> DataFrame:
+    def changes(self, scrapes: DataFrame, with_calendars: bool = False) -> DataFrame:
         root = self._warehouse.root
         if not root.exists(self._inbox):
             root.create(f"{self._inbox}/_created", b"")
@@ -72,7 +68,7 @@ class _HistoryStream:
             self._note(self._hand_over(has_state=root.exists(f"_streams/{self._table}")))
         packed = read_stream(self._warehouse.spark, store.BITMAPS, f"{root.path}/{self._inbox}")
         groups = GROUPS_PER_ROOM_BUCKET * self._warehouse.room_buckets
-        return changed_timelines(scrapes, packed, groups)
+        return changed_timelines(scrapes, packed, groups, with_calendars)
 
     def write(self, changed: DataFrame, today: date) -> None:
         """Append new versions of the timelines that a batch has changed."""

@@ -6,12 +6,13 @@ block. It takes 48 bytes per day and block and has no watermark, since no row is
 
 Nights are packed before the shuffle. Handing a key's state to Python costs far more than advancing
 one room, so rooms are hashed into groups that share a key. A batch reads the state of only the
-groups that it reaches, and decodes only its own rooms. More groups suit smaller batches.
+groups that it reaches, and advances its own rooms there at once. More groups suit smaller batches.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,18 +35,29 @@ DEFAULT_GROUPS = GROUPS_PER_ROOM_BUCKET * DEFAULT_ROOM_BUCKETS
 _FROM_FEED = -(2**63)
 # Spark converts every column anew for each key, so a room's pieces travel as one.
 _PIECE = ("day", "time", "fetch", "block", "seen", "open")
-_PIECES = "room_id bigint, pieces binary"
+_PIECES = "room_id bigint, pieces binary, currency string"
 _STATE = "rooms array<bigint>, pieces array<binary>"
 _CHANGE = pd.Index(["room_id", *_PIECE, "is_changed", "flipped", "was_flipped"])
+_CALENDAR = "has_price boolean, price double, currency string, is_calendar boolean"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
+# The columns of an array of pieces. Only those that have just arrived have the last three.
+_ROOM, _DAY, _TIME, _FETCH, _BLOCK, _SEEN, _OPEN, _HAS_PRICE, _PRICE, _CURRENCY = range(10)
+_TIMELINE_DAY = [_ROOM, _BLOCK, _DAY]
+_PRICED = [_ROOM, _CURRENCY, _TIME, _BLOCK, _HAS_PRICE, _PRICE]
+# In ``_HAS_PRICE``, this marks a bitmap that came without prices and so makes no calendar.
+_UNPRICED = -1
+
 # A day's scrape (time, fetch), and the nights of one block that it saw and that it saw open.
-_Observation = tuple[int, int, int, int]
+_OBSERVATION = [_TIME, _FETCH, _SEEN, _OPEN]
 _UNSEEN = (0, _FROM_FEED, 0, 0)
 
 
 def changed_timelines(
-    scrapes: DataFrame, packed: DataFrame | None = None, groups: int = DEFAULT_GROUPS
+    scrapes: DataFrame,
+    packed: DataFrame | None = None,
+    groups: int = DEFAULT_GROUPS,
+    with_calendars: bool = False,
 ) -> DataFrame:
     """A stream of every timeline that a batch changes, whole, as daily bitmaps.
 
@@ -53,17 +65,26 @@ def changed_timelines(
     nights come with those that ``was_flipped`` before the batch. ``is_changed`` marks a new or
     altered observation, and a withdrawn one has nothing ``seen``. Repeated rows give no output.
     The number of ``groups`` must stay the same for as long as a checkpoint is used.
+
+    ``with_calendars`` adds rows marked ``is_calendar``: each room's newest scrape in the batch,
+    repeated or not, packed by ``price`` and ``currency``. The state does not keep those.
     """
-    nights = scrapes.select("room_id", "scraped_at", "night", "available").dropna()
-    pieces = nights.mapInArrow(_pack, _PIECES)
+    required = ["room_id", "scraped_at", "night", "available"]
+    nights = scrapes.select(*required, *(["price", "currency"] if with_calendars else []))
+    pieces = nights.dropna(subset=required).mapInArrow(_pack, _PIECES)
     if packed is not None:
         fetch = F.coalesce("fetch_id", F.lit(_FROM_FEED))
         given = packed.select("room_id", "as_of", "scraped_at", fetch, "block", "seen", "open")
         pieces = pieces.union(given.mapInArrow(_pass_packed, _PIECES))
     ddl = ", ".join(f"{name} bigint" for name in _CHANGE)
+    calendar = []
+    if with_calendars:
+        # Pandas hands over a price of NaN as a missing one.
+        price = F.when(F.col("has_price"), F.coalesce("price", F.lit(np.nan))).alias("price")
+        ddl, calendar = f"{ddl}, {_CALENDAR}", [price, "currency", "is_calendar"]
     group = F.pmod(F.xxhash64("room_id"), F.lit(groups)).cast("int")
     changes = pieces.withColumn("group", group).groupBy("group").applyInPandasWithState(
-        _advance, ddl, _STATE, "append", GroupStateTimeout.NoTimeout
+        partial(_advance, with_calendars), ddl, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     return changes.select(
         "room_id",
@@ -76,6 +97,7 @@ def changed_timelines(
         F.col("is_changed").cast("boolean"),
         "flipped",
         "was_flipped",
+        *calendar,
     )
 
 
@@ -92,101 +114,161 @@ def flip_changes(scrapes: DataFrame, groups: int = DEFAULT_GROUPS) -> DataFrame:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream may not aggregate ahead of its state, so each Arrow batch is packed on its own."""
-    for rooms, times, nights, is_open in map(_numbers, filter(len, batches)):
+    for batch in filter(len, batches):
+        rooms, times, nights, is_open = _numbers(batch.columns[:4])
         blocks, offsets = np.divmod(nights, BLOCK_NIGHTS)
-        keys = np.stack([blocks, times, rooms])
-        order = np.lexsort(keys)
-        starts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
-        blocks, times, rooms = keys[:, order[starts]]
-        bitmaps = [np.bitwise_or.reduceat((bit << offsets)[order], starts) for bit in (1, is_open)]
-        days, fetches = times // 86_400_000_000, np.full(len(starts), _FROM_FEED)
-        yield _by_room(rooms, days, times, fetches, blocks, *bitmaps)
+        days, bitmaps = times // 86_400_000_000, (1 << offsets, is_open << offsets)
+        pieces, currencies = _unpriced(rooms, days, times, _FROM_FEED, blocks, *bitmaps), [None]
+        if "price" in batch.schema.names:
+            codes = batch["currency"].dictionary_encode("encode")
+            prices = np.array(batch["price"].cast("double").fill_null(0)).view(np.int64)
+            pieces.T[_HAS_PRICE:] = _numbers([batch["price"].is_valid(), prices, codes.indices])
+            currencies = codes.dictionary.to_pylist()
+        yield _by_room(_united(pieces, _PRICED), currencies)
 
 
 def _pass_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_by_room(*_numbers(batch)) for batch in filter(len, batches))
+    for batch in filter(len, batches):
+        yield _by_room(_unpriced(*_numbers(batch.columns)), [None])
+
 
+def _numbers(columns: Iterable[pa.Array | np.ndarray]) -> list[np.ndarray]:
+    return [np.array(column).astype(np.int64, copy=False) for column in columns]
 
-def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.array(column).astype(np.int64) for column in batch.columns]
 
+def _unpriced(*columns: np.ndarray | int) -> np.ndarray:
+    return np.stack(np.broadcast_arrays(*columns, _UNPRICED, 0, 0)).T
 
-def _by_room(rooms: np.ndarray, *piece: np.ndarray) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.append(True, rooms[1:] != rooms[:-1]))
-    runs = np.split(np.column_stack(piece).astype("<i8"), starts[1:])
-    return pa.record_batch({"room_id": rooms[starts], "pieces": [run.tobytes() for run in runs]})
+
+def _by_room(pieces: np.ndarray, currencies: Sequence[str | None]) -> pa.RecordBatch:
+    starts = np.flatnonzero(_is_first(pieces, [_ROOM, _CURRENCY]))
+    return pa.record_batch(
+        {
+            "room_id": pieces[starts, _ROOM],
+            "pieces": _encoded(pieces[:, _DAY:_CURRENCY], starts),
+            "currency": pa.array(currencies, pa.string()).take(pieces[starts, _CURRENCY]),
+        }
+    )
 
 
-def _decoded(pieces: bytes) -> np.ndarray:
-    return np.frombuffer(pieces, "<i8").reshape(-1, len(_PIECE))
+def _encoded(rows: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    content = rows.astype("<i8").tobytes()
+    bounds = np.append(starts, len(rows)) * 8 * rows.shape[1]
+    return [content[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _decoded(runs: list[bytes], width: int, rooms: list[int], *more: list[int]) -> np.ndarray:
+    """The pieces of all runs, each between its run's room and ``more`` values."""
+    sizes = [len(run) // (8 * width) for run in runs]
+    rooms, *more = (np.repeat(np.array(values, np.int64), sizes) for values in (rooms, *more))
+    return np.column_stack([rooms, np.frombuffer(b"".join(runs), "<i8").reshape(-1, width), *more])
 
 
 def _advance(
-    _group: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
+    with_calendars: bool, _group: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived: dict[int, list[list[int]]] = defaultdict(list)
+    arrived, calendars = (np.empty((0, width), np.int64) for width in (_HAS_PRICE, _CURRENCY + 1))
+    currencies: dict[str | None, int] = {}
     for batch in batches:
-        sent = defaultdict(list)
-        for room, pieces in zip(batch["room_id"].tolist(), batch["pieces"].tolist(), strict=True):
-            sent[room].append(pieces)
-        for room, parts in sent.items():
-            # Replaced scrapes are dropped on the way, so a much-scraped room takes no more memory.
-            arrived[room] = _pieces(_timelines(arrived[room])) + _decoded(b"".join(parts)).tolist()
+        names = batch["currency"].to_numpy(object, na_value=None)
+        codes = [currencies.setdefault(name, len(currencies)) for name in names]
+        runs, rooms = batch["pieces"].tolist(), batch["room_id"].tolist()
+        sent = _decoded(runs, _CURRENCY - _DAY, rooms, codes)
+        # Replaced scrapes are dropped on the way, so a much-scraped room takes no more memory.
+        arrived = _daily(np.vstack([arrived, sent[:, :_HAS_PRICE]]))
+        if len(priced := sent[sent[:, _HAS_PRICE] != _UNPRICED]):
+            calendars = _united(_newest(np.vstack([calendars, priced]), [_ROOM]), _PRICED)
+
     stored = dict(zip(*state.get, strict=True)) if state.exists else {}
-    changes = []
-    for room, pieces in arrived.items():
-        stored[room], of_room = _advance_room(room, _decoded(stored.get(room, b"")), pieces)
-        changes += of_room
-    if changes:
+    rooms = np.unique(arrived[:, _ROOM]).tolist()
+    before = _decoded([stored.get(room, b"") for room in rooms], len(_PIECE), rooms)
+    after = _daily(np.vstack([before, arrived]))
+    changes = _changes(before, after)
+    if len(changes):
+        starts = np.flatnonzero(_is_first(after, [_ROOM]))
+        stored.update(zip(rooms, _encoded(after[:, _DAY:], starts), strict=True))
         state.update((list(stored), list(stored.values())))
-        yield pd.DataFrame(np.array(changes, np.int64), columns=_CHANGE)
-
-
-def _advance_room(
-    room: int, known: np.ndarray, arrived: list[list[int]]
-) -> tuple[bytes, list[list[int]]]:
-    """A room's pieces once some have arrived, and the days of its changed timelines."""
-    days, _, _, blocks, _, _ = known.T
-    is_scraped_again = (days[:, None] == list({day for day, *_ in arrived})).any(axis=1)
-    touched = {block for *_, block, _, _ in arrived}.union(blocks[is_scraped_again].tolist())
-    is_reached = (blocks[:, None] == list(touched)).any(axis=1)
-    reached = known[is_reached].tolist()
-    before, after = _timelines(reached), _timelines(reached + arrived)
-
-    changes = []
-    for block in before.keys() | after.keys():
-        old, new = before[block], after[block]
-        if old != new:
-            was_flipped, flipped = _flips(old), _flips(new)
-            for day in old.keys() | new.keys():
-                time, fetch, *nights = new.get(day, _UNSEEN)
-                news = int(old.get(day) != new.get(day)), flipped[day], was_flipped[day]
-                changes.append([room, day, time, fetch, block, *nights, *news])
-    return np.vstack([known[~is_reached], _pieces(after)]).astype("<i8").tobytes(), changes
-
-
-def _timelines(pieces: list[list[int]]) -> dict[int, dict[int, _Observation]]:
-    """Per block and day, the united pieces of the day's newest scrape."""
-    newest = {day: (time, fetch) for day, time, fetch, *_ in sorted(pieces)}
-    timelines = defaultdict(dict)
-    for day, time, fetch, block, seen, seen_open in pieces:
-        if (time, fetch) == newest[day]:
-            _, _, other, other_open = timelines[block].get(day, _UNSEEN)
-            timelines[block][day] = time, fetch, seen | other, seen_open | other_open
-    return timelines
-
-
-def _pieces(timelines: dict[int, dict[int, _Observation]]) -> list[list[int]]:
-    return [
-        [day, time, fetch, block, *nights]
-        for block, days in timelines.items()
-        for day, (time, fetch, *nights) in days.items()
-    ]
-
-
-def _flips(timeline: dict[int, _Observation]) -> dict[int, int]:
-    flipped, open_before = defaultdict(int), 0
-    for day, (_, _, seen, seen_open) in sorted(timeline.items()):
-        flipped[day] = seen & ~seen_open & open_before
-        open_before = open_before & ~seen | seen_open
-    return flipped
+    if len(changes) or len(calendars):
+        if with_calendars:
+            yield _with_calendars(changes, calendars, list(currencies))
+        else:
+            yield pd.DataFrame(changes, columns=_CHANGE)
+
+
+def _with_calendars(
+    changes: np.ndarray, calendars: np.ndarray, currencies: list[str | None]
+) -> pd.DataFrame:
+    rows = np.vstack([changes, calendars])
+    is_calendar = np.arange(len(rows)) >= len(changes)
+    has_price, prices, codes = (column * is_calendar for column in rows.T[_HAS_PRICE:])
+    rows[is_calendar, _HAS_PRICE:] = 0
+    calendar = {
+        "has_price": has_price == 1,
+        "price": np.where(has_price == 1, prices.view(np.float64), None),
+        "currency": np.where(is_calendar, np.array(currencies, object)[codes], None),
+        "is_calendar": is_calendar,
+    }
+    return pd.DataFrame(dict(zip(_CHANGE, rows.T, strict=True)) | calendar)
+
+
+def _order(pieces: np.ndarray, key: list[int]) -> np.ndarray:
+    return np.lexsort(pieces.T[key[::-1]])
+
+
+def _is_first(pieces: np.ndarray, key: list[int]) -> np.ndarray:
+    """Whether each piece differs in ``key`` from the one before."""
+    keys = pieces.T[key]
+    return np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+
+
+def _united(pieces: np.ndarray, key: list[int]) -> np.ndarray:
+    """One piece per ``key``, in its order, with the nights of all that share it."""
+    order = _order(pieces, key)
+    starts = np.flatnonzero(_is_first(pieces[order], key))
+    united = pieces[order[starts]]
+    for bitmap in (_SEEN, _OPEN):
+        united[:, bitmap] = np.bitwise_or.reduceat(pieces[order, bitmap], starts)
+    return united
+
+
+def _newest(pieces: np.ndarray, key: list[int]) -> np.ndarray:
+    """All pieces of the newest scrape of each ``key``."""
+    pieces = pieces[_order(pieces, [*key, _TIME, _FETCH])[::-1]]
+    scrapes, is_first = pieces[:, [_TIME, _FETCH]], _is_first(pieces, key)
+    return pieces[(scrapes == scrapes[is_first][is_first.cumsum() - 1]).all(axis=1)]
+
+
+def _daily(pieces: np.ndarray) -> np.ndarray:
+    """Per room, block and day, the united pieces of the day's newest scrape."""
+    return _united(_newest(pieces, [_ROOM, _DAY]), _TIMELINE_DAY)
+
+
+def _changes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Every day of the timelines that differ, withdrawn days included, as in ``_CHANGE``."""
+    both = np.vstack([before, after])
+    order = _order(both, _TIMELINE_DAY)
+    both, is_new = both[order], order >= len(before)
+    is_first = _is_first(both, _TIMELINE_DAY)
+    places, old, new = is_first.cumsum() - 1, both[is_first], both[is_first]
+    for days, is_own in ((old, ~is_new), (new, is_new)):
+        days[:, _OBSERVATION] = _UNSEEN
+        days[places[is_own]] = both[is_own]
+
+    is_changed, is_start = (old != new).any(axis=1), _is_first(new, [_ROOM, _BLOCK])
+    differs = np.logical_or.reduceat(is_changed, np.flatnonzero(is_start))
+    days = np.column_stack([new, is_changed, _flips(new, is_start), _flips(old, is_start)])
+    return days[differs[is_start.cumsum() - 1]]
+
+
+def _flips(days: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+    """The nights that each day saw closed and whose previous observation was open.
+
+    Each pass doubles how far the days have looked back. A timeline's first day settles all nights.
+    """
+    settled, last_open, reach = np.where(is_start, -1, days[:, _SEEN]), days[:, _OPEN].copy(), 1
+    while (settled != -1).any():
+        last_open[reach:] |= last_open[:-reach] & ~settled[reach:]
+        settled[reach:] = settled[reach:] | settled[:-reach]
+        reach *= 2
+    open_before = np.where(is_start, 0, np.roll(last_open, 1))
+    return days[:, _SEEN] & ~days[:, _OPEN] & open_before

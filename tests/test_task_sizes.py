@@ -11,7 +11,10 @@ from rental_lake.occupancy import history, store
 from rental_lake.occupancy.bitmaps import pack
 from rental_lake.occupancy.bookings import booking_lead_times
 from rental_lake.serving.queries import occupancy_history_by_market
+from rental_lake.sources.scratch import materialize
 from rental_lake.sources.warehouse import Warehouse
+from rental_lake.streaming import calendars
+from rental_lake.streaming.files import read_stream
 from tests import samples
 from tests.samples import scrape
 from tests.support import TODAY, at, day, table, tables, tuples
@@ -110,3 +113,26 @@ def test_history_by_market_keeps_no_entry_per_night(spark, capsys, tmp_path):
         (day(-5), "bay", "occupied_inferred"),
         (day(-4), "bay", "vacant"),
     ]
+
+
+def test_a_stream_hands_on_packed_calendars_with_their_prices(spark, tmp_path, monkeypatch):
+    offers = [(80.5, "USD"), (None, "USD"), (0.0, None), (80.5, "EUR")]
+    newest = scrape(1, at(-1), 0, "oxx" * 20)
+    for row, (price, currency) in zip(newest, offers * 15, strict=True):
+        row.update(price=price, currency=currency)
+    rows = newest + [row for n in range(2, 12) for row in scrape(1, at(-n), 0, "o" * 60)]
+    table(spark, "calendar_scrapes", rows).write.parquet(str(tmp_path / "feed"))
+    sizes = []
+
+    def counting(*arguments):
+        stored = materialize(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(calendars, "materialize", counting)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    feed = read_stream(spark, "calendar_scrapes", str(tmp_path / "feed"))
+    calendars.maintain_night_history(feed, warehouse, as_of=TODAY).awaitTermination()
+    columns = ("night", "available", "price", "currency")
+    assert tuples(warehouse["calendars"], *columns) == [tuple(map(r.get, columns)) for r in newest]
+    assert max(sizes) < len(rows) / 10
