@@ -136,3 +136,13 @@ def test_a_stream_hands_on_packed_calendars_with_their_prices(spark, tmp_path, m
     columns = ("night", "available", "price", "currency")
     assert tuples(warehouse["calendars"], *columns) == [tuple(map(r.get, columns)) for r in newest]
     assert max(sizes) < len(rows) / 10
+
+
+def test_unpacked_nights_reach_their_files_without_a_sort(spark, tmp_path, write_plan):
+    warehouse = Warehouse(spark, tmp_path)
+    load(warehouse, scrape(1, at(-9), 0, "o" * 130) + scrape(1, at(-8), 0, "x" * 130))
+    sizes = {"calendar_observations": 260, "night_history": 130, "occupancy_flips": 130}
+    for name, size in sizes.items():
+        plan = write_plan(tmp_path / name)
+        assert "Sort" not in plan[: plan.index("Generate")], name
+        assert warehouse[name].count() == size
