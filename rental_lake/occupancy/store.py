@@ -31,7 +31,7 @@ _CLOSINGS = "daily_closings"
 _ROOM_DAY = ["room_id", "as_of"]
 _TIMELINE = ["room_id", "block"]
 
-# A writing task sorts its unpacked observations by day, at about 200 bytes each.
+# A task that writes many days sorts its unpacked observations, at about 200 bytes each.
 _NIGHTS_PER_TASK = 2_000_000
 
 
@@ -73,16 +73,17 @@ def load_scrapes(warehouse: Warehouse, scrapes: DataFrame, today: date) -> None:
 def merge_calendars(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace all stored nights of the rooms for which the batch holds a newer scrape."""
     with warehouse.atomic():
-        newest = _newest(warehouse, "calendars", scrapes, ["room_id"], ["price", "currency"])
+        both = _with_stored(warehouse, "calendars", scrapes, ["room_id"], ["price", "currency"])
+        newest = bitmaps.repack(bitmaps.newest_per_room(both), "price", "currency")
         warehouse.replace_groups("calendars", bitmaps.unpack(newest))
 
 
 def merge_observations(warehouse: Warehouse, scrapes: DataFrame) -> None:
     """Replace a room's observations of a day, leaving other rooms and days alone."""
     with warehouse.atomic():
-        newest = _newest(warehouse, "calendar_observations", scrapes, _ROOM_DAY, ["price"])
+        both = _with_stored(warehouse, "calendar_observations", scrapes, _ROOM_DAY, ["price"])
         (nights,) = scrapes.agg(F.zeroifnull(F.sum(F.bit_count("seen")))).first()
-        observations = bitmaps.unpack(_by_day(newest, nights))
+        observations = bitmaps.unpack(_newest_by_day(both, nights))
         warehouse.replace_groups("calendar_observations", observations, label=COMPACTED)
 
 
@@ -155,17 +156,22 @@ def age_statuses(warehouse: Warehouse, today: date) -> None:
         warehouse.replace_records("night_ageing", [{"aged_on": today}])
 
 
-def _by_day(packed: DataFrame, nights: int) -> DataFrame:
-    """Group bitmaps for writing while still packed, which moves a ninth of the rows.
+def _newest_by_day(packed: DataFrame, nights: int) -> DataFrame:
+    """Each day's newest scrapes, grouped for writing while packed, which moves a ninth of the rows.
 
-    Spark would size the tasks by the packed bytes, so a large batch is cut by its ``nights``.
+    Spark would size the tasks by the packed bytes, so a large batch is cut by its ``nights``. A
+    slice holds whole room-days, so choosing their newest scrapes takes no further shuffle.
     """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return bitmaps.repack(bitmaps.newest_per_day(rows), "price")
+
     if nights <= _NIGHTS_PER_TASK:
-        return clustered(packed, "as_of", _TIMELINE)
+        return clustered(newest(packed), "as_of", _TIMELINE)
     cores = packed.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(nights / _NIGHTS_PER_TASK), cores)
     slices = packed.repartitionByRange(tasks, "as_of", "room_id")
-    return slices.sortWithinPartitions("as_of", *_TIMELINE)
+    return newest(slices).sortWithinPartitions("as_of", *_TIMELINE)
 
 
 def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> Touched:
@@ -187,10 +193,9 @@ def _merge_bitmaps(warehouse: Warehouse, scrapes: DataFrame) -> Touched:
     return touched
 
 
-def _newest(
+def _with_stored(
     warehouse: Warehouse, name: str, scrapes: DataFrame, group: list[str], carried: Sequence[str]
 ) -> DataFrame:
-    """The bitmaps of each scraped group's newest scrape, be it stored or incoming."""
+    """The incoming bitmaps, and the stored ones of each scraped group."""
     stored = bitmaps.pack(warehouse.read_matching(name, scrapes, group), *carried)
-    both = stored.unionByName(scrapes, allowMissingColumns=True)
-    return bitmaps.repack(bitmaps.newest_scrape(both, *group), *carried)
+    return stored.unionByName(scrapes, allowMissingColumns=True)

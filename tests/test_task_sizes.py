@@ -146,3 +146,14 @@ def test_unpacked_nights_reach_their_files_without_a_sort(spark, tmp_path, write
         plan = write_plan(tmp_path / name)
         assert "Sort" not in plan[: plan.index("Generate")], name
         assert warehouse[name].count() == size
+
+
+def test_a_large_batch_of_observations_is_shuffled_once(spark, tmp_path, monkeypatch, write_plan):
+    monkeypatch.setattr(store, "_NIGHTS_PER_TASK", 50)
+    visits = [(at(-1), "o" * 70), (at(-1, 18), "x")]
+    rows = [row for n in range(20) for time, seen in visits for row in scrape(n, time, 0, seen)]
+    warehouse, scrapes = Warehouse(spark, tmp_path), table(spark, "calendar_scrapes", rows)
+    store.merge_observations(warehouse, materialize(pack(scrapes, "price")))
+    assert write_plan(tmp_path / "calendar_observations").count("Exchange") == 1
+    stored = tuples(warehouse["calendar_observations"], "room_id", "night", "available")
+    assert stored == [(room, day(0), False) for room in range(20)]
