@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.models.bookings import booking_cases
@@ -157,3 +158,26 @@ def test_a_large_batch_of_observations_is_shuffled_once(spark, tmp_path, monkeyp
     assert write_plan(tmp_path / "calendar_observations").count("Exchange") == 1
     stored = tuples(warehouse["calendar_observations"], "room_id", "night", "available")
     assert stored == [(room, day(0), False) for room in range(20)]
+
+
+@pytest.fixture
+def one_core(spark):
+    """Size tasks as for a single core, as if the data were large for the cluster."""
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    yield
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+
+
+def scattered_rooms(spark):
+    """Five million room ids that do not compress: 40 MB."""
+    return spark.range(0, 5_000_000, 1, 4).select(F.xxhash64("id").alias("room_id"))
+
+
+@pytest.mark.usefixtures("one_core")
+def test_a_large_feed_is_scanned_in_small_tasks_however_few_the_cores(spark, tmp_path):
+    scattered_rooms(spark).write.parquet(str(tmp_path / "calendar_scrapes.parquet"))
+    feed = Lake.open(spark, str(tmp_path))["calendar_scrapes"]
+    sizes = [size for _, size in tuples(feed.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 5_000_000 and max(sizes) < 2_500_000
