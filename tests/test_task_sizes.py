@@ -181,3 +181,11 @@ def test_a_large_feed_is_scanned_in_small_tasks_however_few_the_cores(spark, tmp
     feed = Lake.open(spark, str(tmp_path))["calendar_scrapes"]
     sizes = [size for _, size in tuples(feed.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 5_000_000 and max(sizes) < 2_500_000
+
+
+@pytest.mark.usefixtures("one_core")
+def test_a_large_shuffle_is_read_in_small_tasks_however_few_the_cores(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    by_room = scattered_rooms(warehouse.spark).repartition("room_id")
+    sizes = [size for _, size in tuples(by_room.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 5_000_000 and max(sizes) < 2_500_000
