@@ -13,6 +13,7 @@ from rental_lake.clock import DEFAULT_AS_OF, LIVE_DAYS
 from rental_lake.functions.dates import since
 from rental_lake.ingest.property_feeds import FEED_TABLES, current_records
 from rental_lake.occupancy import bitmaps, history
+from rental_lake.occupancy.nights import RoomJoin
 from rental_lake.sources.config import events_per_market
 from rental_lake.sources.dataset import Dataset
 from rental_lake.sources.scratch import materialize
@@ -196,6 +197,12 @@ class Lake:
             return self._stored("night_history").withColumn("status", status)
         return history.night_history(self.daily_bitmaps, self.as_of)
 
+    def joined_night_history(self, join: RoomJoin) -> DataFrame:
+        """``join(night_history)``. Nights that have to be derived are joined while still packed."""
+        if "night_history" in self:
+            return join(self.night_history)
+        return history.night_history(self.daily_bitmaps, self.as_of, join)
+
     @cached_property
     def offered_nights(self) -> DataFrame:
         """The nights that were ever open, with the days they first were and got booked."""

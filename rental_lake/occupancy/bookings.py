@@ -37,15 +37,16 @@ def inferred_stays(history: DataFrame) -> DataFrame:
     )
 
 
-def booking_lead_times(history: DataFrame, links: DataFrame) -> DataFrame:
+def booking_lead_times(history: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Per market and month: how far ahead nights were booked, and how many opened again.
 
+    ``links`` give the rooms' markets, unless ``history`` already has a row per night and market.
     Leads are whole days, so the exact percentile holds a few hundred distinct values at most.
     """
     lead = F.datediff("night", "became_unavailable_on")
+    in_markets = history if links is None else history.join(links, "room_id")
     return (
-        history.where(is_booked())
-        .join(links, "room_id")
+        in_markets.where(is_booked())
         .groupBy("market_id", year_month("night").alias("year_month"))
         .agg(
             F.count("*").alias("booked_nights"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.functions.arrays import last_element
 from rental_lake.occupancy.bitmaps import closed, unpack
-from rental_lake.occupancy.nights import Night, per_night
+from rental_lake.occupancy.nights import Night, RoomJoin, per_night
 
 OCCUPIED = "occupied_inferred"
 VACANT = "vacant"
@@ -44,8 +44,11 @@ def night_status(today: date) -> Column:
     )
 
 
-def night_history(daily: DataFrame, today: date) -> DataFrame:
-    """One row per observed room and night: ``NIGHT_FACTS``, first seen open and last seen."""
+def night_history(daily: DataFrame, today: date, join: RoomJoin | None = None) -> DataFrame:
+    """One row per observed room and night: ``NIGHT_FACTS``, first seen open and last seen.
+
+    A ``join`` gives the rows that it would give on the result, but moves only packed nights.
+    """
 
     def facts(night: Night) -> list[Column]:
         return [
@@ -55,11 +58,12 @@ def night_history(daily: DataFrame, today: date) -> DataFrame:
             night.last_day().alias("last_seen_on"),
         ]
 
-    return (
-        per_night(_with_taken(daily), facts, ["_taken"])
-        .withColumn("status", night_status(today))
-        .select("room_id", "night", *NIGHT_FACTS, "first_open_on", "last_seen_on")
-    )
+    # One shuffle by room serves both the timelines and the join.
+    days = daily.repartition("room_id") if join else daily
+    nights = per_night(_with_taken(days), facts, ["_taken"], join=join)
+    own = ("room_id", "night", *NIGHT_FACTS, "first_open_on", "last_seen_on")
+    joined = nights.drop("block", *own).columns
+    return nights.withColumn("status", night_status(today)).select(*own, *joined)
 
 
 def offered_nights(daily: DataFrame) -> DataFrame:

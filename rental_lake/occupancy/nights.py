@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rental_lake.functions.arrays import last_element
 from rental_lake.occupancy.bitmaps import BLOCK_NIGHTS
 
+# Joins rows to another table by their ``room_id`` alone.
+RoomJoin = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Night:
@@ -56,10 +59,12 @@ def per_night(
     facts: Callable[[Night], Sequence[Column]],
     carried: Sequence[str] = (),
     nights: str = "seen",
+    join: RoomJoin | None = None,
 ) -> DataFrame:
     """One row per room, block and night in the bitmap ``nights``, with its named ``facts``.
 
-    The facts can use each day's ``as_of``, ``open`` and ``carried`` columns.
+    The facts can use each day's ``as_of``, ``open`` and ``carried`` columns. A ``join`` adds its
+    columns while the nights are still packed, so that they need no shuffle or sort afterwards.
     """
 
     def resolve(offset: Column) -> Column:
@@ -74,8 +79,9 @@ def per_night(
     days = F.sort_array(F.collect_list(F.struct("as_of", nights, "open", *carried)))
     every_offset = F.sequence(F.lit(0), F.lit(BLOCK_NIGHTS - 1))
     offsets = F.filter(every_offset, lambda offset: F.bit_get("_nights", offset) == 1)
-    return (
-        daily.groupBy("room_id", "block")
-        .agg(days.alias("_days"), F.bit_or(nights).alias("_nights"))
-        .select("room_id", "block", F.inline(F.transform(offsets, resolve)))
+    timelines = daily.groupBy("room_id", "block").agg(
+        days.alias("_days"), F.bit_or(nights).alias("_nights")
     )
+    if join:
+        timelines = join(timelines)
+    return timelines.select("*", F.inline(F.transform(offsets, resolve))).drop("_days", "_nights")

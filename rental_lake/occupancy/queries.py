@@ -52,7 +52,7 @@ def inferred_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead nights are booked and how often they reopen, per market and month."""
     lake = Lake.open(spark, data_dir)
-    return bookings.booking_lead_times(lake.night_history, lake["listing_markets"])
+    return bookings.booking_lead_times(lake.joined_night_history(lake.in_markets))
 
 
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rental_lake.lake import Lake
 from rental_lake.models.bookings import booking_cases
-from rental_lake.occupancy import history, store
+from rental_lake.occupancy import history, queries, store
 from rental_lake.occupancy.bitmaps import pack
 from rental_lake.occupancy.bookings import booking_lead_times
 from rental_lake.serving.queries import occupancy_history_by_market
@@ -189,3 +189,26 @@ def test_a_large_shuffle_is_read_in_small_tasks_however_few_the_cores(spark, tmp
     by_room = scattered_rooms(warehouse.spark).repartition("room_id")
     sizes = [size for _, size in tuples(by_room.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 5_000_000 and max(sizes) < 2_500_000
+
+
+def moves_single_nights(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return "hashpartitioning(room_id" in capsys.readouterr().out.partition("Generate")[0]
+
+
+def linked_feed(spark, folder):
+    """Two rooms with a booked night: the first lies in two markets, and the second in none."""
+    rows = [r for n in (1, 2) for r in scrape(n, at(-9), -5, "o") + scrape(n, at(-8), -5, "x")]
+    links = samples.links("bay", 1) + samples.links("hill", 1)
+    for name, content in tables(spark, calendar_scrapes=rows, listing_markets=links).items():
+        pq.write_table(content.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_lead_times_join_their_markets_while_packed(spark, capsys, tmp_path):
+    leads = queries.booking_lead_times(spark, linked_feed(spark, tmp_path))
+    assert not moves_single_nights(leads, capsys)
+    figures = tuples(leads, "market_id", "booked_nights", "mean_lead_days")
+    assert figures == [("bay", 1, 3.0), ("hill", 1, 3.0)]
