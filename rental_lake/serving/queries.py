@@ -72,7 +72,8 @@ def tracked_listing_nights(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_history_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resolved night under each market of its room, or under none if it has none."""
     lake = Lake.open(spark, data_dir)
-    nights = lake.night_history.join(lake["listing_markets"], "room_id", "left")
+    links = lake["listing_markets"]
+    nights = lake.joined_night_history(lambda rows: rows.join(links, "room_id", "left"))
     return nights.select("room_id", "night", "market_id", *NIGHT_FACTS)
 
 

@@ -212,3 +212,10 @@ def test_lead_times_join_their_markets_while_packed(spark, capsys, tmp_path):
     assert not moves_single_nights(leads, capsys)
     figures = tuples(leads, "market_id", "booked_nights", "mean_lead_days")
     assert figures == [("bay", 1, 3.0), ("hill", 1, 3.0)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_history_by_market_joins_its_markets_while_packed(spark, capsys, tmp_path):
+    nights = occupancy_history_by_market(spark, linked_feed(spark, tmp_path))
+    assert not moves_single_nights(nights, capsys)
+    assert tuples(nights, "room_id", "market_id") == [(1, "bay"), (1, "hill"), (2, None)]
